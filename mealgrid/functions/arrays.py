@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition is true, in the order given."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in conditions.items())))
+    # Dropping nulls with array_compact would take the conditions out of generated code.
+    return F.array_remove(F.array(*(F.when(holds, label).otherwise("") for label, holds in conditions.items())), "")
 
 
 def collect_in_order(value: Column, order: Sequence[Column | str], only: Column | None = None) -> Column:

@@ -50,4 +50,4 @@ def flag_text(flag: Column) -> Column:
 
 def strip_rule(text: Column) -> Column:
     """Remove the first ``|``, which is how OCR reads the ruled line beside a box."""
-    return F.array_join(F.split(text, r"\|", 2), "")
+    return F.when(text.contains("|"), F.overlay(text, F.lit(""), F.instr(text, "|"), 1)).otherwise(text)

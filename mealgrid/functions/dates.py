@@ -28,7 +28,7 @@ def day_in_week(week_start: Column | str, weekday: Column) -> Column:
 
 def month_key(day: Column | str) -> Column:
     """The month as ``yyyyMM``."""
-    return F.date_format(day, "yyyyMM")
+    return F.lpad((F.year(day) * 100 + F.month(day)).cast("string"), 6, "0")
 
 
 def period_of(first_day: Column | str) -> Column:

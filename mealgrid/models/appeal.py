@@ -5,7 +5,7 @@ fitted by minorise-maximise updates (Hunter, 2004), with a Gamma prior (Caron an
 pulls rarely offered dishes towards 1.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealgrid.functions.arrays import set_fingerprint
@@ -13,6 +13,8 @@ from mealgrid.operators.skew import fits_broadcast, lookup_join
 from mealgrid.operators.tabs import OFFER, TAB
 from mealgrid.sources.storage import materialize
 
+ITERATIONS_PER_PLAN = 5
+
 
 def fit_strengths(demand: DataFrame, iterations: int) -> DataFrame:
     """Each ``dish`` with its ``picks`` and ``strength``.
@@ -21,26 +23,26 @@ def fit_strengths(demand: DataFrame, iterations: int) -> DataFrame:
     """
     picks = demand.groupBy("dish").agg(F.sum("portions").alias("picks"))
     strengths = materialize(picks.withColumn("strength", F.lit(1.0)))
-    line_ups = materialize(_line_ups(demand))
     is_small = fits_broadcast(strengths)
-
-    for _ in range(iterations):
-        if is_small:
-            rated = line_ups.join(F.broadcast(strengths), "dish")
-        else:
-            rated = lookup_join(line_ups, strengths, ["dish"])
-        loads = rated.groupBy(*TAB).agg((F.max("line_up_picks") / F.sum("strength")).alias("load"))
-        exposure = rated.join(loads, TAB).groupBy("dish", "picks").agg(F.sum("load").alias("load"))
-        updated = (1 + F.col("picks")) / (1 + F.col("load"))
-        strengths = materialize(exposure.select("dish", "picks", updated.alias("strength")))
+    # While the strengths can be broadcast, all iterations of one plan share this shuffle.
+    line_ups = materialize(_line_ups(demand))
+    by_tab = line_ups.repartition(*TAB)
+
+    load = F.col("line_up_picks") / F.sum("strength").over(Window.partitionBy(*TAB))
+    for iteration in range(1, iterations + 1):
+        rated = by_tab.join(F.broadcast(strengths), "dish") if is_small else lookup_join(line_ups, strengths, ["dish"])
+        updated = (1 + F.col("picks")) / (1 + F.sum("load"))
+        strengths = rated.withColumn("load", load).groupBy("dish", "picks").agg(updated.alias("strength"))
+        if iteration % ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+            strengths = materialize(strengths)
     return strengths
 
 
 def tab_shares(offers: DataFrame, strengths: DataFrame) -> DataFrame:
     """Each offer's expected ``share`` of its tab's picks. An unknown dish has strength 1."""
     rated = lookup_join(offers.select(*OFFER), strengths, ["dish"], "left").fillna({"strength": 1.0})
-    totals = rated.groupBy(*TAB).agg(F.sum("strength").alias("total"))
-    return rated.join(totals, TAB).select(*OFFER, (F.col("strength") / F.col("total")).alias("share"))
+    share = F.col("strength") / F.sum("strength").over(Window.partitionBy(*TAB))
+    return rated.select(*OFFER, share.alias("share"))
 
 
 def _line_ups(demand: DataFrame) -> DataFrame:

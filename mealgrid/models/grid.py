@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.cells import is_digits
+from mealgrid.sources.literals import literal_frame
+from mealgrid.sources.storage import materialize
 
 UNITS_PER_PAGE = 1000
 BOX_SCHEMA = "field string, page int, week_no int, day_no int, slot int, x0 double, y0 double, x1 double, y1 double"
@@ -55,7 +57,7 @@ def discover_boxes(words: DataFrame) -> DataFrame:
     columns, lines = _price_peaks(binned.where(is_digits(F.col("text"))))
     gaps = [below - above for ys in lines.values() for above, below in pairwise(ys)]
     if not gaps:
-        return words.sparkSession.createDataFrame([], BOX_SCHEMA)
+        return literal_frame(words.sparkSession, [], BOX_SCHEMA)
 
     reach = median(gaps) / 2
     rows = list(_number_rows(lines, WEEK_GAP_ROWS * median(gaps)))
@@ -68,7 +70,7 @@ def discover_boxes(words: DataFrame) -> DataFrame:
             for field, (left, right) in spans.items():
                 boxes.append((field, row.page, row.week_no, day_no, row.slot, left, top, right, bottom))
     in_fractions = {edge: F.round(F.col(edge) / UNITS_PER_PAGE, 4) for edge in ("x0", "y0", "x1", "y1")}
-    return words.sparkSession.createDataFrame(boxes, BOX_SCHEMA).withColumns(in_fractions)
+    return literal_frame(words.sparkSession, boxes, BOX_SCHEMA).withColumns(in_fractions)
 
 
 def find_peaks(histogram: Histogram) -> list[float]:
@@ -86,9 +88,9 @@ def _bin(coordinate: str) -> Column:
 
 def _price_peaks(prices: DataFrame) -> tuple[list[float], dict[int, list[float]]]:
     """The x of each price column, and the y of each price row by page."""
-    total = prices.count()
-    main_pages = prices.groupBy("page").count().where(F.col("count") >= total * PAGE_SHARE)
-    marks = prices.unpivot("page", ["x", "y"], "axis", "place").groupBy("page", "axis", "place").count()
+    marks = materialize(prices.unpivot("page", ["x", "y"], "axis", "place").groupBy("page", "axis", "place").count())
+    total = marks.agg(F.sum("count")).first()[0] or 0
+    main_pages = marks.groupBy("page").agg(F.sum("count").alias("marks")).where(F.col("marks") >= total * PAGE_SHARE)
     across, down = Counter(), defaultdict(Counter)
     for page, axis, place, count in marks.join(main_pages, "page", "left_semi").collect():
         (across if axis == "x" else down[page])[place] += count

@@ -24,10 +24,10 @@ def weekday_habits(forms: DataFrame) -> DataFrame:
 def segment_diners(forms: DataFrame, segments: int) -> DataFrame:
     """:func:`weekday_habits` with a ``segment`` from 0. People with the same habits are one weighted point."""
     habits = materialize(weekday_habits(forms))
-    if habits.isEmpty():
-        return habits.withColumn("segment", F.lit(0))
-
     features = array_to_vector(F.array(*SHARE_COLUMNS)).alias("features")
     points = materialize(habits.groupBy(*SHARE_COLUMNS).count().orderBy(*SHARE_COLUMNS).select(features, "count"))
+    if points.limit(2).count() < 2:
+        return habits.withColumn("segment", F.lit(0))
+
     model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=40, tol=0.003, seed=1).fit(points)
     return model.transform(habits.select("*", features)).drop("features")

@@ -32,11 +32,12 @@ def best_shifts(words: DataFrame, price_boxes: DataFrame) -> DataFrame:
         *((F.col(edge) - reach).alias(edge) for edge in ("x0", "y0")),
         *((F.col(edge) + reach).alias(edge) for edge in ("x1", "y1")),
     )
-    numbers = colocate(words.where(is_digits(F.col("text"))), ["file_id"])
+    numbers = colocate(words, ["file_id"]).where(is_digits(F.col("text")))
+    numbers = numbers.withColumns({f"unit_{axis}": _in_units(f"left_bottom_{axis}") for axis in "xy"})
     # The dy bits are adjacent and the dx bits a whole row apart, so their product is the full grid.
-    lands_in_box = _fitting_steps("x", len(STEPS)) * _fitting_steps("y", 1)
-    per_word = place_words(numbers, widened).groupBy("file_id", "word_seq")
-    masks = per_word.agg(_set_exactly_once(F.collect_list(lands_in_box)).alias("mask"))
+    fits = place_words(numbers, widened).withColumn("fit", _fitting_steps("x", len(STEPS)) * _fitting_steps("y", 1))
+    per_box = F.collect_list(F.when(F.col("fit") != 0, F.col("fit")))
+    masks = fits.groupBy("file_id", "word_seq").agg(_set_exactly_once(per_box).alias("mask"))
 
     shifts = [f"named_struct('bit', {1 << bit}L, 'dx', {dx}, 'dy', {dy})" for bit, (dx, dy) in enumerate(SHIFTS)]
     scores = (
@@ -70,7 +71,7 @@ def _in_units(coordinate: str) -> Column:
 
 def _fitting_steps(axis: str, spacing: int) -> Column:
     """A bit, every ``spacing`` places, for each step that puts the word inside the box on one axis."""
-    position, low, high = _in_units(f"left_bottom_{axis}"), F.col(f"unit_{axis}0"), F.col(f"unit_{axis}1")
+    position, low, high = F.col(f"unit_{axis}"), F.col(f"unit_{axis}0"), F.col(f"unit_{axis}1")
     bits = (
         F.shiftleft((position + step).between(low, high).cast("bigint"), index * spacing)
         for index, step in enumerate(STEPS)

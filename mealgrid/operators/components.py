@@ -9,7 +9,7 @@ combined before they are shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.sources.storage import materialize
+from mealgrid.sources.storage import materialize, materialize_table
 
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -31,12 +31,12 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     final = merges.pop()
     for earlier in reversed(merges):
         final = _follow(earlier, "_target", final)
-    return _follow(labelled, "component", final)
+    return _follow(labelled, "component", final).select(*labelled.columns)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _pick_targets(edges: DataFrame, seed: int) -> DataFrame:

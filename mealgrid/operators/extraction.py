@@ -1,7 +1,7 @@
 """Reading a month's dishes and prices from the positioned words of a scanned menu.
 
-A *scan* is one row per document: its ``heading`` and the array of its ``dishes``. The layout bounds
-that array, at 25 days of five dishes.
+A *scan* is one row per document: its ``heading`` and the array of its ``dishes``, with their texts
+as read. The layout bounds that array, at 25 days of five dishes.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mealgrid.functions.cells import is_filled, parse_price, strip_rule
 from mealgrid.functions.dates import grid_date, heading_date
 from mealgrid.operators.documents import parse_documents, positioned_words
-from mealgrid.operators.layout import BOX, place_words, text_in_reading_order
+from mealgrid.operators.layout import place_words, text_in_reading_order
 from mealgrid.operators.schedule import FLAG_COLUMNS, add_calendar
 from mealgrid.operators.skew import colocate
 
@@ -27,31 +27,31 @@ def read_scans(words: DataFrame, boxes: DataFrame, *document: str) -> DataFrame:
     """One scan per value of the ``document`` columns, also where no word lies in any box.
 
     A day is open if the probe box over its top dish holds text, and then has a dish in every slot,
-    readable or not. Words are folded into boxes, days and documents in turn; if they come
-    partitioned by document, none of the three steps shuffles.
+    readable or not. Words are folded into days and days into documents; if they come partitioned by
+    document, neither step shuffles.
     """
-    field, text = F.col("field"), F.col("text")
-
-    def by_slot(kind: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(field == kind, F.struct("slot", strip_rule(text)))))
-
-    def dish(slot: int) -> Column:
-        name, price = (F.coalesce(F.col(texts)[slot], F.lit("")) for texts in ("names", "prices"))
-        position = ["week_no", "day_no", F.lit(slot).alias("slot")]
-        return F.struct(*position, name.alias("name"), price.alias("price_text"))
-
-    placed = place_words(words, boxes, "left")
-    texts = placed.groupBy(*document, *BOX).agg(text_in_reading_order(field.isNotNull()).alias("text"))
-    days = texts.groupBy(*document, "week_no", "day_no").agg(
-        F.max(F.when(field == "header", text)).alias("heading"),
-        F.bool_or((field == "probe") & is_filled(text)).alias("is_open"),
-        by_slot("name").alias("names"),
-        by_slot("price").alias("prices"),
+    field = F.col("field")
+
+    def words_in(kind: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(field == kind, F.struct("word_seq", "slot", "text"))))
+
+    def dish(slot: Column) -> Column:
+        name, price = (
+            F.array_join(F.filter(held, lambda word: word["slot"] == slot)["text"], "")
+            for held in ("name_words", "price_words")
+        )
+        return F.struct("week_no", "day_no", slot.alias("slot"), name.alias("name"), price.alias("price_text"))
+
+    days = place_words(words, boxes, "left").groupBy(*document, "week_no", "day_no")
+    days = days.agg(
+        text_in_reading_order(field == "header").alias("heading"),
+        F.bool_or((field == "probe") & is_filled("text")).alias("is_open"),
+        words_in("name").alias("name_words"),
+        words_in("price").alias("price_words"),
     )
-    dishes = F.when(F.col("is_open"), F.array(*map(dish, range(DISHES_PER_DAY))))
+    dishes = F.when(F.col("is_open"), F.transform(F.lit(list(range(DISHES_PER_DAY))), dish))
     return days.groupBy(*document).agg(
-        F.coalesce(F.max("heading"), F.lit("")).alias("heading"),
-        F.flatten(F.collect_list(dishes)).alias("dishes"),
+        F.max("heading").alias("heading"), F.flatten(F.collect_list(dishes)).alias("dishes")
     )
 
 
@@ -80,6 +80,7 @@ def date_by_upload(scans: DataFrame, files: DataFrame, year_rule: str = "next_mo
 def dish_rows(scans: DataFrame) -> DataFrame:
     """One row per dish: the scan's columns, the grid position, ``name``, ``price_text`` and ``price``."""
     dishes = scans.select("*", F.inline("dishes")).drop("dishes")
+    dishes = dishes.withColumns({text: strip_rule(F.col(text)) for text in ("name", "price_text")})
     return dishes.withColumn("price", parse_price(F.col("price_text")))
 
 

@@ -5,12 +5,14 @@ corner. A box holds the anchors inside it, edges included, and boxes may overlap
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.functions.arrays import collect_in_order
+from mealgrid.functions.arrays import collect_in_order, labels_that_apply
 from mealgrid.operators.skew import broadcast_if_small
 
 # All five weeks on page 1, where the last two repeat the boxes of weeks 1 and 2; or those on page 2.
@@ -44,6 +46,13 @@ def anchored_in(x0: Column | float, y0: Column | float, x1: Column | float, y1:
     return F.col("left_bottom_x").between(x0, x1) & F.col("left_bottom_y").between(y0, y1)
 
 
+def words_in_regions(words: DataFrame, regions: Mapping[str, Region]) -> DataFrame:
+    """One row per word and named ``region`` that it lies in, on any page."""
+    inside = {name: anchored_in(*edges) for name, edges in regions.items()}
+    in_any = reduce(or_, inside.values(), F.lit(False))
+    return words.where(in_any).withColumn("region", F.explode(labels_that_apply(inside)))
+
+
 def boxes_of(layout_boxes: DataFrame, layout: str, *fields: str) -> DataFrame:
     """The boxes of one layout; of the given ``fields`` only, if any are given."""
     boxes = layout_boxes.where(F.col("layout") == layout).drop("layout")

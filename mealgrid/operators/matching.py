@@ -81,11 +81,13 @@ def _probes(scanned: DataFrame) -> DataFrame:
 
 
 def _by_deletions(probes: DataFrame, index: DataFrame) -> DataFrame:
-    scanned = _deletions(probes.drop("segment").distinct(), "scanned_name").drop("first", "second")
+    places = ["first", "second"]
+    scanned = _deletions(probes.drop("segment").distinct(), "scanned_name")
     known = _deletions(index.drop("segment").distinct(), "name")
     # Names that differ only in the deleted places align alike, so only the best of them can win.
-    contenders = first_row(known, ["site_id", "remainder", "first", "second"], _most_used_first())
-    return _pair_up(scanned, contenders, "remainder")
+    contenders = first_row(known, ["site_id", "remainder", *places], _most_used_first())
+    # A run of equal characters leaves the same remainder in many ways, of which one is enough.
+    return _pair_up(scanned.drop(*places).distinct(), contenders.drop(*places).distinct(), "remainder").distinct()
 
 
 def _deletions(rows: DataFrame, column: str) -> DataFrame:

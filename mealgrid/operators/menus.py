@@ -11,7 +11,6 @@ from mealgrid.operators.catalog import newest_sheets, sheet_terms
 from mealgrid.operators.ranking import first_row
 from mealgrid.operators.schedule import flagged_operations
 from mealgrid.operators.sheets import site_rows
-from mealgrid.operators.skew import hot_keys, lookup_join
 
 DISH = ("site_id", "menu_date", "name")
 RUN = ("site_id", "run_date")
@@ -55,12 +54,9 @@ def coming_week(menu: DataFrame) -> DataFrame:
     """
     ahead = menu.withColumn("week_start", monday_of("menu_date"))
     ahead = ahead.where(F.col("week_start") > F.col("run_date"))
-    if hot_keys(ahead, RUN):
-        firsts = ahead.groupBy(*RUN).agg(F.min("week_start").alias("first_week"))
-        ahead = lookup_join(ahead, firsts, RUN)
-    else:
-        ahead = ahead.withColumn("first_week", F.min("week_start").over(Window.partitionBy(*RUN)))
-    return without_holidays(ahead.where(F.col("week_start") == F.col("first_week")).drop("first_week"))
+    # Spark applies a limit on a rank before the shuffle too, so later weeks are mostly never moved.
+    ranked = ahead.withColumn("week_rank", F.rank().over(Window.partitionBy(*RUN).orderBy("week_start")))
+    return without_holidays(ranked.where(F.col("week_rank") == 1).drop("week_rank"))
 
 
 def without_holidays(menu: DataFrame) -> DataFrame:

@@ -124,17 +124,27 @@ def report_from_menu(counts: DataFrame, week: DataFrame, keys: list[str]) -> Dat
     )
 
 
-def form_faults(forms: DataFrame, tabs: DataFrame) -> DataFrame:
-    """One row per form and ``fault``. Faults of the whole form have ``weekday`` 0 and no ``dish``."""
+def check_forms(forms: DataFrame, tabs: DataFrame) -> DataFrame:
+    """Each form once, with its ``faults``: an array of ``weekday``, ``fault`` and ``dish``.
+
+    Faults of the whole form have weekday 0 and no dish.
+    """
     of_whole_form = {
         "no_user": ~has_user(),
         "bad_opt_in": ~opts_in() & ~F.col("opt_in").eqNullSafe(NO),
         "ignored_choices": ~opts_in() & (choice_count() > 0),
     }
-    whole = forms.select(
-        "form_id", F.lit(0).alias("weekday"), F.explode(labels_that_apply(of_whole_form)).alias("fault")
+    whole = F.transform(
+        labels_that_apply(of_whole_form),
+        lambda fault: F.struct(F.lit(0).alias("weekday"), fault.alias("fault"), F.lit(None).alias("dish")),
     )
-    unserved = lookup_join(order_lines(forms), offers(tabs), OFFER, "left_anti")
+
+    # Few of the distinct choices are faulty, so they are judged first and then traced back to forms.
+    lines = order_lines(forms).select("form_id", *OFFER)
+    unserved = lines.select(*OFFER).distinct().join(offers(tabs), OFFER, "left_anti").join(tab_dates(tabs), TAB, "left")
     fault = F.when(F.col("menu_date").isNull(), "closed_day").otherwise("unknown_dish")
-    of_days = add_tab_date(unserved, tabs).select("form_id", "weekday", fault.alias("fault"), "dish")
-    return whole.unionByName(of_days, allowMissingColumns=True).distinct()
+    of_days = lookup_join(lines, unserved, OFFER).groupBy("form_id")
+    of_days = of_days.agg(F.collect_set(F.struct("weekday", fault.alias("fault"), "dish")).alias("faults"))
+
+    checked = forms.dropDuplicates(["form_id"]).join(of_days, "form_id", "left")
+    return checked.withColumn("faults", F.sort_array(F.concat(whole, F.coalesce("faults", F.array()))))

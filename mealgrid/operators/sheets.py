@@ -7,7 +7,7 @@ from mealgrid.functions.arrays import labels_that_apply
 from mealgrid.functions.cells import flag_text, is_filled, parse_date, parse_flag, parse_price, parse_weekday
 from mealgrid.functions.dates import iso_weekday, period_of
 from mealgrid.operators.schedule import FLAG_COLUMNS
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import add_group_aggregates
 
 # A sheet's columns from left to right. Cells go by position, whatever the header row says.
 SHEET_COLUMNS = ("date", "name", "price", "weekday", *FLAG_COLUMNS)
@@ -29,11 +29,10 @@ def with_menu_date(sheets: DataFrame) -> DataFrame:
     return sheets.withColumn("menu_date", F.when(is_data_row(), parse_date(cell("date"))))
 
 
-def typed_rows(sheets: DataFrame) -> DataFrame:
-    """Every data row with its cells parsed. A cell that cannot be read becomes null."""
-    return sheets.where(is_data_row()).select(
-        "file_id",
-        "row_no",
+def parse_cells(sheets: DataFrame) -> DataFrame:
+    """Add ``cell_count`` and a typed column for each cell. A cell that cannot be read becomes null."""
+    return sheets.select(
+        "*",
         F.size("cells").alias("cell_count"),
         parse_date(cell("date")).alias("menu_date"),
         cell("name").alias("name"),
@@ -43,6 +42,11 @@ def typed_rows(sheets: DataFrame) -> DataFrame:
     )
 
 
+def typed_rows(sheets: DataFrame) -> DataFrame:
+    """Every data row, with typed columns in place of its cells."""
+    return parse_cells(sheets.where(is_data_row())).drop("cells")
+
+
 def dated_rows(sheets: DataFrame) -> DataFrame:
     """The typed rows that have a valid date, which are the only ones that menus are made of."""
     return typed_rows(sheets).where(F.col("menu_date").isNotNull()).drop("cell_count")
@@ -76,36 +80,25 @@ def from_sheet_columns(rows: DataFrame) -> DataFrame:
     return parsed.withColumnsRenamed({"date": "menu_date", **FLAG_COLUMNS})
 
 
-def faulty_rows(sheets: DataFrame) -> DataFrame:
-    """The sheet rows that have something wrong, with their ``cells`` and the array of their ``faults``."""
-    dish = ["file_id", "menu_date", "name"]
-    rows = with_menu_date(sheets).withColumn("name", cell("name"))
-    repeated = (
-        rows.where(F.col("menu_date").isNotNull() & is_filled("name"))
-        .groupBy(*dish)
-        .agg(F.count("*").alias("listings"), F.max("row_no").alias("last_listed"))
-        .where(F.col("listings") > 1)
-    )
-    checked = lookup_join(rows, repeated, dish, "left").withColumn("faults", _faults())
-    return checked.where(F.size("faults") > 0).select("file_id", "row_no", "cells", "faults")
-
-
-def _faults() -> Column:
-    width, day = F.size("cells"), F.col("menu_date")
+def check_rows(sheets: DataFrame) -> DataFrame:
+    """Every sheet row with its cells, their typed columns and the array of its ``faults``."""
+    rows = add_group_aggregates(parse_cells(sheets), ["file_id", "menu_date", "name"], last_listed=F.max("row_no"))
+    width, has_date = F.col("cell_count"), F.col("menu_date").isNotNull()
     is_proper_header = F.col("cells").eqNullSafe(F.lit(list(SHEET_COLUMNS)))
     header_faults = {"bad_header": (F.col("row_no") == HEADER_ROW) & ~is_proper_header}
     data_faults = {
         "short_row": width < len(SHEET_COLUMNS),
         "extra_cells": width > len(SHEET_COLUMNS),
-        "bad_date": day.isNull(),
+        "bad_date": ~has_date,
         "no_name": ~is_filled("name"),
-        "bad_price": parse_price(cell("price")).isNull(),
-        "wrong_weekday": day.isNotNull() & ~parse_weekday(cell("weekday")).eqNullSafe(iso_weekday(day)),
-        "bad_flag": F.greatest(*(parse_flag(cell(flag)).isNull() for flag in FLAG_COLUMNS)),
-        "repeated_dish": F.col("row_no") < F.col("last_listed"),
+        "bad_price": F.isnull("price"),
+        "wrong_weekday": has_date & ~F.col("weekday").eqNullSafe(iso_weekday("menu_date")),
+        "bad_flag": F.greatest(*map(F.isnull, FLAG_COLUMNS.values())),
+        "repeated_dish": has_date & is_filled("name") & (F.col("row_no") < F.col("last_listed")),
     }
-    return (
+    faults = (
         F.when(~is_data_row(), labels_that_apply(header_faults))
         .when(width == 0, F.array(F.lit("empty_row")))
         .otherwise(labels_that_apply(data_faults))
     )
+    return rows.withColumn("faults", faults).drop("last_listed")

@@ -6,10 +6,12 @@ that come out are the same on either path.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from mealgrid.sources.literals import literal_frame
+
 # A key with more rows than this is hot, and is split over several tasks.
 ROWS_PER_TASK_SETTING = "spark.mealgrid.rowsPerTask"
 ROWS_PER_TASK = 2_000_000
@@ -40,8 +42,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the hot keys, each with the number of tasks its rows should be split over.
 
-    This runs a job over the key columns, so ``rows`` should be cheap to compute.
+    This runs a job over the key columns, so ``rows`` should be cheap to compute. The first column is
+    tried alone, since no key can be hot unless that part of it is.
     """
+    if len(keys) > 1 and not hot_keys(rows, keys[:1]):
+        return {}
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.ceil(F.count("*") / limit).alias("tasks"))
     return dict(sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).take(SPLIT_KEYS))
@@ -66,7 +71,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    splits = F.broadcast(facts.sparkSession.createDataFrame(list(hot.items()), "_key bigint, _tasks int"))
+    splits = F.broadcast(literal_frame(facts.sparkSession, hot.items(), "_key bigint, _tasks int"))
 
     def with_tasks(side: DataFrame) -> DataFrame:
         return side.join(splits, F.xxhash64(*keys) == F.col("_key"), "left").fillna({"_tasks": 1})
@@ -76,3 +81,18 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     salted = with_tasks(facts).select(*facts.columns, salt.alias("_salt"))
     copied = with_tasks(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def add_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Give every row the named aggregates of its group.
+
+    That takes one window if all groups fit a task. Otherwise they are aggregated, and joined back salted.
+    """
+    if not hot_keys(rows, keys):
+        group = Window.partitionBy(*keys)
+        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
+
+    # As one struct, keys with a null in them match each other, as they do in a window.
+    keyed = rows.withColumn("_group", F.struct(*keys))
+    groups = keyed.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
+    return lookup_join(keyed, groups, ["_group"]).drop("_group")

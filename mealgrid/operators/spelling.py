@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from mealgrid.operators.components import label_components
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import add_group_aggregates
 from mealgrid.sources.storage import materialize
 
 # The helpers below travel with the tasks, so executors need no copy of this package.
@@ -56,11 +56,9 @@ def cluster_spellings(names: DataFrame) -> DataFrame:
 
     members = folded.join(label_components(forms, "node", edges), "form")
     members = materialize(members.select("name", "uses", "component"))
-    clusters = members.groupBy("component").agg(
-        F.min_by("name", F.struct(-F.col("uses"), "name")).alias("cluster_name"),
-        F.count("*").alias("cluster_size"),
-    )
-    return lookup_join(members, clusters, ["component"]).drop("component")
+    most_used = F.min_by("name", F.struct(-F.col("uses"), "name"))
+    clusters = add_group_aggregates(members, ["component"], cluster_name=most_used, cluster_size=F.count("*"))
+    return clusters.drop("component")
 
 
 def _rolling_digests(characters: Iterable[str]) -> list[bytes]:

@@ -8,7 +8,7 @@ from mealgrid.functions.cells import is_filled
 from mealgrid.operators.components import label_components
 from mealgrid.operators.orders import CHOICE_COLUMNS
 from mealgrid.operators.similarity import similar_sites
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import add_group_aggregates
 from mealgrid.operators.spelling import cluster_spellings
 from mealgrid.operators.tabs import dishes_by_date
 from mealgrid.sources.storage import materialize
@@ -36,12 +36,11 @@ def shared_menu_groups(spark: SparkSession, data_dir: str, *, min_dishes: int =
     tabs = Tables(spark, data_dir).day_tabs
     menus = dishes_by_date(tabs).groupBy("site_id", "menu_date").agg(set_fingerprint("name").alias("menu"))
     menus = materialize(menus.where(F.col("menu.size") >= min_dishes))
-    lowest = menus.groupBy("menu_date", "menu").agg(F.min("site_id").alias("b"))
-    edges = lookup_join(menus, lowest, ["menu_date", "menu"]).select(F.col("site_id").alias("a"), "b")
+    edges = add_group_aggregates(menus, ["menu", "menu_date"], b=F.min("site_id")).withColumnRenamed("site_id", "a")
 
     sites = materialize(label_components(tabs.select("site_id").distinct(), "site_id", edges))
-    groups = sites.groupBy("component").agg(F.min("site_id").alias("group_id"), F.count("*").alias("group_size"))
-    return lookup_join(sites, groups, ["component"]).drop("component")
+    groups = add_group_aggregates(sites, ["component"], group_id=F.min("site_id"), group_size=F.count("*"))
+    return groups.drop("component")
 
 
 def similar_site_menus(spark: SparkSession, data_dir: str, *, threshold: float = 0.5) -> DataFrame:

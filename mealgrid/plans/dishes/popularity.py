@@ -30,9 +30,9 @@ def dish_take_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     Dishes that nobody orders are included. ``take_rate`` is null if nothing was ordered on those days.
     """
     tables = Tables(spark, data_dir)
-    demand = materialize(orders.offer_demand(tables.order_forms, tables.day_tabs))
-    tab_totals = demand.groupBy(*TAB).agg(F.sum("portions").alias("tab_portions"))
-    return demand.join(tab_totals, TAB).groupBy("site_id", F.col("dish").alias("name")).agg(
+    demand = orders.offer_demand(tables.order_forms, tables.day_tabs)
+    demand = demand.withColumn("tab_portions", F.sum("portions").over(Window.partitionBy(*TAB)))
+    return demand.groupBy("site_id", F.col("dish").alias("name")).agg(
         F.count("*").alias("times_offered"),
         F.count_if(F.col("portions") == 0).alias("times_unordered"),
         F.sum("portions").alias("portions"),

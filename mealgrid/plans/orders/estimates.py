@@ -61,7 +61,8 @@ def approx_frequent_dishes(spark: SparkSession, data_dir: str, *, min_share: flo
     sketches = groups.agg(
         F.expr(f"approx_top_k_accumulate(dish, {TRACKED_DISHES})").alias("sketch"), F.count("*").alias("lines")
     )
-    merged = sketches.agg(
+    # Combining no sketches at all is an error, so even the last merge needs a group, which then is absent.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_DISHES})").alias("sketch"),
         F.sum("lines").alias("total_portions"),
     )

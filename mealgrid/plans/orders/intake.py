@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from mealgrid.operators import orders
 from mealgrid.operators.orders import PERSON, PERSON_WEEK, SITE_WEEK
 from mealgrid.operators.ranking import top_rows
-from mealgrid.operators.skew import colocate, lookup_join
-from mealgrid.sources.outputs import OutputTable, open_output
-from mealgrid.sources.storage import materialize
+from mealgrid.operators.skew import add_group_aggregates, lookup_join
+from mealgrid.sources.outputs import open_output, write_with_quarantine
 from mealgrid.sources.tables import Tables
 
 
@@ -16,17 +15,12 @@ def order_validation(spark: SparkSession, data_dir: str, *, output_dir: str | No
     """List why forms cannot be served as written, and set those forms apart.
 
     A form may lack a user, give no clear answer, or choose dishes despite not opting in. A choice may
-    be for a closed day or for a dish that its tab does not offer. Each form goes, once, either to
-    ``quarantined_forms`` with its faults or to ``clean_forms``.
+    be for a closed day or for a dish that its tab does not offer. Each form goes to ``checked_forms``
+    once, either as clean or as quarantined with its faults.
     """
     tables = Tables(spark, data_dir)
-    forms = materialize(orders.distinct_forms(tables.order_forms))
-    faults = orders.form_faults(forms, tables.day_tabs).groupBy("form_id")
-    faults = faults.agg(F.sort_array(F.collect_list(F.struct("weekday", "fault", "dish"))).alias("faults"))
-
-    output = open_output(spark, output_dir)
-    quarantined = OutputTable(output / "quarantined_forms").replace(forms.join(faults, "form_id"))
-    OutputTable(output / "clean_forms").replace(forms.join(quarantined, "form_id", "left_anti"))
+    forms = orders.check_forms(tables.order_forms, tables.day_tabs)
+    quarantined = write_with_quarantine(forms, F.size("faults") > 0, open_output(spark, output_dir) / "checked_forms")
     return quarantined.select("*", F.inline("faults")).select("form_id", "weekday", "fault", *SITE_WEEK, "dish")
 
 
@@ -49,8 +43,9 @@ def double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     forms = Tables(spark, data_dir).order_forms.where(orders.has_user() & orders.opts_in())
     day = [*PERSON, "week_start", "weekday"]
-    copies = colocate(forms, PERSON_WEEK).groupBy(*forms.columns).agg(F.count("*").alias("copies"))
-    per_dish = orders.order_lines(copies).groupBy(*day, "dish").agg(
+    suspects = add_group_aggregates(forms, PERSON_WEEK, received=F.count("*")).where(F.col("received") > 1)
+    lines = orders.order_lines(suspects.groupBy(*forms.columns).agg(F.count("*").alias("copies")))
+    per_dish = lines.groupBy(*day, "dish").agg(
         F.sum("copies").alias("portions"),
         F.count("*").alias("forms"),
         F.max(F.struct("saved_at", "form_id")).alias("last_save"),

@@ -52,7 +52,8 @@ def monthly_user_bills(spark: SparkSession, data_dir: str, *, output_dir: str |
         F.count("*").alias("portions"),
         F.count_if(F.col("price").isNull()).alias("unpriced_portions"),
         F.coalesce(F.sum("price"), F.lit(0)).alias("amount"),
-        F.count_distinct("menu_date").alias("days"),
+        # One bit per day of the month counts distinct dates without a second shuffle.
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, day(menu_date))"))).cast("bigint").alias("days"),
     )
     table = OutputTable(open_output(spark, output_dir) / "bills", partition_by="month")
     return table.replace_partitions(bills)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.functions.cells import parse_price
+from mealgrid.functions.cells import parse_price, strip_rule
 from mealgrid.functions.dates import heading_by_nearest_year
 from mealgrid.operators import extraction
 from mealgrid.operators.extraction import DISHES_PER_DAY, GRID_POSITION
@@ -83,7 +83,7 @@ def strict_menu_check(
     Accepted menus go to ``accepted_menus``. The others go to ``rejected_scans`` with their heading and
     the dishes whose price could not be read. Returns the verdict on every document.
     """
-    unpriced = F.filter("dishes", lambda dish: parse_price(dish["price_text"]).isNull())
+    unpriced = F.filter("dishes", lambda dish: parse_price(strip_rule(dish["price_text"])).isNull())
     findings = {
         "open_days": (F.size("dishes") / DISHES_PER_DAY).cast("int"),
         "bad_prices": F.size("unpriced_dishes"),

@@ -10,10 +10,10 @@ from mealgrid.operators.layout import (
     PAGE_REGIONS,
     STANDARD,
     Region,
-    anchored_in,
     boxes_of,
     place_words,
     text_in_reading_order,
+    words_in_regions,
 )
 from mealgrid.operators.text_lines import text_lines
 from mealgrid.sources.tables import Tables
@@ -24,16 +24,12 @@ def region_text(spark: SparkSession, data_dir: str, *, regions: Mapping[str, Reg
 
     Every page gets a row for every region, with ``''`` where the region is empty.
     """
-    contents = [
-        F.struct(
-            F.lit(name).alias("region"),
-            F.count_if(anchored_in(*edges)).alias("word_count"),
-            text_in_reading_order(anchored_in(*edges)).alias("text"),
-        )
-        for name, edges in regions.items()
-    ]
-    pages = Tables(spark, data_dir).ocr_words.groupBy("file_id", "page").agg(F.array(*contents).alias("regions"))
-    return pages.select("file_id", "page", F.inline("regions"))
+    words = Tables(spark, data_dir).ocr_words
+    area = ["file_id", "page", "region"]
+    areas = words.select("file_id", "page").distinct().withColumn("region", F.explode(F.lit(list(regions))))
+    inside = words_in_regions(words, regions).groupBy(*area)
+    contents = inside.agg(F.count("*").alias("word_count"), text_in_reading_order().alias("text"))
+    return areas.join(contents, area, "left").fillna({"word_count": 0, "text": ""})
 
 
 def region_join(spark: SparkSession, data_dir: str, *, layout: str = STANDARD) -> DataFrame:

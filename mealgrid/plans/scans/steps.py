@@ -8,19 +8,10 @@ from pyspark.sql import functions as F
 
 from mealgrid import defaults
 from mealgrid.functions import cells
-from mealgrid.functions.arrays import labels_that_apply
 from mealgrid.functions.dates import monday_of
 from mealgrid.operators import catalog, extraction
 from mealgrid.operators.documents import distinct_documents, flatten_documents
-from mealgrid.operators.layout import (
-    BOX,
-    PAGE_REGIONS,
-    STANDARD,
-    Region,
-    anchored_in,
-    box_texts,
-    boxes_of,
-)
+from mealgrid.operators.layout import BOX, PAGE_REGIONS, STANDARD, Region, box_texts, boxes_of, words_in_regions
 from mealgrid.operators.skew import colocate
 from mealgrid.plans.operations.create import write_sheets
 from mealgrid.plans.scans.extract import SCANNED_DISH, dated_archive
@@ -47,9 +38,8 @@ def word_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_filter(spark: SparkSession, data_dir: str, *, regions: Mapping[str, Region] = PAGE_REGIONS) -> DataFrame:
     """List the single words that lie in each named rectangle."""
-    holders = labels_that_apply({name: anchored_in(*edges) for name, edges in regions.items()})
-    words = Tables(spark, data_dir).ocr_words
-    return words.select("file_id", "page", F.explode(holders).alias("region"), "word_seq", "text")
+    words = words_in_regions(Tables(spark, data_dir).ocr_words, regions)
+    return words.select("file_id", "page", "region", "word_seq", "text")
 
 
 def open_days(spark: SparkSession, data_dir: str, *, layout: str = STANDARD) -> DataFrame:

@@ -9,7 +9,7 @@ from mealgrid import defaults
 from mealgrid.functions.arrays import set_fingerprint
 from mealgrid.operators import catalog
 from mealgrid.operators.ranking import number_rows
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import add_group_aggregates
 from mealgrid.sources.storage import materialize
 from mealgrid.sources.tables import Tables
 
@@ -52,7 +52,5 @@ def duplicate_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = number_rows(words, ["file_id"], ["word_seq"])
     content = set_fingerprint("position", "page", "text").alias("content")
     documents = materialize(numbered.groupBy("file_id").agg(content))
-    groups = documents.groupBy("content").agg(F.min("file_id").alias("first_file_id"), F.count("*").alias("copies"))
-    return lookup_join(documents, groups, ["content"]).select(
-        "file_id", "first_file_id", "copies", F.col("content.size").alias("word_count")
-    )
+    grouped = add_group_aggregates(documents, ["content"], first_file_id=F.min("file_id"), copies=F.count("*"))
+    return grouped.select("file_id", "first_file_id", "copies", F.col("content.size").alias("word_count"))

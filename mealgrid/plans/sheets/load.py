@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from mealgrid.operators.catalog import newest_first
 from mealgrid.operators.ranking import first_row, number_rows
-from mealgrid.operators.sheets import dated_rows, faulty_rows, sheet_periods, typed_rows
-from mealgrid.sources.outputs import CSV, OutputTable, open_output
-from mealgrid.sources.storage import materialize
+from mealgrid.operators.sheets import check_rows, is_data_row, sheet_periods, typed_rows
+from mealgrid.sources.outputs import CSV, OutputTable, open_output, write_with_quarantine
 from mealgrid.sources.tables import Tables
 
 
@@ -23,14 +22,13 @@ def sheet_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None = N
 def sheet_validation(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """List what is wrong with each sheet row, and set the faulty rows apart.
 
-    They go to ``quarantined_sheet_rows`` with their cells as typed. All other data rows go, parsed, to
-    ``clean_sheet_rows``. Of a dish that a sheet lists twice on a date, the last row is the clean one.
+    In ``checked_sheet_rows`` they are quarantined with their cells as typed, and all other data rows are
+    clean. Of a dish that a sheet lists twice on a date, the last row is the clean one.
     """
-    sheets = Tables(spark, data_dir).menu_sheets
-    output = open_output(spark, output_dir)
-    quarantined = OutputTable(output / "quarantined_sheet_rows").replace(faulty_rows(sheets))
-    clean = typed_rows(sheets).join(quarantined, ["file_id", "row_no"], "left_anti")
-    OutputTable(output / "clean_sheet_rows").replace(clean)
+    is_faulty = F.size("faults") > 0
+    rows = check_rows(Tables(spark, data_dir).menu_sheets).where(is_data_row() | is_faulty)
+    rows = rows.withColumn("cells", F.when(is_faulty, F.col("cells")))
+    quarantined = write_with_quarantine(rows, is_faulty, open_output(spark, output_dir) / "checked_sheet_rows")
     return quarantined.select("file_id", "row_no", F.explode("faults").alias("fault"))
 
 
@@ -42,8 +40,9 @@ def monthly_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str |
     """
     tables = Tables(spark, data_dir)
     editions = sheet_periods(tables.menu_sheets).join(tables.menu_files, "file_id")
-    latest = materialize(first_row(editions, ["site_id", "period"], newest_first()).select("file_id", "site_id", "period"))
-    rows = number_rows(dated_rows(tables.menu_sheets), ["file_id"], ["menu_date", "row_no"]).join(latest, "file_id")
+    latest = first_row(editions, ["site_id", "period"], newest_first())
+    rows = number_rows(typed_rows(tables.menu_sheets), ["file_id"], [F.asc_nulls_last("menu_date"), "row_no"])
+    rows = rows.where(F.col("menu_date").isNotNull()).join(latest, "file_id")
     export = rows.select(
         "site_id",
         "period",

@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from mealgrid.sources.outputs import empty_frame, partition_values
+from mealgrid.sources.literals import literal_frame
+from mealgrid.sources.outputs import partition_values
 from mealgrid.sources.storage import Location
 
 COMMIT_MARKER = "_COMMITTED"
@@ -41,7 +42,7 @@ class MergedTable:
             if partitions is None or value in partitions
         ]
         if not paths:
-            return empty_frame(self.location.spark, self.schema)
+            return literal_frame(self.location.spark, [], self.schema)
         reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
@@ -51,19 +52,19 @@ class MergedTable:
         ``resolve`` reduces the stored and the new rows together to one row per key. If it ignores
         order and repeats, as a maximum does, loads may come in any order and any number of times.
         """
+        if not self.current_folders():
+            return self.commit(resolve(updates))
         touched = partition_values(updates, self.partition_by)
-        self.commit(resolve(self.read(touched).unionByName(updates)), touched)
-        return touched
+        return self.commit(resolve(self.read(touched).unionByName(updates)), touched) if touched else []
 
-    def commit(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the content of ``partitions``, all at once or not at all."""
-        if not partitions:
-            return
+    def commit(self, rows: DataFrame, covering: Collection[str] = ()) -> list[str]:
+        """Replace the partitions in ``rows`` or ``covering``, all at once or not at all, and name them."""
         folder = self.location / f"version={max(self._versions(), default=0) + 1}"
         rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder.path)
-        for emptied in set(partitions) - set(_values_in(folder, self.partition_by)):
+        for emptied in set(covering) - set(_values_in(folder, self.partition_by)):
             (folder / f"{self.partition_by}={emptied}").make_folder()
         (folder / COMMIT_MARKER).touch()
+        return _values_in(folder, self.partition_by)
 
     def current_folders(self) -> dict[str, Location]:
         """Where each partition's current files are. A retention job may drop all other partition folders."""

@@ -4,10 +4,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.storage import Location, shared_dir
 
 OWNER_MARKER = "_MEALGRID"
@@ -30,6 +31,7 @@ CSV = FileFormat(
         "header": "true",
         "encoding": "UTF-8",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
@@ -67,18 +69,23 @@ def partition_values(rows: DataFrame, column: str) -> list[str]:
 
 @dataclass(frozen=True)
 class OutputTable:
-    """A folder of files that any tool can read. Every write returns the rows as read back."""
+    """A folder of files that any tool can read. Every write returns the rows as read back.
+
+    Rows are shuffled to their partition before they are written, unless ``regroup`` is off, which suits
+    a table of only a few partitions. With ``sort_by``, each partition's files are in that order.
+    """
 
     location: Location
     file_format: FileFormat = PARQUET
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
+    regroup: bool = True
 
     def read(self, schema: StructType) -> DataFrame:
         """The stored rows; none if the table was never written."""
         spark = self.location.spark
         if not self.location.exists():
-            return empty_frame(spark, schema)
+            return literal_frame(spark, [], schema)
         reader = spark.read.format(self.file_format.name).schema(schema)
         reader = reader.options(**self.file_format.options, **self.file_format.read_options)
         return reader.load(self.location.path).select(*schema.names)
@@ -102,7 +109,7 @@ class OutputTable:
 
         written = partition_values(rows, column)
         covered = written if covering is None else partition_values(covering, column)
-        nothing = empty_frame(rows.sparkSession, rows.drop(column).schema)
+        nothing = literal_frame(rows.sparkSession, [], rows.drop(column).schema)
         for name in stored & {f"{column}={value}" for value in covered if value not in written}:
             OutputTable(self.location / name, self.file_format).replace(nothing)
         return self.read(rows.schema).where(F.col(column).cast("string").isin(written))
@@ -120,12 +127,17 @@ class OutputTable:
         folders = [self.partition_by] if self.partition_by else []
         if self.sort_by:
             rows = rows.orderBy(*folders, *self.sort_by)
-        elif folders:
+        elif folders and self.regroup:
             rows = rows.hint("rebalance", *folders)
         writer = rows.write.format(self.file_format.name).partitionBy(*folders)
         return writer.options(path=self.location.path, **self.file_format.options)
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer removes from any plan."""
-    return spark.range(1).limit(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+def write_with_quarantine(rows: DataFrame, is_faulty: Column, location: Location) -> DataFrame:
+    """Replace the two tables ``verdict=clean`` and ``verdict=quarantined``, and return the latter.
+
+    One write makes both, so the checks run once and every row lands in exactly one of the two.
+    """
+    judged = rows.withColumn("verdict", F.when(is_faulty, "quarantined").otherwise("clean"))
+    stored = OutputTable(location, partition_by="verdict", regroup=False).replace(judged)
+    return stored.where(F.col("verdict") == "quarantined").drop("verdict")

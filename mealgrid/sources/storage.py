@@ -1,6 +1,7 @@
 """The cluster's shared file system: its scratch folder, checkpoints and marker files."""
 
 import tempfile
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, for use in loops.
+
+    A checkpoint keeps its plan's size estimate, which every join multiplies; after a dozen passes just
+    computing it stalls the optimizer. A table is as large as its files.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_dir(spark)}/mealgrid-scratch/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Location:
     """A path on any file system that Spark can reach. ``location / name`` is a child of it."""
