@@ -11,7 +11,14 @@ from mealgrid.registry import Job, find_jobs
 from mealgrid.session import build_session
 
 # A job's keyword arguments of these types become its options.
-OPTION_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+OPTION_KINDS = {
+    str: {"type": str},
+    int: {"type": int},
+    float: {"type": float},
+    bool: {"action": "store_true"},
+    date: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -44,6 +51,6 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         kind = parameter.annotation
         if isinstance(kind, UnionType):
             kind = get_args(kind)[0]
-        if parameter.kind is parameter.KEYWORD_ONLY and kind in OPTION_PARSERS:
+        if parameter.kind is parameter.KEYWORD_ONLY and kind in OPTION_KINDS:
             flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, type=OPTION_PARSERS[kind], default=parameter.default, help="default: %(default)s")
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **OPTION_KINDS[kind])

@@ -1,4 +1,9 @@
-"""What each diner is likely to choose: a dish's general appeal, times the diner's own liking for it."""
+"""What each diner is likely to choose: a dish's general appeal, times the diner's own liking for it.
+
+Liking compares how often someone has picked a dish with how often their colleagues would have. All
+dishes they have never picked share one liking, so of those only the tab's most appealing can win. The
+work therefore grows with the orders, and not with diners times dishes.
+"""
 
 from datetime import date
 
@@ -15,6 +20,10 @@ from mealgrid.sources.storage import materialize
 
 # Everybody starts as if they had picked each dish this often, just as often as expected.
 PRIOR_PICKS = 2.0
+
+# The liking for a dish that someone has never picked, and the least for any other.
+BASE_LIKING = 0.7
+
 STRENGTH_ITERATIONS = 2
 
 
@@ -26,19 +35,30 @@ def recommend_dishes(forms: DataFrame, tabs: DataFrame, week_start: date) -> Dat
     on_offer = materialize(tab_shares(offers(tabs.where(F.col("week_start") == week_start)), strengths))
 
     lines = orders.order_lines(forms.where(is_past & orders.has_user()))
-    earlier_chances = tab_shares(history, strengths).join(on_offer, ["site_id", "dish"], "left_semi")
-    diners = materialize(lines.select(*PERSON).distinct())
-    candidates = lookup_join(diners, on_offer, ["site_id"])
-    scored = candidates.join(_likings(lines, earlier_chances), [*PERSON, "dish"], "left")
+    picks = materialize(lines.groupBy(*PERSON, "dish").agg(F.count("*").alias("picks")))
+    diners = picks.groupBy(*PERSON).agg(F.sum("picks").alias("meals"))
 
-    score = F.col("share") * F.coalesce("liking", F.lit(1.0))
-    # Rounding lets equal scores tie, whatever order their sums were added in.
-    best = first_row(scored, [*PERSON, "weekday"], [F.round(score, 9).desc(), "dish"])
-    return best.select(*PERSON, "weekday", "dish")
+    expected = F.col("meals") * F.col("usual_share")
+    liking = (F.col("picks") + PRIOR_PICKS) / (expected + PRIOR_PICKS)
+    site_dish = ["site_id", "dish"]
+    tried = lookup_join(picks, on_offer.join(_usual_shares(picks), site_dish), site_dish).join(diners, PERSON)
+    untried = lookup_join(diners, _best(on_offer, TAB, "share"), ["site_id"])
 
+    choice = [*PERSON, "weekday", "dish"]
+    candidates = tried.select(*choice, (F.col("share") * liking).alias("score")).unionByName(
+        untried.select(*choice, (F.col("share") * BASE_LIKING).alias("score"))
+    )
+    return _best(candidates, [*PERSON, "weekday"], "score").drop("score")
 
-def _likings(lines: DataFrame, chances: DataFrame) -> DataFrame:
-    """How often each person picked a dish, against how often an average diner would have on those days."""
-    faced = lookup_join(lines.withColumnRenamed("dish", "chosen"), chances, TAB)
-    picked, expected = F.count_if(F.col("dish") == F.col("chosen")), F.sum("share")
-    return faced.groupBy(*PERSON, "dish").agg(((picked + PRIOR_PICKS) / (expected + PRIOR_PICKS)).alias("liking"))
+
+def _usual_shares(picks: DataFrame) -> DataFrame:
+    """Each dish's share of all that its site has ordered."""
+    dishes = picks.groupBy("site_id", "dish").agg(F.sum("picks").alias("of_dish"))
+    sites = dishes.groupBy("site_id").agg(F.sum("of_dish").alias("of_all"))
+    usual_share = F.col("of_dish") / F.col("of_all")
+    return dishes.join(sites, "site_id").select("site_id", "dish", usual_share.alias("usual_share"))
+
+
+def _best(dishes: DataFrame, keys: list[str], score: str) -> DataFrame:
+    # Rounding lets equal scores tie, whatever order their sums were added in.
+    return first_row(dishes, keys, [F.round(score, 9).desc(), "dish"])

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from mealgrid.sources.storage import materialize, materialize_table
 
+# The first passes rank nodes by their ids, which collapses a star around its lowest node in one step.
+ORDERED_PASSES = 3
+
 
 def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: one node that stands for all those connected to the row's ``node``.
@@ -20,7 +23,7 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        merged_into = materialize(_pick_targets(edges, seed=len(merges)))
+        merged_into = materialize(_pick_targets(edges, pass_no=len(merges)))
         merges.append(merged_into)
         edges = _simplified(_follow(_follow(edges, "a", merged_into), "b", merged_into))
 
@@ -39,8 +42,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
-def _pick_targets(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
+def _pick_targets(edges: DataFrame, pass_no: int) -> DataFrame:
+    rank_a, rank_b = (F.col(end) if pass_no < ORDERED_PASSES else F.xxhash64(F.lit(pass_no), end) for end in "ab")
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("_node"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("lower_end"),

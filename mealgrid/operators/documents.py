@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealgrid.operators.skew import fits_broadcast
+
 # The part of the OCR service's answer that is read. The parser skips all other fields.
 WORD_TYPE = """struct<
     symbols: array<struct<text: string>>,
@@ -29,6 +31,15 @@ def distinct_documents(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["file_id"])
 
 
+def documents_of(files: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add the ``body`` delivered for each ``file_id`` in ``files``; null if there is none."""
+    bodies = deliveries.select("file_id", "body")
+    if fits_broadcast(files.select("file_id")):
+        bodies = bodies.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
+    # Bodies compress so well that their files' size would tempt Spark to broadcast them.
+    return files.join(distinct_documents(bodies).hint("merge"), "file_id", "left")
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Parse ``body`` and add ``responses``, ``pages`` (each an array of words) and ``status``.
 
@@ -69,11 +80,9 @@ def positioned_words(parsed: DataFrame, *keep: str) -> DataFrame:
     A document without words leaves one row with a null ``word_seq``, so that callers can account for
     it in the same pass.
     """
-    numbered = F.transform(
-        "pages", lambda words, index: F.arrays_zip(F.array_repeat(index + 1, F.size(words)), words)
-    )
-    in_reading_order = F.flatten(numbered).cast(f"array<struct<page: int, word: {WORD_TYPE}>>")
-    words = parsed.select(*keep, F.posexplode_outer(in_reading_order).alias("word_seq", "entry"))
+    page_numbers = F.transform("pages", lambda words, index: F.array_repeat(index + 1, F.size(words)))
+    flat = parsed.select(*keep, F.flatten(page_numbers).alias("page"), F.flatten("pages").alias("word"))
+    words = flat.select(*keep, F.posexplode_outer(F.arrays_zip("page", "word")).alias("word_seq", "entry"))
 
     word = F.col("entry.word")
     xs, ys = (word["boundingBox"]["normalizedVertices"][axis] for axis in "xy")

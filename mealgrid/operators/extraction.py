@@ -95,12 +95,11 @@ def scheduled_menus(scans: DataFrame, holidays: DataFrame, *extra: str) -> DataF
     return add_calendar(dishes, holidays).select(*MENU_COLUMNS, *extra)
 
 
-def rejected_scans(scans: DataFrame) -> DataFrame:
-    """The delivered, dated scans that give no menu, each with the first ``reason`` that applies."""
+def scan_outcomes(scans: DataFrame) -> DataFrame:
+    """For each delivered, dated scan, the first ``reason`` why it gives no menu; null if it gives one."""
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("start_date").isNull(), "bad_heading")
         .when(F.size("dishes") == 0, "no_open_day")
     )
-    rejected = scans.select("site_id", "file_id", "heading", reason.alias("reason"))
-    return rejected.where(F.col("reason").isNotNull())
+    return scans.select("site_id", "file_id", "heading", reason.alias("reason"))

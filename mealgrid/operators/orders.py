@@ -13,6 +13,7 @@ from mealgrid.functions.dates import WORKING_WEEKDAYS, day_in_week, month_key
 from mealgrid.operators.ranking import first_row
 from mealgrid.operators.skew import lookup_join
 from mealgrid.operators.tabs import OFFER, TAB, offers, priced_rows, tab_dates
+from mealgrid.sources.storage import materialize
 
 # The form's two answers to "will you order?".
 YES = "あり"
@@ -53,8 +54,8 @@ def line_month() -> Column:
 
 
 def distinct_forms(forms: DataFrame) -> DataFrame:
-    """Each form once. Retries are whole copies, so a hash aggregate on all columns removes them."""
-    return forms.distinct()
+    """Each form once. Retries are whole copies, so it does not matter which one stays."""
+    return first_row(forms, ["form_id"], ["form_id"])
 
 
 def standing_forms(forms: DataFrame) -> DataFrame:
@@ -118,7 +119,7 @@ def report_from_menu(counts: DataFrame, week: DataFrame, keys: list[str]) -> Dat
     prices = week.select(*day, F.col("name").alias("dish"), "price")
     return (
         counts.withColumn("menu_date", day_in_week("week_start", F.col("weekday")))
-        .join(prices.select(*day).distinct(), day, "left_semi")
+        .join(prices.select(*day).distinct(), day)
         .join(prices, [*day, "dish"], "left")
         .select(*day, "dish", "price", "portions")
     )
@@ -139,12 +140,10 @@ def check_forms(forms: DataFrame, tabs: DataFrame) -> DataFrame:
         lambda fault: F.struct(F.lit(0).alias("weekday"), fault.alias("fault"), F.lit(None).alias("dish")),
     )
 
-    # Few of the distinct choices are faulty, so they are judged first and then traced back to forms.
-    lines = order_lines(forms).select("form_id", *OFFER)
-    unserved = lines.select(*OFFER).distinct().join(offers(tabs), OFFER, "left_anti").join(tab_dates(tabs), TAB, "left")
+    unserved = lookup_join(order_lines(forms).select("form_id", *OFFER), offers(tabs), OFFER, "left_anti")
     fault = F.when(F.col("menu_date").isNull(), "closed_day").otherwise("unknown_dish")
-    of_days = lookup_join(lines, unserved, OFFER).groupBy("form_id")
+    of_days = add_tab_date(materialize(unserved), tabs).groupBy("form_id")
     of_days = of_days.agg(F.collect_set(F.struct("weekday", fault.alias("fault"), "dish")).alias("faults"))
 
-    checked = forms.dropDuplicates(["form_id"]).join(of_days, "form_id", "left")
+    checked = distinct_forms(forms).join(of_days, "form_id", "left")
     return checked.withColumn("faults", F.sort_array(F.concat(whole, F.coalesce("faults", F.array()))))

@@ -4,11 +4,11 @@ MinHash banding (Broder, 1997) proposes the pairs, so that sites which merely sh
 are hardly ever compared. Each proposed pair is then measured exactly.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.operators.ranking import number_rows
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import lookup_join, spread
 from mealgrid.sources.storage import materialize
 
 ITEM = ["menu_date", "name"]
@@ -36,7 +36,7 @@ def similar_sites(dishes: DataFrame, threshold: float, block_size: int = BLOCK_S
         return bitmaps.withColumnsRenamed({"site_id": f"site_{name}", "bits": f"bits_{name}"})
 
     overlaps = (
-        _proposals(dishes, threshold, block_size)
+        spread(_proposals(dishes, threshold, block_size), ["site_a"])
         .join(side("a"), "site_a")
         .join(side("b"), ["site_b", "owner", "word"])
         .groupBy("site_a", "site_b", "both_sizes")
@@ -61,14 +61,14 @@ def _proposals(dishes: DataFrame, threshold: float, block_size: int) -> DataFram
     blocks = F.ceil(F.col("count") / block_size)
     own_block = F.pmod(F.xxhash64("site_id"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    a, b = (
-        members.select("bucket", block.alias("block"), "site_id", "size")
-        .toDF("bucket", "block", f"site_{name}", f"size_{name}")
-        .repartition("bucket", "block")
-        for name, block in (("a", own_block), ("b", every_block))
-    )
+
+    def side(name: str, block: Column) -> DataFrame:
+        sites = members.select("bucket", block.alias("block"), "site_id", "size")
+        return spread(sites.toDF("bucket", "block", f"site_{name}", f"size_{name}"), ["bucket", "block"])
+
     sizes_allow = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    pairs = a.join(b, ["bucket", "block"]).where((F.col("site_a") < F.col("site_b")) & sizes_allow)
+    pairs = side("a", own_block).join(side("b", every_block), ["bucket", "block"])
+    pairs = pairs.where((F.col("site_a") < F.col("site_b")) & sizes_allow)
     return pairs.select("site_a", "site_b", (F.col("size_a") + F.col("size_b")).alias("both_sizes")).distinct()
 
 

@@ -60,6 +60,14 @@ def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if hot_keys(rows, keys) else rows.repartition(*keys)
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of partitions, ahead of a step that multiplies rows.
+
+    Adaptive execution sizes tasks by what they read, and would leave such a step to very few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left (outer, semi, anti) equi-join that salts the hot keys of ``facts``.
 

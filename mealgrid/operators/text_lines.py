@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from mealgrid.functions.arrays import collect_in_order
+from mealgrid.operators.components import label_components
+from mealgrid.operators.skew import hot_keys
+from mealgrid.sources.storage import materialize
 
 # The helpers below travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -20,7 +23,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_RISE = 0.0045
 MAX_GAP = 0.2005
 
+STRIP_HEIGHT = 0.02
+STRIP_OVERLAP = 0.005
+
 PAGE = ["file_id", "page"]
+WORD = ["left_bottom_y", "left_bottom_x", "word_seq", "text"]
 
 
 def chain_anchors(xs: Sequence[float], ys: Sequence[float]) -> list[int]:
@@ -55,13 +62,10 @@ def chain_anchors(xs: Sequence[float], ys: Sequence[float]) -> list[int]:
 def text_lines(words: DataFrame) -> DataFrame:
     """One row per line, with its words from left to right.
 
-    Lines never cross pages, so one shuffle by page replaces a graph iteration over all words. A group
-    is what fits on a sheet of paper, and only its coordinates leave the JVM.
+    Lines never cross pages, so one shuffle by page replaces a graph iteration over all words, and only
+    coordinates leave the JVM. If a page is too large for one task, pages are chained strip by strip.
     """
-    entry = F.struct("left_bottom_y", "left_bottom_x", "word_seq", "text")
-    pages = words.repartition(*PAGE).groupBy(*PAGE).agg(F.sort_array(F.collect_list(entry)).alias("word"))
-    labelled = pages.withColumn("line", _chain_pages("word.left_bottom_x", "word.left_bottom_y"))
-    members = labelled.select(*PAGE, F.inline_outer(F.arrays_zip("word", "line"))).select(*PAGE, "line", "word.*")
+    members = _chain_by_strip(words) if hot_keys(words, PAGE) else _chain_within(words, PAGE)
     lines = members.groupBy(*PAGE, "line").agg(
         F.min("word_seq").alias("first_word_seq"),
         F.count("*").alias("word_count"),
@@ -72,6 +76,24 @@ def text_lines(words: DataFrame) -> DataFrame:
     return lines.drop("line")
 
 
+def _chain_within(words: DataFrame, area: list[str]) -> DataFrame:
+    """Add ``line``: the ``word_seq`` of one word that stands for all those connected within the area."""
+    areas = words.repartition(*area).groupBy(*area).agg(F.sort_array(F.collect_list(F.struct(*WORD))).alias("word"))
+    chained = areas.withColumn("line", _chain_areas("word.left_bottom_x", "word.left_bottom_y", "word.word_seq"))
+    return chained.select(*area, F.inline_outer(F.arrays_zip("word", "line"))).select(*area, "line", "word.*")
+
+
+def _chain_by_strip(words: DataFrame) -> DataFrame:
+    # Strips overlap by more than a link can span. A word in two of them ties its two pieces of line together.
+    y = F.least(F.greatest("left_bottom_y", F.lit(0.0)), F.lit(1.0))
+    strips = F.array_distinct(F.array(F.floor(y / STRIP_HEIGHT), F.floor((y + STRIP_OVERLAP) / STRIP_HEIGHT)))
+    pieces = _chain_within(words.withColumn("strip", F.explode(strips)), [*PAGE, "strip"])
+    ends = [F.struct("file_id", pick("line").alias("word_seq")) for pick in (F.min, F.max)]
+    ties = materialize(pieces.groupBy(*PAGE, *WORD).agg(ends[0].alias("a"), ends[1].alias("b")))
+    return label_components(ties, "a", ties).withColumnRenamed("component", "line")
+
+
 @F.pandas_udf(ArrayType(IntegerType()))
-def _chain_pages(xs: pd.Series, ys: pd.Series) -> pd.Series:
-    return pd.Series([chain_anchors(x.tolist(), y.tolist()) for x, y in zip(xs, ys, strict=True)])
+def _chain_areas(xs: pd.Series, ys: pd.Series, word_seqs: pd.Series) -> pd.Series:
+    areas = zip(xs, ys, word_seqs, strict=True)
+    return pd.Series([seqs[chain_anchors(x.tolist(), y.tolist())] for x, y, seqs in areas])

@@ -7,7 +7,9 @@ runs AS (
         - row_number() OVER (PARTITION BY site_id, name, price ORDER BY menu_date) AS run
     FROM days
 ),
-spells AS (SELECT site_id, name, price, run, min(menu_date) AS valid_from, count(*) AS days_offered FROM runs GROUP BY ALL)
+spells AS (
+    SELECT site_id, name, price, run, min(menu_date) AS valid_from, count(*) AS days_offered FROM runs GROUP BY ALL
+)
 SELECT site_id, name, valid_from, lead(valid_from) OVER dish AS valid_to,
     price, lag(price) OVER dish AS previous_price, days_offered
 FROM spells

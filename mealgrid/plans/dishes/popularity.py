@@ -75,7 +75,7 @@ def dish_pairs(spark: SparkSession, data_dir: str, *, min_baskets: int = 5) -> D
     """
     forms = Tables(spark, data_dir).order_forms.where(orders.opts_in() & (orders.choice_count() > 0))
     dishes = F.sort_array(F.array_except(F.array(*CHOICE_COLUMNS), F.array(F.lit(""), F.lit(None))))
-    baskets = orders.distinct_forms(forms.select("form_id", *CHOICE_COLUMNS)).select(dishes.alias("dishes"))
+    baskets = orders.distinct_forms(forms).select(dishes.alias("dishes"))
 
     # One pass counts the subsets of no, one and two dishes. Place -1 stands for no dish.
     places = [(-1, -1), *combinations(range(-1, len(CHOICE_COLUMNS)), 2)]

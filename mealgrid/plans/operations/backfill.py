@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from mealgrid.functions.dates import local_time, monday_of
 from mealgrid.operators import catalog, extraction, menus, messages, orders
-from mealgrid.operators.documents import distinct_documents
+from mealgrid.operators.documents import documents_of
 from mealgrid.operators.layout import TWO_PAGE, boxes_of
 from mealgrid.operators.menus import RUN
 from mealgrid.operators.orders import SITE_WEEK
@@ -133,12 +133,11 @@ class Replay:
         uploads = self.tables.menu_files.where((F.col("folder") == catalog.PDF_FOLDER) & self._created_in_span())
         boxes = boxes_of(self.tables.layout_boxes, self.layout)
         words = self.tables.ocr_words.join(uploads, "file_id", "left_semi")
-        raw_only = uploads.join(words.select("file_id").distinct(), "file_id", "left_anti")
-        bodies = self.tables.ocr_docs.select("file_id", "body").join(raw_only, "file_id", "left_semi")
+        raw_only = uploads.select("file_id").join(words.select("file_id").distinct(), "file_id", "left_anti")
+        documents = documents_of(materialize(raw_only), self.tables.ocr_docs)
 
-        scans = extraction.archived_scans(words, boxes).unionByName(
-            extraction.delivered_scans(distinct_documents(bodies), boxes).drop("status")
-        )
+        scans = extraction.delivered_scans(documents, boxes).drop("status")
+        scans = scans.unionByName(extraction.archived_scans(words, boxes))
         dated = materialize(extraction.date_by_upload(scans, uploads, "nearest"))
         rows = extraction.scheduled_menus(dated, self.tables.holidays, "created_at")
         # Only dishes of the same date are ever ranked against each other, so the slot serves as the row.

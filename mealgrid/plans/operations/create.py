@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mealgrid import defaults
 from mealgrid.operators import extraction
 from mealgrid.operators.catalog import newest_pdfs
-from mealgrid.operators.documents import distinct_documents
+from mealgrid.operators.documents import documents_of
 from mealgrid.operators.layout import STANDARD, boxes_of
 from mealgrid.operators.sheets import from_sheet_columns, to_sheet_columns
 from mealgrid.sources.outputs import CSV, OutputTable, open_output
@@ -43,14 +43,14 @@ def create_from(
     year_rule: str = "next_month",
 ) -> DataFrame:
     """Do :func:`create_menu` for the part of the catalog in ``files``."""
-    chosen = newest_pdfs(files, run_date).select("file_id", "site_id")
-    bodies = tables.ocr_docs.select("file_id", "body").join(chosen, "file_id", "left_semi")
-    documents = chosen.join(distinct_documents(bodies).hint("merge"), "file_id", "left")
+    chosen = materialize(newest_pdfs(files, run_date).select("file_id", "site_id"))
+    documents = documents_of(chosen, tables.ocr_docs)
     scans = extraction.delivered_scans(documents, boxes_of(tables.layout_boxes, layout))
     scans = materialize(extraction.add_start_date(scans, F.lit(run_date), year_rule))
 
     this_run = f"run_date={run_date}"
-    OutputTable(output / "rejected_pdfs" / this_run).replace(extraction.rejected_scans(scans))
+    rejected = extraction.scan_outcomes(scans).where(F.col("reason").isNotNull())
+    OutputTable(output / "rejected_pdfs" / this_run).replace(rejected)
     return write_sheets(extraction.scheduled_menus(scans, tables.holidays), output / "monthly_menus" / this_run)
 
 

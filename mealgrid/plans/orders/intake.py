@@ -29,8 +29,7 @@ def row_cap(spark: SparkSession, data_dir: str, *, cap: int = 9) -> DataFrame:
 
     No other job applies this limit. Forms take their places in the order they were saved.
     """
-    forms = Tables(spark, data_dir).order_forms
-    forms = orders.distinct_forms(forms.select(*SITE_WEEK, "form_id", "user_name", "opt_in", "saved_at"))
+    forms = orders.distinct_forms(Tables(spark, data_dir).order_forms)
     ignored = forms.groupBy(*SITE_WEEK).agg(F.greatest(F.count("*") - cap, F.lit(0)).alias("forms_ignored"))
     taken = top_rows(forms, SITE_WEEK, ["saved_at", "form_id"], cap).join(ignored, SITE_WEEK)
     return taken.select(*SITE_WEEK, "position", "form_id", "user_name", "opt_in", "forms_ignored")
@@ -67,7 +66,8 @@ def missing_forms(spark: SparkSession, data_dir: str, *, regular_within_days: in
     """
     forms = Tables(spark, data_dir).order_forms
     soon_after = Window.partitionBy("site_id").orderBy(F.unix_date("week_start")).rangeBetween(0, regular_within_days)
-    site_weeks = forms.select(*SITE_WEEK).distinct().withColumn("in_reach", F.collect_list("week_start").over(soon_after))
+    site_weeks = forms.select(*SITE_WEEK).distinct()
+    site_weeks = site_weeks.withColumn("in_reach", F.collect_list("week_start").over(soon_after))
 
     # A form speaks for its own week; an opt-in also makes its sender expected in the weeks that follow.
     bears_on = F.when(orders.opts_in(), F.col("in_reach")).otherwise(F.array("week_start"))

@@ -29,7 +29,7 @@ def kitchen_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     Orders for a dish that their tab does not offer are left out, since nobody will cook it.
     """
     tables = Tables(spark, data_dir)
-    served = orders.count_portions(tables.order_forms).join(offers(tables.day_tabs), OFFER, "left_semi")
+    served = orders.count_portions(tables.order_forms).join(offers(tables.day_tabs), OFFER)
     days = (
         F.sum(F.when(F.col("weekday") == weekday, F.col("portions")).otherwise(0)).alias(f"day{weekday}")
         for weekday in WORKING_WEEKDAYS

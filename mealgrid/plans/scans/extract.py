@@ -8,6 +8,7 @@ from mealgrid.functions.dates import heading_by_nearest_year
 from mealgrid.operators import extraction
 from mealgrid.operators.extraction import DISHES_PER_DAY, GRID_POSITION
 from mealgrid.operators.layout import STANDARD, TWO_PAGE, boxes_of, place_words, text_in_reading_order
+from mealgrid.operators.skew import broadcast_if_small
 from mealgrid.sources.outputs import OutputTable, open_output
 from mealgrid.sources.storage import materialize
 from mealgrid.sources.tables import Tables
@@ -30,15 +31,18 @@ def header_dates(spark: SparkSession, data_dir: str, *, layout: str = STANDARD)
 
 
 def extract_menu(
-    spark: SparkSession, data_dir: str, *, layout: str = STANDARD, year_rule: str = "next_month"
+    spark: SparkSession, data_dir: str, *, layout: str = STANDARD, year_rule: str = "next_month", strict: bool = False
 ) -> DataFrame:
     """Extract five dishes for every open day of every archived scan.
 
     Nothing is dropped for being unreadable: a bad heading leaves ``menu_date`` null, and a bad price
-    leaves ``price`` null beside its ``price_text``.
+    leaves ``price`` null beside its ``price_text``. With ``strict``, a bad price fails the job instead.
     """
-    scans = dated_archive(Tables(spark, data_dir), layout, year_rule)
-    return extraction.dated_dishes(scans).select(*EXTRACTED_COLUMNS)
+    dishes = extraction.dated_dishes(dated_archive(Tables(spark, data_dir), layout, year_rule))
+    if strict:
+        failure = F.raise_error(F.format_string("unreadable price '%s' in file %d", "price_text", "file_id"))
+        dishes = dishes.withColumn("price", F.coalesce("price", failure))
+    return dishes.select(*EXTRACTED_COLUMNS)
 
 
 def reextract_two_page(
@@ -56,15 +60,22 @@ def reextract_two_page(
     """
     tables = Tables(spark, data_dir)
 
-    def extract(layout: str) -> DataFrame:
-        scans = extraction.archived_scans(tables.ocr_words, boxes_of(tables.layout_boxes, layout))
+    def extract(boxes: DataFrame) -> DataFrame:
+        scans = extraction.archived_scans(tables.ocr_words, boxes)
         return extraction.dish_rows(scans).select(*SCANNED_DISH, "name", "price_text", "price")
 
     def as_side(dishes: DataFrame, side: str) -> DataFrame:
         return dishes.select(*SCANNED_DISH, F.col("name").alias(f"{side}_name"), F.col("price").alias(f"{side}_price"))
 
-    new = OutputTable(open_output(spark, output_dir) / "reextracted_menus").replace(extract(new_layout))
-    both = as_side(extract(old_layout), "old").join(as_side(new, "new"), SCANNED_DISH, "full")
+    old_boxes, new_boxes = boxes_of(tables.layout_boxes, old_layout), boxes_of(tables.layout_boxes, new_layout)
+    new = OutputTable(open_output(spark, output_dir) / "reextracted_menus").replace(extract(new_boxes))
+
+    # A day whose boxes are the same in both layouts cannot differ, so it is neither read again nor compared.
+    day = ["week_no", "day_no"]
+    unshared_boxes = old_boxes.unionByName(new_boxes).groupBy(*old_boxes.columns).count().where(F.col("count") == 1)
+    moved_days = broadcast_if_small(unshared_boxes.select(*day))
+    old = extract(old_boxes.join(moved_days, day, "left_semi"))
+    both = as_side(old, "old").join(as_side(new.join(moved_days, day, "left_semi"), "new"), SCANNED_DISH, "full")
     is_same = (F.col("old_name") == F.col("new_name")) & F.col("old_price").eqNullSafe(F.col("new_price"))
     change = (
         F.when(F.col("old_name").isNull(), "added")

@@ -10,12 +10,12 @@ from mealgrid.functions.cells import is_filled
 from mealgrid.functions.dates import day_in_week, local_time
 from mealgrid.operators.catalog import successive_sheets
 from mealgrid.operators.menus import DISH
-from mealgrid.operators.sheets import dated_rows, site_rows
+from mealgrid.operators.sheets import dated_rows, listed_dates, site_rows
 from mealgrid.operators.skew import lookup_join
 from mealgrid.operators.tabs import TAB
 from mealgrid.sources.merged import MergedTable
 from mealgrid.sources.outputs import open_output
-from mealgrid.sources.storage import Location, materialize
+from mealgrid.sources.storage import Location
 from mealgrid.sources.tables import Tables
 
 
@@ -68,28 +68,30 @@ def menu_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     Only dates that both sheets list are compared, so a new month does not count as all added.
     """
     tables = Tables(spark, data_dir)
-    pair = ["site_id", "file_id", "previous_file_id"]
-    day = [*pair, "menu_date"]
-    is_new = F.col("sheet_id") == F.col("file_id")
+    day = ["site_id", "file_id", "previous_file_id", "menu_date"]
+    listed = listed_dates(tables.menu_sheets)
+    shared_days = (
+        successive_sheets(tables.menu_files)
+        .join(listed, "file_id")
+        .join(listed.withColumnRenamed("file_id", "previous_file_id"), ["previous_file_id", "menu_date"])
+    )
+    sides = shared_days.withColumn("sheet_id", F.explode(F.array("previous_file_id", "file_id")))
+    rows = dated_rows(tables.menu_sheets).where(is_filled("name")).withColumnRenamed("file_id", "sheet_id")
 
-    sides = successive_sheets(tables.menu_files).withColumn("sheet_id", F.explode(F.array(*pair[1:])))
-    rows = dated_rows(tables.menu_sheets).withColumnRenamed("file_id", "sheet_id").join(sides, "sheet_id")
-    dishes = materialize(
-        rows.groupBy(*day, "name").agg(
-            F.bool_or(~is_new).alias("in_old"),
-            F.bool_or(is_new).alias("in_new"),
-            F.max_by("price", F.when(~is_new, F.col("row_no"))).alias("old_price"),
-            F.max_by("price", F.when(is_new, F.col("row_no"))).alias("new_price"),
-        )
+    is_new = F.col("sheet_id") == F.col("file_id")
+    dishes = rows.join(sides, ["sheet_id", "menu_date"]).groupBy(*day, "name")
+    dishes = dishes.agg(
+        F.bool_or(~is_new).alias("in_old"),
+        F.bool_or(is_new).alias("in_new"),
+        F.max_by("price", F.when(~is_new, F.col("row_no"))).alias("old_price"),
+        F.max_by("price", F.when(is_new, F.col("row_no"))).alias("new_price"),
     )
-    days = dishes.groupBy(*day).agg((F.bool_or("in_old") & F.bool_or("in_new")).alias("is_shared"))
     change = (
         F.when(~F.col("in_old"), "added")
         .when(~F.col("in_new"), "removed")
         .when(~F.col("old_price").eqNullSafe(F.col("new_price")), "repriced")
     )
-    changes = dishes.where(is_filled("name") & change.isNotNull()).join(days.where("is_shared"), day, "left_semi")
-    return changes.select(*day, "name", change.alias("change"), "old_price", "new_price")
+    return dishes.where(change.isNotNull()).select(*day, "name", change.alias("change"), "old_price", "new_price")
 
 
 def tab_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Incremental jobs, called like the batch ones.
 
 A call works through the files that have arrived since the last call with the same ``output_dir``, then
-returns the stored result. Progress and state are checkpointed in that folder, and every sink can take a
-batch twice, so a stop loses and repeats nothing. Forms and OCR results can be days late and must still
-count, so there are no watermarks; the state lives on disk, in RocksDB.
+returns the stored result. Progress is checkpointed in that folder and every sink can take a batch
+twice, so a stop loses and repeats nothing.
+
+Forms and OCR results can be days late and must still count, so no watermark could ever expire what is
+remembered of them. Most jobs therefore remember in tables instead of operator state: weeks that a batch
+does not touch cost nothing, and a flood of retries is reduced before it is shuffled.
 """

@@ -12,10 +12,10 @@ from mealgrid.operators.layout import STANDARD, boxes_of
 from mealgrid.operators.menus import DISH, merge_versions
 from mealgrid.operators.sheets import site_rows
 from mealgrid.sources.merged import MergedTable
-from mealgrid.sources.outputs import OutputTable, open_output
+from mealgrid.sources.outputs import OutputTable, open_output, write_with_quarantine
 from mealgrid.sources.storage import materialize
 from mealgrid.sources.tables import Tables
-from mealgrid.streaming.runner import catch_up, catch_up_by_batch
+from mealgrid.streaming.runner import catch_up
 
 OCR_TIME_LIMIT_SECONDS = 420
 
@@ -25,21 +25,25 @@ def incremental_ingest(
 ) -> DataFrame:
     """Turn each OCR document into a scheduled menu as it arrives, once however often it is delivered.
 
-    Headings are dated as of the day OCR finished. Menus go to ``ingest/menus``; documents that give
-    none go to ``ingest/rejected`` with the reason. A batch that is replayed replaces its own folder.
+    Headings are dated as of the day OCR finished. Menus go to ``ingest/menus``. Every document is
+    entered in ``ingest/documents``, where those that give no menu are quarantined with the reason. Both
+    have a folder per batch, which a replay of that batch replaces.
     """
+    tables = Tables(spark, data_dir)
     folder = open_output(spark, output_dir) / "ingest"
 
-    def ingest(documents: DataFrame, batch_id: int) -> None:
-        tables = Tables(documents.sparkSession, data_dir)
+    def ingest(deliveries: DataFrame, batch_id: int) -> None:
+        entered = OutputTable(folder / "documents").read(StructType.fromDDL("file_id bigint, batch bigint"))
+        seen_before = entered.where(F.col("batch") < batch_id)
+        documents = distinct_documents(deliveries).join(seen_before, "file_id", "left_anti")
         scans = extraction.delivered_scans(documents, boxes_of(tables.layout_boxes, layout))
         scans = materialize(extraction.add_start_date(scans, F.to_date("finished_at")))
+
         batch = f"batch={batch_id}"
-        OutputTable(folder / "rejected" / batch).replace(extraction.rejected_scans(scans))
         OutputTable(folder / "menus" / batch).replace(extraction.scheduled_menus(scans, tables.holidays))
+        write_with_quarantine(extraction.scan_outcomes(scans), F.isnotnull("reason"), folder / "documents" / batch)
 
-    arrivals = distinct_documents(Tables(spark, data_dir).stream("ocr_docs"))
-    catch_up(arrivals.writeStream.foreachBatch(ingest), folder)
+    catch_up(tables.stream("ocr_docs").writeStream.foreachBatch(ingest), folder)
     return OutputTable(folder / "menus").read(StructType.fromDDL(extraction.MENU_SCHEMA))
 
 
@@ -52,11 +56,14 @@ def stream_menu_merge(spark: SparkSession, data_dir: str, *, output_dir: str | N
     tables = Tables(spark, data_dir)
     folder = open_output(spark, output_dir) / "live_menu"
     columns = [*DISH, "price", "file_id", "row_no"]
-    rows = site_rows(tables.stream("menu_sheets"), tables.menu_files)
-    rows = rows.select(*columns, "created_at", F.trunc("menu_date", "month").alias("month"))
 
-    menu = MergedTable(folder / "table", rows.schema, "month")
-    catch_up_by_batch(rows, folder, lambda batch: menu.merge(batch, merge_versions))
+    def listings(sheets: DataFrame) -> DataFrame:
+        rows = site_rows(sheets, tables.menu_files)
+        return rows.select(*columns, "created_at", F.trunc("menu_date", "month").alias("month"))
+
+    arrivals = tables.stream("menu_sheets")
+    menu = MergedTable(folder / "table", listings(arrivals).schema, "month")
+    catch_up(arrivals.writeStream.foreachBatch(lambda batch, _: menu.merge(listings(batch), merge_versions)), folder)
     return menu.read().select(*columns)
 
 

@@ -5,67 +5,58 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.dates import hour_start, monday_of
 from mealgrid.operators import orders
+from mealgrid.operators.orders import CHOICE_COLUMNS, SITE_WEEK
 from mealgrid.operators.tabs import OFFER
-from mealgrid.sources.merged import MergedTable
-from mealgrid.sources.outputs import open_output
+from mealgrid.sources.outputs import open_output, partition_values
 from mealgrid.sources.tables import Tables
-from mealgrid.streaming.runner import catch_up_by_batch, upsert_totals
+from mealgrid.streaming.runner import keep_summary
 
 
 def stream_weekly_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep ``live_report``, the priced portions per tab and dish, counting a retried form once.
 
-    Only the counts that a batch changed are priced and stored. A tab must be published by the time
-    orders for it arrive.
+    A week is priced by its tabs as they stand when a form for it arrives.
     """
     tables = Tables(spark, data_dir)
-    folder = open_output(spark, output_dir) / "live_report"
-    counts = orders.count_portions(new_forms(tables))
 
-    def priced(changed: DataFrame) -> DataFrame:
-        return orders.price_by_tab(changed, tables.day_tabs).select(*OFFER, "menu_date", "price", "portions")
+    def report(forms: DataFrame) -> DataFrame:
+        tabs = tables.day_tabs.where(F.col("week_start").isin(partition_values(forms, "week_start")))
+        priced = orders.price_by_tab(orders.count_portions(forms), tabs)
+        return priced.select(*OFFER, "menu_date", "price", "portions")
 
-    report = MergedTable(folder / "table", priced(counts).schema)
-    catch_up_by_batch(counts, folder, lambda changed: upsert_totals(report, priced(changed), OFFER, "portions"))
-    return report.read()
+    arrivals = tables.stream("order_forms", "form_id", *SITE_WEEK, "opt_in", *CHOICE_COLUMNS).where(orders.opts_in())
+    return keep_summary(arrivals, open_output(spark, output_dir) / "live_report", orders.distinct_forms, report)
 
 
 def stream_standing_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep ``standing_orders``, the portions per tab and dish when only each person's last form counts.
 
-    A batch is merged into the stored forms, and the weeks it touches are counted again from those. So
-    a newer form withdraws the choices of the one it replaces, and an older one changes nothing.
+    A newer form withdraws the choices of the one it replaces, and an older one changes nothing.
     """
-    forms = Tables(spark, data_dir).stream("order_forms")
+    arrivals = Tables(spark, data_dir).stream("order_forms")
     folder = open_output(spark, output_dir) / "standing_orders"
-    standing = MergedTable(folder / "forms", forms.schema)
-    counts = MergedTable(folder / "table", orders.count_portions(forms).schema)
-
-    def apply(batch: DataFrame) -> None:
-        weeks = standing.merge(batch, orders.standing_forms)
-        counts.commit(orders.count_portions(standing.read(weeks)), weeks)
-
-    catch_up_by_batch(forms, folder, apply)
-    return counts.read()
+    return keep_summary(arrivals, folder, orders.standing_forms, orders.count_portions)
 
 
 def stream_form_activity(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Keep ``form_activity``, the forms, opt-ins and portions per site and hour of saving."""
-    folder = open_output(spark, output_dir) / "form_activity"
-    keys = ["site_id", "hour_start"]
-    forms = new_forms(Tables(spark, data_dir)).withColumn("hour_start", hour_start("saved_at"))
-    hours = forms.groupBy(*keys).agg(
-        F.count("*").alias("forms"),
-        F.count_if(orders.opts_in()).alias("opt_ins"),
-        F.sum(F.when(orders.opts_in(), orders.choice_count()).otherwise(0)).alias("portions"),
-    )
-    hours = hours.withColumn("saved_week", monday_of(F.to_date("hour_start")))
+    """Keep ``form_activity``, the forms, opt-ins and portions per site and hour of saving.
 
-    activity = MergedTable(folder / "table", hours.schema, "saved_week")
-    catch_up_by_batch(hours, folder, lambda changed: upsert_totals(activity, changed, keys, "forms"))
-    return activity.read().drop("saved_week")
+    It shows how quickly staff respond to the reminder. A retried form counts once.
+    """
 
+    def by_hour(forms: DataFrame) -> DataFrame:
+        return forms.groupBy("site_id", "hour_start", "saved_week").agg(
+            F.count("*").alias("forms"), F.count_if("opts_in").alias("opt_ins"), F.sum("portions").alias("portions")
+        )
 
-def new_forms(tables: Tables) -> DataFrame:
-    """The stream of forms without retries. The state is one id per form."""
-    return tables.stream("order_forms").dropDuplicates(["form_id"])
+    forms = Tables(spark, data_dir).stream("order_forms")
+    arrivals = forms.select(
+        "form_id",
+        "site_id",
+        hour_start("saved_at").alias("hour_start"),
+        monday_of(F.to_date("saved_at")).alias("saved_week"),
+        orders.opts_in().alias("opts_in"),
+        F.when(orders.opts_in(), orders.choice_count()).otherwise(0).alias("portions"),
+    )
+    folder = open_output(spark, output_dir) / "form_activity"
+    return keep_summary(arrivals, folder, orders.distinct_forms, by_hour, "saved_week").drop("saved_week")

@@ -1,22 +1,24 @@
 """Running a stream until it has caught up with its input."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from mealgrid.operators.ranking import first_row
 from mealgrid.sources.merged import MergedTable
-from mealgrid.sources.storage import Location, materialize
+from mealgrid.sources.storage import Location
 
-# Used where the session does not choose for itself.
+Transform = Callable[[DataFrame], DataFrame]
+
+# State that never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,18 +33,23 @@ def catch_up(writer: DataStreamWriter, folder: Location) -> None:
         query.stop()
 
 
-def catch_up_by_batch(stream: DataFrame, folder: Location, handle: Callable[[DataFrame], object]) -> None:
-    """Like :func:`catch_up`, passing each batch's new or changed rows to ``handle``.
+def keep_summary(
+    stream: DataFrame, folder: Location, resolve: Transform, summarize: Transform, partition_by: str = "week_start"
+) -> DataFrame:
+    """Catch up with ``stream``, keeping a summary of all its rows so far, and return that summary.
 
-    The batch is stored first, so that ``handle`` can read it many times while the state advances once.
+    Each batch is merged into ``folder/ledger``, where ``resolve`` says which rows count. The partitions
+    that it touches are then summarized afresh into ``folder/table``, so a replayed batch changes nothing.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(materialize(batch)))
-    catch_up(writer, folder)
+    ledger = MergedTable(folder / "ledger", stream.schema, partition_by)
+    summary = MergedTable(folder / "table", summarize(ledger.read([])).schema, partition_by)
 
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        if touched := ledger.merge(batch, resolve):
+            summary.commit(summarize(ledger.read(touched)), covering=touched)
 
-def upsert_totals(table: MergedTable, changed: DataFrame, keys: Sequence[str], total: str) -> None:
-    """Store the rows of a running aggregate. ``total`` only grows, so the greater one is the newer."""
-    table.merge(changed, lambda rows: first_row(rows, keys, [F.desc(total)]))
+    catch_up(stream.writeStream.foreachBatch(update), folder)
+    return summary.read()
 
 
 @contextmanager

@@ -91,7 +91,8 @@ def _scan(rng):
         (page, text, round(x + dx, 3), round(y + dy + tilt * x, 3))
         for page, text, x, y in printed_menu(rng.choice(HEADINGS[: 4 if tidy else None]), dishes)
     ]
-    strays = [(1, "|", 0.03, 0.187), (1, "edge", 0.03, 0.44), (1, "端", 0.02, 0.16), (1, "7", 1.5, -0.2), (3, "注", 0, 1)]
+    strays = [(1, "|", 0.03, 0.187), (1, "edge", 0.03, 0.44), (1, "端", 0.02, 0.16)]
+    strays += [(1, "7", 1.5, -0.2), (3, "注", 0, 1)]
     return sorted(words + rng.sample(strays, 2), key=lambda word: word[0])
 
 
@@ -108,7 +109,8 @@ def _words(rng):
 def _deliveries(rng):
     sparse_words = [{}, {"symbols": [{}, {"text": "x"}], "boundingBox": {"normalizedVertices": [{"y": 1}, {"x": 0.2}]}}]
     sparse_pages = [{}, {"blocks": [{}, {"paragraphs": [{}, {"words": sparse_words}]}]}]
-    sparse = {"responses": [{"error": {"code": 13}}, {"fullTextAnnotation": {}}, {"fullTextAnnotation": {"pages": sparse_pages}}]}
+    annotated = [{"fullTextAnnotation": annotation} for annotation in ({}, {"pages": sparse_pages})]
+    sparse = {"responses": [{"error": {"code": 13}}, *annotated]}
     whole = ocr_body(_scan(rng))
     bodies = [None, "", whole[:-7], whole + " x", "{}", '{"responses": []}', json.dumps(sparse)]
     bodies += [ocr_body(_scan(rng), indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5) for _ in range(20)]

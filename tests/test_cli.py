@@ -17,10 +17,10 @@ def test_a_job_runs_with_its_own_options(spark, data, out, tmp_path):
     assert (out / "weekly_reports" / "week_start=2023-05-01").is_dir()
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["daily_run", "--run-date", "2023-02-30"], ["row_cap", "--cap", "x"]])
+@pytest.mark.parametrize("arguments", ["no_such_job", "daily_run --run-date 2023-02-30", "row_cap --cap x"])
 def test_bad_arguments_are_refused(arguments):
     with pytest.raises(SystemExit) as refusal:
-        build_parser().parse_args([*arguments, "--data-dir", "anywhere"])
+        build_parser().parse_args([*arguments.split(), "--data-dir", "anywhere"])
     assert refusal.value.code == 2
 
 

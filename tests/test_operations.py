@@ -33,7 +33,8 @@ def csv_rows(folder):
 
 def test_created_menu_is_a_sheet_and_failures_say_why(spark, data, out):
     good = ocr_body(printed_menu("5月1日", ONE_WEEK))
-    bodies = [good, good[:-9], None, "{}", ocr_body(printed_menu("5月", ONE_WEEK)), ocr_body(printed_menu("5月1日", {}))]
+    undated, blank = ocr_body(printed_menu("5月", ONE_WEEK)), ocr_body(printed_menu("5月1日", {}))
+    bodies = [good, good[:-9], None, "{}", undated, blank]
     data.add(
         menu_files=[*(pdf_file(site, "04-25", site) for site in range(7)), pdf_file(7, "04-18 23:59", 7)],
         ocr_docs=[delivery(site, body, site) for site, body in [*enumerate(bodies), (0, good), (7, good)]],
@@ -54,7 +55,7 @@ def test_created_menu_is_a_sheet_and_failures_say_why(spark, data, out):
 def test_the_older_sheet_wins_unless_told_otherwise(spark, data):
     data.add(
         menu_files=[sheet_file(1, "03-13"), sheet_file(2, "04-27 23:59"), sheet_file(3, "04-28")],
-        menu_sheets=[row for file_id in (1, 2, 3) for row in sheet(file_id, dish_cells("05-01", "カレー", 400 + file_id))],
+        menu_sheets=[row for file_id in (1, 2, 3) for row in sheet(file_id, dish_cells("05-01", "a", 400 + file_id))],
     )
     assert rows_of(current_menu(spark, data.path), "price") == [(401,)]
     assert rows_of(current_menu(spark, data.path, prefer="newer"), "price") == [(402,)]

@@ -2,8 +2,10 @@
 
 from itertools import product
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from mealgrid.operators.documents import parse_documents
 from mealgrid.operators.extraction import delivered_scans, dish_rows
@@ -93,6 +95,8 @@ def test_one_bad_price_rejects_only_its_own_menu(spark, data, out):
     assert rows_of(spark.read.parquet(str(out / "accepted_menus")), "file_id") == [(1,)] * 5
     [rejected] = spark.read.parquet(str(out / "rejected_scans")).collect()
     assert [(dish.slot, dish.price_text) for dish in rejected.unpriced_dishes] == [(3, "45O")]
+    with pytest.raises(SparkRuntimeException, match="unreadable price '45O' in file 2"):
+        extract_menu(spark, data.path, strict=True).collect()
 
 
 def test_calibration_recovers_the_prices_of_a_shifted_scan(spark, data):

@@ -7,6 +7,7 @@ from mealgrid.plans.sheets.calendars import menu_coverage_gaps, schedule_refresh
 from mealgrid.plans.sheets.load import monthly_csv_export, sheet_validation
 from mealgrid.plans.sheets.versions import menu_history_upsert
 from mealgrid.sources.literals import literal_frame
+from mealgrid.sources.sheet_files import read_sheet_exports
 from tests.builders import DataFolder, day, dish_cells, moment, sheet, sheet_file
 from tests.checks import data_files, query, rows_of
 
@@ -29,6 +30,18 @@ def test_operations_move_back_from_holidays_and_closed_days(spark, listed, monda
     assert {flag: " ".join(f"{row.menu_date:%m-%d}" for row in calendar if row[flag]) for flag in expected} == expected
 
 
+def test_exported_files_become_ragged_sheet_rows(spark, tmp_path):
+    (tmp_path / "7.csv").write_text('date,name,price\n2023-05-01,"a ""b""\nc",\n,,\n,丼,450\n', encoding="utf-8")
+    (tmp_path / "8.csv").write_text("date,name,price\n")
+    assert rows_of(read_sheet_exports(spark, tmp_path)) == [
+        (7, 1, ["date", "name", "price"]),
+        (7, 2, ["2023-05-01", 'a "b"\nc']),
+        (7, 3, []),
+        (7, 4, ["", "丼", "450"]),
+        (8, 1, ["date", "name", "price"]),
+    ]
+
+
 def test_a_listed_holiday_or_weekend_does_not_end_a_gap(spark, data):
     rows = [dish_cells(text, "a", 1) for text in ("05-01", "05-03", "05-06", "05-10")]
     data.add(menu_files=[sheet_file(1, "04-20")], menu_sheets=sheet(1, *rows), holidays=[(day("05-03"), None)])

@@ -7,7 +7,7 @@ from mealgrid.sources.merged import MergedTable
 from mealgrid.streaming.menus import incremental_ingest, stream_menu_merge, stream_ocr_waits
 from mealgrid.streaming.orders import stream_form_activity, stream_standing_orders, stream_weekly_report
 from mealgrid.streaming.runner import STATE_SETTINGS
-from tests.builders import form
+from tests.builders import delivery, form
 from tests.checks import Stop, assert_matches_spec, data_files, rows_of
 from tests.messy import messy_tables
 
@@ -49,6 +49,14 @@ def test_arrivals_restarts_and_a_replayed_batch_give_the_batch_result(spark, dat
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_an_unusable_document_is_set_aside_once(spark, data, out):
+    # The cut-off body is made up for the test.
+    for arrivals in ([delivery(1, '{"responses": [')], [delivery(1, '{"responses": ['), delivery(2, None)]):
+        assert incremental_ingest(spark, data.add(ocr_docs=arrivals), output_dir=out).isEmpty()
+    entered = spark.read.parquet(str(out / "ingest" / "documents")).where("verdict = 'quarantined'")
+    assert rows_of(entered, "file_id", "reason") == [(1, "broken"), (2, "missing")]
+
+
 def test_a_cancellation_empties_the_week_even_after_a_stop_between_tables(spark, data, out, monkeypatch):
     data.add(order_forms=[form(1, "aki", "a"), form(2, "aki", "b", week="05-08")])
     assert rows_of(stream_standing_orders(spark, data.path, output_dir=out), "dish") == [("a",), ("b",)]
