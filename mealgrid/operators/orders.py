@@ -11,9 +11,8 @@ from mealgrid.functions.arrays import labels_that_apply
 from mealgrid.functions.cells import is_filled
 from mealgrid.functions.dates import WORKING_WEEKDAYS, day_in_week, month_key
 from mealgrid.operators.ranking import first_row
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import HotKeys, hot_keys, lookup_join
 from mealgrid.operators.tabs import OFFER, TAB, offers, priced_rows, tab_dates
-from mealgrid.sources.storage import materialize
 
 # The form's two answers to "will you order?".
 YES = "あり"
@@ -87,9 +86,9 @@ def offer_demand(forms: DataFrame, tabs: DataFrame) -> DataFrame:
     return offers(tabs).join(count_portions(forms), OFFER, "left").fillna({"portions": 0})
 
 
-def add_tab_date(lines: DataFrame, tabs: DataFrame) -> DataFrame:
-    """Add the ``menu_date`` of each line's tab; null for a day that has none."""
-    return lookup_join(lines, tab_dates(tabs), TAB, "left")
+def busy_weeks(forms: DataFrame) -> HotKeys:
+    """The weeks of a site with too many forms for one task, which every join of lines to tabs must salt."""
+    return hot_keys(forms, SITE_WEEK)
 
 
 def price_by_tab(counts: DataFrame, tabs: DataFrame) -> DataFrame:
@@ -140,9 +139,10 @@ def check_forms(forms: DataFrame, tabs: DataFrame) -> DataFrame:
         lambda fault: F.struct(F.lit(0).alias("weekday"), fault.alias("fault"), F.lit(None).alias("dish")),
     )
 
-    unserved = lookup_join(order_lines(forms).select("form_id", *OFFER), offers(tabs), OFFER, "left_anti")
+    hot = busy_weeks(forms)
+    unserved = lookup_join(order_lines(forms), offers(tabs), OFFER, "left_anti", hot)
     fault = F.when(F.col("menu_date").isNull(), "closed_day").otherwise("unknown_dish")
-    of_days = add_tab_date(materialize(unserved), tabs).groupBy("form_id")
+    of_days = lookup_join(unserved, tab_dates(tabs), TAB, "left", hot).groupBy("form_id")
     of_days = of_days.agg(F.collect_set(F.struct("weekday", fault.alias("fault"), "dish")).alias("faults"))
 
     checked = distinct_forms(forms).join(of_days, "form_id", "left")

@@ -7,7 +7,7 @@ from mealgrid.functions.arrays import labels_that_apply
 from mealgrid.functions.cells import flag_text, is_filled, parse_date, parse_flag, parse_price, parse_weekday
 from mealgrid.functions.dates import iso_weekday, period_of
 from mealgrid.operators.schedule import FLAG_COLUMNS
-from mealgrid.operators.skew import add_group_aggregates
+from mealgrid.operators.skew import HotKeys, add_group_aggregates, hot_keys
 
 # A sheet's columns from left to right. Cells go by position, whatever the header row says.
 SHEET_COLUMNS = ("date", "name", "price", "weekday", *FLAG_COLUMNS)
@@ -24,6 +24,11 @@ def is_data_row() -> Column:
     return F.col("row_no") > HEADER_ROW
 
 
+def long_sheets(sheets: DataFrame) -> HotKeys:
+    """The sheets with too many rows for one task, found without reading a cell."""
+    return hot_keys(sheets, ["file_id"])
+
+
 def with_menu_date(sheets: DataFrame) -> DataFrame:
     """Add ``menu_date`` to raw sheet rows; null for headers and rows without a valid date."""
     return sheets.withColumn("menu_date", F.when(is_data_row(), parse_date(cell("date"))))
@@ -82,7 +87,8 @@ def from_sheet_columns(rows: DataFrame) -> DataFrame:
 
 def check_rows(sheets: DataFrame) -> DataFrame:
     """Every sheet row with its cells, their typed columns and the array of its ``faults``."""
-    rows = add_group_aggregates(parse_cells(sheets), ["file_id", "menu_date", "name"], last_listed=F.max("row_no"))
+    dish = ["file_id", "menu_date", "name"]
+    rows = add_group_aggregates(parse_cells(sheets), dish, long_sheets(sheets), last_listed=F.max("row_no"))
     width, has_date = F.col("cell_count"), F.col("menu_date").isNotNull()
     is_proper_header = F.col("cells").eqNullSafe(F.lit(list(SHEET_COLUMNS)))
     header_faults = {"bad_header": (F.col("row_no") == HEADER_ROW) & ~is_proper_header}

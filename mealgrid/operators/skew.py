@@ -4,7 +4,8 @@ Each helper measures first and takes the cheap plan only where the measurement a
 that come out are the same on either path.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,12 +26,22 @@ BROADCAST_TEXT_BYTES = 32 * 1024**2
 SPLIT_KEYS = 1_000
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of ``columns``, by hash, each with the number of tasks to split it over. False if none."""
+
+    columns: Sequence[str]
+    tasks: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.tasks)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table of flat columns is small enough to broadcast. Stops reading at the limit."""
+    """Whether a table of flat columns has few enough rows and bytes of text to broadcast."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    sizes = rows.select(F.octet_length(F.concat_ws("", *texts)).alias("text_bytes")).limit(limit + 1)
-    count, text_bytes = sizes.agg(F.count("*"), F.sum("text_bytes")).first()
+    count, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
     return count <= limit and (text_bytes or 0) <= BROADCAST_TEXT_BYTES
 
 
@@ -39,17 +50,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the hot keys, each with the number of tasks its rows should be split over.
-
-    This runs a job over the key columns, so ``rows`` should be cheap to compute. The first column is
-    tried alone, since no key can be hot unless that part of it is.
-    """
-    if len(keys) > 1 and not hot_keys(rows, keys[:1]):
-        return {}
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Count the rows per key. This runs a job, so ``rows`` should be cheap to compute."""
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.ceil(F.count("*") / limit).alias("tasks"))
-    return dict(sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).take(SPLIT_KEYS))
+    return HotKeys(keys, dict(sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).take(SPLIT_KEYS)))
 
 
 def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -68,21 +73,25 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
     """An inner or left (outer, semi, anti) equi-join that salts the hot keys of ``facts``.
 
     Adaptive execution cannot split a join whose other side comes straight from an aggregate, as
     lookups usually do. Only the lookup rows of hot keys are copied. The salt is the number of the
     input partition, which is stable when a task is retried and parts even identical rows.
+
+    Pass ``hot`` if the keys, or some of their columns, are cheaper to count on another table.
     """
-    hot = hot_keys(facts, keys)
+    hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    splits = F.broadcast(literal_frame(facts.sparkSession, hot.items(), "_key bigint, _tasks int"))
+    splits = F.broadcast(literal_frame(facts.sparkSession, hot.tasks.items(), "_key bigint, _tasks int"))
 
     def with_tasks(side: DataFrame) -> DataFrame:
-        return side.join(splits, F.xxhash64(*keys) == F.col("_key"), "left").fillna({"_tasks": 1})
+        return side.join(splits, F.xxhash64(*hot.columns) == F.col("_key"), "left").fillna({"_tasks": 1})
 
     salt = F.pmod(F.spark_partition_id(), "_tasks")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
@@ -91,12 +100,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def add_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def add_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, **aggregates: Column
+) -> DataFrame:
     """Give every row the named aggregates of its group.
 
     That takes one window if all groups fit a task. Otherwise they are aggregated, and joined back salted.
+    Pass ``hot`` if a count of coarser groups is the cheaper way to rule that out.
     """
-    if not hot_keys(rows, keys):
+    if not (hot_keys(rows, keys) if hot is None else hot):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 

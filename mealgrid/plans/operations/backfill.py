@@ -8,7 +8,7 @@ nothing in the result.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from mealgrid.operators.layout import TWO_PAGE, boxes_of
 from mealgrid.operators.menus import RUN
 from mealgrid.operators.orders import SITE_WEEK
 from mealgrid.operators.schedule import FLAG_COLUMNS
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import HotKeys, lookup_join
 from mealgrid.operators.tabs import OFFER, TAB
 from mealgrid.sources.outputs import OutputTable, open_output
 from mealgrid.sources.storage import Location, materialize
@@ -160,7 +160,7 @@ class Replay:
         """Each week's order lines as of the day its list was due, dated by the tabs published for it."""
         runs = self._due("update_this_week").withColumn("week_start", monday_of("run_date"))
         dates = self.history.read("day_tabs").groupBy(*TAB).agg(F.min("menu_date").alias("menu_date"))
-        return lookup_join(orders.order_lines(self._forms_seen_by(runs)), dates, TAB, "left")
+        return lookup_join(orders.order_lines(self._forms_seen_by(runs)), dates, TAB, "left", self._busy_weeks)
 
     def reminders(self) -> DataFrame:
         """The reminders that were due. Those without a ``channel`` could not have been sent."""
@@ -192,8 +192,13 @@ class Replay:
         return due.where(F.col("run_date").between(self.first, self.last)).select(*RUN)
 
     def _forms_seen_by(self, runs: DataFrame) -> DataFrame:
-        in_reach = (F.col("week_start") > self.first - timedelta(weeks=1)) & (
-            F.col("saved_at") < local_time(self.last + timedelta(days=1))
-        )
-        forms = lookup_join(self.tables.order_forms.where(in_reach), runs, SITE_WEEK)
+        forms = lookup_join(self._forms_in_reach(), runs, SITE_WEEK, hot=self._busy_weeks)
         return forms.where(F.to_date("saved_at") <= F.col("run_date"))
+
+    def _forms_in_reach(self) -> DataFrame:
+        forms = self.tables.order_forms.where(F.col("week_start") > self.first - timedelta(weeks=1))
+        return forms.where(F.col("saved_at") < local_time(self.last + timedelta(days=1)))
+
+    @cached_property
+    def _busy_weeks(self) -> HotKeys:
+        return orders.busy_weeks(self._forms_in_reach())

@@ -9,7 +9,8 @@ from mealgrid import defaults
 from mealgrid.operators import orders
 from mealgrid.operators.menus import coming_week, menu_in_force
 from mealgrid.operators.orders import SITE_WEEK
-from mealgrid.operators.tabs import TAB
+from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.tabs import TAB, tab_dates
 from mealgrid.sources.outputs import CSV, OutputTable, open_output
 from mealgrid.sources.storage import Location, materialize
 from mealgrid.sources.tables import Tables
@@ -59,7 +60,7 @@ def report_coming_week(forms: DataFrame, menu: DataFrame, run_date: date) -> Dat
 
 def write_order_lists(forms: DataFrame, tabs: DataFrame, output: Location) -> DataFrame:
     """Replace the order lists of the weeks in ``forms``, and read them back."""
-    lines = orders.add_tab_date(orders.order_lines(forms), tabs)
+    lines = lookup_join(orders.order_lines(forms), tab_dates(tabs), TAB, "left", orders.busy_weeks(forms))
     table = OutputTable(output / "order_lists", CSV, "week_start")
     return table.replace_partitions(lines.select("form_id", *TAB, "menu_date", "user_name", "dish"), forms)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mealgrid.functions.chat import display_date
 from mealgrid.operators import messages, orders
 from mealgrid.operators.orders import SITE_WEEK
+from mealgrid.operators.skew import lookup_join
 from mealgrid.operators.tabs import OFFER, TAB, tab_dates
 from mealgrid.sources.tables import Tables
 
@@ -42,8 +43,9 @@ def format_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all five days of each opted-in form with their dates; null for a day without a tab."""
-    days = orders.unpivot_choices(opt_in_orders(spark, data_dir))
-    return orders.add_tab_date(days, Tables(spark, data_dir).day_tabs).select(*LINE_COLUMNS, "menu_date")
+    forms, dates = opt_in_orders(spark, data_dir), tab_dates(Tables(spark, data_dir).day_tabs)
+    days = lookup_join(orders.unpivot_choices(forms), dates, TAB, "left", orders.busy_weeks(forms))
+    return days.select(*LINE_COLUMNS, "menu_date")
 
 
 def priced_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,8 +46,9 @@ def monthly_user_bills(spark: SparkSession, data_dir: str, *, output_dir: str |
     orders for a day without a tab are left out. Forms without a user are billed too, for follow-up.
     """
     tables = Tables(spark, data_dir)
-    dated = lookup_join(orders.order_lines(tables.order_forms), tab_dates(tables.day_tabs), TAB)
-    lines = lookup_join(dated, offers(tables.day_tabs), OFFER, "left")
+    hot = orders.busy_weeks(tables.order_forms)
+    dated = lookup_join(orders.order_lines(tables.order_forms), tab_dates(tables.day_tabs), TAB, hot=hot)
+    lines = lookup_join(dated, offers(tables.day_tabs), OFFER, "left", hot)
     bills = lines.groupBy(*PERSON, month_key("menu_date").alias("month")).agg(
         F.count("*").alias("portions"),
         F.count_if(F.col("price").isNull()).alias("unpriced_portions"),
@@ -66,7 +67,8 @@ def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     all sites. A person belongs to one site, so that gives exact head counts without a distinct count.
     """
     tables = Tables(spark, data_dir)
-    lines = lookup_join(orders.order_lines(tables.order_forms), dated_offers(tables.day_tabs), OFFER)
+    hot = orders.busy_weeks(tables.order_forms)
+    lines = lookup_join(orders.order_lines(tables.order_forms), dated_offers(tables.day_tabs), OFFER, hot=hot)
     monthly = lines.groupBy(*PERSON, month_key("menu_date").alias("month")).agg(
         F.count("*").alias("portions"), F.sum("price").alias("amount")
     )

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from mealgrid.functions.cells import flag_text
 from mealgrid.functions.dates import FRIDAY, WORKING_WEEKDAYS, iso_weekday, monday_of
 from mealgrid.operators.schedule import FLAG_COLUMNS, WEEKLY_OPERATIONS, add_calendar, flag_holidays, weekly_due_date
-from mealgrid.operators.sheets import SHEET_COLUMNS, cell, dated_rows, listed_dates, site_rows, with_menu_date
+from mealgrid.operators.sheets import (
+    SHEET_COLUMNS,
+    cell,
+    dated_rows,
+    listed_dates,
+    long_sheets,
+    site_rows,
+    with_menu_date,
+)
 from mealgrid.operators.skew import lookup_join
 from mealgrid.sources.outputs import OutputTable, open_output
 from mealgrid.sources.storage import materialize
@@ -53,8 +61,9 @@ def schedule_refresh(spark: SparkSession, data_dir: str, *, output_dir: str | No
     in which only the flags of dated rows differ; a short row is padded with nulls to reach them.
     """
     tables = Tables(spark, data_dir)
-    calendar = materialize(add_calendar(listed_dates(tables.menu_sheets), tables.holidays))
-    rows = lookup_join(with_menu_date(tables.menu_sheets), calendar, ["file_id", "menu_date"], "left")
+    sheets = tables.menu_sheets
+    calendar = materialize(add_calendar(listed_dates(sheets), tables.holidays))
+    rows = lookup_join(with_menu_date(sheets), calendar, ["file_id", "menu_date"], "left", long_sheets(sheets))
     is_dated = F.col("menu_date").isNotNull()
 
     cells = F.when(is_dated, _cells_with_fresh_flags()).otherwise(F.col("cells"))

@@ -67,9 +67,10 @@ def monthly_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_with_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every sheet's dishes with a freshly computed calendar in place of the stored flags."""
-    calendar = add_calendar(distinct_dates(spark, data_dir), Tables(spark, data_dir).holidays)
-    dishes = typed_menu(spark, data_dir).select("file_id", "menu_date", "row_no", "name", "price")
-    return lookup_join(dishes, calendar, ["file_id", "menu_date"])
+    tables = Tables(spark, data_dir)
+    calendar = add_calendar(sheets.listed_dates(tables.menu_sheets), tables.holidays)
+    dishes = sheets.dated_rows(tables.menu_sheets).select("file_id", "menu_date", "row_no", "name", "price")
+    return lookup_join(dishes, calendar, ["file_id", "menu_date"], hot=sheets.long_sheets(tables.menu_sheets))
 
 
 def union_menus(spark: SparkSession, data_dir: str) -> DataFrame:

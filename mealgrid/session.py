@@ -10,8 +10,11 @@ SETTINGS = {
     # Split a skewed join even where the aggregate after it then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A daily run is many short plans. These cut the time spent building and compiling each of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -33,8 +33,12 @@ SCHEMAS = {
     ),
 }
 
-# A backlog is worked off in micro-batches of about this size, so that a stop loses little work.
-BYTES_PER_BATCH = 256 * 1024**3
+STREAM_OPTIONS = {
+    # A backlog is worked off in batches of about this size, so that a stop loses little work.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default Spark would skip a file that is copied in with a modification time a week old.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,7 @@ class Tables:
         """The table as a stream of the files that arrive in it; only ``columns``, if any are given."""
         schema = StructType.fromDDL(SCHEMAS[name])
         schema = StructType([schema[column] for column in columns or schema.names])
-        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        reader = self.spark.readStream.schema(schema).options(**STREAM_OPTIONS)
         # A file stream refuses the path of a single file, but takes a glob that matches it.
         return reader.parquet(f"{self.data_dir}/{{{name}}}.parquet")
 

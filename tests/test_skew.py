@@ -36,8 +36,8 @@ def largest_task(rows):
 
 
 def test_hot_keys_are_split_by_their_size(facts):
-    assert sorted(skew.hot_keys(facts, ["key"]).values()) == [2, 8]
-    assert skew.hot_keys(facts, ["key", "id"]) == {}
+    assert sorted(skew.hot_keys(facts, ["key"]).tasks.values()) == [2, 8]
+    assert not skew.hot_keys(facts, ["key", "id"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
