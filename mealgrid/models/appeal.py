@@ -13,6 +13,7 @@ from mealgrid.operators.skew import fits_broadcast, lookup_join
 from mealgrid.operators.tabs import OFFER, TAB
 from mealgrid.sources.storage import materialize
 
+# Lineage is cut this often; a longer plan costs more to optimize than to run.
 ITERATIONS_PER_PLAN = 5
 
 
@@ -24,8 +25,8 @@ def fit_strengths(demand: DataFrame, iterations: int) -> DataFrame:
     picks = demand.groupBy("dish").agg(F.sum("portions").alias("picks"))
     strengths = materialize(picks.withColumn("strength", F.lit(1.0)))
     is_small = fits_broadcast(strengths)
-    # While the strengths can be broadcast, all iterations of one plan share this shuffle.
     line_ups = materialize(_line_ups(demand))
+    # While the strengths can be broadcast, all iterations of one plan share this shuffle.
     by_tab = line_ups.repartition(*TAB)
 
     load = F.col("line_up_picks") / F.sum("strength").over(Window.partitionBy(*TAB))

@@ -3,8 +3,6 @@
 Positions are whole thousandths of the page here, so that box edges compare exactly.
 """
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +11,9 @@ from mealgrid.operators.layout import place_words
 from mealgrid.operators.skew import colocate
 
 UNITS_PER_PAGE = 1000
-STEPS = (-12, -8, -4, 0, 4, 8, 12)
 
-# Every (dx, dy) tried. A shift's place in this list is its bit in the masks below.
-SHIFTS = list(product(STEPS, STEPS))
+# The values tried for dx and for dy.
+STEPS = (-12, -8, -4, 0, 4, 8, 12)
 
 
 def best_shifts(words: DataFrame, price_boxes: DataFrame) -> DataFrame:
@@ -25,26 +22,14 @@ def best_shifts(words: DataFrame, price_boxes: DataFrame) -> DataFrame:
     A score counts the all-digit words that lie in exactly one price box. Ties go to the smallest move.
     No word is copied per shift: it carries one bit for each, and documents add those up.
     """
-    reach = (max(STEPS) + 2) / UNITS_PER_PAGE
-    widened = price_boxes.select(
-        "page",
-        *(_in_units(edge).alias(f"unit_{edge}") for edge in ("x0", "y0", "x1", "y1")),
-        *((F.col(edge) - reach).alias(edge) for edge in ("x0", "y0")),
-        *((F.col(edge) + reach).alias(edge) for edge in ("x1", "y1")),
-    )
     numbers = colocate(words, ["file_id"]).where(is_digits(F.col("text")))
-    numbers = numbers.withColumns({f"unit_{axis}": _in_units(f"left_bottom_{axis}") for axis in "xy"})
-    # The dy bits are adjacent and the dx bits a whole row apart, so their product is the full grid.
-    fits = place_words(numbers, widened).withColumn("fit", _fitting_steps("x", len(STEPS)) * _fitting_steps("y", 1))
-    per_box = F.collect_list(F.when(F.col("fit") != 0, F.col("fit")))
-    masks = fits.groupBy("file_id", "word_seq").agg(_set_exactly_once(per_box).alias("mask"))
-
-    shifts = [f"named_struct('bit', {1 << bit}L, 'dx', {dx}, 'dy', {dy})" for bit, (dx, dy) in enumerate(SHIFTS)]
     scores = (
-        masks.groupBy("file_id", "mask")
+        _scoring_shifts(numbers, price_boxes)
+        .groupBy("file_id", "mask")
         .count()
-        .select("*", F.inline(F.expr(f"array({', '.join(shifts)})")))
-        .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
+        .select("*", F.posexplode(F.lit(list(STEPS))).alias("dx_index", "dx"))
+        .select("*", F.posexplode(F.lit(list(STEPS))).alias("dy_index", "dy"))
+        .where(F.bit_get("mask", F.col("dx_index") * len(STEPS) + F.col("dy_index")) == 1)
         .groupBy("file_id", "dx", "dy")
         .agg(F.sum("count").alias("score"))
     )
@@ -65,6 +50,22 @@ def shift_words(words: DataFrame, shifts: DataFrame) -> DataFrame:
     return words.join(shifts, "file_id").withColumns(moved).select(*words.columns)
 
 
+def _scoring_shifts(numbers: DataFrame, boxes: DataFrame) -> DataFrame:
+    """For each word near a box, the ``mask`` of the shifts that put it in exactly one."""
+    reach = (max(STEPS) + 2) / UNITS_PER_PAGE
+    widened = boxes.select(
+        "page",
+        *(_in_units(edge).alias(f"unit_{edge}") for edge in ("x0", "y0", "x1", "y1")),
+        *((F.col(edge) - reach).alias(edge) for edge in ("x0", "y0")),
+        *((F.col(edge) + reach).alias(edge) for edge in ("x1", "y1")),
+    )
+    anchors = numbers.withColumns({f"unit_{axis}": _in_units(f"left_bottom_{axis}") for axis in "xy"})
+    # The dy bits are adjacent and the dx bits a whole row apart, so their product is the full grid.
+    fits = place_words(anchors, widened).withColumn("fit", _fitting_steps("x", len(STEPS)) * _fitting_steps("y", 1))
+    per_box = F.collect_list(F.when(F.col("fit") != 0, F.col("fit")))
+    return fits.groupBy("file_id", "word_seq").agg(_set_exactly_once(per_box).alias("mask"))
+
+
 def _in_units(coordinate: str) -> Column:
     return F.floor(F.col(coordinate) * UNITS_PER_PAGE + 0.5)
 

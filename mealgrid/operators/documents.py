@@ -23,8 +23,6 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-WORD_COLUMNS = ["page", "word_seq", "text", "left_bottom_x", "left_bottom_y", "box_height", "height"]
-
 
 def distinct_documents(deliveries: DataFrame) -> DataFrame:
     """Each ``file_id`` once, so that a repeated delivery is not parsed again."""
@@ -75,7 +73,7 @@ def word_count(pages: Column) -> Column:
 
 
 def positioned_words(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per word of the parsed documents: the ``keep`` columns and :data:`WORD_COLUMNS`.
+    """One row per word of the parsed documents: the ``keep`` columns and its place, text, anchor and height.
 
     A document without words leaves one row with a null ``word_seq``, so that callers can account for
     it in the same pass.

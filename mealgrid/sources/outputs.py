@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealgrid.sources.literals import literal_frame
-from mealgrid.sources.storage import Location, shared_dir
+from mealgrid.sources.storage import Location, materialize, shared_dir
 
 OWNER_MARKER = "_MEALGRID"
 
@@ -103,6 +103,8 @@ class OutputTable:
         """
         column = self.partition_by
         stored = {name for name in self.location.children() if name.startswith(f"{column}=")}
+        # Beside older partitions, the rows are needed a second time, to tell which ones are new.
+        rows = materialize(rows) if stored else rows
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
         if not stored:
             return self.read(rows.schema)
