@@ -2,10 +2,12 @@
 
 Cut a known name into three segments, and two edits leave one of them intact and nearly in place
 (Li et al., *Pass-Join*, VLDB 2011). So candidates come from an equi-join on segments. A segment that
-very many of a site's names share would make that join quadratic; those names are matched instead by
-what remains after deleting up to two characters (Bocek et al., *FastSS*, 2007).
+very many names share would make that join quadratic; those names are matched instead by what remains
+after deleting up to two characters (Bocek et al., *FastSS*, 2007).
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,72 +24,72 @@ CROWD = 200
 MAX_DELETION_LENGTH = 48
 
 
-def nearest_names(scanned: DataFrame, known: DataFrame, crowd: int = CROWD) -> DataFrame:
+def nearest_names(texts: DataFrame, known: DataFrame, scope: Sequence[str], crowd: int = CROWD) -> DataFrame:
     """Add the closest ``matched_name`` and its ``distance``; both null if none is within two edits.
 
-    ``scanned`` has one row per ``site_id`` and ``scanned_name``; ``known`` has one per ``site_id`` and
-    ``name``, with its ``uses``. Ties go to the more used name, then to the first in code point order.
-    ``crowd`` only chooses the method, never the result.
+    Within each value of the ``scope`` columns, ``texts`` has each ``text`` once and ``known`` has each
+    ``name`` once, with its ``uses``. Ties go to the more used name, then to the first in code point
+    order. ``crowd`` only chooses the method, never the result.
     """
-    scanned, known = materialize(scanned), materialize(known)
-    key = ["site_id", "scanned_name"]
+    texts, known = materialize(texts), materialize(known.select(*scope, "name", "uses"))
+    key = [*scope, "text"]
+    index, probes = _own_segments(known, scope), _likely_segments(texts.select(*key), scope)
 
-    index = known.withColumn("segment", F.explode(_own_segments(F.col("name"))))
-    probes = _probes(scanned.select(*key))
     sizes = index.where(F.length("name") <= MAX_DELETION_LENGTH).groupBy("segment").count()
     crowded = sizes.where(F.col("count") > crowd).select("segment")
     if crowded.isEmpty():
-        candidates = _pair_up(probes, index, "segment")
+        candidates = _pair_up(probes, index, scope, "segment")
     else:
-        candidates = _pair_up(probes, index.join(crowded, "segment", "left_anti"), "segment").unionByName(
-            _by_deletions(probes.join(crowded, "segment", "left_semi"), index.join(crowded, "segment", "left_semi"))
-        )
+        of_the_rest = _pair_up(probes, index.join(crowded, "segment", "left_anti"), scope, "segment")
+        in_crowds = (side.join(crowded, "segment", "left_semi").drop("segment").distinct() for side in (probes, index))
+        candidates = of_the_rest.unionByName(_by_deletions(*in_crowds, scope))
 
-    measured = candidates.withColumn("distance", F.levenshtein("scanned_name", "name", MAX_EDITS))
+    measured = candidates.withColumn("distance", F.levenshtein("text", "name", MAX_EDITS))
     best = first_row(measured.where(F.col("distance") >= 0), key, ["distance", *_most_used_first()])
-    return scanned.join(best.select(*key, F.col("name").alias("matched_name"), "distance"), key, "left")
+    return texts.join(best.select(*key, F.col("name").alias("matched_name"), "distance"), key, "left")
 
 
 def _most_used_first() -> list[Column]:
     return [F.desc("uses"), F.asc("name")]
 
 
-def _pair_up(probes: DataFrame, index: DataFrame, on: str) -> DataFrame:
-    return probes.join(index, ["site_id", on]).select("site_id", "scanned_name", "name", "uses")
+def _pair_up(texts: DataFrame, known: DataFrame, scope: Sequence[str], shared: str) -> DataFrame:
+    return texts.join(known, [*scope, shared]).select(*scope, "text", "name", "uses")
 
 
-def _segment(text: Column, length: Column, number: Column, shift: Column | int = 0) -> Column:
-    """The join key for segment ``number`` of a name of ``length``, read from ``text`` at a ``shift``."""
+def _segment(source: str, length: Column, scope: Sequence[str], shift: Column | int = 0) -> Column:
+    """The join key for segment ``number`` of a name of ``length``, read from ``source`` at a ``shift``."""
+    number = F.col("number")
     start, end = (F.floor(edge * length / SEGMENTS).cast("int") for edge in (number, number + 1))
-    return F.xxhash64("site_id", length, number, F.substring(text, start + shift + 1, end - start))
+    return F.xxhash64(*scope, length, number, F.substring(source, start + shift + 1, end - start)).alias("segment")
 
 
-def _own_segments(name: Column) -> Column:
-    return F.array(*(_segment(name, F.length(name), F.lit(number)) for number in range(SEGMENTS)))
+def _own_segments(known: DataFrame, scope: Sequence[str]) -> DataFrame:
+    numbered = known.withColumn("number", F.explode(F.lit(list(range(SEGMENTS)))))
+    return numbered.select(*known.columns, _segment("name", F.length("name"), scope))
 
 
-def _probes(scanned: DataFrame) -> DataFrame:
+def _likely_segments(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Every segment that a name within reach could have left intact in a text with ``extra`` characters."""
     # Some intact segment has no more edits before it than segments before it, and likewise after it.
     placements = [
-        F.struct(F.lit(extra).alias("extra"), F.lit(number).alias("number"), F.lit(shift).alias("shift"))
+        f"struct({extra} AS extra, {number} AS number, {shift} AS shift)"
         for extra in range(-MAX_EDITS, MAX_EDITS + 1)
         for number in range(SEGMENTS)
         for shift in range(-number, number + 1)
         if abs(extra - shift) <= MAX_EDITS - number
     ]
-    text = F.col("scanned_name")
-    segment = _segment(text, F.length(text) - F.col("extra"), F.col("number"), F.col("shift"))
-    return scanned.select("*", F.inline(F.array(*placements))).select(*scanned.columns, segment.alias("segment"))
+    placed = texts.selectExpr("*", f"inline(array({', '.join(placements)}))")
+    return placed.select(*texts.columns, _segment("text", F.length("text") - F.col("extra"), scope, F.col("shift")))
 
 
-def _by_deletions(probes: DataFrame, index: DataFrame) -> DataFrame:
+def _by_deletions(texts: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
     places = ["first", "second"]
-    scanned = _deletions(probes.drop("segment").distinct(), "scanned_name")
-    known = _deletions(index.drop("segment").distinct(), "name")
     # Names that differ only in the deleted places align alike, so only the best of them can win.
-    contenders = first_row(known, ["site_id", "remainder", *places], _most_used_first())
+    contenders = first_row(_deletions(known, "name"), [*scope, "remainder", *places], _most_used_first())
     # A run of equal characters leaves the same remainder in many ways, of which one is enough.
-    return _pair_up(scanned.drop(*places).distinct(), contenders.drop(*places).distinct(), "remainder").distinct()
+    sides = (side.drop(*places).distinct() for side in (_deletions(texts, "text"), contenders))
+    return _pair_up(*sides, scope, "remainder").distinct()
 
 
 def _deletions(rows: DataFrame, column: str) -> DataFrame:

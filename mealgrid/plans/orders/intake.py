@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealgrid.operators import orders
+from mealgrid.operators.matching import nearest_names
 from mealgrid.operators.orders import PERSON, PERSON_WEEK, SITE_WEEK
 from mealgrid.operators.ranking import top_rows
 from mealgrid.operators.skew import add_group_aggregates, lookup_join
+from mealgrid.operators.tabs import OFFER, TAB, offers
 from mealgrid.sources.outputs import open_output, write_with_quarantine
+from mealgrid.sources.storage import materialize
 from mealgrid.sources.tables import Tables
 
 
@@ -24,6 +27,20 @@ def order_validation(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return quarantined.select("*", F.inline("faults")).select("form_id", "weekday", "fault", *SITE_WEEK, "dish")
 
 
+def order_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest which dish was meant where a choice is not on its tab, so that the order can be served.
+
+    ``matched_name`` is the tab's closest name within two edits, the more ordered one on a tie. It is
+    null where none is that close or the day is closed, and someone has to ask the diner.
+    """
+    tables = Tables(spark, data_dir)
+    counts, offered = orders.count_portions(tables.order_forms), offers(tables.day_tabs)
+    choices = materialize(counts.join(offered.withColumn("name", F.col("dish")), OFFER, "full"))
+    unknown = choices.where(F.col("name").isNull()).select(*TAB, F.col("dish").alias("text"), "portions")
+    known = choices.where(F.col("name").isNotNull()).withColumn("uses", F.coalesce("portions", F.lit(0)))
+    return nearest_names(unknown, known.join(unknown, TAB, "left_semi"), TAB).withColumnRenamed("text", "dish")
+
+
 def row_cap(spark: SparkSession, data_dir: str, *, cap: int = 9) -> DataFrame:
     """Show which forms an order sheet with room for ``cap`` rows takes each week, and how many it ignores.
 

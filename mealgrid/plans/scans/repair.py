@@ -39,7 +39,7 @@ def ocr_name_matching(spark: SparkSession, data_dir: str, *, layout: str = TWO_P
     tables = Tables(spark, data_dir)
     words = colocate(tables.ocr_words, ["file_id"])
     texts = box_texts(words, boxes_of(tables.layout_boxes, layout, "name"), "site_id", "file_id")
-    names = texts.select("site_id", strip_rule(F.col("text")).alias("scanned_name"))
-    scanned = names.where(is_filled("scanned_name")).groupBy(*names.columns).agg(F.count("*").alias("boxes"))
+    names = texts.withColumn("text", strip_rule(F.col("text"))).where(is_filled("text"))
+    scanned = names.groupBy("site_id", "text").agg(F.count("*").alias("boxes"))
     known = named_rows(tables.day_tabs).groupBy("site_id", "name").agg(F.count("*").alias("uses"))
-    return nearest_names(scanned, known)
+    return nearest_names(scanned, known, ["site_id"]).withColumnRenamed("text", "scanned_name")

@@ -68,11 +68,17 @@ def stream_menu_merge(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 
 def stream_ocr_waits(
-    spark: SparkSession, data_dir: str, *, limit_seconds: int = OCR_TIME_LIMIT_SECONDS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit_seconds: int = OCR_TIME_LIMIT_SECONDS,
+    state_partitions: int | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Pair each upload with its OCR result, whichever is seen first, and flag waits over the limit.
 
-    A pair is appended to ``ocr_waits`` once both halves are there. The bodies are never read.
+    A pair is appended to ``ocr_waits`` once both halves are there. The bodies are never read. Every
+    batch opens all ``state_partitions`` of the join, so by default there is just one per core.
     """
     tables = Tables(spark, data_dir)
     folder = open_output(spark, output_dir) / "ocr_waits"
@@ -82,5 +88,6 @@ def stream_ocr_waits(
     waits = uploads.join(results, "file_id").select(
         "file_id", "site_id", "created_at", wait.alias("wait_seconds"), (wait > limit_seconds).alias("timed_out")
     )
-    catch_up(waits.writeStream.format("parquet").option("path", (folder / "table").path), folder)
+    writer = waits.writeStream.format("parquet").option("path", (folder / "table").path)
+    catch_up(writer, folder, state_partitions or spark.sparkContext.defaultParallelism)
     return OutputTable(folder / "table").read(waits.schema)

@@ -1,6 +1,6 @@
 """Running a stream until it has caught up with its input."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from mealgrid.sources.storage import Location
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# State that never expires outgrows the heap, so it goes to RocksDB unless the session says otherwise.
+# State that never expires outgrows the heap, so it goes to RocksDB.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,10 +22,15 @@ STATE_SETTINGS = {
 }
 
 
-def catch_up(writer: DataStreamWriter, folder: Location) -> None:
-    """Process all input that is there now, keeping the checkpoint in ``folder``."""
+def catch_up(writer: DataStreamWriter, folder: Location, state_partitions: int | None = None) -> None:
+    """Process all input that is there now, keeping the checkpoint in ``folder``.
+
+    A stream with operator state names its ``state_partitions``, which its first run fixes for good.
+    """
     writer = writer.trigger(availableNow=True).option("checkpointLocation", (folder / "checkpoint").path)
-    with _state_on_disk(folder.spark):
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    # A query copies the session's settings when it starts, so they need not outlast that moment.
+    with _configured(folder.spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -53,13 +58,15 @@ def keep_summary(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    # A query copies the session's settings when it starts, so they need not outlast that moment.
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -16,6 +16,7 @@ from mealgrid.operators.spelling import edit_keys
 from mealgrid.operators.text_lines import MAX_GAP, MAX_RISE, chain_anchors
 from mealgrid.plans.dishes.grouping import dish_name_clusters, similar_site_menus
 from mealgrid.plans.orders.estimates import approx_distinct_diners, approx_frequent_dishes
+from mealgrid.plans.orders.intake import order_repairs
 from mealgrid.plans.scans.repair import ocr_name_matching
 from mealgrid.sources.literals import literal_frame
 from mealgrid.specs import load_sql
@@ -130,8 +131,9 @@ def test_nearest_names_are_exact_by_either_method(spark, crowd):
     scanned = [(site, name) for site in known for name in names(150)]
     known_rows = [(site, *entry) for site in known for entry in known[site].items()]
     matches = nearest_names(
-        literal_frame(spark, scanned, "site_id bigint, scanned_name string"),
+        literal_frame(spark, scanned, "site_id bigint, text string"),
         literal_frame(spark, known_rows, "site_id bigint, name string, uses bigint"),
+        ["site_id"],
         crowd,
     )
     assert rows_of(matches) == [(site, name, *best_match(name, known[site])) for site, name in scanned]
@@ -154,6 +156,21 @@ def test_scanned_names_get_the_closest_published_one(setting):
     assert rows_of(ocr_name_matching(spark, data_dir)) == expected
 
 
+def test_unknown_choices_get_the_closest_dish_of_their_tab(setting):
+    spark, data_dir = setting
+    offered = defaultdict(dict)
+    for *tab, dish, portions in query(data_dir, load_sql("offer_demand")):
+        offered[*tab][dish] = portions
+    lines = Counter(query(data_dir, f"SELECT site_id, week_start, weekday, dish FROM ({load_sql('order_lines')})"))
+    expected = [
+        (*tab, dish, portions, *best_match(dish, offered[*tab]))
+        for (*tab, dish), portions in sorted(lines.items())
+        if dish not in offered[*tab]
+    ]
+    assert rows_of(order_repairs(spark, data_dir)) == expected
+    assert any(row[-1] for row in expected)
+
+
 def test_similar_sites_are_exact_and_hardly_any_is_missed(spark, sample_dir):
     truth = jaccard_pairs(query(sample_dir, "SELECT site_id, menu_date, name FROM day_tabs WHERE name <> ''"))
     alike, very_alike = ({pair for pair in truth if pair[3] >= floor} for floor in (0.5, 0.7))

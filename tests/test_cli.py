@@ -1,4 +1,6 @@
-"""The command line."""
+"""The command line and the list of jobs."""
+
+import re
 
 import pytest
 
@@ -31,3 +33,8 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit):
             parser.parse_args([name, "--help"])
         assert "--data-dir" in capsys.readouterr().out
+
+
+def test_the_job_list_in_the_docs_is_complete(request):
+    text = (request.config.rootpath / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == find_jobs().keys()
