@@ -16,3 +16,6 @@ FORM_CUTOVER = datetime(2023, 3, 2, 12)
 # The first week that demand is forecast for, and the week that the other models predict.
 FORECAST_FROM = date(2023, 4, 3)
 TARGET_WEEK = date(2023, 4, 24)
+
+# Word roles are learned from the scans uploaded before this, and predicted for the later ones.
+SCAN_CUTOVER = datetime(2023, 3, 1)

@@ -2,10 +2,9 @@
 
 Each day sees only the sheets and forms that existed when it ended. That is a join condition here and
 not a loop, so a span of days costs about as many Spark jobs as a single day, and its length changes
-nothing in the result.
+nothing in the result. Days on which no sheet can be in force are not counted.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property, reduce
@@ -23,7 +22,7 @@ from mealgrid.operators.orders import SITE_WEEK
 from mealgrid.operators.schedule import FLAG_COLUMNS
 from mealgrid.operators.skew import HotKeys, lookup_join
 from mealgrid.operators.tabs import OFFER, TAB
-from mealgrid.sources.outputs import OutputTable, open_output
+from mealgrid.sources.outputs import OutputTable, open_output, partition_values
 from mealgrid.sources.storage import Location, materialize
 from mealgrid.sources.tables import Tables
 
@@ -53,7 +52,7 @@ def history_backfill(
     data_dir: str,
     *,
     through: date | None = None,
-    days_per_span: int = 366,
+    days_per_span: int | None = None,
     layout: str = TWO_PAGE,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -61,23 +60,24 @@ def history_backfill(
 
     Every readable scan becomes a sheet on the day of its upload, dated by the nearest year. Those
     sheets then decide what is due on each day up to ``through``, by default the last day on which any
-    is in force. The tables go to ``history``. Progress is marked per table and span of days, so the
-    same call resumes after a stop, and a later ``through`` adds only the new days.
+    is in force. The tables go to ``history``, all days at once or ``days_per_span`` at a time.
+
+    Progress is marked per table and span, so the same call resumes after a stop, and a later ``through``
+    adds only the new days. A finished day is never redone, so stop short of days whose data is still to come.
     """
-    if days_per_span < 1:
+    if days_per_span is not None and days_per_span < 1:
         raise ValueError("days_per_span must be at least 1")
     tables = Tables(spark, data_dir)
     history = History(open_output(spark, output_dir) / "history")
 
     uploads = tables.menu_files.where(F.col("folder") == catalog.PDF_FOLDER)
-    first_day, last_upload = uploads.agg(F.to_date(F.min("created_at")), F.to_date(F.max("created_at"))).first()
-    if first_day is not None:
-        through = through or last_upload + timedelta(days=catalog.SHEET_LOOKBACK_DAYS)
-        for first, last in history.spans(first_day, through, days_per_span):
-            replay = Replay(tables, history, first, last, layout)
-            for name in HISTORY_SCHEMAS:
-                if not history.has(name, first, last):
-                    history.write(name, first, last, getattr(replay, name)())
+    upload_days = map(date.fromisoformat, partition_values(uploads.withColumn("day", F.to_date("created_at")), "day"))
+    in_force = {day + timedelta(days=age) for day in upload_days for age in range(catalog.SHEET_LOOKBACK_DAYS + 1)}
+    for first, last in history.spans(sorted(day for day in in_force if day <= (through or date.max)), days_per_span):
+        replay = Replay(tables, history, first, last, layout)
+        for name in HISTORY_SCHEMAS:
+            if not history.has(name, first, last):
+                history.write(name, first, last, getattr(replay, name)())
     return history.ledger()
 
 
@@ -87,15 +87,12 @@ class History:
 
     location: Location
 
-    def spans(self, first_day: date, through: date, length: int) -> Iterator[tuple[date, date]]:
-        """The spans that earlier calls began, then new ones of ``length`` days up to ``through``."""
-        for name in (self.location / "finished").children():
-            first, last = map(date.fromisoformat, name.split("_"))
-            yield first, last
-            first_day = last + timedelta(days=1)
-        while first_day <= through:
-            yield first_day, min(first_day + timedelta(days=length - 1), through)
-            first_day += timedelta(days=length)
+    def spans(self, days: list[date], length: int | None) -> list[tuple[date, date]]:
+        """The spans that earlier calls began, then the rest of the sorted ``days``, ``length`` at a time."""
+        begun = [tuple(map(date.fromisoformat, name.split("_"))) for name in (self.location / "finished").children()]
+        rest = [day for day in days if not begun or day > begun[-1][1]]
+        length = length or max(len(rest), 1)
+        return begun + [(rest[start], rest[start : start + length][-1]) for start in range(0, len(rest), length)]
 
     def has(self, name: str, first: date, last: date) -> bool:
         """Whether a table is finished for a span."""

@@ -54,7 +54,7 @@ def diner_segments(spark: SparkSession, data_dir: str, *, segments: int = 6) ->
 
 
 def word_role_classifier(
-    spark: SparkSession, data_dir: str, *, cutover: datetime = defaults.SHEET_CUTOVER, layout: str = TWO_PAGE
+    spark: SparkSession, data_dir: str, *, cutover: datetime = defaults.SCAN_CUTOVER, layout: str = TWO_PAGE
 ) -> DataFrame:
     """Label the words of documents uploaded from ``cutover`` on as ``name``, ``price`` or ``other``.
 

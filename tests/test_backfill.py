@@ -1,14 +1,14 @@
 """The rebuilt history, against days worked out by hand and against a plain day-by-day replay."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
 from mealgrid.operators.schedule import FLAG_COLUMNS, OPERATIONS
 from mealgrid.plans.operations.backfill import HISTORY_SCHEMAS, Replay, history_backfill
 from mealgrid.specs import load_sql
-from tests.builders import day, delivery, form, ocr_body, pdf_file, printed_menu, word_rows
+from tests.builders import DataFolder, day, delivery, form, ocr_body, pdf_file, printed_menu, word_rows
 from tests.checks import Stop, data_files, query, rows_of, stop
 
 
@@ -16,17 +16,18 @@ def history(spark, out, name, *columns):
     return rows_of(spark.read.parquet(str(out / "history" / name)).drop("span"), *columns)
 
 
-@pytest.fixture
-def two_menus(data):
-    """An archived menu from 24 April, a dearer one from 1 May uploaded on 28 April, and a holiday."""
+@pytest.fixture(scope="module")
+def two_menus(tmp_path_factory):
+    """A menu from 24 April, a dearer one from 1 May uploaded on 28 April, a holiday and two idle uploads."""
 
     def menu(heading, price):
         return printed_menu(heading, {(week, day_no, 0): ("カレー", price) for week in (0, 1) for day_no in (0, 2, 3)})
 
-    return data.add(
+    misdated = (4, 1, "pdf", "menu.pdf", datetime(1970, 1, 1))
+    return DataFolder(tmp_path_factory.mktemp("two_menus")).add(
         sites=[(1, "meals", None)],
         holidays=[(day("05-04"), None)],
-        menu_files=[pdf_file(1, "04-20"), pdf_file(2, "04-28"), pdf_file(3, "04-29")],
+        menu_files=[pdf_file(1, "04-20"), pdf_file(2, "04-28"), pdf_file(3, "04-29"), misdated],
         ocr_words=word_rows(1, menu("4月24日", 450)),
         ocr_docs=[delivery(1, ocr_body(menu("4月24日", 450))), *[delivery(2, ocr_body(menu("5月1日", 480)))] * 2],
         order_forms=[
@@ -38,9 +39,15 @@ def two_menus(data):
     )
 
 
-def test_each_day_sees_only_what_existed_then(spark, two_menus, out):
-    history_backfill(spark, two_menus, output_dir=out)
+@pytest.fixture(scope="module")
+def at_once(spark, two_menus, tmp_path_factory):
+    """The output folder and the ledger of one uninterrupted run."""
+    out = tmp_path_factory.mktemp("at_once")
+    return out, rows_of(history_backfill(spark, two_menus, output_dir=out))
 
+
+def test_each_day_sees_only_what_existed_then(spark, at_once):
+    out, _ = at_once
     assert history(spark, out, "reminders", "run_date") == [(day("04-27"),), (day("05-03"),), (day("05-11"),)]
     (_, first_report), (_, second_report) = history(spark, out, "reports", "run_date", "payload")
     assert "2023年05月01日 (Mon) カレー 450 1個" in first_report
@@ -53,19 +60,21 @@ def test_each_day_sees_only_what_existed_then(spark, two_menus, out):
     ]
 
 
-def test_short_spans_and_a_stop_change_nothing(spark, two_menus, out, tmp_path, monkeypatch):
+def test_short_spans_and_a_stop_change_nothing(spark, two_menus, at_once, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Replay, "order_lists", stop)
-        history_backfill(spark, two_menus, days_per_span=9, output_dir=out)
+        history_backfill(spark, two_menus, days_per_span=55, output_dir=out)
     written_before_stop = data_files(out)
 
-    resumed = history_backfill(spark, two_menus, output_dir=out)
-    at_once = history_backfill(spark, two_menus, output_dir=tmp_path / "at_once")
+    resumed = history_backfill(spark, two_menus, days_per_span=55, output_dir=out)
 
+    spans = sorted(path.name for path in (out / "history" / "finished").iterdir())
+    assert spans == ["1970-01-01_2023-04-28", "2023-04-29_2023-06-13"]
     assert set() < written_before_stop < data_files(out)
-    assert rows_of(resumed) == rows_of(at_once)
+    uninterrupted, ledger = at_once
+    assert rows_of(resumed) == ledger
     for name in HISTORY_SCHEMAS:
-        assert history(spark, out, name) == history(spark, tmp_path / "at_once", name)
+        assert history(spark, out, name) == history(spark, uninterrupted, name)
 
 
 def replay_site(sheets, lines):
