@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealgrid.operators.skew import hot_keys
+from mealgrid.operators.skew import HotKeys, hot_keys
 from mealgrid.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -26,24 +26,28 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return top_rows(rows, keys, order, 1).drop("position")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "position") -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str = "position", hot: HotKeys | None = None
+) -> DataFrame:
     """Number all rows of each group from 1. ``order`` must leave no ties."""
-    return running_total(rows, keys, order, F.lit(1), name)
+    return running_total(rows, keys, order, F.lit(1), name, hot)
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Order, amount: Column, name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the sum of ``amount`` over each group's rows up to and including the present one.
 
     A window would sort a whole group in one task. If a group is hot, the rows are instead cut into
     ordered slices of even size. Each slice is summed on its own and starts from the total of the
-    slices before it.
+    slices before it. Pass ``hot`` if ``rows`` are costly and the groups' sizes can be bounded more cheaply.
     """
 
     def total_within(*group: str) -> Column:
         window = Window.partitionBy(*group).orderBy(*order)
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    if not hot_keys(rows, keys):
+    if not (hot_keys(rows, keys) if hot is None else hot):
         return rows.withColumn(name, total_within(*keys))
 
     # Range bounds come from a sample, so the slices are stored to give both readers the same ones.

@@ -4,14 +4,14 @@ Each helper measures first and takes the cheap plan only where the measurement a
 that come out are the same on either path.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from mealgrid.sources.literals import literal_frame
+from mealgrid.sources.storage import materialize
 
 # A key with more rows than this is hot, and is split over several tasks.
 ROWS_PER_TASK_SETTING = "spark.mealgrid.rowsPerTask"
@@ -22,19 +22,19 @@ BROADCAST_ROWS_SETTING = "spark.mealgrid.broadcastRows"
 BROADCAST_ROWS = 200_000
 BROADCAST_TEXT_BYTES = 32 * 1024**2
 
-# Only the largest keys are split. Any other holds less than a thousandth of the rows.
-SPLIT_KEYS = 1_000
-
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``columns``, by hash, each with the number of tasks to split it over. False if none."""
+    """The hot values of ``columns``. False if there are none.
+
+    ``splits`` has a row for each: its hash as ``_key``, and the number of ``_tasks`` to split it over.
+    """
 
     columns: Sequence[str]
-    tasks: Mapping[int, int]
+    splits: DataFrame | None
 
     def __bool__(self) -> bool:
-        return bool(self.tasks)
+        return self.splits is not None
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -50,19 +50,25 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the rows per key. This runs a job, so ``rows`` should be cheap to compute."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
+    """Count the rows per key, or add up their ``weight``. This runs a job, so ``rows`` should be cheap to compute."""
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key")).agg(F.ceil(F.count("*") / limit).alias("tasks"))
-    return HotKeys(keys, dict(sizes.where(F.col("tasks") > 1).orderBy(F.desc("tasks")).take(SPLIT_KEYS)))
+    tasks = F.ceil((F.sum(weight) if weight else F.count("*")) / limit).cast("int")
+    splits = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(tasks.alias("_tasks")).where(F.col("_tasks") > 1)
+    return HotKeys(keys, None if splits.isEmpty() else materialize(splits))
 
 
-def colocate(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def colocate(rows: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Shuffle once by ``keys``, so that later steps grouped by them or anything finer need no shuffle.
 
     If a key is hot, the rows stay as they are and each later step shuffles on its own, finer key.
     """
-    return rows if hot_keys(rows, keys) else rows.repartition(*keys)
+    return rows if (hot_keys(rows, keys) if hot is None else hot) else rows.repartition(*keys)
+
+
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a table is read by fewer tasks than there are cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,14 +94,14 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, list(keys), how)
 
-    splits = F.broadcast(literal_frame(facts.sparkSession, hot.tasks.items(), "_key bigint, _tasks int"))
+    splits = broadcast_if_small(hot.splits)
 
     def with_tasks(side: DataFrame) -> DataFrame:
         return side.join(splits, F.xxhash64(*hot.columns) == F.col("_key"), "left").fillna({"_tasks": 1})
 
-    salt = F.pmod(F.spark_partition_id(), "_tasks")
+    numbered = facts.withColumn("_salt", F.spark_partition_id())
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
-    salted = with_tasks(facts).select(*facts.columns, salt.alias("_salt"))
+    salted = with_tasks(numbered).select(*facts.columns, F.pmod("_salt", "_tasks").alias("_salt"))
     copied = with_tasks(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -12,7 +12,7 @@ from mealgrid.operators import menus, sheets
 from mealgrid.operators.menus import DISH
 from mealgrid.operators.ranking import number_rows
 from mealgrid.operators.schedule import add_calendar, flag_holidays
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import hot_keys, lookup_join
 from mealgrid.plans.operations.publish import publish_tabs
 from mealgrid.sources.outputs import CSV, OutputTable, open_output
 from mealgrid.sources.tables import Tables
@@ -92,7 +92,10 @@ def business_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each site's merged dishes by date, then name, as a printed list would show them."""
     menu = dedup_menu(spark, data_dir).select(*DISH, "price")
-    return number_rows(menu, ["site_id"], ["menu_date", "name"])
+    tables = Tables(spark, data_dir)
+    # A site has no more dishes than sheet rows, and those can be counted without reading a cell.
+    sizes = tables.menu_sheets.groupBy("file_id").count().join(tables.menu_files, "file_id")
+    return number_rows(menu, ["site_id"], ["menu_date", "name"], hot=hot_keys(sizes, ["site_id"], "count"))
 
 
 def next_week_menu(spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE) -> DataFrame:
