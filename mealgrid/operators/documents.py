@@ -1,9 +1,12 @@
 """Raw OCR output: from one JSON body per document to positioned words."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.skew import fits_broadcast
+from mealgrid.operators.skew import broadcast_if_small, fits_broadcast, has_few_splits, spread
+from mealgrid.sources.storage import materialize
 
 # The part of the OCR service's answer that is read. The parser skips all other fields.
 WORD_TYPE = """struct<
@@ -15,8 +18,10 @@ RESPONSES_TYPE = f"array<struct<fullTextAnnotation: struct<pages: array<{PAGE_TY
 
 # Spark's JSON parsers stop after the first value and overlook what trails it. So a body is parsed
 # as the first item of a list, and is whole only if the second item is the end mark put behind it.
-FRAME_START, FRAME_END = '{"items":[', ',{"_end":true}]}'
-FRAME_SCHEMA = f"items array<struct<responses: {RESPONSES_TYPE}, _end: boolean>>, _unparsed string"
+# The list and the mark have a name that no body can guess, so none can forge them.
+MARK = f"mark_{uuid.uuid4().hex}"
+FRAME_START, FRAME_END = f'{{"{MARK}":[', f',{{"{MARK}":true}}]}}'
+FRAME_SCHEMA = f"{MARK} array<struct<responses: {RESPONSES_TYPE}, {MARK}: boolean>>, _unparsed string"
 STRICT_JSON = {
     "columnNameOfCorruptRecord": "_unparsed",
     "allowSingleQuotes": "false",
@@ -24,9 +29,25 @@ STRICT_JSON = {
 }
 
 
-def distinct_documents(deliveries: DataFrame) -> DataFrame:
-    """Each ``file_id`` once, so that a repeated delivery is not parsed again."""
-    return deliveries.dropDuplicates(["file_id"])
+def repeated_files(deliveries: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The files that came more than once or are ``known`` already: their ``deliveries``, and any ``kept_id``."""
+    counts = deliveries.groupBy("file_id").agg(F.count("*").alias("deliveries"), F.min("delivery_id").alias("kept_id"))
+    if known is not None:
+        marked = counts.join(known.select("file_id", F.lit(True).alias("is_known")), "file_id", "left")
+        counts = marked.withColumn("kept_id", F.when(F.isnull("is_known"), F.col("kept_id"))).drop("is_known")
+    return materialize(counts.where((F.col("deliveries") > 1) | F.isnull("kept_id")))
+
+
+def distinct_documents(deliveries: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
+    """Each ``file_id`` once, with its number of ``deliveries``, so that a repeat is not parsed again.
+
+    The ``repeats`` are found from the id columns alone, and dropped where they are stored. Bodies are
+    shuffled only if their files are too few to keep all cores parsing, or the repeats too many to broadcast.
+    """
+    marked = deliveries.join(broadcast_if_small(repeats or repeated_files(deliveries)), "file_id", "left")
+    documents = marked.where(F.isnull("deliveries") | (F.col("kept_id") == F.col("delivery_id")))
+    documents = documents.drop("delivery_id", "kept_id").fillna({"deliveries": 1})
+    return spread(documents, ["file_id"]) if has_few_splits(deliveries) else documents
 
 
 def documents_of(files: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -35,7 +56,7 @@ def documents_of(files: DataFrame, deliveries: DataFrame) -> DataFrame:
     if fits_broadcast(files.select("file_id")):
         bodies = bodies.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
     # Bodies compress so well that their files' size would tempt Spark to broadcast them.
-    return files.join(distinct_documents(bodies).hint("merge"), "file_id", "left")
+    return files.join(bodies.dropDuplicates(["file_id"]).hint("merge"), "file_id", "left")
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -49,10 +70,10 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     parsed = documents.select("*", F.inline_outer(F.array(F.from_json(framed, FRAME_SCHEMA, STRICT_JSON))))
 
     # A value of an unexpected type also upsets the typed parser, so its failures get a second opinion.
-    ends_properly = F.when(F.col("_unparsed").isNull(), F.get("items", 1)["_end"]).otherwise(
-        F.try_variant_get(F.try_parse_json(framed), "$.items[1]._end", "boolean")
+    ends_properly = F.when(F.col("_unparsed").isNull(), F.get(MARK, 1)[MARK]).otherwise(
+        F.try_variant_get(F.try_parse_json(framed), f"$.{MARK}[1].{MARK}", "boolean")
     )
-    responses = F.when(ends_properly, F.coalesce(F.get("items", 0)["responses"], F.array()))
+    responses = F.when(ends_properly, F.coalesce(F.get(MARK, 0)["responses"], F.array()))
     pages = _concat_lists(F.col("responses")["fullTextAnnotation"]["pages"])
     status = (
         F.when(F.col("body").isNull(), "missing")

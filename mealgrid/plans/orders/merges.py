@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from mealgrid import defaults
 from mealgrid.functions.dates import local_time
 from mealgrid.operators import orders
-from mealgrid.operators.orders import CHOICE_COLUMNS, PERSON_WEEK
+from mealgrid.operators.orders import CHOICE_COLUMNS, PERSON_WEEK, SITE_WEEK
+from mealgrid.operators.skew import broadcast_if_small
 from mealgrid.operators.tabs import OFFER
 from mealgrid.sources.merged import MergedTable
 from mealgrid.sources.outputs import OutputTable, open_output
@@ -29,12 +30,12 @@ def latest_forms_upsert(
     forms = Tables(spark, data_dir).order_forms
     output = open_output(spark, output_dir)
     anonymous = orders.distinct_forms(forms.where(~orders.has_user()))
-    OutputTable(output / "anonymous_forms").append_new(anonymous, ["form_id"])
+    OutputTable(output / "anonymous_forms").append_new(anonymous, ["form_id"], "week_start")
 
-    standing = MergedTable(output / "standing_forms", forms.schema)
+    standing = MergedTable(output / "standing_forms", forms.schema, orders.standing_forms)
     is_early = F.col("saved_at") < local_time(cutover)
     for load in (forms.where(is_early), forms.where(~is_early)):
-        standing.merge(load, orders.standing_forms)
+        standing.merge(load)
     return standing.read().select(*STANDING_FORM_COLUMNS)
 
 
@@ -42,43 +43,38 @@ def late_order_restatement(spark: SparkSession, data_dir: str, *, output_dir: st
     """List the counts that grew after Thursday's report went out, so that the kitchen can be told.
 
     ``restated_counts`` first gets the portions ordered in time, then the late ones are merged in. A
-    late form adds to its sender's earlier one and cancels nothing.
+    late form adds to its sender's earlier one and cancels nothing. Forms of either kind may come in any
+    load, and in several.
     """
-    forms = Tables(spark, data_dir).order_forms
+    forms = Tables(spark, data_dir).order_forms.where(orders.opts_in())
     output = open_output(spark, output_dir)
-    store_reported_counts(forms, output)
-    counts = apply_late_forms(forms, output).where(F.col("late_portions") > 0)
-    final = F.col("reported_portions") + F.col("late_portions")
-    return counts.select(*OFFER, "reported_portions", final.alias("final_portions"), "last_saved_at")
-
+    reported = _recount(forms.where(~orders.is_late()), output / "reported_forms")
+    late = _recount(forms.where(orders.is_late()), output / "late_forms")
 
-def store_reported_counts(forms: DataFrame, output: Location) -> None:
-    """Store the portions ordered in time. ``forms`` must hold all such forms of the weeks it covers."""
-    _merge_counts(forms.where(~orders.is_late()).withColumn("copies", F.lit(1)), output)
+    # Each figure is a ledger's total, which only ever grows, so the greater of two is the more recent.
+    latest = [F.max(column).alias(column) for column in reported.drop(*OFFER).columns]
+    table = MergedTable(output / "restated_counts", reported.schema, lambda rows: rows.groupBy(*OFFER).agg(*latest))
+    table.merge(reported)
+    table.merge(late)
+    changed, final = table.read().where(F.col("late_portions") > 0), F.col("reported_portions") + F.col("late_portions")
+    return changed.select(*OFFER, "reported_portions", final.alias("final_portions"), "last_saved_at")
 
 
-def apply_late_forms(forms: DataFrame, output: Location) -> DataFrame:
-    """Merge the late ones among ``forms`` into the stored counts, and return all counts.
+def _recount(forms: DataFrame, location: Location) -> DataFrame:
+    """Enter ``forms`` in a ledger that holds each form once, and count their sites' weeks again from there.
 
-    Adding to a count twice would double it. So late forms go to the ledger ``late_forms``, which holds
-    each one once, and the weeks they touch are counted again from there. Copies of a form count
-    separately if they come in one load; a load that repeats them is taken for a retry.
+    Copies of a form count separately if they come in one load; a load that repeats them is taken for a retry.
     """
-    late = forms.where(orders.is_late() & orders.opts_in()).groupBy(*forms.columns).agg(F.count("*").alias("copies"))
-    ledger = MergedTable(output / "late_forms", late.schema)
-    weeks = ledger.merge(late, lambda rows: rows.groupBy(*forms.columns).agg(F.max("copies").alias("copies")))
-    return _merge_counts(ledger.read(weeks), output).read()
+    copies = F.col("copies")
 
+    def once_each(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*forms.columns).agg(F.max(copies).alias("copies"))
 
-def _merge_counts(forms: DataFrame, output: Location) -> MergedTable:
-    copies = F.col("copies")
-    counts = orders.order_lines(forms).groupBy(*OFFER).agg(
+    load = forms.groupBy(*forms.columns).agg(F.count("*").alias("copies"))
+    ledger = MergedTable(location, load.schema, once_each)
+    touched = ledger.read(ledger.merge(load), broadcast_if_small(forms.select(*SITE_WEEK).distinct()))
+    return orders.order_lines(touched).groupBy(*OFFER).agg(
         F.sum(F.when(orders.is_late(), 0).otherwise(copies)).alias("reported_portions"),
         F.sum(F.when(orders.is_late(), copies).otherwise(0)).alias("late_portions"),
         F.max("saved_at").alias("last_saved_at"),
     )
-    # Each figure is a total that only ever grows, so the greater of two is the more recent.
-    latest = [F.max(column).alias(column) for column in counts.drop(*OFFER).columns]
-    table = MergedTable(output / "restated_counts", counts.schema)
-    table.merge(counts, lambda rows: rows.groupBy(*OFFER).agg(*latest))
-    return table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.operators.documents import flatten_documents, parse_documents, word_count
+from mealgrid.operators.documents import distinct_documents, flatten_documents, parse_documents, word_count
 from mealgrid.sources.ocr_files import land_documents, read_delivery_folder
 from mealgrid.sources.outputs import OutputTable, open_output
 from mealgrid.sources.storage import materialize
@@ -21,9 +21,7 @@ def ocr_json_scan(
     """
     output = open_output(spark, output_dir)
     deliveries = read_delivery_folder(spark, delivery_dir) if delivery_dir else Tables(spark, data_dir).ocr_docs
-    documents = deliveries.groupBy("file_id", "site_id").agg(
-        F.count("*").alias("deliveries"), F.first("body").alias("body")
-    )
+    documents = distinct_documents(deliveries).select("file_id", "site_id", "deliveries", "body")
 
     responses = F.col("responses")
     annotated = F.array_compact(responses["fullTextAnnotation"])

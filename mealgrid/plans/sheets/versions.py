@@ -44,8 +44,8 @@ def merge_sheets(sheets: DataFrame, files: DataFrame, location: Location) -> Mer
         *_WINNER_COLUMNS,
         F.col("created_at").alias("first_listed_at"),
     )
-    table = MergedTable(location, listings.schema, "month")
-    table.merge(listings, _newest_listing)
+    table = MergedTable(location, listings.schema, _newest_listing, "month")
+    table.merge(listings)
     return table
 
 

@@ -1,85 +1,125 @@
-"""A Parquet table that takes merges and survives a stop in the middle of one.
+"""A Parquet table that takes merges, at a cost that follows the load and not the table.
 
-Spark cannot overwrite a folder that it is reading, and an overwrite that stops half-way loses rows.
-So a merge writes the partitions that it touches to a new folder, and marks that folder last::
+A merge writes only its own rows, as a new *layer* of the partitions that they fall in. Readers resolve a
+partition's layers into one row per key. Now and then a few layers of like size are folded into one, so a
+partition has few layers and a row is rewritten only a logarithmic number of times::
 
-    version=1/_COMMITTED
-    version=1/week_start=2023-04-17/    current
-    version=1/week_start=2023-04-24/    superseded
-    version=2/_COMMITTED
-    version=2/week_start=2023-04-24/    current
-    version=3/week_start=2023-04-24/    unfinished, so ignored
+    layer=9f1c/week_start=2023-04-17/
+    layer=9f1c/week_start=2023-04-24/
+    layer=e07b/week_start=2023-04-24/
+    log/2.json                            the layers of every partition after the second commit
+    log/2.done                            written last; without it the commit does not count
 
-A merge costs as much as the weeks it touches, not the table's whole history. One writer at a time.
+So a stop in the middle of a merge loses and shows nothing. One writer at a time.
 """
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+import json
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from mealgrid.sources.literals import literal_frame
-from mealgrid.sources.outputs import partition_values
 from mealgrid.sources.storage import Location
 
-COMMIT_MARKER = "_COMMITTED"
+# So many layers of one tier are folded into one of the next.
+FOLD_LAYERS = 4
+
+
+@dataclass
+class Manifest:
+    """A table's state: each partition's layers as [name, tier], oldest first, and the last batch merged."""
+
+    version: int = 0
+    batch_id: int = -1
+    layers: dict[str, list[list]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table partitioned by a date column that is never null."""
+    """A table partitioned by a date column that is never null.
+
+    ``resolve`` reduces any rows to one per key, whatever their order and however they were reduced before,
+    as a sum does. If it also ignores repeats, as a maximum does, a load may come any number of times.
+    """
 
     location: Location
     schema: StructType
+    resolve: Callable[[DataFrame], DataFrame]
     partition_by: str = "week_start"
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of the given ones."""
-        paths = [
-            folder.path
-            for value, folder in self.current_folders().items()
-            if partitions is None or value in partitions
+    def read(self, partitions: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows: of all partitions or the given ones, and of all keys or those in ``keys``."""
+        settled, layered = {}, {}
+        for value, layers in self._manifest().layers.items():
+            if partitions is None or value in partitions:
+                (layered if len(layers) > 1 else settled)[value] = layers
+        plain, raw = (
+            rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+            for rows in map(self._scan, (settled, layered))
+        )
+        return (plain.unionByName(self.resolve(raw)) if layered else plain).select(*self.schema.names)
+
+    def merge(self, updates: DataFrame, batch_id: int | None = None) -> list[str]:
+        """Merge ``updates`` in and return the partitions touched. A ``batch_id`` is merged only once."""
+        manifest = self._manifest()
+        if batch_id is not None:
+            if batch_id <= manifest.batch_id:
+                return []
+            manifest.batch_id = batch_id
+        name, touched = self._write(updates)
+        for value in touched:
+            manifest.layers.setdefault(value, []).append([name, 0])
+        self._fold(manifest)
+
+        manifest.version += 1
+        (self.location / "log" / f"{manifest.version}.json").write_text(json.dumps(asdict(manifest)))
+        (self.location / "log" / f"{manifest.version}.done").touch()
+        return touched
+
+    def current_folders(self) -> list[str]:
+        """The folders that hold the current rows. A retention job may drop all other partition folders."""
+        return self._folders(self._manifest().layers)
+
+    def _fold(self, manifest: Manifest) -> None:
+        while ripe := {
+            value: layers[-FOLD_LAYERS:]
+            for value, layers in manifest.layers.items()
+            if len(layers) >= FOLD_LAYERS and layers[-FOLD_LAYERS][1] == layers[-1][1]
+        }:
+            name, filled = self._write(self._scan(ripe))
+            for value, layers in ripe.items():
+                manifest.layers[value][-FOLD_LAYERS:] = [[name, layers[-1][1] + 1]] if value in filled else []
+
+    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
+        name, prefix = uuid.uuid4().hex, f"{self.partition_by}="
+        folder = self.location / f"layer={name}"
+        resolved = self.resolve(rows).hint("rebalance", self.partition_by)
+        resolved.write.partitionBy(self.partition_by).parquet(folder.path)
+        return name, [child.removeprefix(prefix) for child in folder.children() if child.startswith(prefix)]
+
+    def _scan(self, layers: Mapping[str, Sequence]) -> DataFrame:
+        spark, folders = self.location.spark, self._folders(layers)
+        if not folders:
+            return literal_frame(spark, [], self.schema)
+        reader = spark.read.schema(StructType([*self.schema]).add("layer", "string"))
+        return reader.option("basePath", self.location.path).parquet(*folders).select(*self.schema.names)
+
+    def _folders(self, layers: Mapping[str, Sequence]) -> list[str]:
+        return [
+            (self.location / f"layer={name}" / f"{self.partition_by}={value}").path
+            for value in layers
+            for name, _ in layers[value]
         ]
-        if not paths:
-            return literal_frame(self.location.spark, [], self.schema)
-        reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
-        return reader.parquet(*paths).select(*self.schema.names)
-
-    def merge(self, updates: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """Merge ``updates`` in and return the partitions touched.
-
-        ``resolve`` reduces the stored and the new rows together to one row per key. If it ignores
-        order and repeats, as a maximum does, loads may come in any order and any number of times.
-        """
-        if not self.current_folders():
-            return self.commit(resolve(updates))
-        touched = partition_values(updates, self.partition_by)
-        return self.commit(resolve(self.read(touched).unionByName(updates)), touched) if touched else []
-
-    def commit(self, rows: DataFrame, covering: Collection[str] = ()) -> list[str]:
-        """Replace the partitions in ``rows`` or ``covering``, all at once or not at all, and name them."""
-        folder = self.location / f"version={max(self._versions(), default=0) + 1}"
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder.path)
-        for emptied in set(covering) - set(_values_in(folder, self.partition_by)):
-            (folder / f"{self.partition_by}={emptied}").make_folder()
-        (folder / COMMIT_MARKER).touch()
-        return _values_in(folder, self.partition_by)
-
-    def current_folders(self) -> dict[str, Location]:
-        """Where each partition's current files are. A retention job may drop all other partition folders."""
-        current = {}
-        for version in self._versions():
-            folder = self.location / f"version={version}"
-            if (folder / COMMIT_MARKER).exists():
-                for value in _values_in(folder, self.partition_by):
-                    current[value] = folder / f"{self.partition_by}={value}"
-        return current
-
-    def _versions(self) -> list[int]:
-        return sorted(map(int, _values_in(self.location, "version")))
-
-
-def _values_in(folder: Location, column: str) -> list[str]:
-    prefix = f"{column}="
-    return [name.removeprefix(prefix) for name in folder.children() if name.startswith(prefix)]
+
+    def _manifest(self) -> Manifest:
+        """The last commit. Versions have no gaps, so doubling and halving a step finds it without a listing."""
+        log, version, step = self.location / "log", 0, 1
+        while (log / f"{step}.done").exists():
+            version, step = step, 2 * step
+        while step := step // 2:
+            if (log / f"{version + step}.done").exists():
+                version += step
+        return Manifest(**json.loads((log / f"{version}.json").read_text())) if version else Manifest()

@@ -1,6 +1,7 @@
 """Raw OCR output as files. Both readers keep a document's text as it is, however broken."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mealgrid.sources.outputs import JSON_LINES, OutputTable
 from mealgrid.sources.storage import Location
@@ -21,4 +22,5 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     Each file is read whole into ``body``. Folder markers and other files are skipped.
     """
     reader = spark.read.schema("body string, site_id bigint, file_id bigint")
-    return reader.text(str(folder), wholetext=True, pathGlobFilter="*.json")
+    deliveries = reader.text(str(folder), wholetext=True, pathGlobFilter="*.json")
+    return deliveries.select("*", F.xxhash64("_metadata.file_path").alias("delivery_id"))

@@ -103,8 +103,8 @@ class OutputTable:
         """
         column = self.partition_by
         stored = {name for name in self.location.children() if name.startswith(f"{column}=")}
-        # Beside older partitions, the rows are needed a second time, to tell which ones are new.
-        rows = materialize(rows) if stored else rows
+        # The rows are read twice to sample them for a sort, or to tell new partitions from older ones.
+        rows = materialize(rows) if stored or self.sort_by else rows
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
         if not stored:
             return self.read(rows.schema)
@@ -116,13 +116,29 @@ class OutputTable:
             OutputTable(self.location / name, self.file_format).replace(nothing)
         return self.read(rows.schema).where(F.col(column).cast("string").isin(written))
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose keys the table lacks; return the stored row for every key in ``rows``."""
-        is_new_table = not self.location.exists()
-        fresh = rows if is_new_table else rows.join(self.read(rows.schema), list(keys), "left_anti")
-        self._writer(fresh).mode("append").save()
-        stored = self.read(rows.schema)
-        return stored if is_new_table else stored.join(rows, list(keys), "left_semi").select(*rows.columns)
+    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
+        """Replace the rows of the ``groups``, whose columns include that of the partitions, and keep all others."""
+        stored = self._stored_beside(groups, self.partition_by, rows.schema)
+        others = stored.join(groups, groups.columns, "left_anti")
+        written = self.replace_partitions(rows.unionByName(others), covering=groups)
+        return written.join(groups, groups.columns, "left_semi").select(*rows.columns)
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], dated_by: str | None = None) -> DataFrame:
+        """Add the rows whose keys the table lacks; return the stored row for every key in ``rows``.
+
+        Only the stored rows of the same dates are looked at, by ``dated_by`` or else the partition column.
+        """
+        if not self.location.exists():
+            self._writer(rows).mode("append").save()
+            return self.read(rows.schema)
+        column = dated_by or self.partition_by
+        fresh = rows.join(self._stored_beside(rows, column, rows.schema), list(keys), "left_anti")
+        self._writer(fresh.select(*rows.columns)).mode("append").save()
+        stored = self._stored_beside(rows, column, rows.schema)
+        return stored.join(rows, list(keys), "left_semi").select(*rows.columns)
+
+    def _stored_beside(self, rows: DataFrame, dated_by: str, schema: StructType) -> DataFrame:
+        return self.read(schema).where(F.col(dated_by).isin(partition_values(rows, dated_by)))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Both layouts give few, well-sized files, and both spread a huge partition over many tasks.

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,15 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table, for use in loops.
 
     A checkpoint keeps its plan's size estimate, which every join multiplies; after a dozen passes just
-    computing it stalls the optimizer. A table is as large as its files.
+    computing it stalls the optimizer. A table is as large as its files. It gets a new folder, which goes
+    again when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{shared_dir(spark)}/mealgrid-scratch/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Location(spark, shared_dir(spark)) / "mealgrid-scratch" / uuid.uuid4().hex
+    rows.write.parquet(folder.path)
+    files, path = folder._resolve()
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 @dataclass(frozen=True)
@@ -65,10 +69,22 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in files.listStatus(path))
 
-    def make_folder(self) -> None:
-        """Create this folder and its parents."""
+    def is_file(self) -> bool:
+        """Whether there is a file here, and not a folder or nothing."""
         files, path = self._resolve()
-        files.mkdirs(path)
+        return files.exists(path) and files.getFileStatus(path).isFile()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        files, path = self._resolve()
+        with closing(files.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Make ``text`` the content of a small file here."""
+        files, path = self._resolve()
+        with closing(files.create(path)) as stream:
+            stream.write(text.encode())
 
     def touch(self) -> None:
         """Create an empty marker file here, unless there is one."""

@@ -5,9 +5,16 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mealgrid.sources.storage import Location
+
+WORD_SCHEMA = (
+    "file_id bigint, site_id bigint, page int, word_seq int, text string, "
+    "left_bottom_x double, left_bottom_y double, box_height double"
+)
 SCHEMAS = {
     "sites": "site_id bigint, channel string, app_url string",
     "holidays": "holiday_date date, title string",
@@ -17,10 +24,8 @@ SCHEMAS = {
     ),
     "menu_files": "file_id bigint, site_id bigint, folder string, file_name string, created_at timestamp_ntz",
     "ocr_docs": "file_id bigint, site_id bigint, finished_at timestamp_ntz, body string",
-    "ocr_words": (
-        "file_id bigint, site_id bigint, page int, word_seq int, text string, "
-        "left_bottom_x double, left_bottom_y double, box_height double"
-    ),
+    "ocr_words": WORD_SCHEMA,
+    "new_design_words": WORD_SCHEMA,
     "menu_sheets": "file_id bigint, row_no int, cells array<string>",
     "day_tabs": (
         "site_id bigint, week_start date, weekday int, row_no int, menu_date date, "
@@ -41,6 +46,11 @@ STREAM_OPTIONS = {
 }
 
 
+def delivery_id() -> Column:
+    """Where a row is stored, as a number. It tells copies apart without a look at their content."""
+    return F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("delivery_id")
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables in one data folder."""
@@ -57,8 +67,11 @@ class Tables:
         schema = StructType.fromDDL(SCHEMAS[name])
         schema = StructType([schema[column] for column in columns or schema.names])
         reader = self.spark.readStream.schema(schema).options(**STREAM_OPTIONS)
-        # A file stream refuses the path of a single file, but takes a glob that matches it.
-        return reader.parquet(f"{self.data_dir}/{{{name}}}.parquet")
+        path = f"{self.data_dir}/{name}.parquet"
+        # A file stream takes a single file only as a glob. A folder given so would lose its partition columns.
+        if Location(self.spark, path).is_file():
+            path = f"{self.data_dir}/{{{name}}}.parquet"
+        return reader.parquet(path).select(*schema.names)
 
     @property
     def sites(self) -> DataFrame:
@@ -82,14 +95,19 @@ class Tables:
 
     @property
     def ocr_docs(self) -> DataFrame:
-        """Raw OCR output as JSON, one row per delivery. Deliveries of one file are copies."""
-        return self.read("ocr_docs")
+        """Raw OCR output as JSON, one row per delivery. Those of one file differ only in ``delivery_id``."""
+        return self.read("ocr_docs").select("*", delivery_id())
 
     @property
     def ocr_words(self) -> DataFrame:
         """The archive of older OCR output, one row per positioned word."""
         return self.read("ocr_words")
 
+    @property
+    def new_design_words(self) -> DataFrame:
+        """OCR output of trial menus in designs that no layout describes, one row per positioned word."""
+        return self.read("new_design_words")
+
     @property
     def menu_sheets(self) -> DataFrame:
         """Monthly menus as hand-edited grids of text cells, one row per sheet row."""

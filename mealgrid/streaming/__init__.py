@@ -5,6 +5,6 @@ returns the stored result. Progress is checkpointed in that folder and every sin
 twice, so a stop loses and repeats nothing.
 
 Forms and OCR results can be days late and must still count, so no watermark could ever expire what is
-remembered of them. Most jobs therefore remember in tables instead of operator state: weeks that a batch
-does not touch cost nothing, and a flood of retries is reduced before it is shuffled.
+remembered of them. The jobs therefore remember in tables instead of operator state: a batch writes only
+its own rows, weeks that it does not touch cost nothing, and a flood of retries is reduced before it is shuffled.
 """

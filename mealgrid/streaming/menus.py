@@ -1,24 +1,26 @@
 """Menus kept current as uploads, OCR results and sheet rows arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mealgrid.functions.dates import seconds_between
+from mealgrid.functions.dates import monday_of, seconds_between
 from mealgrid.operators import extraction
 from mealgrid.operators.catalog import PDF_FOLDER
-from mealgrid.operators.documents import distinct_documents
+from mealgrid.operators.documents import distinct_documents, repeated_files
 from mealgrid.operators.layout import STANDARD, boxes_of
 from mealgrid.operators.menus import DISH, merge_versions
 from mealgrid.operators.sheets import site_rows
 from mealgrid.sources.merged import MergedTable
-from mealgrid.sources.outputs import OutputTable, open_output, write_with_quarantine
+from mealgrid.sources.outputs import OutputTable, open_output, partition_values, write_with_quarantine
 from mealgrid.sources.storage import materialize
-from mealgrid.sources.tables import Tables
+from mealgrid.sources.tables import Tables, delivery_id
 from mealgrid.streaming.runner import catch_up
 
 OCR_TIME_LIMIT_SECONDS = 420
 
+SEEN_SCHEMA = "file_id bigint, batch bigint, finished_week date"
+
 
 def incremental_ingest(
     spark: SparkSession, data_dir: str, *, layout: str = STANDARD, output_dir: str | None = None
@@ -27,23 +29,26 @@ def incremental_ingest(
 
     Headings are dated as of the day OCR finished. Menus go to ``ingest/menus``. Every document is
     entered in ``ingest/documents``, where those that give no menu are quarantined with the reason. Both
-    have a folder per batch, which a replay of that batch replaces.
+    have a folder per batch, which a replay of that batch replaces. Repeats are looked up in ``ingest/seen``,
+    among the ids of their own week.
     """
     tables = Tables(spark, data_dir)
     folder = open_output(spark, output_dir) / "ingest"
+    seen = MergedTable(folder / "seen", StructType.fromDDL(SEEN_SCHEMA), _each_once, "finished_week")
 
     def ingest(deliveries: DataFrame, batch_id: int) -> None:
-        entered = OutputTable(folder / "documents").read(StructType.fromDDL("file_id bigint, batch bigint"))
-        seen_before = entered.where(F.col("batch") < batch_id)
-        documents = distinct_documents(deliveries).join(seen_before, "file_id", "left_anti")
+        ids = materialize(deliveries.drop("body"))
+        seen_before = seen.read(partition_values(ids, "finished_week")).where(F.col("batch") < batch_id)
+        documents = distinct_documents(deliveries, repeated_files(ids, seen_before))
         scans = extraction.delivered_scans(documents, boxes_of(tables.layout_boxes, layout))
         scans = materialize(extraction.add_start_date(scans, F.to_date("finished_at")))
 
         batch = f"batch={batch_id}"
         OutputTable(folder / "menus" / batch).replace(extraction.scheduled_menus(scans, tables.holidays))
         write_with_quarantine(extraction.scan_outcomes(scans), F.isnotnull("reason"), folder / "documents" / batch)
+        seen.merge(scans.select("file_id", F.lit(batch_id).cast("bigint").alias("batch"), "finished_week"), batch_id)
 
-    catch_up(tables.stream("ocr_docs").writeStream.foreachBatch(ingest), folder)
+    catch_up(tables.stream("ocr_docs").select("*", delivery_id(), _finished_week()), ingest, folder)
     return OutputTable(folder / "menus").read(StructType.fromDDL(extraction.MENU_SCHEMA))
 
 
@@ -62,32 +67,48 @@ def stream_menu_merge(spark: SparkSession, data_dir: str, *, output_dir: str | N
         return rows.select(*columns, "created_at", F.trunc("menu_date", "month").alias("month"))
 
     arrivals = tables.stream("menu_sheets")
-    menu = MergedTable(folder / "table", listings(arrivals).schema, "month")
-    catch_up(arrivals.writeStream.foreachBatch(lambda batch, _: menu.merge(listings(batch), merge_versions)), folder)
+    menu = MergedTable(folder / "table", listings(arrivals).schema, merge_versions, "month")
+    catch_up(arrivals, lambda batch, batch_id: menu.merge(listings(batch), batch_id), folder)
     return menu.read().select(*columns)
 
 
 def stream_ocr_waits(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    limit_seconds: int = OCR_TIME_LIMIT_SECONDS,
-    state_partitions: int | None = None,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, limit_seconds: int = OCR_TIME_LIMIT_SECONDS, output_dir: str | None = None
 ) -> DataFrame:
     """Pair each upload with its OCR result, whichever is seen first, and flag waits over the limit.
 
-    A pair is appended to ``ocr_waits`` once both halves are there. The bodies are never read. Every
-    batch opens all ``state_partitions`` of the join, so by default there is just one per core.
+    A half waits in ``ocr_waits/pending`` only until the other comes; the pair then moves to ``ocr_waits/table``.
+    A repeated result is dropped by looking at the pairs of its week. The bodies are never read.
     """
     tables = Tables(spark, data_dir)
     folder = open_output(spark, output_dir) / "ocr_waits"
-    uploads = tables.stream("menu_files").where(F.col("folder") == PDF_FOLDER)
-    results = tables.stream("ocr_docs", "file_id", "finished_at").distinct()
+    uploads = tables.stream("menu_files").where(F.col("folder") == PDF_FOLDER).drop("folder", "file_name")
+    results = tables.stream("ocr_docs", "file_id", "finished_at").select("*", _finished_week())
+    halves = uploads.unionByName(results, allowMissingColumns=True)
+    pairs = MergedTable(folder / "table", halves.schema, _each_once, "finished_week")
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        # Batches write to two folders in turn, so that a replay finds what its first attempt found.
+        earlier, pending = (OutputTable(folder / "pending" / str(turn % 2)) for turn in (batch_id - 1, batch_id))
+        known = (F.max(column).alias(column) for column in batch.drop("file_id").columns)
+        files = materialize(batch.unionByName(earlier.read(halves.schema)).groupBy("file_id").agg(*known))
+
+        is_whole = F.isnotnull("created_at") & F.isnotnull("finished_at")
+        pairs.merge(files.where(is_whole), batch_id)
+        paired = pairs.read(partition_values(files.where(F.isnull("created_at")), "finished_week"))
+        pending.replace(files.where(~is_whole).join(paired, "file_id", "left_anti"))
+
+    catch_up(halves, pair_up, folder)
     wait = seconds_between(F.col("created_at"), F.col("finished_at"))
-    waits = uploads.join(results, "file_id").select(
+    return pairs.read().select(
         "file_id", "site_id", "created_at", wait.alias("wait_seconds"), (wait > limit_seconds).alias("timed_out")
     )
-    writer = waits.writeStream.format("parquet").option("path", (folder / "table").path)
-    catch_up(writer, folder, state_partitions or spark.sparkContext.defaultParallelism)
-    return OutputTable(folder / "table").read(waits.schema)
+
+
+def _finished_week() -> Column:
+    """The week in which OCR ended. All deliveries of a file have the same."""
+    return monday_of(F.to_date("finished_at")).alias("finished_week")
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

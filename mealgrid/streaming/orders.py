@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.dates import hour_start, monday_of
 from mealgrid.operators import orders
-from mealgrid.operators.orders import CHOICE_COLUMNS, SITE_WEEK
-from mealgrid.operators.tabs import OFFER
+from mealgrid.operators.orders import CHOICE_COLUMNS, PERSON_WEEK, SITE_WEEK
+from mealgrid.operators.tabs import OFFER, TAB, offers, tab_dates
 from mealgrid.sources.outputs import open_output, partition_values
 from mealgrid.sources.tables import Tables
 from mealgrid.streaming.runner import keep_summary
@@ -15,17 +15,20 @@ from mealgrid.streaming.runner import keep_summary
 def stream_weekly_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Keep ``live_report``, the priced portions per tab and dish, counting a retried form once.
 
-    A week is priced by its tabs as they stand when a form for it arrives.
+    Stored portions carry the date and price that their tab had when they arrived, or none. The result is
+    priced by the tabs as they stand now, so it also has the orders that came before their tab.
     """
     tables = Tables(spark, data_dir)
 
     def report(forms: DataFrame) -> DataFrame:
         tabs = tables.day_tabs.where(F.col("week_start").isin(partition_values(forms, "week_start")))
-        priced = orders.price_by_tab(orders.count_portions(forms), tabs)
-        return priced.select(*OFFER, "menu_date", "price", "portions")
+        return orders.count_portions(forms).join(offers(tabs), OFFER, "left").join(tab_dates(tabs), TAB, "left")
 
     arrivals = tables.stream("order_forms", "form_id", *SITE_WEEK, "opt_in", *CHOICE_COLUMNS).where(orders.opts_in())
-    return keep_summary(arrivals, open_output(spark, output_dir) / "live_report", orders.distinct_forms, report)
+    folder = open_output(spark, output_dir) / "live_report"
+    stored = keep_summary(arrivals, folder, ["form_id"], orders.distinct_forms, report)
+    counts = stored.groupBy(*OFFER).agg(F.sum("portions").alias("portions"))
+    return orders.price_by_tab(counts, tables.day_tabs).select(*OFFER, "menu_date", "price", "portions")
 
 
 def stream_standing_orders(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -35,7 +38,7 @@ def stream_standing_orders(spark: SparkSession, data_dir: str, *, output_dir: st
     """
     arrivals = Tables(spark, data_dir).stream("order_forms")
     folder = open_output(spark, output_dir) / "standing_orders"
-    return keep_summary(arrivals, folder, orders.standing_forms, orders.count_portions)
+    return keep_summary(arrivals, folder, PERSON_WEEK, orders.standing_forms, orders.count_portions)
 
 
 def stream_form_activity(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -59,4 +62,6 @@ def stream_form_activity(spark: SparkSession, data_dir: str, *, output_dir: str
         F.when(orders.opts_in(), orders.choice_count()).otherwise(0).alias("portions"),
     )
     folder = open_output(spark, output_dir) / "form_activity"
-    return keep_summary(arrivals, folder, orders.distinct_forms, by_hour, "saved_week").drop("saved_week")
+    totals = ["forms", "opt_ins", "portions"]
+    activity = keep_summary(arrivals, folder, ["form_id"], orders.distinct_forms, by_hour, totals, "saved_week")
+    return activity.drop("saved_week")

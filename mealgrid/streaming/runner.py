@@ -1,37 +1,22 @@
 """Running a stream until it has caught up with its input."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mealgrid.operators.skew import broadcast_if_small
 from mealgrid.sources.merged import MergedTable
-from mealgrid.sources.storage import Location
+from mealgrid.sources.outputs import partition_values
+from mealgrid.sources.storage import Location, materialize
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# State that never expires outgrows the heap, so it goes to RocksDB.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # This metric costs a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
-
-def catch_up(writer: DataStreamWriter, folder: Location, state_partitions: int | None = None) -> None:
-    """Process all input that is there now, keeping the checkpoint in ``folder``.
-
-    A stream with operator state names its ``state_partitions``, which its first run fixes for good.
-    """
-    writer = writer.trigger(availableNow=True).option("checkpointLocation", (folder / "checkpoint").path)
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    # A query copies the session's settings when it starts, so they need not outlast that moment.
-    with _configured(folder.spark, settings):
-        query = writer.start()
+def catch_up(stream: DataFrame, process: Callable[[DataFrame, int], object], folder: Location) -> None:
+    """Pass all input that is there now to ``process`` in numbered batches, keeping the checkpoint in ``folder``."""
+    writer = stream.writeStream.foreachBatch(process).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
     try:
         query.awaitTermination()
     finally:
@@ -39,34 +24,37 @@ def catch_up(writer: DataStreamWriter, folder: Location, state_partitions: int |
 
 
 def keep_summary(
-    stream: DataFrame, folder: Location, resolve: Transform, summarize: Transform, partition_by: str = "week_start"
+    stream: DataFrame,
+    folder: Location,
+    keys: Sequence[str],
+    resolve: Transform,
+    summarize: Transform,
+    totals: Sequence[str] = ("portions",),
+    partition_by: str = "week_start",
 ) -> DataFrame:
     """Catch up with ``stream``, keeping a summary of all its rows so far, and return that summary.
 
-    Each batch is merged into ``folder/ledger``, where ``resolve`` says which rows count. The partitions
-    that it touches are then summarized afresh into ``folder/table``, so a replayed batch changes nothing.
+    ``folder/ledger`` holds the one row per ``keys`` that counts, as chosen by ``resolve``. A batch looks up
+    only its own keys there. It adds the ``totals`` of the rows that now count to ``folder/table``, and takes
+    off those of the rows they replace. So it shuffles and writes in proportion to its own size. A summary
+    row goes when its first total is 0.
     """
-    ledger = MergedTable(folder / "ledger", stream.schema, partition_by)
-    summary = MergedTable(folder / "table", summarize(ledger.read([])).schema, partition_by)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        if touched := ledger.merge(batch, resolve):
-            summary.commit(summarize(ledger.read(touched)), covering=touched)
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*rows.drop(*totals).columns).agg(*(F.sum(total).alias(total) for total in totals))
+        return sums.where(F.col(totals[0]) != 0)
 
-    catch_up(stream.writeStream.foreachBatch(update), folder)
-    return summary.read()
+    ledger = MergedTable(folder / "ledger", stream.schema, resolve, partition_by)
+    summary = MergedTable(folder / "table", summarize(ledger.read([])).schema, add_up, partition_by)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrivals = materialize(resolve(batch))
+        touched = partition_values(arrivals, partition_by)
+        before = materialize(ledger.read(touched, broadcast_if_small(arrivals.select(*keys))))
+        withdrawn = summarize(before).withColumns({total: -F.col(total) for total in totals})
+        # The summary goes first, because a replay needs the ledger as it was to work out the same change.
+        summary.merge(summarize(resolve(before.unionByName(arrivals))).unionByName(withdrawn), batch_id)
+        ledger.merge(arrivals, batch_id)
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    catch_up(stream, update, folder)
+    return summary.read()

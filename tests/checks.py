@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from mealgrid.sources.tables import SCHEMAS
@@ -59,6 +60,11 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    """How many rows some Parquet files hold."""
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 def stop(*_, **__):
     """A replacement for any function, at which the run is cut off."""
     raise Stop

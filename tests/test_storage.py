@@ -16,7 +16,7 @@ from mealgrid.sources.outputs import CSV, OutputTable, open_output
 from mealgrid.sources.storage import Location, materialize, shared_dir
 from mealgrid.sources.tables import Tables
 from tests.builders import day
-from tests.checks import Stop, data_files, rows_of, stop
+from tests.checks import Stop, data_files, rows_in, rows_of, stop
 
 SCHEMA = "week_start date, dish string, portions int"
 WEEK_1, WEEK_2 = day("05-01"), day("05-08")
@@ -67,24 +67,37 @@ def test_appending_keeps_the_stored_row_of_a_known_key(spark, out):
     assert table.read(stored.schema).count() == 3
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(spark, out):
-    table = MergedTable(open_output(spark, out) / "t", StructType.fromDDL(SCHEMA))
-    table.merge(frame(spark, (WEEK_1, "a", 1), (WEEK_2, "a", 2), (WEEK_2, "b", 7)), greatest)
+def test_a_merge_writes_only_its_own_rows(spark, out):
+    table = MergedTable(open_output(spark, out) / "t", StructType.fromDDL(SCHEMA), greatest)
+    table.merge(frame(spark, (WEEK_1, "a", 1), (WEEK_2, "a", 2), (WEEK_2, "b", 7)))
+    before = data_files(out)
 
-    assert table.merge(frame(spark, (WEEK_2, "a", 3), (WEEK_2, "c", 1)), greatest) == [str(WEEK_2)]
-    assert table.merge(frame(spark), greatest) == []
+    assert table.merge(frame(spark, (WEEK_2, "a", 3), (WEEK_2, "c", 1))) == [str(WEEK_2)]
+    assert table.merge(frame(spark)) == []
+    assert rows_in(data_files(out) - before) == 2
     assert rows_of(table.read()) == [(WEEK_1, "a", 1), (WEEK_2, "a", 3), (WEEK_2, "b", 7), (WEEK_2, "c", 1)]
 
 
+def test_many_merges_leave_few_layers_and_need_no_listing(spark, out, monkeypatch):
+    table = MergedTable(open_output(spark, out) / "t", StructType.fromDDL(SCHEMA), greatest)
+    for batch_id in range(18):
+        table.merge(frame(spark, (WEEK_1, "ab"[batch_id % 2], batch_id)), batch_id)
+    assert table.merge(frame(spark, (WEEK_1, "a", 99)), batch_id=17) == []
+
+    monkeypatch.setattr(Location, "children", stop)
+    assert len(table.current_folders()) == 3
+    assert rows_of(table.read()) == [(WEEK_1, "a", 16), (WEEK_1, "b", 17)]
+
+
 def test_a_stop_during_a_merge_loses_and_shows_nothing(spark, out, monkeypatch):
-    table = MergedTable(open_output(spark, out) / "t", StructType.fromDDL(SCHEMA))
-    table.merge(frame(spark, (WEEK_1, "a", 1)), greatest)
+    table = MergedTable(open_output(spark, out) / "t", StructType.fromDDL(SCHEMA), greatest)
+    table.merge(frame(spark, (WEEK_1, "a", 1)))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(Location, "touch", stop)
-        table.merge(frame(spark, (WEEK_1, "a", 2), (WEEK_2, "a", 2)), greatest)
+        table.merge(frame(spark, (WEEK_1, "a", 2), (WEEK_2, "a", 2)))
     assert rows_of(table.read()) == [(WEEK_1, "a", 1)]
 
-    table.merge(frame(spark, (WEEK_1, "b", 3)), greatest)
+    table.merge(frame(spark, (WEEK_1, "b", 3)))
     assert rows_of(table.read()) == [(WEEK_1, "a", 1), (WEEK_1, "b", 3)]
 
 

@@ -1,14 +1,15 @@
 """Streams give the batch result however their input arrives and wherever they are stopped."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from mealgrid.sources.merged import MergedTable
 from mealgrid.streaming.menus import incremental_ingest, stream_menu_merge, stream_ocr_waits
 from mealgrid.streaming.orders import stream_form_activity, stream_standing_orders, stream_weekly_report
-from mealgrid.streaming.runner import STATE_SETTINGS
-from tests.builders import delivery, form
-from tests.checks import Stop, assert_matches_spec, data_files, rows_of
+from tests.builders import delivery, form, pdf_file
+from tests.checks import Stop, assert_matches_spec, data_files, rows_in, rows_of
 from tests.messy import messy_tables
 
 STREAMED_TABLES = {
@@ -46,7 +47,34 @@ def test_arrivals_restarts_and_a_replayed_batch_give_the_batch_result(spark, dat
     assert data_files(out) == caught_up
     assert result.num_rows > 0
     assert_matches_spec(result, job.__name__, data.path)
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+@pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
+def test_input_may_be_partitioned(spark, messy_dir, tmp_path, job):
+    columns = {"order_forms": ["week_start", "site_id"], "menu_sheets": ["file_id"]}
+    for table in Path(messy_dir).iterdir():
+        if table.stem in STREAMED_TABLES[job]:
+            partition_by = columns.get(table.stem, ["site_id"])
+            spark.read.parquet(str(table)).coalesce(1).write.parquet(str(tmp_path / table.name), None, partition_by)
+        else:
+            (tmp_path / table.name).symlink_to(table)
+    assert_matches_spec(job(spark, str(tmp_path)).toArrow(), job.__name__, messy_dir)
+
+
+@pytest.mark.parametrize("job", [stream_weekly_report, stream_standing_orders, stream_form_activity])
+def test_one_more_form_writes_a_few_rows_and_not_its_week(spark, data, out, job):
+    job(spark, data.add(order_forms=[form(n, f"user {n}", f"dish {n}") for n in range(500)]), output_dir=out)
+    before = data_files(out)
+    job(spark, data.add(order_forms=[form(500, "user 1", "dish 2")]), output_dir=out)
+    assert 0 < rows_in(data_files(out) - before) <= 3
+
+
+def test_only_unmatched_halves_stay_pending(spark, data, out):
+    data.add(menu_files=[pdf_file(1, "04-25"), pdf_file(2, "04-25")], ocr_docs=[delivery(1, None), delivery(3, None)])
+    stream_ocr_waits(spark, data.path, output_dir=out)
+    data.add(menu_files=[pdf_file(3, "04-25")], ocr_docs=[delivery(1, None)] * 3)
+    assert rows_of(stream_ocr_waits(spark, data.path, output_dir=out), "file_id") == [(1,), (3,)]
+    assert rows_of(spark.read.parquet(str(out / "ocr_waits" / "pending" / "1")), "file_id") == [(2,)]
 
 
 def test_an_unusable_document_is_set_aside_once(spark, data, out):
@@ -57,20 +85,21 @@ def test_an_unusable_document_is_set_aside_once(spark, data, out):
     assert rows_of(entered, "file_id", "reason") == [(1, "broken"), (2, "missing")]
 
 
-def test_a_cancellation_empties_the_week_even_after_a_stop_between_tables(spark, data, out, monkeypatch):
+@pytest.mark.parametrize("unwritten", ["table", "ledger"])
+def test_a_cancellation_empties_the_week_even_after_a_stop_between_tables(spark, data, out, monkeypatch, unwritten):
     data.add(order_forms=[form(1, "aki", "a"), form(2, "aki", "b", week="05-08")])
     assert rows_of(stream_standing_orders(spark, data.path, output_dir=out), "dish") == [("a",), ("b",)]
 
-    commit = MergedTable.commit
+    merge = MergedTable.merge
 
-    def stop_before_the_counts(table, rows, covering=()):
-        if "portions" in rows.columns:
+    def stop_at_one_table(table, rows, batch_id):
+        if table.location.path.endswith(unwritten):
             raise Stop
-        return commit(table, rows, covering)
+        return merge(table, rows, batch_id)
 
     data.add(order_forms=[form(3, "aki", "a", opt_in="なし", saved="04-27 11:00")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergedTable, "commit", stop_before_the_counts)
+        patch.setattr(MergedTable, "merge", stop_at_one_table)
         stream_standing_orders(spark, data.path, output_dir=out)
 
     assert rows_of(stream_standing_orders(spark, data.path, output_dir=out), "dish") == [("b",)]
