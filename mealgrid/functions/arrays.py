@@ -12,6 +12,12 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     return F.array_remove(F.array(*(F.when(holds, label).otherwise("") for label, holds in conditions.items())), "")
 
 
+def without_trailing_blanks(cells: Column | str) -> Column:
+    """A row of cells up to its last one that is not empty."""
+    ends = F.transform(cells, lambda cell, index: F.when(cell != "", index + 1))
+    return F.slice(cells, 1, F.coalesce(F.array_max(ends), F.lit(0)))
+
+
 def collect_in_order(value: Column, order: Sequence[Column | str], only: Column | None = None) -> Column:
     """Aggregate: the group's values, or those for which ``only`` holds, ascending by ``order``.
 

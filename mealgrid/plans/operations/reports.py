@@ -11,6 +11,7 @@ from mealgrid.operators.menus import coming_week, menu_in_force
 from mealgrid.operators.orders import SITE_WEEK
 from mealgrid.operators.skew import lookup_join
 from mealgrid.operators.tabs import TAB, tab_dates
+from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.outputs import CSV, OutputTable, open_output
 from mealgrid.sources.storage import Location, materialize
 from mealgrid.sources.tables import Tables
@@ -26,7 +27,7 @@ def this_week_orders(
     """
     tables = Tables(spark, data_dir)
     forms, tabs = in_week(tables.order_forms, week_start), in_week(tables.day_tabs, week_start)
-    return write_order_lists(forms, tabs, open_output(spark, output_dir))
+    return write_order_lists(forms, tabs, open_output(spark, output_dir), week_start)
 
 
 def weekly_report(
@@ -41,7 +42,7 @@ def weekly_report(
     forms, tabs = in_week(tables.order_forms, week_start), in_week(tables.day_tabs, week_start)
     location = open_output(spark, output_dir) / "weekly_reports"
     table = OutputTable(location, partition_by="week_start", sort_by=["site_id", "menu_date", "dish"])
-    return table.replace_partitions(orders.report_from_tabs(forms, tabs), covering=forms)
+    return table.replace_partitions(orders.report_from_tabs(forms, tabs), _weeks_covered(forms, week_start))
 
 
 def next_week_report(spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE) -> DataFrame:
@@ -58,13 +59,19 @@ def report_coming_week(forms: DataFrame, menu: DataFrame, run_date: date) -> Dat
     return orders.report_from_menu(counts, week, SITE_WEEK)
 
 
-def write_order_lists(forms: DataFrame, tabs: DataFrame, output: Location) -> DataFrame:
-    """Replace the order lists of the weeks in ``forms``, and read them back."""
+def write_order_lists(forms: DataFrame, tabs: DataFrame, output: Location, week_start: date | None = None) -> DataFrame:
+    """Replace the order list of ``week_start``, or else those of the weeks in ``forms``, and read them back."""
     lines = lookup_join(orders.order_lines(forms), tab_dates(tabs), TAB, "left", orders.busy_weeks(forms))
     table = OutputTable(output / "order_lists", CSV, "week_start")
-    return table.replace_partitions(lines.select("form_id", *TAB, "menu_date", "user_name", "dish"), forms)
+    listed = lines.select("form_id", *TAB, "menu_date", "user_name", "dish")
+    return table.replace_partitions(listed, _weeks_covered(forms, week_start))
 
 
 def in_week(rows: DataFrame, week_start: date | None) -> DataFrame:
     """The rows of one week, or all rows if none is given."""
     return rows if week_start is None else rows.where(F.col("week_start") == week_start)
+
+
+def _weeks_covered(forms: DataFrame, week_start: date | None) -> DataFrame:
+    """A week that is asked for by name is covered even if it has no forms left."""
+    return forms if week_start is None else literal_frame(forms.sparkSession, [(week_start,)], "week_start date")

@@ -5,17 +5,23 @@ from pyspark.sql import functions as F
 
 from mealgrid.operators.catalog import newest_first
 from mealgrid.operators.ranking import first_row, number_rows
-from mealgrid.operators.sheets import check_rows, is_data_row, sheet_periods, typed_rows
+from mealgrid.operators.sheets import check_rows, dated_rows, is_data_row, long_sheets, sheet_periods, typed_rows
+from mealgrid.operators.skew import broadcast_if_small
 from mealgrid.sources.outputs import CSV, OutputTable, open_output, write_with_quarantine
+from mealgrid.sources.sheet_files import read_sheet_exports
+from mealgrid.sources.storage import materialize
 from mealgrid.sources.tables import Tables
 
 
-def sheet_scan(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def sheet_scan(
+    spark: SparkSession, data_dir: str, *, export_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Load the data rows of all sheets into the typed table ``sheet_rows``.
 
-    Every row is kept, however faulty. Missing and unreadable cells become null.
+    Every row is kept, however faulty. Missing and unreadable cells become null. With ``export_dir``, the
+    sheets come from that folder of ``<file_id>.csv`` files instead of ``menu_sheets``.
     """
-    rows = typed_rows(Tables(spark, data_dir).menu_sheets)
+    rows = typed_rows(read_sheet_exports(spark, export_dir) if export_dir else Tables(spark, data_dir).menu_sheets)
     return OutputTable(open_output(spark, output_dir) / "sheet_rows").replace(rows)
 
 
@@ -41,8 +47,9 @@ def monthly_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str |
     tables = Tables(spark, data_dir)
     editions = sheet_periods(tables.menu_sheets).join(tables.menu_files, "file_id")
     latest = first_row(editions, ["site_id", "period"], newest_first())
-    rows = number_rows(typed_rows(tables.menu_sheets), ["file_id"], [F.asc_nulls_last("menu_date"), "row_no"])
-    rows = rows.where(F.col("menu_date").isNotNull()).join(latest, "file_id")
+    latest = materialize(latest.select("file_id", "site_id", "period"))
+    wanted = dated_rows(tables.menu_sheets).join(broadcast_if_small(latest), "file_id")
+    rows = number_rows(wanted, ["file_id"], ["menu_date", "row_no"], hot=long_sheets(tables.menu_sheets))
     export = rows.select(
         "site_id",
         "period",

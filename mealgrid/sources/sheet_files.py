@@ -1,10 +1,38 @@
-"""Sheets as a spreadsheet program exports them."""
+"""Sheets and workbooks as a spreadsheet program exports them: CSV whose rows may have any width."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Columns A to Z. A sheet uses ten, and the rest only have to show that a row is too long.
-COLUMNS_READ = 26
+from mealgrid.functions.arrays import collect_in_order, without_trailing_blanks
+from mealgrid.operators.ranking import running_total
+from mealgrid.operators.skew import hot_keys
+
+# A file of workbook exports holds many grids, so each row begins by saying where it belongs.
+GRID_PLACE = {"site_id": "bigint", "week_start": "date", "grid": "string", "row_no": "int"}
+
+CELL_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
+
+
+def read_ragged_csv(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """Every row of the files that match ``names``: its ``file``, its ``row_no`` from 1, and all its ``cells``.
+
+    Spark's CSV reader needs to be told a width, and cannot split a file whose cells hold line breaks. So
+    the files are read as lines, and a row ends with the first line that leaves no quote open.
+    """
+    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line"),
+    )
+    hot, quotes = hot_keys(lines, ["file"]), F.regexp_count("line", F.lit('"'))
+    counted = running_total(lines, ["file"], ["place"], quotes, "quotes", hot)
+    starts_row = ((F.col("quotes") - quotes) % 2 == 0).cast("int")
+    numbered = running_total(counted, ["file"], ["place"], starts_row, "row_no", hot)
+
+    rows = numbered.groupBy("file", "row_no").agg(collect_in_order(F.col("line"), ["place"]).alias("lines"))
+    record = F.regexp_replace(F.concat(F.lit(","), F.array_join("lines", "\n")), r"\r\z", "")
+    cells = F.transform(F.regexp_extract_all(record, F.lit(CELL_AFTER_COMMA)), _unquoted)
+    return rows.select("file", F.col("row_no").cast("int"), cells.alias("cells"))
 
 
 def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,17 +40,19 @@ def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
 
     Cells stay text. An export pads every row to the same width, so empty cells at a row's end are dropped.
     """
-    columns = [f"cell_{number}" for number in range(COLUMNS_READ)]
-    reader = spark.read.schema(", ".join(f"{column} string" for column in columns))
-    rows = reader.csv(str(folder), multiLine=True, escape='"', pathGlobFilter="*.csv")
-
-    width = F.greatest(F.lit(0), *(F.when(F.isnotnull(column), number) for number, column in enumerate(columns, 1)))
-    cells = F.slice(F.array(*(F.coalesce(column, F.lit("")) for column in columns)), 1, width)
-    # A file with multi-line cells is read by one task from start to end, so these ids follow its rows.
-    grid = rows.select(
-        F.substring_index("_metadata.file_name", ".", 1).cast("bigint").alias("file_id"),
-        F.monotonically_increasing_id().alias("read_order"),
-        cells.alias("cells"),
-    )
-    row_no = F.row_number().over(Window.partitionBy("file_id").orderBy("read_order"))
-    return grid.select("file_id", row_no.alias("row_no"), "cells")
+    file_id = F.regexp_extract("file", r"([^/]*)\.csv\z", 1).cast("bigint").alias("file_id")
+    rows = read_ragged_csv(spark, folder, "*.csv")
+    return rows.select(file_id, "row_no", without_trailing_blanks("cells").alias("cells"))
+
+
+def read_workbook_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Read rows that begin with the :data:`GRID_PLACE` into those columns and the remaining ``cells``."""
+    place = (F.get("cells", index).cast(kind).alias(name) for index, (name, kind) in enumerate(GRID_PLACE.items()))
+    rest = F.slice("cells", len(GRID_PLACE) + 1, F.size("cells"))
+    return read_ragged_csv(spark, folder).select(*place, rest.alias("cells"))
+
+
+def _unquoted(cell: Column) -> Column:
+    is_quoted = cell.startswith('"') & cell.endswith('"')
+    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -1,10 +1,14 @@
 """The tables that order jobs write and merge into."""
 
+import pytest
+
+from mealgrid.plans.operations.reports import this_week_orders, weekly_report
 from mealgrid.plans.orders.intake import order_validation, row_cap
 from mealgrid.plans.orders.merges import late_order_restatement, latest_forms_upsert
 from mealgrid.plans.orders.totals import monthly_user_bills
-from tests.builders import DataFolder, form, tab
-from tests.checks import query, rows_of
+from mealgrid.plans.orders.workbooks import load_workbooks
+from tests.builders import DataFolder, day, form, tab
+from tests.checks import data_files, query, rows_in, rows_of
 
 
 def test_every_form_is_either_clean_or_quarantined(spark, messy_dir, out):
@@ -48,3 +52,46 @@ def test_late_forms_add_up_across_loads_but_never_twice(spark, data, out, tmp_pa
     for load in (data.path, later, later):
         changes = late_order_restatement(spark, load, output_dir=out)
     assert rows_of(changes, "dish", "reported_portions", "final_portions") == [("a", 1, 4), ("c", 0, 1)]
+
+
+def test_forms_saved_in_time_count_when_they_come_in_a_later_load(spark, data, out, tmp_path):
+    data.add(order_forms=[form(1, "aki", "a"), form(2, "ben", "a"), form(3, "cho", "a", saved="04-28")])
+    later = DataFolder(tmp_path / "later").add(order_forms=[form(4, "dai", "a")])
+    for load in (data.path, later, data.path):
+        changes = late_order_restatement(spark, load, output_dir=out)
+    assert rows_of(changes, "reported_portions", "final_portions") == [(3, 4)]
+
+
+@pytest.mark.parametrize("job", [weekly_report, this_week_orders])
+def test_a_week_that_has_lost_its_forms_loses_its_output(spark, data, empty_dir, out, job):
+    data.add(day_tabs=tab(1, {"a": 450}), order_forms=[form(1, "aki", "a")])
+    job(spark, data.path, week_start=day("05-01"), output_dir=out)
+    stale = data_files(out)
+    assert job(spark, empty_dir, week_start=day("05-01"), output_dir=out).isEmpty()
+    assert stale and not stale & data_files(out)
+
+
+def test_workbooks_load_by_their_headers_and_replace_only_themselves(spark, out, tmp_path):
+    def load(name, *rows):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.csv").write_text("".join(f"{row}\r\n" for row in rows), newline="")
+        return load_workbooks(spark, tmp_path / name, output_dir=out)
+
+    loaded = load(
+        "first",
+        "1,2023-05-01,next_week,1,order,user,menu_day1",
+        '1,2023-05-01,next_week,2,,"a ""b"",\r\nc"',
+        "2,2023-05-01,menu_day1,1,price,name,date",
+        "2,2023-05-01,menu_day1,2,450, 丼 ,2023-05-01",
+        "1,2023-05-01,menu_day1,1,date",
+        "1,2023-05-01,menu_day1,2",
+    )
+    columns = ["site_id", "cell_count", "user_name", "opt_in", "menu_day1", "menu_date", "name", "price"]
+    assert rows_of(loaded, *columns) == [
+        (1, 0, None, None, None, None, None, None),
+        (1, 2, 'a "b",\r\nc', "", None, None, None, None),
+        (2, 3, None, None, None, day("05-01"), " 丼 ", 450),
+    ]
+    assert load("second", "1,2023-05-01,next_week,1,user").isEmpty()
+    assert rows_in(data_files(out / "workbook_forms")) == 0
+    assert rows_of(spark.read.parquet(str(out / "workbook_tabs")), "site_id") == [(2,)]

@@ -4,7 +4,7 @@ import pytest
 
 from mealgrid.operators.schedule import add_calendar
 from mealgrid.plans.sheets.calendars import menu_coverage_gaps, schedule_refresh
-from mealgrid.plans.sheets.load import monthly_csv_export, sheet_validation
+from mealgrid.plans.sheets.load import monthly_csv_export, sheet_scan, sheet_validation
 from mealgrid.plans.sheets.versions import menu_history_upsert
 from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.sheet_files import read_sheet_exports
@@ -42,6 +42,13 @@ def test_exported_files_become_ragged_sheet_rows(spark, tmp_path):
     ]
 
 
+def test_an_exported_row_of_any_width_survives(strained_spark, data, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "7.csv").write_text(f"date\n2023-05-01{',' * 29}note\n{'x,' * 4999}x,,\n")
+    rows = sheet_scan(strained_spark, data.path, export_dir=tmp_path / "exports")
+    assert rows_of(rows, "row_no", "cell_count", "menu_date") == [(2, 30, day("05-01")), (3, 5000, None)]
+
+
 def test_a_listed_holiday_or_weekend_does_not_end_a_gap(spark, data):
     rows = [dish_cells(text, "a", 1) for text in ("05-01", "05-03", "05-06", "05-10")]
     data.add(menu_files=[sheet_file(1, "04-20")], menu_sheets=sheet(1, *rows), holidays=[(day("05-03"), None)])
