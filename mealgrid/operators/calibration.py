@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.cells import is_digits
 from mealgrid.operators.layout import place_words
-from mealgrid.operators.skew import colocate
+from mealgrid.operators.skew import broadcast_if_small, colocate, lookup_join
 
 UNITS_PER_PAGE = 1000
 
@@ -45,9 +45,16 @@ def best_shifts(words: DataFrame, price_boxes: DataFrame) -> DataFrame:
 
 
 def shift_words(words: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Move each document's anchors by its ``dx`` and ``dy``."""
-    moved = {f"left_bottom_{axis}": F.col(f"left_bottom_{axis}") + F.col(f"d{axis}") / UNITS_PER_PAGE for axis in "xy"}
-    return words.join(shifts, "file_id").withColumns(moved).select(*words.columns)
+    """Round anchors to whole units and move them by their document's ``dx`` and ``dy``, just as they were scored."""
+    moves = shifts.where((F.col("dx") != 0) | (F.col("dy") != 0)).select("file_id", "dx", "dy")
+    joined = lookup_join(words, broadcast_if_small(moves), ["file_id"], "left").fillna({"dx": 0, "dy": 0})
+    units = {f"left_bottom_{axis}": _in_units(f"left_bottom_{axis}") + F.col(f"d{axis}") * 1.0 for axis in "xy"}
+    return joined.withColumns({name: value / UNITS_PER_PAGE for name, value in units.items()}).select(*words.columns)
+
+
+def rounded_boxes(boxes: DataFrame) -> DataFrame:
+    """The boxes with their edges in whole units, to go with :func:`shift_words`."""
+    return boxes.withColumns({edge: _in_units(edge) / UNITS_PER_PAGE for edge in ("x0", "y0", "x1", "y1")})
 
 
 def _scoring_shifts(numbers: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from mealgrid.functions.dates import grid_date, heading_date
 from mealgrid.operators.documents import parse_documents, positioned_words
 from mealgrid.operators.layout import place_words, text_in_reading_order
 from mealgrid.operators.schedule import FLAG_COLUMNS, add_calendar
-from mealgrid.operators.skew import colocate
+from mealgrid.operators.skew import colocate, hot_keys
+from mealgrid.sources.storage import materialize
 
 DISHES_PER_DAY = 5
 GRID_POSITION = ["week_no", "day_no", "slot"]
@@ -23,8 +24,8 @@ MENU_SCHEMA = (
 MENU_COLUMNS = [field.split()[0] for field in MENU_SCHEMA.split(",")]
 
 
-def read_scans(words: DataFrame, boxes: DataFrame, *document: str) -> DataFrame:
-    """One scan per value of the ``document`` columns, also where no word lies in any box.
+def read_scans(placed: DataFrame, *document: str) -> DataFrame:
+    """One scan per value of the ``document`` columns of placed words, also where no word lies in any box.
 
     A day is open if the probe box over its top dish holds text, and then has a dish in every slot,
     readable or not. Words are folded into days and days into documents; if they come partitioned by
@@ -42,8 +43,7 @@ def read_scans(words: DataFrame, boxes: DataFrame, *document: str) -> DataFrame:
         )
         return F.struct("week_no", "day_no", slot.alias("slot"), name.alias("name"), price.alias("price_text"))
 
-    days = place_words(words, boxes, "left").groupBy(*document, "week_no", "day_no")
-    days = days.agg(
+    days = placed.groupBy(*document, "week_no", "day_no").agg(
         text_in_reading_order(field == "header").alias("heading"),
         F.bool_or((field == "probe") & is_filled("text")).alias("is_open"),
         words_in("name").alias("name_words"),
@@ -55,15 +55,21 @@ def read_scans(words: DataFrame, boxes: DataFrame, *document: str) -> DataFrame:
     )
 
 
-def archived_scans(words: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The scan of every ``file_id`` in a table of words."""
-    return read_scans(colocate(words, ["file_id"]), boxes, "file_id")
+def archived_scans(words: DataFrame, boxes: DataFrame, *variant: str) -> DataFrame:
+    """The scan of every ``file_id`` in a table of words, for each value of the boxes' ``variant`` columns.
+
+    Only the words that a box holds are shuffled. One blank row per document stands for all the others.
+    """
+    sizes = materialize(words.groupBy("file_id").count())
+    placed = place_words(words, boxes).unionByName(sizes.select("file_id"), allowMissingColumns=True)
+    return read_scans(colocate(placed, ["file_id"], hot_keys(sizes, ["file_id"], "count")), "file_id", *variant)
 
 
 def delivered_scans(documents: DataFrame, boxes: DataFrame) -> DataFrame:
     """The scan and ``status`` of each distinct raw document, in place of its ``body``."""
     described_by = [*documents.drop("body").columns, "status"]
-    return read_scans(positioned_words(parse_documents(documents), *described_by), boxes, *described_by)
+    words = positioned_words(parse_documents(documents), *described_by)
+    return read_scans(place_words(words, boxes, "left"), *described_by)
 
 
 def add_start_date(scans: DataFrame, seen_on: Column, year_rule: str = "next_month") -> DataFrame:

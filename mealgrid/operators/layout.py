@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.arrays import collect_in_order, labels_that_apply
-from mealgrid.operators.skew import broadcast_if_small
+from mealgrid.operators.skew import broadcast_if_small, colocate, hot_keys
 
 # All five weeks on page 1, where the last two repeat the boxes of weeks 1 and 2; or those on page 2.
 STANDARD = "standard"
@@ -59,23 +59,27 @@ def boxes_of(layout_boxes: DataFrame, layout: str, *fields: str) -> DataFrame:
     return boxes.where(F.col("field").isin(*fields)) if fields else boxes
 
 
-def place_words(words: DataFrame, boxes: DataFrame, how: str = "inner") -> DataFrame:
-    """One row per word and box on its page that holds it. With ``how="left"``, stray words stay too.
-
-    A bare range condition would test every word against every box. Instead the page is cut into
-    tiles, each box is listed under the tiles it touches, and a hash join on the word's tile leaves
-    a few boxes to test. The words do not move.
-    """
-    touched = (
+def tiled(boxes: DataFrame) -> DataFrame:
+    """List each box under the tiles it touches. The result stands in for ``boxes``, and is not measured again."""
+    if "_tile" in boxes.columns:
+        return boxes
+    return broadcast_if_small(
         boxes.withColumn("_across", F.explode(F.sequence(_strip("x0"), _strip("x1"))))
         .withColumn("_down", F.explode(F.sequence(_strip("y0"), _strip("y1"))))
         .withColumn("_tile", _tile(F.col("_across"), F.col("_down")))
         .drop("page", "_across", "_down")
     )
+
+
+def place_words(words: DataFrame, boxes: DataFrame, how: str = "inner") -> DataFrame:
+    """One row per word and box on its page that holds it. With ``how="left"``, stray words stay too.
+
+    A bare range condition would test every word against every box. Instead the page is cut into
+    tiles, and a hash join on the word's tile leaves a few boxes to test. The words do not move.
+    """
     edges = [F.col(edge) for edge in Region._fields]
     on_tile = _tile(_strip("left_bottom_x"), _strip("left_bottom_y")) == F.col("_tile")
-    placed = words.join(broadcast_if_small(touched), on_tile & anchored_in(*edges), how)
-    return placed.drop("_tile", *Region._fields)
+    return words.join(tiled(boxes), on_tile & anchored_in(*edges), how).drop("_tile", *Region._fields)
 
 
 def text_in_reading_order(only: Column | None = None) -> Column:
@@ -84,8 +88,15 @@ def text_in_reading_order(only: Column | None = None) -> Column:
 
 
 def box_texts(words: DataFrame, boxes: DataFrame, *document: str) -> DataFrame:
-    """The ``text`` of every box that holds a word, per value of the ``document`` columns."""
-    return place_words(words, boxes).groupBy(*document, *BOX).agg(text_in_reading_order().alias("text"))
+    """The ``text`` of every box that holds a word, per ``file_id`` and any further ``document`` columns."""
+    held = colocate(place_words(words, boxes), ["file_id"], hot_keys(words, ["file_id"]))
+    return held.groupBy(*document, "file_id", *BOX).agg(text_in_reading_order().alias("text"))
+
+
+def document_headings(words: DataFrame, header_boxes: DataFrame) -> DataFrame:
+    """The ``heading`` of every ``file_id``; empty if its header box is."""
+    placed = place_words(words, header_boxes, "left")
+    return placed.groupBy("file_id").agg(text_in_reading_order(F.col("field").isNotNull()).alias("heading"))
 
 
 def _strip(coordinate: str) -> Column:

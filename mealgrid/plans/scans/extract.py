@@ -7,7 +7,7 @@ from mealgrid.functions.cells import parse_price, strip_rule
 from mealgrid.functions.dates import heading_by_nearest_year
 from mealgrid.operators import extraction
 from mealgrid.operators.extraction import DISHES_PER_DAY, GRID_POSITION
-from mealgrid.operators.layout import STANDARD, TWO_PAGE, boxes_of, place_words, text_in_reading_order
+from mealgrid.operators.layout import STANDARD, TWO_PAGE, boxes_of, document_headings
 from mealgrid.operators.skew import broadcast_if_small
 from mealgrid.sources.outputs import OutputTable, open_output
 from mealgrid.sources.storage import materialize
@@ -23,8 +23,7 @@ def header_dates(spark: SparkSession, data_dir: str, *, layout: str = STANDARD)
     ``start_date`` takes the year reached a month after the upload, ``nearest_date`` the closest year.
     """
     tables = Tables(spark, data_dir)
-    placed = place_words(tables.ocr_words, boxes_of(tables.layout_boxes, layout, "header"), "left")
-    headings = placed.groupBy("file_id").agg(text_in_reading_order(F.col("field").isNotNull()).alias("heading"))
+    headings = document_headings(tables.ocr_words, boxes_of(tables.layout_boxes, layout, "header"))
     nearest = heading_by_nearest_year(F.col("heading"), F.to_date("created_at"))
     dated = extraction.date_by_upload(headings, tables.menu_files)
     return dated.select("file_id", "heading", "start_date", nearest.alias("nearest_date"))
@@ -60,21 +59,21 @@ def reextract_two_page(
     """
     tables = Tables(spark, data_dir)
 
-    def extract(boxes: DataFrame) -> DataFrame:
-        scans = extraction.archived_scans(tables.ocr_words, boxes)
-        return extraction.dish_rows(scans).select(*SCANNED_DISH, "name", "price_text", "price")
-
     def as_side(dishes: DataFrame, side: str) -> DataFrame:
         return dishes.select(*SCANNED_DISH, F.col("name").alias(f"{side}_name"), F.col("price").alias(f"{side}_price"))
 
+    # A day whose boxes are the same in both layouts cannot differ, so it is neither read twice nor compared.
     old_boxes, new_boxes = boxes_of(tables.layout_boxes, old_layout), boxes_of(tables.layout_boxes, new_layout)
-    new = OutputTable(open_output(spark, output_dir) / "reextracted_menus").replace(extract(new_boxes))
-
-    # A day whose boxes are the same in both layouts cannot differ, so it is neither read again nor compared.
     day = ["week_no", "day_no"]
     unshared_boxes = old_boxes.unionByName(new_boxes).groupBy(*old_boxes.columns).count().where(F.col("count") == 1)
-    moved_days = broadcast_if_small(unshared_boxes.select(*day))
-    old = extract(old_boxes.join(moved_days, day, "left_semi"))
+    moved_days = broadcast_if_small(materialize(unshared_boxes.select(*day)))
+    moved_boxes = old_boxes.join(moved_days, day, "left_semi").withColumn("is_new", F.lit(False))
+    boxes = new_boxes.withColumn("is_new", F.lit(True)).unionByName(moved_boxes)
+
+    scans = materialize(extraction.archived_scans(tables.ocr_words, boxes, "is_new"))
+    old = extraction.dish_rows(scans.where(~F.col("is_new")))
+    new = extraction.dish_rows(scans.where("is_new")).select(*SCANNED_DISH, "name", "price_text", "price")
+    new = OutputTable(open_output(spark, output_dir) / "reextracted_menus").replace(new)
     both = as_side(old, "old").join(as_side(new.join(moved_days, day, "left_semi"), "new"), SCANNED_DISH, "full")
     is_same = (F.col("old_name") == F.col("new_name")) & F.col("old_price").eqNullSafe(F.col("new_price"))
     change = (

@@ -1,14 +1,21 @@
 """Repairing what the scanner and OCR got wrong."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.cells import is_filled, strip_rule
+from mealgrid.functions.dates import heading_by_nearest_year
 from mealgrid.operators import extraction
-from mealgrid.operators.calibration import best_shifts, shift_words
-from mealgrid.operators.layout import TWO_PAGE, box_texts, boxes_of
+from mealgrid.operators.calibration import best_shifts, rounded_boxes, shift_words
+from mealgrid.operators.layout import (
+    PAGE_REGIONS,
+    TWO_PAGE,
+    box_texts,
+    boxes_of,
+    document_headings,
+    text_in_reading_order,
+)
 from mealgrid.operators.matching import nearest_names
-from mealgrid.operators.skew import colocate
 from mealgrid.operators.tabs import named_rows
 from mealgrid.plans.scans.extract import EXTRACTED_COLUMNS
 from mealgrid.sources.storage import materialize
@@ -24,21 +31,52 @@ def layout_calibration(spark: SparkSession, data_dir: str, *, layout: str = TWO_
 def calibrated_menu(spark: SparkSession, data_dir: str, *, layout: str = TWO_PAGE) -> DataFrame:
     """Extract every scan after moving it by its best shift, which recovers the prices of crooked scans.
 
-    Headings are dated by the nearest year. The columns are those of ``extract_menu``.
+    Headings are dated by the nearest year; one that the shift spoils is read where it stood. The columns are
+    those of ``extract_menu``.
     """
     tables = Tables(spark, data_dir)
-    shifts = materialize(layout_calibration(spark, data_dir, layout=layout))
-    words = shift_words(colocate(tables.ocr_words, ["file_id"]), shifts)
-    scans = extraction.read_scans(words, boxes_of(tables.layout_boxes, layout), "file_id")
-    dated = extraction.date_by_upload(scans, tables.menu_files, "nearest")
+    words = shift_words(tables.ocr_words, materialize(layout_calibration(spark, data_dir, layout=layout)))
+    scans = extraction.archived_scans(words, rounded_boxes(boxes_of(tables.layout_boxes, layout)))
+    unshifted = document_headings(tables.ocr_words, boxes_of(tables.layout_boxes, layout, "header"))
+    both = scans.join(unshifted.withColumnRenamed("heading", "unshifted"), "file_id")
+
+    start_date = F.coalesce("start_date", heading_by_nearest_year(F.col("unshifted"), F.to_date("created_at")))
+    dated = extraction.date_by_upload(both, tables.menu_files, "nearest").withColumn("start_date", start_date)
     return extraction.dated_dishes(dated).select(*EXTRACTED_COLUMNS)
 
 
+def scan_consensus_menu(spark: SparkSession, data_dir: str, *, layout: str = TWO_PAGE) -> DataFrame:
+    """Combine all scans of the same printed menu into one, in which the commonest name and price win.
+
+    Scans are of one menu if their titles and headings are equal, whatever their sites. Any scan that shows a day
+    adds it, so missing pages are filled in. Empty names and unreadable prices do not vote. Ties go to the first
+    name in code point order and to the lower price.
+    """
+    tables = Tables(spark, data_dir)
+    in_title = (F.col("page") == 1) & F.col("left_bottom_y").between(PAGE_REGIONS["title"].y0, PAGE_REGIONS["title"].y1)
+    titles = tables.ocr_words.where(in_title).groupBy("file_id").agg(text_in_reading_order().alias("title"))
+    scans = extraction.archived_scans(tables.ocr_words, boxes_of(tables.layout_boxes, layout)).join(titles, "file_id")
+    dishes = extraction.dish_rows(scans.where(is_filled("title") & is_filled("heading")))
+
+    # Each scan casts two ballots, one without its price and one without its name, so one count serves both votes.
+    place = ["title", "heading", *extraction.GRID_POSITION]
+    on_name, votes = F.col("on_name"), F.col("count")
+    choice = F.when(on_name & is_filled("name"), F.col("name")), F.when(~on_name, F.col("price"))
+    ballots = dishes.withColumn("on_name", F.explode(F.lit([True, False])))
+    tallies = ballots.groupBy(*place, "on_name", choice[0].alias("name"), choice[1].alias("price")).count()
+
+    def winner(column: str) -> list[Column]:
+        counted = F.when(F.isnotnull(column), votes)
+        best = F.min(F.when(counted > 0, F.struct(-votes, column)))[column]
+        return [best.alias(column), F.coalesce(F.max(counted), F.lit(0)).alias(f"{column}_votes")]
+
+    return tallies.groupBy(*place).agg(F.sum(F.when(on_name, votes)).alias("scans"), *winner("name"), *winner("price"))
+
+
 def ocr_name_matching(spark: SparkSession, data_dir: str, *, layout: str = TWO_PAGE) -> DataFrame:
     """Match each scanned dish name to the closest one that its site has published, within two edits."""
     tables = Tables(spark, data_dir)
-    words = colocate(tables.ocr_words, ["file_id"])
-    texts = box_texts(words, boxes_of(tables.layout_boxes, layout, "name"), "site_id", "file_id")
+    texts = box_texts(tables.ocr_words, boxes_of(tables.layout_boxes, layout, "name"), "site_id")
     names = texts.withColumn("text", strip_rule(F.col("text"))).where(is_filled("text"))
     scanned = names.groupBy("site_id", "text").agg(F.count("*").alias("boxes"))
     known = named_rows(tables.day_tabs).groupBy("site_id", "name").agg(F.count("*").alias("uses"))

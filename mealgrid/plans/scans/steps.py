@@ -12,7 +12,6 @@ from mealgrid.functions.dates import monday_of
 from mealgrid.operators import catalog, extraction
 from mealgrid.operators.documents import distinct_documents, flatten_documents
 from mealgrid.operators.layout import BOX, PAGE_REGIONS, STANDARD, Region, box_texts, boxes_of, words_in_regions
-from mealgrid.operators.skew import colocate
 from mealgrid.plans.operations.create import write_sheets
 from mealgrid.plans.scans.extract import SCANNED_DISH, dated_archive
 from mealgrid.sources.outputs import open_output
@@ -77,7 +76,9 @@ def date_offsets(spark: SparkSession, data_dir: str, *, layout: str = STANDARD)
 
     A lead of about a year betrays a heading that was dated in the wrong year.
     """
-    days = extraction.dated_dishes(dated_archive(Tables(spark, data_dir), layout)).where(F.col("slot") == 0)
+    tables = Tables(spark, data_dir)
+    scans = extraction.archived_scans(tables.ocr_words, boxes_of(tables.layout_boxes, layout, "header", "probe"))
+    days = extraction.dated_dishes(extraction.date_by_upload(scans, tables.menu_files)).where(F.col("slot") == 0)
     lead = F.datediff(monday_of("menu_date"), F.to_date("created_at"))
     return days.select("file_id", "week_no", "day_no", "menu_date", lead.alias("lead_days"))
 
@@ -92,5 +93,4 @@ def monthly_csv_sink(
 
 
 def _texts(tables: Tables, layout: str, *fields: str) -> DataFrame:
-    words = colocate(tables.ocr_words, ["file_id"])
-    return box_texts(words, boxes_of(tables.layout_boxes, layout, *fields), "file_id")
+    return box_texts(tables.ocr_words, boxes_of(tables.layout_boxes, layout, *fields))

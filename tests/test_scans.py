@@ -10,13 +10,13 @@ from pyspark.errors import SparkRuntimeException
 from mealgrid.operators.documents import parse_documents
 from mealgrid.operators.extraction import delivered_scans, dish_rows
 from mealgrid.operators.layout import TWO_PAGE, boxes_of
-from mealgrid.plans.scans.extract import extract_menu, strict_menu_check
+from mealgrid.plans.scans.extract import extract_menu, reextract_two_page, strict_menu_check
 from mealgrid.plans.scans.pages import region_join
-from mealgrid.plans.scans.raw import ocr_json_scan
-from mealgrid.plans.scans.repair import calibrated_menu
+from mealgrid.plans.scans.raw import flatten_words, ocr_json_scan
+from mealgrid.plans.scans.repair import calibrated_menu, layout_calibration, scan_consensus_menu
 from mealgrid.sources.layouts import builtin_layouts
 from mealgrid.sources.literals import literal_frame
-from tests.builders import delivery, ocr_body, pdf_file, printed_menu, word_rows
+from tests.builders import day, delivery, ocr_body, pdf_file, printed_menu, word_rows
 from tests.checks import rows_of
 
 ONE_DAY = {(0, 0, slot): (f"dish {slot}", 400 + slot) for slot in range(5)}
@@ -39,6 +39,7 @@ def test_printing_a_menu_and_reading_it_back_is_the_identity(spark, menu):
 def test_only_well_formed_json_counts_as_readable(spark):
     whole = ocr_body([(1, "丼", 0.5, 0.5)])
     broken = ["", " ", whole[:-1], whole + "}", whole + "x", whole * 2, f"{whole},{whole}", "{'a': 1}", '{"a": NaN}']
+    broken += [whole + forged for forged in (',{"_end":true}', ',{"_end":true}]}', '],"items":[{}')]
     wordless = ["{}", "[]", "null", "5", '{"responses": 5}', '{"responses": [null, {}]}', '{"a": 1, "a": 2}']
     expected = {None: "missing", whole: "ok", f"\n{whole}\n": "ok"}
     expected |= dict.fromkeys(broken, "broken") | dict.fromkeys(wordless, "no_text")
@@ -104,3 +105,43 @@ def test_calibration_recovers_the_prices_of_a_shifted_scan(spark, data):
     data.add(ocr_words=word_rows(1, shifted))
     assert rows_of(extract_menu(spark, data.path), "price") == [(None,)] * 5
     assert rows_of(calibrated_menu(spark, data.path), "name", "price") == list(ONE_DAY.values())
+
+
+def test_a_shift_places_all_it_scored_and_keeps_the_heading(spark, data):
+    # The smallest shift that fits puts the prices right on their boxes' edges, and moves the heading out of its box.
+    dishes = [word for y in (0.436, 0.716) for word in [(1, "丼", 0.05, y + 0.01), (1, "500", 0.178, y)]]
+    data.add(menu_files=[pdf_file(1, "04-25")], ocr_words=word_rows(1, [(1, "5月1日", 0.135, 0.15), *dishes]))
+    assert rows_of(layout_calibration(spark, data.path)) == [(1, 12, 4, 0, 2)]
+    priced = calibrated_menu(spark, data.path).dropna(subset="price")
+    assert rows_of(priced, "menu_date", "price") == [(day("05-08"), 500), (day("05-15"), 500)]
+
+
+def test_flattened_words_are_stored_once_in_reading_order(spark, data, out):
+    body = ocr_body([(1, "弁当", 0.5, 0.25), (1, "唐揚", 0.25, 0.25), (2, "500", 0.75, 0.5)])
+    flatten_words(spark, data.add(ocr_docs=[delivery(1, body), delivery(1, body), delivery(2, "{")]), output_dir=out)
+    words = spark.read.parquet(str(out / "words"))
+    stored = rows_of(words, "word_seq", "page", "text", "left_bottom_x", "left_bottom_y")
+    assert stored == [(0, 1, "弁当", 0.5, 0.25), (1, 1, "唐揚", 0.25, 0.25), (2, 2, "500", 0.75, 0.5)]
+
+
+def test_reextraction_stores_all_dishes_and_lists_those_that_differ(spark, data, out):
+    dishes = {(1, 0, 0): ("a", 400), (3, 0, 0): ("b", 500), (4, 1, 0): ("c", 600)}
+    changes = reextract_two_page(spark, data.add(ocr_words=word_rows(1, printed_menu("5月1日", dishes))), output_dir=out)
+    assert rows_of(changes.where("slot = 0"), "change", "old_name", "new_name") == [
+        ("added", None, "c"),
+        ("changed", "a", "b"),
+    ]
+    stored = spark.read.parquet(str(out / "reextracted_menus")).where("name != ''")
+    assert rows_of(stored, "week_no", "name", "price") == [(1, "a", 400), (3, "b", 500), (4, "c", 600)]
+
+
+def test_scans_of_one_menu_outvote_misreadings_and_fill_in_pages(spark, data):
+    scans = [("丼", 500), ("井", 480), ("丼", "5O0")]
+    for file_id, dish in enumerate(scans):
+        dishes = {(0, 0, 0): dish} | ({(4, 0, 0): ("麺", "?")} if file_id == 1 else {})
+        data.add(ocr_words=word_rows(file_id, [(1, "献立表", 0.5, 0.07), *printed_menu("5月1日", dishes)], site=file_id))
+    data.add(ocr_words=word_rows(9, printed_menu("5月1日", {(0, 0, 0): ("untitled", 1)})))
+    assert rows_of(scan_consensus_menu(spark, data.path).where("slot = 0")) == [
+        ("献立表", "5月1日", 0, 0, 0, 3, "丼", 2, 480, 1),
+        ("献立表", "5月1日", 4, 0, 0, 1, "麺", 1, None, 0),
+    ]

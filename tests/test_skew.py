@@ -9,7 +9,8 @@ from mealgrid.operators.ranking import running_total, top_rows
 from mealgrid.plans.operations.publish import current_menu
 from mealgrid.plans.orders.totals import kitchen_totals
 from mealgrid.plans.scans.pages import region_join
-from mealgrid.plans.scans.steps import cells_to_rows, word_text
+from mealgrid.plans.scans.steps import cells_to_rows, open_days, word_text
+from tests.builders import delivery, ocr_body
 from tests.checks import plan_of, rows_of
 
 
@@ -36,10 +37,15 @@ def largest_task(rows):
 
 
 def test_hot_keys_are_split_by_their_size(facts):
-    assert sorted(skew.hot_keys(facts, ["key"]).tasks.values()) == [2, 8]
+    assert rows_of(skew.hot_keys(facts, ["key"]).splits, "_tasks") == [(2,), (8,)]
     assert not skew.hot_keys(facts, ["key", "id"])
 
 
+def test_every_hot_key_is_split_however_many_there_are(session):
+    sizes = session.range(1_500).withColumn("rows", F.lit(2_500))
+    assert rows_of(skew.hot_keys(sizes, ["id"], "rows").splits, "_tasks") == [(3,)] * 1_500
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_rows_of_a_plain_one(session, facts, how):
     lookup = session.range(0, 600, 2).select((F.col("id") % 400).alias("key"), F.col("id").alias("label"))
@@ -92,6 +98,23 @@ def test_extraction_shuffles_once(spark, sample_dir):
     assert plan_of(cells_to_rows(spark, sample_dir)).count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("job", [cells_to_rows, open_days])
+def test_words_outside_the_boxes_are_dropped_before_the_shuffle(spark, sample_dir, job):
+    _, before_shuffle = plan_of(job(spark, sample_dir)).split("Exchange hashpartitioning")
+    assert "BroadcastHashJoin" in before_shuffle and "LeftOuter" not in before_shuffle
+
+
+def test_bodies_in_enough_files_are_never_shuffled(spark, data):
+    body = ocr_body([(1, "丼", 0.5, 0.5)])
+    for file_id in range(spark.sparkContext.defaultParallelism):
+        data.add(ocr_docs=[delivery(file_id, body), delivery(0, body)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    words = word_text(session, data.path)
+    assert "hashpartitioning" not in plan_of(words)
+    assert words.count() == spark.sparkContext.defaultParallelism
+
+
 def test_a_body_is_parsed_once(spark, sample_dir):
     assert plan_of(word_text(spark, sample_dir)).count("from_json(") == 1
 
