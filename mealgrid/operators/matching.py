@@ -2,17 +2,19 @@
 
 Cut a known name into three segments, and two edits leave one of them intact and nearly in place
 (Li et al., *Pass-Join*, VLDB 2011). So candidates come from an equi-join on segments. A segment that
-very many names share would make that join quadratic; those names are matched instead by what remains
-after deleting up to two characters (Bocek et al., *FastSS*, 2007).
+very many names share would make that join quadratic. Those names are matched on the rest of their text
+instead: by its segments if it is long, and otherwise by what remains after deleting up to two characters
+(Bocek et al., *FastSS*, 2007).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.operators.ranking import first_row
-from mealgrid.sources.storage import materialize
+from mealgrid.sources.storage import materialize, materialize_table
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
@@ -20,8 +22,8 @@ SEGMENTS = MAX_EDITS + 1
 # A segment is crowded if more names than this share it.
 CROWD = 200
 
-# A name has quadratically many deletions, so longer names always go by their long, telling segments.
-MAX_DELETION_LENGTH = 48
+# A rest has quadratically many deletions, so a longer one is cut into segments again.
+SHORT_REST = 24
 
 
 def nearest_names(texts: DataFrame, known: DataFrame, scope: Sequence[str], crowd: int = CROWD) -> DataFrame:
@@ -33,17 +35,7 @@ def nearest_names(texts: DataFrame, known: DataFrame, scope: Sequence[str], crow
     """
     texts, known = materialize(texts), materialize(known.select(*scope, "name", "uses"))
     key = [*scope, "text"]
-    index, probes = _own_segments(known, scope), _likely_segments(texts.select(*key), scope)
-
-    sizes = index.where(F.length("name") <= MAX_DELETION_LENGTH).groupBy("segment").count()
-    crowded = sizes.where(F.col("count") > crowd).select("segment")
-    if crowded.isEmpty():
-        candidates = _pair_up(probes, index, scope, "segment")
-    else:
-        of_the_rest = _pair_up(probes, index.join(crowded, "segment", "left_anti"), scope, "segment")
-        in_crowds = (side.join(crowded, "segment", "left_semi").drop("segment").distinct() for side in (probes, index))
-        candidates = of_the_rest.unionByName(_by_deletions(*in_crowds, scope))
-
+    candidates = reduce(DataFrame.unionByName, _candidates(texts.select(*key), known, scope, crowd))
     measured = candidates.withColumn("distance", F.levenshtein("text", "name", MAX_EDITS))
     best = first_row(measured.where(F.col("distance") >= 0), key, ["distance", *_most_used_first()])
     return texts.join(best.select(*key, F.col("name").alias("matched_name"), "distance"), key, "left")
@@ -53,23 +45,61 @@ def _most_used_first() -> list[Column]:
     return [F.desc("uses"), F.asc("name")]
 
 
-def _pair_up(texts: DataFrame, known: DataFrame, scope: Sequence[str], shared: str) -> DataFrame:
-    return texts.join(known, [*scope, shared]).select(*scope, "text", "name", "uses")
+def _candidates(texts: DataFrame, known: DataFrame, scope: Sequence[str], crowd: int) -> Iterator[DataFrame]:
+    """Pairs that include every best match. Rows can match only within a ``group``, and only if their ``rest`` does."""
+    group = F.xxhash64(F.lit(0), *scope)
+    texts = texts.withColumns({"group": group, "rest": F.col("text")})
+    known = known.withColumns({"group": group, "rest": F.col("name")})
+    while True:
+        probes, index = _likely_segments(texts), _own_segments(known)
+        crowded = materialize(index.groupBy("group").count().where(F.col("count") > crowd).select("group"))
+        yield _pair_up(probes, index.join(crowded, "group", "left_anti"), scope, ["group"])
+        if crowded.isEmpty():
+            return
+
+        ends = materialize(_common_ends(index.join(crowded, "group", "left_semi")))
+        middle = F.substring("rest", F.col("head") + 1, F.length("rest") - F.col("head") - F.col("tail"))
+        texts, known = (
+            materialize_table(side.join(ends, "group").withColumn("rest", middle).drop("head", "tail").distinct())
+            for side in (probes, index)
+        )
+        yield _by_deletions(*(side.where("is_short").drop("is_short") for side in (texts, known)), scope)
+        texts, known = (side.where("not is_short").drop("is_short") for side in (texts, known))
+
+
+def _common_ends(index: DataFrame) -> DataFrame:
+    """The lengths of the ``head`` and ``tail`` that all rests of a group share, and whether little lies between.
+
+    Cutting as many characters off the same end of two texts never raises their distance.
+    """
+
+    def shared_start(text: Column) -> Column:
+        lowest, highest = F.split(F.min(text), ""), F.split(F.max(text), "")
+        return F.greatest(F.array_position(F.zip_with(lowest, highest, lambda a, b: a == b), False) - 1, F.lit(0))
+
+    head, tail = shared_start(F.col("rest")).cast("int"), shared_start(F.reverse("rest")).cast("int")
+    is_short = F.max(F.length("rest")) - head - tail <= SHORT_REST
+    return index.groupBy("group").agg(head.alias("head"), tail.alias("tail"), is_short.alias("is_short"))
+
+
+def _pair_up(texts: DataFrame, known: DataFrame, scope: Sequence[str], shared: Sequence[str]) -> DataFrame:
+    return texts.join(known, [*scope, *shared]).select(*scope, "text", "name", "uses")
 
 
-def _segment(source: str, length: Column, scope: Sequence[str], shift: Column | int = 0) -> Column:
-    """The join key for segment ``number`` of a name of ``length``, read from ``source`` at a ``shift``."""
+def _take_segment(rows: DataFrame, length: Column, shift: Column | int = 0) -> DataFrame:
+    """Move segment ``number`` of a name of ``length``, read at a ``shift``, out of ``rest`` and into ``group``."""
     number = F.col("number")
-    start, end = (F.floor(edge * length / SEGMENTS).cast("int") for edge in (number, number + 1))
-    return F.xxhash64(*scope, length, number, F.substring(source, start + shift + 1, end - start)).alias("segment")
+    start, end = (F.floor(edge * length / SEGMENTS).cast("int") + shift for edge in (number, number + 1))
+    group = F.xxhash64("group", length, number, F.substring("rest", start + 1, end - start))
+    return rows.withColumns({"group": group, "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1))})
 
 
-def _own_segments(known: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _own_segments(known: DataFrame) -> DataFrame:
     numbered = known.withColumn("number", F.explode(F.lit(list(range(SEGMENTS)))))
-    return numbered.select(*known.columns, _segment("name", F.length("name"), scope))
+    return _take_segment(numbered, F.length("rest")).select(*known.columns)
 
 
-def _likely_segments(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _likely_segments(texts: DataFrame) -> DataFrame:
     """Every segment that a name within reach could have left intact in a text with ``extra`` characters."""
     # Some intact segment has no more edits before it than segments before it, and likewise after it.
     placements = [
@@ -80,21 +110,21 @@ def _likely_segments(texts: DataFrame, scope: Sequence[str]) -> DataFrame:
         if abs(extra - shift) <= MAX_EDITS - number
     ]
     placed = texts.selectExpr("*", f"inline(array({', '.join(placements)}))")
-    return placed.select(*texts.columns, _segment("text", F.length("text") - F.col("extra"), scope, F.col("shift")))
+    return _take_segment(placed, F.length("rest") - F.col("extra"), F.col("shift")).select(*texts.columns)
 
 
 def _by_deletions(texts: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
     places = ["first", "second"]
     # Names that differ only in the deleted places align alike, so only the best of them can win.
-    contenders = first_row(_deletions(known, "name"), [*scope, "remainder", *places], _most_used_first())
+    contenders = first_row(_deletions(known), [*scope, "group", "remainder", *places], _most_used_first())
     # A run of equal characters leaves the same remainder in many ways, of which one is enough.
-    sides = (side.drop(*places).distinct() for side in (_deletions(texts, "text"), contenders))
-    return _pair_up(*sides, scope, "remainder").distinct()
+    sides = (side.drop("rest", *places).distinct() for side in (_deletions(texts), contenders))
+    return _pair_up(*sides, scope, ["group", "remainder"]).distinct()
 
 
-def _deletions(rows: DataFrame, column: str) -> DataFrame:
-    """Every ``remainder`` without the characters at ``first`` < ``second``; 0 stands for none."""
-    text, first, second = F.col(column), F.col("first"), F.col("second")
+def _deletions(rows: DataFrame) -> DataFrame:
+    """Every ``remainder`` of ``rest`` without the characters at ``first`` < ``second``; 0 stands for none."""
+    text, first, second = F.col("rest"), F.col("first"), F.col("second")
 
     def without(source: Column, place: Column) -> Column:
         return F.concat(F.left(source, place - 1), F.substr(source, place + 1))

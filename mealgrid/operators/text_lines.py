@@ -1,99 +1,98 @@
-"""Chaining a page's words into printed lines by their positions alone."""
+"""Chaining a page's words into printed lines by their positions alone.
 
-import sys
-from bisect import bisect_left
-from collections.abc import Sequence
-from math import isfinite
+The page is cut into cells so small that all words in one are linked. Only cells are then chained: side by
+side into runs, and runs that touch into lines. No array holds words of two lines, and no task holds more
+than the few lines that fit across a page, however crowded that page is.
+"""
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
-from mealgrid.functions.arrays import collect_in_order
 from mealgrid.operators.components import label_components
-from mealgrid.operators.skew import hot_keys
 from mealgrid.sources.storage import materialize
 
-# The helpers below travel with the tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Two words are linked if their anchors are closer than both of these, in fractions of the page.
 MAX_RISE = 0.0045
 MAX_GAP = 0.2005
 
-STRIP_HEIGHT = 0.02
-STRIP_OVERLAP = 0.005
+# Cells per page. As powers of two, they place every coordinate without rounding.
+BANDS, COLUMNS = 256, 8
+# An anchor further out than this, or one that is no number, links to nothing.
+FAR = 1e15
 
 PAGE = ["file_id", "page"]
-WORD = ["left_bottom_y", "left_bottom_x", "word_seq", "text"]
-
-
-def chain_anchors(xs: Sequence[float], ys: Sequence[float]) -> list[int]:
-    """Label anchors, given in ascending y, so that those connected by links share a label.
-
-    A sweep down the page keeps the anchors within reach sorted by x. Any two of them that could both
-    link to a new anchor from the same side are already linked, so it needs only its two neighbours.
-    """
-    parent = list(range(len(xs)))
-
-    def root(anchor: int) -> int:
-        while parent[anchor] != anchor:
-            parent[anchor] = parent[parent[anchor]]
-            anchor = parent[anchor]
-        return anchor
-
-    on_page = [anchor for anchor in parent if isfinite(xs[anchor] + ys[anchor])]
-    in_reach: list[tuple[float, int]] = []
-    passed = 0
-    for anchor in on_page:
-        while ys[anchor] - ys[oldest := on_page[passed]] >= MAX_RISE:
-            del in_reach[bisect_left(in_reach, (xs[oldest], oldest))]
-            passed += 1
-        place = bisect_left(in_reach, (xs[anchor], anchor))
-        for x, neighbour in in_reach[max(place - 1, 0) : place + 1]:
-            if abs(xs[anchor] - x) < MAX_GAP:
-                parent[root(neighbour)] = anchor
-        in_reach.insert(place, (xs[anchor], anchor))
-    return [root(anchor) for anchor in range(len(parent))]
+# One band over one page's width. Anchors beside the page lie in other panels.
+STRIP = [*PAGE, "band", "panel"]
 
 
 def text_lines(words: DataFrame) -> DataFrame:
-    """One row per line, with its words from left to right.
-
-    Lines never cross pages, so one shuffle by page replaces a graph iteration over all words, and only
-    coordinates leave the JVM. If a page is too large for one task, pages are chained strip by strip.
-    """
-    members = _chain_by_strip(words) if hot_keys(words, PAGE) else _chain_within(words, PAGE)
-    lines = members.groupBy(*PAGE, "line").agg(
+    """One row per line, with its words from left to right."""
+    cells = materialize(_cells(words))
+    in_order = F.sort_array(F.flatten(F.collect_list("words")))
+    lines = label_components(cells, "run", _links(cells)).groupBy(*PAGE, "component")
+    return lines.agg(
+        F.min("first_word_seq").alias("first_word_seq"),
+        F.sum(F.size("words")).alias("word_count"),
+        F.min("left").alias("left_x"),
+        F.max("bottom").alias("bottom_y"),
+        F.array_join(in_order["text"], " ").alias("text"),
+    ).drop("component")
+
+
+def _cells(words: DataFrame) -> DataFrame:
+    """Each cell's extent, its ``words`` from left to right, and the ``run`` of linked cells in its strip."""
+    x, y = F.col("left_bottom_x"), F.col("left_bottom_y")
+    is_placed = (F.abs(x) < FAR) & (F.abs(y) < FAR)
+    band, panel = F.when(is_placed, F.floor(y * BANDS)), F.when(is_placed, F.floor(x)).otherwise(F.col("word_seq"))
+    strips = words.withColumns({"band": band, "panel": panel}).repartition(*STRIP)
+    cells = strips.groupBy(*STRIP, F.floor(x * COLUMNS).alias("column")).agg(
+        F.min(x).alias("left"),
+        F.max(x).alias("right"),
+        F.min(y).alias("top"),
+        F.max(y).alias("bottom"),
         F.min("word_seq").alias("first_word_seq"),
-        F.count("*").alias("word_count"),
-        F.min("left_bottom_x").alias("left_x"),
-        F.max("left_bottom_y").alias("bottom_y"),
-        F.array_join(collect_in_order(F.col("text"), ["left_bottom_x", "word_seq"]), " ").alias("text"),
+        F.sort_array(F.collect_list(F.struct(x.alias("x"), "word_seq", y.alias("y"), "text"))).alias("words"),
+    )
+    along = Window.partitionBy(*STRIP).orderBy("column")
+    follows_gap = F.coalesce(F.col("left") - F.lag("right").over(along) >= MAX_GAP, F.lit(True))
+    opener = F.last(F.when(F.col("follows_gap"), F.col("first_word_seq")), ignorenulls=True).over(along)
+    return cells.withColumn("follows_gap", follows_gap).withColumn("run", F.struct("file_id", opener.alias("word_seq")))
+
+
+def _links(cells: DataFrame) -> DataFrame:
+    """Runs ``a`` and ``b`` that have linked cells, where that of ``b`` is in a later strip."""
+    anchors = F.transform("words", lambda word: F.struct(word.y.alias("y"), word.x.alias("x"))).alias("anchors")
+    cell = F.struct("run", "band", "panel", "left", "right", "top", "bottom", anchors)
+    placed, a, b = cells.where(F.col("band").isNotNull()), F.col("a"), F.col("b")
+    reaching = (
+        placed.select(*PAGE, cell.alias("a"))
+        .withColumn("band", F.explode(F.sequence(a.band, F.floor((a.bottom + MAX_RISE) * BANDS))))
+        .withColumn("panel", F.explode(F.sequence(F.floor(a.left - MAX_GAP), F.floor(a.right + MAX_GAP))))
+        .where((F.col("band") > a.band) | (F.col("panel") > a.panel))
     )
-    return lines.drop("line")
+    are_near = (b.top - a.bottom < MAX_RISE) & (b.left - a.right < MAX_GAP) & (a.left - b.right < MAX_GAP)
+    pairs = reaching.join(placed.select(*STRIP, cell.alias("b")), STRIP).where(are_near)
 
+    nearest_first = F.when(b.left < a.left, F.reverse(b.anchors)).otherwise(b.anchors)
+    # As a generator the sort runs once per pair. As a plain column it would be copied into every step of the walk.
+    sides = F.inline_outer(F.array(F.struct(F.sort_array(a.anchors, asc=False), nearest_first))).alias("upper", "lower")
+    ordered = pairs.select(a.run.alias("a"), b.run.alias("b"), sides)
+    return ordered.where(_any_link(F.col("upper"), F.col("lower"))).select("a", "b")
 
-def _chain_within(words: DataFrame, area: list[str]) -> DataFrame:
-    """Add ``line``: the ``word_seq`` of one word that stands for all those connected within the area."""
-    areas = words.repartition(*area).groupBy(*area).agg(F.sort_array(F.collect_list(F.struct(*WORD))).alias("word"))
-    chained = areas.withColumn("line", _chain_areas("word.left_bottom_x", "word.left_bottom_y", "word.word_seq"))
-    return chained.select(*area, F.inline_outer(F.arrays_zip("word", "line"))).select(*area, "line", "word.*")
 
+def _any_link(upper: Column, lower: Column) -> Column:
+    """Whether two cells hold linked anchors, in one walk through both.
+
+    ``upper`` comes from the bottom up, and ``lower`` from the side that faces it. An upper anchor that is too
+    far sideways is so for all later lower ones, and a lower one that is too far down is so for all later upper ones.
+    """
 
-def _chain_by_strip(words: DataFrame) -> DataFrame:
-    # Strips overlap by more than a link can span. A word in two of them ties its two pieces of line together.
-    y = F.least(F.greatest("left_bottom_y", F.lit(0.0)), F.lit(1.0))
-    strips = F.array_distinct(F.array(F.floor(y / STRIP_HEIGHT), F.floor((y + STRIP_OVERLAP) / STRIP_HEIGHT)))
-    pieces = _chain_within(words.withColumn("strip", F.explode(strips)), [*PAGE, "strip"])
-    ends = [F.struct("file_id", pick("line").alias("word_seq")) for pick in (F.min, F.max)]
-    ties = materialize(pieces.groupBy(*PAGE, *WORD).agg(ends[0].alias("a"), ends[1].alias("b")))
-    return label_components(ties, "a", ties).withColumnRenamed("component", "line")
+    def step(at: Column, _: Column) -> Column:
+        one, other = F.get(upper, at[0]), F.get(lower, at[1])
+        too_wide, too_deep = F.abs(other.x - one.x) >= MAX_GAP, other.y - one.y >= MAX_RISE
+        return F.when(too_wide, F.array(at[0] + 1, at[1])).when(too_deep, F.array(at[0], at[1] + 1)).otherwise(at)
 
+    def stopped_early(at: Column) -> Column:
+        return (at[0] < F.size(upper)) & (at[1] < F.size(lower))
 
-@F.pandas_udf(ArrayType(IntegerType()))
-def _chain_areas(xs: pd.Series, ys: pd.Series, word_seqs: pd.Series) -> pd.Series:
-    areas = zip(xs, ys, word_seqs, strict=True)
-    return pd.Series([seqs[chain_anchors(x.tolist(), y.tolist())] for x, y, seqs in areas])
+    return F.aggregate(F.array_repeat(F.lit(0), F.size(upper) + F.size(lower)), F.lit([0, 0]), step, stopped_early)

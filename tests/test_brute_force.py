@@ -1,5 +1,6 @@
 """Graph, string and sketch algorithms against the obvious, slow way. The typos are made up for the tests."""
 
+import math
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
@@ -10,17 +11,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mealgrid.operators.components import label_components
-from mealgrid.operators.matching import nearest_names
+from mealgrid.operators.matching import _candidates, nearest_names
 from mealgrid.operators.similarity import similar_sites
 from mealgrid.operators.spelling import edit_keys
-from mealgrid.operators.text_lines import MAX_GAP, MAX_RISE, chain_anchors
+from mealgrid.operators.text_lines import MAX_GAP, MAX_RISE, text_lines
 from mealgrid.plans.dishes.grouping import dish_name_clusters, similar_site_menus
 from mealgrid.plans.orders.estimates import approx_distinct_diners, approx_frequent_dishes
 from mealgrid.plans.orders.intake import order_repairs
 from mealgrid.plans.scans.repair import ocr_name_matching
 from mealgrid.sources.literals import literal_frame
+from mealgrid.sources.tables import SCHEMAS
 from mealgrid.specs import load_sql
-from tests.builders import day, form
+from tests.builders import day, form, word_rows
 from tests.checks import query, rows_of
 
 many_examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
@@ -38,8 +40,9 @@ def edit_distance(a, b):
 def components(nodes, links):
     group_of = {node: frozenset([node]) for node in nodes}
     for a, b in links:
-        joined = group_of[a] | group_of[b]
-        group_of.update(dict.fromkeys(joined, joined))
+        if group_of[a] is not group_of[b]:
+            joined = group_of[a] | group_of[b]
+            group_of.update(dict.fromkeys(joined, joined))
     return set(group_of.values())
 
 
@@ -68,23 +71,28 @@ def test_components_of_a_chain_a_hub_and_loose_ends(spark):
     assert groups_by_label(labelled.collect()) == components(range(3_500), links)
 
 
-@many_examples
-@given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 20)), max_size=30))
-def test_line_sweep_finds_the_components_of_all_links(steps):
-    # The steps divide both tolerances, so that many pairs sit right at a limit.
-    anchors = sorted((y * MAX_RISE / 3, x * MAX_GAP / 5) for y, x in steps)
-    links = [
-        (i, j)
-        for (i, a), (j, b) in combinations(enumerate(anchors), 2)
-        if abs(a[0] - b[0]) < MAX_RISE and abs(a[1] - b[1]) < MAX_GAP
+def test_lines_are_the_components_of_all_links(strained_spark):
+    rng = Random(4)
+    # The steps divide both tolerances, so that many pairs sit right at a limit. Some pages lie across an edge.
+    pages = [
+        [(rng.randint(-4, 30) * MAX_GAP / 5, rng.randint(-2, 14) * MAX_RISE / 3) for _ in range(rng.randint(1, 30))]
+        for _ in range(100)
     ]
-    labels = chain_anchors([x for _, x in anchors], [y for y, _ in anchors])
-    assert groups_by_label(enumerate(labels)) == components(range(len(anchors)), links)
-
-
-def test_an_anchor_that_is_no_number_is_a_line_of_its_own():
-    labels = chain_anchors([0.1, float("nan"), 0.2, 0.2], [0.5, 0.5, 0.5, float("inf")])
-    assert groups_by_label(enumerate(labels)) == components(range(4), [(0, 2)])
+    pages += [[(rng.uniform(0, 0.5), rng.uniform(0, 0.012)) for _ in range(5)] for _ in range(300)]
+    dense_band = [(rng.choice([0, 0.31, 0.62, 7]) + rng.random() / 9, 0.5 + rng.random() / 200) for _ in range(1_500)]
+    pages += [dense_band, [(0.1, 0.5), (math.nan, 0.5), (0.2, 0.5), (0.2, math.inf), (0.2, math.inf)]]
+
+    expected, rows = set(), []
+    for file_id, anchors in enumerate(pages):
+        links = [
+            (i, j)
+            for (i, a), (j, b) in combinations(enumerate(anchors), 2)
+            if abs(a[0] - b[0]) < MAX_GAP and abs(a[1] - b[1]) < MAX_RISE
+        ]
+        expected |= {(file_id, line) for line in components(range(len(anchors)), links)}
+        rows += word_rows(file_id, [(1, str(number), *anchor) for number, anchor in enumerate(anchors)])
+    lines = text_lines(literal_frame(strained_spark, rows, SCHEMAS["ocr_words"])).collect()
+    assert {(line.file_id, frozenset(map(int, line.text.split()))) for line in lines} == expected
 
 
 @many_examples
@@ -139,6 +147,16 @@ def test_nearest_names_are_exact_by_either_method(spark, crowd):
     assert rows_of(matches) == [(site, name, *best_match(name, known[site])) for site, name in scanned]
 
 
+def test_long_notes_with_a_shared_opening_are_not_compared_in_pairs(spark):
+    rng, opening = Random(5), "お手数ですが、いつもの弁当にしてください。" * 4
+    notes = [opening + "".join(rng.choices("abcdefgh", k=30)) + opening[:40] for _ in range(600)]
+    known = literal_frame(spark, [(1, note, 1) for note in notes], "site_id bigint, name string, uses bigint")
+    typos = {note[:at] + "誤" + note[at + 2 :]: note for note in notes for at in [rng.randrange(150)]}
+    texts = literal_frame(spark, [(1, typo) for typo in typos], "site_id bigint, text string")
+    assert sum(pairs.count() for pairs in _candidates(texts, known, ["site_id"], 200)) < 20 * len(notes)
+    assert dict(rows_of(nearest_names(texts, known, ["site_id"]), "text", "matched_name")) == typos
+
+
 def test_scanned_names_get_the_closest_published_one(setting):
     spark, data_dir = setting
     boxes = query(
