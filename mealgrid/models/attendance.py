@@ -11,9 +11,6 @@ from mealgrid.operators import orders
 from mealgrid.operators.orders import PERSON
 from mealgrid.sources.storage import materialize
 
-# Each of this many latest weeks is an example: predicted from the weeks before it, with a known outcome.
-TRAINING_WEEKS = 4
-
 # After this many weeks without a form, more silence says nothing new.
 MAX_SILENCE = 6
 
@@ -30,21 +27,30 @@ def predict_opt_ins(forms: DataFrame, week_start: date) -> DataFrame:
 
 
 def _views(forms: DataFrame, week_start: date) -> DataFrame:
-    """What was known of each person 0, 1, 2... ``weeks_back``, and whether they then opted in."""
+    """What was known of each person 0, 1, 2... ``weeks_back``, and whether they then opted in.
+
+    Every week since a person's first form is an example. Their history is one entry per week of the calendar.
+    """
     days_ago = F.datediff(F.lit(week_start), "week_start").alias("days_ago")
     answers = forms.where(orders.has_user()).groupBy(*PERSON, days_ago).agg(F.bool_or(orders.opts_in()).alias("yes"))
-    answers = answers.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_WEEKS))))
+    age, back = F.ceil(F.col("days_ago") / 7), F.col("weeks_back")
+    histories = answers.groupBy(*PERSON).agg(
+        F.collect_list(age).alias("answered"), F.collect_list(F.when(F.col("yes"), age)).alias("opted_in")
+    )
+
+    def before(ages: str) -> Column:
+        return F.filter(ages, lambda weeks_ago: weeks_ago > back)
 
-    age = F.ceil(F.col("days_ago") / 7) - F.col("weeks_back")
-    opted_in = F.count_if((age > 0) & F.col("yes"))
-    rate = F.least((opted_in + 1) / (F.max(age) + 2), F.lit(1.0))
-    views = answers.groupBy(*PERSON, "weeks_back").agg(
+    first, opted_in = F.array_max("answered"), F.size(before("opted_in")).cast("bigint")
+    rate = F.least((opted_in + 1) / (first - back + 2), F.lit(1.0))
+    return histories.withColumn("weeks_back", F.explode(F.sequence(F.lit(0), first - 1))).select(
+        *PERSON,
+        "weeks_back",
         opted_in.alias("weeks_opted_in"),
         (F.floor(rate * RATE_STEPS) / RATE_STEPS).alias("rate"),
-        F.min(F.when(age > 0, F.least(age, F.lit(MAX_SILENCE)))).alias("silence"),
-        F.bool_or((age == 0) & F.col("yes")).cast("double").alias("label"),
+        F.least(F.array_min(before("answered")) - back, F.lit(MAX_SILENCE)).alias("silence"),
+        F.array_contains("opted_in", back).cast("double").alias("label"),
     )
-    return views.where(F.col("silence").isNotNull())
 
 
 def _fitted_probability(examples: DataFrame) -> Column:

@@ -1,141 +1,136 @@
-"""Learning a menu's grid from where many scans put their words.
+"""Learning each design's grid of boxes from where its scans put their dishes.
 
-Prices are the one thing recognisable by text alone, so they give the grid: the peaks of their x are the
-days, the peaks of their y are the dish rows, and a wide gap between rows starts a week. Spark reduces
-any number of words to histograms in thousandths of the page; only those are looked at locally.
+The peaks of the prices' x are the columns, and those of their y the rows. A peak is real if two documents
+show it and no higher one is nearer than the design's pitch allows. So a page that few scans have is found,
+while the echo of a row in shifted scans is not. The printed dates then say which day each cell is for.
+Everything is reduced to histograms in thousandths of the page, and nothing leaves Spark.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import groupby, pairwise
-from statistics import median
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mealgrid.functions.cells import is_digits
-from mealgrid.sources.literals import literal_frame
+from mealgrid.models.designs import LEAST_DOCUMENTS, UNITS_PER_PAGE
+from mealgrid.operators.skew import broadcast_if_small, lookup_join
 from mealgrid.sources.storage import materialize
 
-UNITS_PER_PAGE = 1000
-BOX_SCHEMA = "field string, page int, week_no int, day_no int, slot int, x0 double, y0 double, x1 double, y1 double"
-
-# A peak is a run of bins that, with their neighbours, reach this share of the highest.
-PEAK_SHARE = 0.15
-SMOOTHING = range(-2, 3)
-
-# A page with less than this share of the prices is a stray. That also bounds the histograms.
-PAGE_SHARE = 0.02
-
-# A gap of more than this many rows lies between weeks.
+SMOOTHING = 3
+# Peaks are at least this share of the pitch apart.
+PEAK_DISTANCE = 0.75
+# Without printed dates, columns are days, and a gap of more than this many rows lies between weeks.
 WEEK_GAP_ROWS = 2
-
+# A box reaches this far from its words, or half a row if that is less.
+MAX_REACH = 14
 # Name boxes reach as far as this share of the name words, so that specks do not stretch them.
 NAME_SHARE = 0.995
 
-LETTERS_PATTERN = r"\A[\p{L}\p{M}]+\z"
-DATE_WORD_PATTERN = r"\A[0-9]{1,2}[月日]"
-
-Histogram = Mapping[int, int]
-Span = tuple[float, float]
-
-
-class DishRow(NamedTuple):
-    """One printed row of dishes across all days."""
-
-    page: int
-    week_no: int
-    slot: int
-    y: float
-
-
-def discover_boxes(words: DataFrame) -> DataFrame:
-    """The boxes of the layout that most documents follow; none if their prices show no grid."""
-    on_page = words.where(F.col("left_bottom_x").between(0, 1) & F.col("left_bottom_y").between(0, 1))
-    binned = on_page.select("page", "text", _bin("left_bottom_x").alias("x"), _bin("left_bottom_y").alias("y"))
-    columns, lines = _price_peaks(binned.where(is_digits(F.col("text"))))
-    gaps = [below - above for ys in lines.values() for above, below in pairwise(ys)]
-    if not gaps:
-        return literal_frame(words.sparkSession, [], BOX_SCHEMA)
-
-    reach = median(gaps) / 2
-    rows = list(_number_rows(lines, WEEK_GAP_ROWS * median(gaps)))
-    days = list(_day_spans(columns, _name_starts(binned, rows, reach), reach))
-    boxes = [("header", rows[0].page, 0, 0, 0, *edges) for edges in _heading_box(binned, rows[0], columns[0], reach)]
-    for row in rows:
-        top, bottom = row.y - reach, row.y + reach
-        for day_no, (name, price) in enumerate(days):
-            spans = {"name": name, "price": price} | ({"probe": name} if row.slot == 0 else {})
-            for field, (left, right) in spans.items():
-                boxes.append((field, row.page, row.week_no, day_no, row.slot, left, top, right, bottom))
-    in_fractions = {edge: F.round(F.col(edge) / UNITS_PER_PAGE, 4) for edge in ("x0", "y0", "x1", "y1")}
-    return literal_frame(words.sparkSession, boxes, BOX_SCHEMA).withColumns(in_fractions)
-
-
-def find_peaks(histogram: Histogram) -> list[float]:
-    """The centres of mass of a histogram's peaks, ascending."""
-    bins = range(UNITS_PER_PAGE + 1)
-    heights = [sum(histogram.get(place + offset, 0) for offset in SMOOTHING) for place in bins]
-    floor = PEAK_SHARE * max(heights)
-    runs = [list(run) for is_high, run in groupby(bins, lambda place: heights[place] > floor) if is_high]
-    return [sum(place * heights[place] for place in run) / sum(heights[place] for place in run) for run in runs]
-
-
-def _bin(coordinate: str) -> Column:
-    return F.floor(F.col(coordinate) * UNITS_PER_PAGE + 0.5)
-
-
-def _price_peaks(prices: DataFrame) -> tuple[list[float], dict[int, list[float]]]:
-    """The x of each price column, and the y of each price row by page."""
-    marks = materialize(prices.unpivot("page", ["x", "y"], "axis", "place").groupBy("page", "axis", "place").count())
-    total = marks.agg(F.sum("count")).first()[0] or 0
-    main_pages = marks.groupBy("page").agg(F.sum("count").alias("marks")).where(F.col("marks") >= total * PAGE_SHARE)
-    across, down = Counter(), defaultdict(Counter)
-    for page, axis, place, count in marks.join(main_pages, "page", "left_semi").collect():
-        (across if axis == "x" else down[page])[place] += count
-    return find_peaks(across), {page: find_peaks(down[page]) for page in sorted(down)}
-
-
-def _number_rows(lines: Mapping[int, list[float]], week_gap: float) -> Iterator[DishRow]:
-    week_no = -1
-    for page, ys in lines.items():
-        slot = 0
-        for above, y in pairwise([float("-inf"), *ys]):
-            week_no, slot = (week_no + 1, 0) if y - above > week_gap else (week_no, slot + 1)
-            yield DishRow(page, week_no, slot, y)
-
-
-def _name_starts(words: DataFrame, rows: list[DishRow], reach: float) -> Histogram:
-    """Where along the dish rows the words made of letters begin."""
-    in_rows = [f"(page = {row.page} AND abs(y - {row.y}D) < {reach}D)" for row in rows]
-    letters = words.where(" OR ".join(in_rows)).where(F.col("text").rlike(LETTERS_PATTERN))
-    return dict(letters.groupBy("x").count().collect())
-
-
-def _day_spans(columns: list[float], starts: Histogram, reach: float) -> Iterator[tuple[Span, Span]]:
-    """For each price column, the left and right edge of the names before it and of the column itself."""
-    for before, column in pairwise([-reach, *columns]):
-        left, right = before + reach, column - reach
-        inside = {x: starts[x] for x in sorted(starts) if left < x < right}
-        if inside:
-            left = max(left, _quantile(inside, 1 - NAME_SHARE) - reach / 2)
-            right = min(right, _quantile(inside, NAME_SHARE) + 2 * reach)
-        yield (left, right), (column - reach, column + reach)
-
-
-def _quantile(histogram: Histogram, share: float) -> int:
-    missing = share * sum(histogram.values())
-    for place, count in histogram.items():
-        missing -= count
-        if missing <= 0:
-            break
-    return place
-
-
-def _heading_box(words: DataFrame, top_row: DishRow, first_column: float, reach: float) -> list[list[float]]:
-    """The edges around the date words above the first day, as a list of one; empty if there are none."""
-    above = (F.col("page") == top_row.page) & (F.col("y") < top_row.y - reach) & (F.col("x") < first_column)
-    dates = words.where(above & F.col("text").rlike(DATE_WORD_PATTERN))
-    xs, y = dates.agg(F.percentile("x", [0.1, 0.9]), F.median("y")).first()
-    return [] if y is None else [[xs[0] - reach, y - reach, xs[1] + reach, min(y + reach, top_row.y - reach)]]
+CELL = ["design", "page", "row", "column"]
+
+
+def discover_boxes(dishes: DataFrame, designs: DataFrame) -> DataFrame:
+    """The boxes of every ``design``, from the printed dishes and each document's design."""
+    firsts = dishes.groupBy("file_id").agg(F.min_by("printed", "word_seq").alias("first"))
+    documents = materialize(designs.join(firsts, "file_id"))
+    dishes = materialize(lookup_join(dishes, documents, ["file_id"]))
+    columns = _peaks(dishes, ["design"], "x", F.greatest("column_pitch", F.lit(100)), "column")
+    rows = _peaks(dishes, ["design", "page"], "y", F.col("row_pitch"), "row")
+    snapped = _snap(_snap(dishes, columns, "x", "column"), rows, "y", "row")
+
+    pitches = documents.select("design", "row_pitch").distinct()
+    spans = _name_spans(snapped).join(pitches, "design")
+    cells = _numbered(rows.withColumn("row", F.explode("row")).join(spans, "design"), snapped)
+    boxes = _cell_boxes(cells).unionByName(_heading_boxes(documents, rows))
+    return boxes.withColumns({edge: F.round(F.col(edge) / UNITS_PER_PAGE, 4) for edge in ("x0", "y0", "x1", "y1")})
+
+
+def _reach() -> Column:
+    return F.least(F.col("row_pitch") / 2, F.lit(MAX_REACH))
+
+
+def _peaks(dishes: DataFrame, keys: list[str], axis: str, pitch: Column, name: str) -> DataFrame:
+    """For each value of ``keys``, the array ``name`` of the places along ``axis`` at which prices line up."""
+    near = dishes.withColumn("place", F.explode(F.sequence(F.col(axis) - SMOOTHING, F.col(axis) + SMOOTHING)))
+    heights = near.groupBy(*keys, pitch.alias("pitch"), "place").agg(
+        F.sum(SMOOTHING + 1 - F.abs(F.col(axis) - F.col("place"))).alias("height"),
+        F.count_distinct("file_id").alias("documents"),
+    )
+
+    def keep_if_clear(peaks: Column, place: Column) -> Column:
+        is_echo = F.exists(peaks, lambda peak: F.abs(peak - place) < PEAK_DISTANCE * F.col("pitch"))
+        return F.when(is_echo, peaks).otherwise(F.array_append(peaks, place))
+
+    highest_first = F.sort_array(F.collect_list(F.struct("height", "place")), asc=False)["place"]
+    peaks = F.aggregate(highest_first, F.array().cast("array<bigint>"), keep_if_clear)
+    attested = heights.where(F.col("documents") >= LEAST_DOCUMENTS)
+    return materialize(attested.groupBy(*keys, "pitch").agg(peaks.alias(name)).drop("pitch"))
+
+
+def _snap(dishes: DataFrame, peaks: DataFrame, axis: str, name: str) -> DataFrame:
+    """Add the peak that each dish lies within reach of, and drop the dishes that have none."""
+    joined = dishes.join(broadcast_if_small(peaks), peaks.drop(name).columns)
+    within_reach = F.filter(name, lambda peak: F.abs(peak - F.col(axis)) < _reach())
+    return joined.withColumn(name, F.explode(F.slice(within_reach, 1, 1)))
+
+
+def _name_spans(snapped: DataFrame) -> DataFrame:
+    """For each price column: its number, the column before it, and where the names between the two begin."""
+    across = Window.partitionBy("design").orderBy("column")
+    return snapped.groupBy("design", "column").agg(
+        F.percentile("name_left", 1 - NAME_SHARE).alias("name_left"),
+        F.percentile("name_right", NAME_SHARE).alias("name_right"),
+        (F.row_number().over(across) - 1).alias("column_no"),
+        F.lag("column").over(across).alias("column_before"),
+    )
+
+
+def _numbered(cells: DataFrame, snapped: DataFrame) -> DataFrame:
+    """Add ``week_no``, ``day_no`` and ``slot``: by the date that most documents print there, or else by position."""
+    days_on = F.pmod(F.datediff("printed.day", "first.day"), F.lit(365))
+    dated = snapped.groupBy(*CELL).agg(F.mode(days_on, deterministic=True).alias("days_on"))
+
+    down = Window.partitionBy("design", "column").orderBy("page", "row")
+    gap = F.col("row") - F.lag("row").over(down) > WEEK_GAP_ROWS * F.col("row_pitch")
+    cells = cells.withColumn("opens_week", gap | (F.col("page") != F.lag("page").over(down)))
+    by_position = 7 * F.count_if("opens_week").over(down) + F.col("column_no")
+    prints_dates = F.max("days_on").over(Window.partitionBy("design")) > 0
+    offset = F.when(prints_dates, F.col("days_on")).otherwise(by_position).cast("int")
+
+    days = cells.join(dated, CELL, "left").withColumn("offset", offset).dropna(subset="offset")
+    slot = F.row_number().over(Window.partitionBy("design", "offset").orderBy("page", "row", "column")) - 1
+    return days.withColumns({"week_no": (F.col("offset") / 7).cast("int"), "day_no": F.col("offset") % 7, "slot": slot})
+
+
+def _cell_boxes(cells: DataFrame) -> DataFrame:
+    reach, column, is_price = _reach(), F.col("column"), F.col("field") == "price"
+    left = F.greatest(F.col("column_before") + reach, F.col("name_left") - reach / 2)
+    right = F.least(column - reach, F.col("name_right") + 2 * reach)
+    fields = F.when(F.col("slot") == 0, F.lit(["probe", "name", "price"])).otherwise(F.lit(["name", "price"]))
+    return cells.withColumn("field", F.explode(fields)).select(
+        "design",
+        "field",
+        "page",
+        "week_no",
+        "day_no",
+        "slot",
+        F.when(is_price, column - reach).otherwise(left).alias("x0"),
+        (F.col("row") - reach).alias("y0"),
+        F.when(is_price, column + reach).otherwise(right).alias("x1"),
+        (F.col("row") + reach).alias("y1"),
+    )
+
+
+def _heading_boxes(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """A box around the first printed date, for the designs that have one. It stops short of the top dish."""
+    top = F.min(F.struct("page", F.array_min("row").alias("row")))
+    tops = rows.groupBy("design").agg(top["page"].alias("page"), top["row"].alias("top_row"))
+    medians = (F.median(f"first.{edge}").alias(edge) for edge in ("left", "right", "y"))
+    places = documents.dropna(subset="first").groupBy("design", "row_pitch").agg(*medians)
+    return places.join(tops, "design").select(
+        "design",
+        F.lit("header").alias("field"),
+        "page",
+        *(F.lit(0).alias(name) for name in ("week_no", "day_no", "slot")),
+        (F.col("left") - _reach()).alias("x0"),
+        (F.col("y") - _reach()).alias("y0"),
+        (F.col("right") + _reach()).alias("x1"),
+        F.least(F.col("y") + _reach(), F.col("top_row") - _reach()).alias("y1"),
+    )

@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid import defaults
+from mealgrid.functions.cells import parse_price, strip_rule
 from mealgrid.functions.dates import local_time
 from mealgrid.models.attendance import predict_opt_ins
 from mealgrid.models.demand import forecast_demand
+from mealgrid.models.designs import assign_designs, printed_dishes
 from mealgrid.models.grid import discover_boxes
 from mealgrid.models.prices import estimate_prices
 from mealgrid.models.segments import segment_diners
 from mealgrid.models.taste import recommend_dishes
 from mealgrid.models.word_roles import count_roles, predict_roles
-from mealgrid.operators.layout import BOX, TWO_PAGE, boxes_of, place_words
+from mealgrid.operators.extraction import GRID_POSITION
+from mealgrid.operators.layout import BOX, TWO_PAGE, boxes_of, place_words, text_in_reading_order
+from mealgrid.operators.skew import broadcast_if_small, lookup_join
 from mealgrid.operators.tabs import TAB, named_rows
+from mealgrid.sources.storage import materialize
 from mealgrid.sources.tables import Tables
 
 
@@ -72,13 +77,47 @@ def word_role_classifier(
 
 
 def layout_discovery(spark: SparkSession, data_dir: str, *, name: str = "discovered") -> DataFrame:
-    """Learn the heading, day, name and price boxes of a menu design from its scans, without measuring.
+    """Learn the heading, day, name and price boxes of every menu design in the archive, without measuring.
 
-    The rows have the columns of ``layout_boxes`` and can be added to it as the layout ``name``. The extra
-    column ``words`` counts what each box holds over all scans, so that a doubtful box stands out.
+    The rows have the columns of ``layout_boxes`` and can be added to it. The commonest design is the layout
+    ``name``, and the others are ``name_2`` and so on. The extra column ``words`` counts what each box holds
+    over its design's scans, so that a doubtful box stands out.
     """
-    words = Tables(spark, data_dir).ocr_words
-    boxes = discover_boxes(words)
-    support = place_words(words, boxes).groupBy(*BOX).agg(F.count("*").alias("words"))
-    supported = boxes.join(support, BOX, "left").fillna({"words": 0})
-    return supported.select(F.lit(name).alias("layout"), *boxes.columns, "words")
+    return _supported_layouts(Tables(spark, data_dir).ocr_words, name)
+
+
+def trial_layouts(spark: SparkSession, data_dir: str, *, name: str = "trial") -> DataFrame:
+    """Learn a layout for each design among the trial menus, in the form that ``layout_discovery`` gives."""
+    return _supported_layouts(Tables(spark, data_dir).new_design_words, name)
+
+
+def trial_menus(spark: SparkSession, data_dir: str, *, name: str = "trial") -> DataFrame:
+    """Extract the dishes of the trial menus, each by the layout learned for its design.
+
+    Ruled lines and calorie notes are left out. A document that no design explains has one row without a
+    ``layout``, so that someone can look at it.
+    """
+    words = Tables(spark, data_dir).new_design_words
+    _, placed = _discover(words, name)
+    is_filler = (F.col("text") == "|") | F.col("text").endswith("kcal")
+    held = placed.where(~is_filler & F.col("field").isin("name", "price"))
+    dish, price = (strip_rule(text_in_reading_order(F.col("field") == field)) for field in ("name", "price"))
+    cells = held.groupBy("file_id", "layout", *GRID_POSITION)
+    dishes = cells.agg(dish.alias("name"), parse_price(price).alias("price"))
+    return words.select("file_id").distinct().join(dishes, "file_id", "left")
+
+
+def _supported_layouts(words: DataFrame, name: str) -> DataFrame:
+    boxes, placed = _discover(words, name)
+    support = placed.groupBy("layout", *BOX).agg(F.count("*").alias("words"))
+    return boxes.join(support, ["layout", *BOX], "left").fillna({"words": 0}).select(*boxes.columns, "words")
+
+
+def _discover(words: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The boxes of all designs, and each document's words placed in those of its own."""
+    dishes = materialize(printed_dishes(words))
+    designs = assign_designs(dishes)
+    layout = F.concat_ws("_", F.lit(name), F.nullif("design", F.lit(1)))
+    boxes = materialize(discover_boxes(dishes, designs).select(layout.alias("layout"), "*").drop("design"))
+    sorted_words = lookup_join(words, broadcast_if_small(designs.select("file_id", layout.alias("own"))), ["file_id"])
+    return boxes, place_words(sorted_words, boxes).where(F.col("layout") == F.col("own"))

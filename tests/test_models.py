@@ -1,7 +1,9 @@
 """Models beat their plain baselines on held-out data, never see that data, and take messy input."""
 
+import re
 from collections import defaultdict
-from itertools import product
+from datetime import date
+from itertools import pairwise, product
 from math import isfinite
 from random import Random
 
@@ -9,12 +11,13 @@ import numpy as np
 import pytest
 
 from mealgrid.operators.extraction import archived_scans, dish_rows
+from mealgrid.operators.layout import boxes_of
 from mealgrid.plans import predictions
 from mealgrid.plans.scans.extract import extract_menu, header_dates
 from mealgrid.sources.tables import Tables
 from mealgrid.specs import load_sql
-from tests.builders import day, form, tab, word_rows
-from tests.checks import bag, connect, rows_of
+from tests.builders import day, form, printed_menu, tab, word_rows
+from tests.checks import bag, connect, query, rows_of
 from tests.messy import messy_tables
 
 
@@ -211,3 +214,47 @@ def test_a_new_design_is_discovered_despite_specks(spark, data):
     boxes = predictions.layout_discovery(spark, data.path).drop("layout", "words")
     dishes = dish_rows(archived_scans(Tables(spark, data.path).ocr_words, boxes)).where("name != ''")
     assert set(rows_of(dishes, "file_id", "week_no", "day_no", "slot", "name", "price")) == expected
+
+
+@pytest.mark.parametrize("new_scans", [6, 60])
+def test_each_design_of_a_mixed_archive_gets_its_own_layout_with_its_rare_pages(spark, data, new_scans):
+    rng, planted, rows = Random(new_scans), defaultdict(set), []
+    for file_id in range(-new_scans, 61):
+        is_new = file_id < 0
+        shape = (4, 3, 4) if is_new else (4 if file_id < 3 else 3, 5, 5)
+        dishes = {at: (rng.choice(["カレー", "焼き魚"]), rng.randrange(400, 900)) for at in product(*map(range, shape))}
+        new_design = [
+            (1, text, 0.06 + 0.3 * day_no + offset, 0.2 + 0.2 * week + 0.031 * slot)
+            for (week, day_no, slot), (name, price) in dishes.items()
+            for text, offset in ((name, 0), (str(price), 0.22))
+        ]
+        dx, dy = rng.uniform(-0.002, 0.002), rng.uniform(-0.002, 0.002)
+        words = new_design if is_new else printed_menu("5月1日", dishes)
+        rows += word_rows(file_id, [(page, text, x + dx, y + dy) for page, text, x, y in words])
+        planted["discovered_2" if is_new else "discovered"] |= {(file_id, *at, *dish) for at, dish in dishes.items()}
+
+    boxes = predictions.layout_discovery(spark, data.add(ocr_words=rows)).drop("words")
+    sizes = boxes.where("field = 'price'").groupBy("layout").count()
+    assert rows_of(sizes) == [("discovered", 100), ("discovered_2", 48)]
+    for layout, expected in planted.items():
+        found = dish_rows(archived_scans(Tables(spark, data.path).ocr_words, boxes_of(boxes, layout)))
+        assert expected <= set(rows_of(found, "file_id", "week_no", "day_no", "slot", "name", "price"))
+
+
+def test_trial_menus_give_the_dishes_and_days_of_their_reading_order(spark, sample_dir):
+    expected = set()
+    documents = query(sample_dir, "SELECT file_id, list(text ORDER BY word_seq) FROM new_design_words GROUP BY 1")
+    for file_id, words in documents:
+        dates, name = [], ""
+        for before, word in pairwise(word for word in words if word != "|" and not word.endswith("kcal")):
+            if printed := re.fullmatch(r"(\d+)月(\d+)日", before + word, re.ASCII):
+                dates, name = [*dates, date(2023, *map(int, printed.groups()))], ""
+            elif dates and name and word.isascii() and word.isdigit():
+                expected.add((file_id, (dates[-1] - dates[0]).days % 365, name.replace("|", "", 1), int(word)))
+                name = ""
+            else:
+                name += word
+    dishes = predictions.trial_menus(spark, sample_dir)
+    found = set(rows_of(dishes.selectExpr("file_id", "7 * week_no + day_no AS days_on", "name", "price")))
+    assert len(expected & found) > 0.9 * len(expected)
+    assert 1 < dishes.select("layout").dropna().distinct().count() < 8
