@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,10 +22,14 @@ from mealgrid.operators.orders import SITE_WEEK
 from mealgrid.operators.schedule import FLAG_COLUMNS
 from mealgrid.operators.skew import HotKeys, lookup_join
 from mealgrid.operators.tabs import OFFER, TAB
+from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.outputs import OutputTable, open_output, partition_values
 from mealgrid.sources.storage import Location, materialize
 from mealgrid.sources.tables import Tables
 
+# A heading is dated no later than the year after its upload, so no earlier upload can list a holiday.
+HOLIDAY_REACH_DAYS = 500
+
 # The tables that are rebuilt, in the order in which they depend on each other.
 HISTORY_SCHEMAS = {
     "sheets": (
@@ -52,7 +56,7 @@ def history_backfill(
     data_dir: str,
     *,
     through: date | None = None,
-    days_per_span: int | None = None,
+    days_per_span: int = 92,
     layout: str = TWO_PAGE,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -60,53 +64,86 @@ def history_backfill(
 
     Every readable scan becomes a sheet on the day of its upload, dated by the nearest year. Those
     sheets then decide what is due on each day up to ``through``, by default the last day on which any
-    is in force. The tables go to ``history``, all days at once or ``days_per_span`` at a time.
+    is in force. The tables go to ``history``, ``days_per_span`` at a time.
 
-    Progress is marked per table and span, so the same call resumes after a stop, and a later ``through``
-    adds only the new days. A finished day is never redone, so stop short of days whose data is still to come.
+    Progress is marked per table and span, with a digest of all input that the span could see. So the same
+    call resumes after a stop, and after new uploads, OCR results or forms it redoes the spans from their
+    dates on. Either way it leaves what a fresh run would.
     """
-    if days_per_span is not None and days_per_span < 1:
+    if days_per_span < 1:
         raise ValueError("days_per_span must be at least 1")
     tables = Tables(spark, data_dir)
-    history = History(open_output(spark, output_dir) / "history")
-
     uploads = tables.menu_files.where(F.col("folder") == catalog.PDF_FOLDER)
     upload_days = map(date.fromisoformat, partition_values(uploads.withColumn("day", F.to_date("created_at")), "day"))
     in_force = {day + timedelta(days=age) for day in upload_days for age in range(catalog.SHEET_LOOKBACK_DAYS + 1)}
-    for first, last in history.spans(sorted(day for day in in_force if day <= (through or date.max)), days_per_span):
-        replay = Replay(tables, history, first, last, layout)
+    days = sorted(day for day in in_force if day <= (through or date.max))
+    spans = [(days[start], days[start : start + days_per_span][-1]) for start in range(0, len(days), days_per_span)]
+
+    history = History(open_output(spark, output_dir) / "history", [f"{first}_{last}" for first, last in spans])
+    history.clear_other_spans()
+    changes = _input_digests(tables, uploads, layout)
+    for count, (first, last) in enumerate(spans, 1):
+        so_far = History(history.location, history.spans[:count])
+        replay = Replay(tables, so_far, first, last, layout)
+        stamp = str(sum(digest for day, digest in changes if day is None or day <= last))
         for name in HISTORY_SCHEMAS:
-            if not history.has(name, first, last):
-                history.write(name, first, last, getattr(replay, name)())
+            if not so_far.has(name, stamp):
+                so_far.write(name, stamp, getattr(replay, name)())
     return history.ledger()
 
 
-@dataclass(frozen=True)
-class History:
-    """The rebuilt tables, each with a folder per span of days, and the markers of what is finished."""
+def _input_digests(tables: Tables, uploads: DataFrame, layout: str) -> list[Row]:
+    """For each day, a digest of the input that first matters then. It reads no body and no word's text."""
 
-    location: Location
+    def digests(rows: DataFrame, day: Column) -> DataFrame:
+        return rows.select(day.cast("date").alias("day"), F.xxhash64(F.to_json(F.struct("*"))).alias("digest"))
 
-    def spans(self, days: list[date], length: int | None) -> list[tuple[date, date]]:
-        """The spans that earlier calls began, then the rest of the sorted ``days``, ``length`` at a time."""
-        begun = [tuple(map(date.fromisoformat, name.split("_"))) for name in (self.location / "finished").children()]
-        rest = [day for day in days if not begun or day > begun[-1][1]]
-        length = length or max(len(rest), 1)
-        return begun + [(rest[start], rest[start : start + length][-1]) for start in range(0, len(rest), length)]
+    scanned = (
+        uploads.join(tables.ocr_words.groupBy("file_id").count(), "file_id", "left")
+        .join(tables.ocr_docs.select("file_id", "finished_at").distinct(), "file_id", "left")
+        .join(tables.sites, "site_id", "left")
+    )
+    parts = [
+        digests(scanned, F.col("created_at")),
+        digests(tables.order_forms, F.col("saved_at")),
+        digests(tables.holidays.select("holiday_date"), F.date_sub("holiday_date", HOLIDAY_REACH_DAYS)),
+        digests(boxes_of(tables.layout_boxes, layout), F.lit(None)),
+    ]
+    return reduce(DataFrame.union, parts).groupBy("day").agg(F.sum(F.col("digest").cast("decimal(28)"))).collect()
 
-    def has(self, name: str, first: date, last: date) -> bool:
-        """Whether a table is finished for a span."""
-        return (self.location / "finished" / f"{first}_{last}" / name).exists()
 
-    def write(self, name: str, first: date, last: date, rows: DataFrame) -> None:
-        """Store a table's rows for a span, then mark them finished."""
-        table = OutputTable(self.location / name / f"span={first}")
+@dataclass(frozen=True)
+class History:
+    """The rebuilt tables over some ``spans`` of days, with a folder for each, and the markers of what is finished."""
+
+    location: Location
+    spans: list[str]
+
+    def has(self, name: str, stamp: str) -> bool:
+        """Whether a table's last span is finished, for the input that ``stamp`` stands for."""
+        marker = self.location / "finished" / self.spans[-1] / name
+        return marker.exists() and marker.read_text() == stamp
+
+    def write(self, name: str, stamp: str, rows: DataFrame) -> None:
+        """Store a table's rows for the last span, then mark them finished."""
+        marker = self.location / "finished" / self.spans[-1] / name
+        marker.write_text("begun")
+        table = OutputTable(self.location / name / f"span={self.spans[-1]}")
         table.replace(rows.to(StructType.fromDDL(HISTORY_SCHEMAS[name])))
-        (self.location / "finished" / f"{first}_{last}" / name).touch()
+        marker.write_text(stamp)
+
+    def clear_other_spans(self) -> None:
+        """Empty the spans of earlier calls whose days are now divided differently."""
+        for span in set((self.location / "finished").children()) - set(self.spans):
+            other = History(self.location, [span])
+            for name, schema in HISTORY_SCHEMAS.items():
+                if not other.has(name, "cleared"):
+                    other.write(name, "cleared", literal_frame(self.location.spark, [], schema))
 
     def read(self, name: str) -> DataFrame:
-        """A table's rows of all spans so far."""
-        return OutputTable(self.location / name).read(StructType.fromDDL(HISTORY_SCHEMAS[name]))
+        """A table's rows of all these spans."""
+        rows = OutputTable(self.location / name).read(StructType.fromDDL(f"{HISTORY_SCHEMAS[name]}, span string"))
+        return rows.where(F.col("span").isin(self.spans)).drop("span")
 
     def ledger(self) -> DataFrame:
         """The ``row_count`` that each site and day added to each ``output``."""

@@ -77,6 +77,25 @@ def test_short_spans_and_a_stop_change_nothing(spark, two_menus, at_once, out, m
         assert history(spark, out, name) == history(spark, uninterrupted, name)
 
 
+def test_a_rerun_takes_in_new_uploads_and_forms_and_leaves_earlier_spans_alone(spark, data, out):
+    def upload(file_id, created, heading):
+        words = printed_menu(heading, {(week, day_no, 0): ("カレー", 450) for week in (0, 1) for day_no in (0, 3)})
+        data.add(menu_files=[pdf_file(file_id, created)], ocr_words=word_rows(file_id, words))
+
+    upload(1, "01-05", "1月9日")
+    upload(2, "04-20", "4月24日")
+    before = rows_of(history_backfill(spark, data.path, days_per_span=50, output_dir=out))
+    january = data_files(out / "history" / "sheets" / "span=2023-01-05_2023-04-23")
+
+    upload(3, "05-17", "5月22日")
+    data.add(order_forms=[form(1, "aki", "カレー")])
+    rerun = rows_of(history_backfill(spark, data.path, days_per_span=50, output_dir=out))
+
+    assert set(before) < set(rerun) and rerun == rows_of(history_backfill(spark, data.path))
+    assert set() < january < data_files(out)
+    assert len(history(spark, out, "reminders")) == 6
+
+
 def replay_site(sheets, lines):
     """One site's ledger, from its rebuilt sheets and its order lines, one day after the other."""
 
