@@ -9,6 +9,10 @@ from datetime import date, datetime
 CREATE_DATE = date(2023, 4, 26)
 RUN_DATE = date(2023, 4, 27)
 
+# The Monday on which that Thursday's orders are listed, and from when the daily cycle makes its own sheets.
+LIST_DATE = date(2023, 5, 1)
+CYCLE_CUTOVER = datetime(2023, 4, 17)
+
 # Where the first load of a merged table ends and the later arrivals begin.
 SHEET_CUTOVER = datetime(2023, 3, 1)
 FORM_CUTOVER = datetime(2023, 3, 2, 12)

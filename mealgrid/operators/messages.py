@@ -20,11 +20,13 @@ def report_text() -> Column:
     return chat.report_line(F.col("menu_date"), F.col("dish"), F.col("price"), F.col("portions"))
 
 
-def report_messages(report: DataFrame, sites: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One message per ``keys``, listing the counts by date and dish. ``channel`` may be null.
+def report_messages(report: DataFrame, sites: DataFrame, keys: Sequence[str], body: str | None = None) -> DataFrame:
+    """One message per ``keys``: any ``body`` text, then the counts by date and dish. ``channel`` may be null.
 
     A message gathers a week's counts, so it grows with the dishes named and not with the orders.
     """
     lines = collect_in_order(report_text(), ["menu_date", "dish"])
+    if body:
+        lines = F.array_prepend(lines, body)
     messages = report.groupBy(*keys).agg(chat.payload(chat.REPORT_HEADER, lines).alias("payload"))
     return messages.join(sites, "site_id", "left").select(*keys, "channel", "payload")

@@ -4,17 +4,26 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mealgrid import defaults
 from mealgrid.operators import extraction
 from mealgrid.operators.catalog import newest_pdfs
 from mealgrid.operators.documents import documents_of
 from mealgrid.operators.layout import STANDARD, boxes_of
+from mealgrid.operators.schedule import FLAG_COLUMNS
 from mealgrid.operators.sheets import from_sheet_columns, to_sheet_columns
+from mealgrid.sources.ocr_files import read_delivery_folder
 from mealgrid.sources.outputs import CSV, OutputTable, open_output
 from mealgrid.sources.storage import Location, materialize
 from mealgrid.sources.tables import Tables
 
+CREATED_SHEET_SCHEMA = (
+    "date date, name string, price smallint, weekday int, "
+    + "".join(f"`{flag}` string, " for flag in FLAG_COLUMNS)
+    + "site_id bigint, file_id bigint, slot int, run_date date, period string"
+)
+
 
 def create_menu(
     spark: SparkSession,
@@ -23,20 +32,25 @@ def create_menu(
     run_date: date = defaults.CREATE_DATE,
     layout: str = STANDARD,
     year_rule: str = "next_month",
+    delivery_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Turn each site's newest PDF of the last week into a dated, priced menu with its calendar.
 
     Writes ``monthly_menus``, as CSV with a folder per period, and ``rejected_pdfs``, which says why a
     chosen PDF gave no menu. Both are kept per run date. A site without a new PDF appears in neither.
+    With ``delivery_dir``, the OCR output comes from that folder of JSON files instead of ``ocr_docs``.
     """
     tables = Tables(spark, data_dir)
-    return create_from(tables, tables.menu_files, run_date, open_output(spark, output_dir), layout, year_rule)
+    deliveries = read_delivery_folder(spark, delivery_dir) if delivery_dir else tables.ocr_docs
+    output = open_output(spark, output_dir)
+    return create_from(tables, tables.menu_files, deliveries, run_date, output, layout, year_rule)
 
 
 def create_from(
     tables: Tables,
     files: DataFrame,
+    deliveries: DataFrame,
     run_date: date,
     output: Location,
     layout: str = STANDARD,
@@ -44,7 +58,7 @@ def create_from(
 ) -> DataFrame:
     """Do :func:`create_menu` for the part of the catalog in ``files``."""
     chosen = materialize(newest_pdfs(files, run_date).select("file_id", "site_id"))
-    documents = documents_of(chosen, tables.ocr_docs)
+    documents = documents_of(chosen, deliveries)
     scans = extraction.delivered_scans(documents, boxes_of(tables.layout_boxes, layout))
     scans = materialize(extraction.add_start_date(scans, F.lit(run_date), year_rule))
 
@@ -59,3 +73,8 @@ def write_sheets(menus: DataFrame, location: Location) -> DataFrame:
     table = OutputTable(location, CSV, "period", sort_by=["site_id", "file_id", "date", "slot"])
     written = table.replace(to_sheet_columns(menus, "site_id", "file_id", "slot", "period"))
     return from_sheet_columns(written).select(*extraction.MENU_COLUMNS)
+
+
+def read_created_sheets(output: Location) -> DataFrame:
+    """The menus that :func:`create_menu` has written to an output folder, each with its ``run_date``."""
+    return from_sheet_columns(OutputTable(output / "monthly_menus", CSV).read(StructType.fromDDL(CREATED_SHEET_SCHEMA)))

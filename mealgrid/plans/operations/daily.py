@@ -78,7 +78,7 @@ class Run:
 
 
 def _create(run: Run) -> None:
-    create_from(run.tables, run.at_due_sites(run.tables.menu_files), run.run_date, run.output)
+    create_from(run.tables, run.at_due_sites(run.tables.menu_files), run.tables.ocr_docs, run.run_date, run.output)
 
 
 def _update_this_week(run: Run) -> None:

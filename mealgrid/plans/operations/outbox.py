@@ -30,16 +30,21 @@ def reminder_outbox(
 
 
 def report_outbox(
-    spark: SparkSession, data_dir: str, *, week_start: date | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    week_start: date | None = None,
+    body: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Queue each site's weekly counts as one chat message, for all weeks or only ``week_start``.
 
     Adds to ``reports/outbox``, once per site and week. Reports of sites that have no channel are
-    listed in ``reports/no_channel``.
+    listed in ``reports/no_channel``. A ``body`` text stands between the header and the counts.
     """
     tables = Tables(spark, data_dir)
     report = report_from_tabs(in_week(tables.order_forms, week_start), in_week(tables.day_tabs, week_start))
-    messages = report_messages(report, tables.sites, SITE_WEEK)
+    messages = report_messages(report, tables.sites, SITE_WEEK, body)
     return queue_messages(messages, open_output(spark, output_dir) / "reports", "week_start")
 
 
@@ -52,5 +57,5 @@ def queue_messages(messages: DataFrame, folder: Location, occasion: str) -> Data
     keys = ["site_id", occasion]
     messages = materialize(messages)
     has_channel = F.col("channel").isNotNull()
-    OutputTable(folder / "no_channel").append_new(messages.where(~has_channel).drop("channel"), keys)
+    OutputTable(folder / "no_channel").append_new(messages.where(~has_channel).drop("channel"), keys, occasion)
     return OutputTable(folder / "outbox", partition_by=occasion).append_new(messages.where(has_channel), keys)
