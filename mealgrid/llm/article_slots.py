@@ -15,6 +15,8 @@ LITERAL_PAGES = 3
 MENU_LINK_SHARE = 0.6
 # A container's text counts so many times over if the page's title stands in it or just before it.
 TITLE_BONUS = 3
+# So many slots, such as a byline and a date, may stand between the two.
+TITLE_DISTANCE = 3
 
 # Elements that are kept or dropped whole, as one item of an article.
 ITEMS = PROSE | {"ul", "ol", "dl", "figure", TEXT, LINKS}
@@ -65,7 +67,7 @@ def _strip_furniture(pattern: Pattern, in_article: bool) -> None:
             kept += [inner for inner in part.walk() if inner.tag in HEADINGS]
         elif part.role in UNWANTED:
             continue
-        elif part.tag in HEADINGS or part.tag in ("th", "dt"):
+        elif part.tag in ("h1", "th", "dt"):
             kept.append(part)
         elif not _is_menu(part, pattern) and not _is_literal(part):
             _strip_furniture(part, in_article or part.role in ("article", "main"))
@@ -75,8 +77,9 @@ def _strip_furniture(pattern: Pattern, in_article: bool) -> None:
 
 
 def _is_menu(part: Pattern, parent: Pattern) -> bool:
-    is_judged_alone = part.tag in ITEMS and parent.tag not in ITEMS and parent.tag not in ("li", "dd")
-    return is_judged_alone and part.link_chars > MENU_LINK_SHARE * part.chars
+    """Whether an item is mostly links. Headings and plain paragraphs never are menus, and a list is judged whole."""
+    is_judged = part.tag in ITEMS - HEADINGS and part.label != "p" and parent.tag not in ITEMS | {"li", "dd"}
+    return is_judged and part.link_chars > MENU_LINK_SHARE * part.chars
 
 
 def _is_literal(part: Pattern) -> bool:
@@ -91,6 +94,11 @@ def _containers(path: Path) -> Iterator[Path]:
             yield from _containers((*path, part))
 
 
+def _ungrouped(pattern: Pattern) -> Iterator[Pattern]:
+    for part in pattern.parts:
+        yield from _ungrouped(part) if part.label == GROUP else [part]
+
+
 def _slots(pattern: Pattern) -> list[Pattern]:
     return [part for part in pattern.walk() if part.label in (TEXT, LINKS)]
 
@@ -104,12 +112,10 @@ def _own_text(container: Pattern) -> float:
         return sum(map(prose, part.parts)) if part.parts else part.chars - part.link_chars
 
     def own(part: Pattern) -> int:
-        if part.label == GROUP:
-            return sum(map(own, part.parts))
         return prose(part) if (part.tag in ITEMS or part.repeated) and not _holds_records(part) else 0
 
     if container.own_text is None:
-        container.own_text = sum(map(own, container.parts)) / container.instances
+        container.own_text = sum(map(own, _ungrouped(container))) / container.instances
     return container.own_text
 
 
@@ -124,31 +130,37 @@ def _holds_records(pattern: Pattern) -> bool:
 
 
 def _title(path: Path) -> list[Pattern]:
-    """The main heading among the container's own parts, or else one with at most two slots between them."""
+    """The main heading among the container's parts or shortly before it, unless that is the site's name."""
     own = [part for part in path[-1].parts if part.tag == "h1"]
     if own:
         return own
     between = 0
     for parent, child in zip(path[-2::-1], path[:0:-1], strict=True):
-        earlier = [part for sibling in parent.parts[: parent.parts.index(child)] for part in sibling.walk()]
-        for part in reversed(earlier):
-            if part.tag == "h1":
-                return [] if any(map(_is_literal, _slots(part))) else [part]
-            between += bool(part.blocks) + 2 * part.repeated
-            if between > 3:
-                return []
+        for sibling in reversed(parent.parts[: parent.parts.index(child)]):
+            for part in reversed(list(sibling.walk())):
+                if part.tag == "h1":
+                    is_anothers = sibling.role == "article" or any(map(_is_literal, _slots(part)))
+                    return [] if is_anothers else [part]
+                between += bool(part.blocks) + 2 * part.repeated
+                if between > TITLE_DISTANCE:
+                    return []
     return []
 
 
 def _article(path: Path) -> list[Pattern]:
-    """The declared article around the chosen container, or else the container and its like-named siblings."""
+    """The declared article around the chosen container, or else the container and what belongs with it.
+
+    That is its like-named siblings, and the paragraphs and sections that stand beside the title.
+    """
     core = path[-1]
     declared = [part for part in path if part.role == "article"]
-    siblings = [part for part in path[-2].parts if part.label == core.label != core.tag] if len(path) > 1 else []
-    roots = declared[:1] or siblings or [core]
+    namesakes = [part for parent in path[-2:-1] for part in parent.parts if part.label == core.label != core.tag]
+    titled = [outer for outer in path[1:-1] if any(title in outer.parts for title in _title(path))]
+    beside_title = [part for outer in titled for part in _ungrouped(outer) if part.tag in ITEMS | {"section"}]
+    roots = declared[:1] or [core, *namesakes, *beside_title]
 
     def without_comments(part: Pattern) -> Iterator[Pattern]:
-        if part in path or part in roots or part.label == GROUP:
+        if part in path or part in namesakes or part.label == GROUP:
             for inner in part.parts:
                 yield from without_comments(inner)
         elif not _holds_records(part) and all(inner.tag != "article" for inner in part.walk()):

@@ -16,6 +16,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p pre blockquote figcaption caption address summary".split())
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button".split())
 BREAKS = frozenset({"br", "hr"})
+VOID = frozenset("area base col embed img input link meta source track wbr".split())
+FRAME = frozenset({"html", "head", "body"})
 BLOCKS = (
     PROSE
     | FURNITURE_TAGS
@@ -42,6 +44,12 @@ FURNITURE_WORDS = re.compile(
     r"|dialog|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|comments?|commentlist"
     r"|disqus|discussion|replies|reply|respond|responses"
 )
+# Headings that announce such a part where its markup does not.
+FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|responses|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|leave a (?:comment|reply)|(?:related|recent|popular) (?:articles|posts|stories)|advertisement|share this:?",
+    re.IGNORECASE,
+)
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -53,7 +61,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Names such as has-sidebar or tag-social describe an element, but do not say what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:tag|category)[-_]\S*|\b(?:has|with|without|no|and)[-_]\S*")
+# Generated names such as x4ad2 spell words only by chance.
+_GENERATED = re.compile(r"(?<![a-zA-Z\d])[a-zA-Z\d]*?\d[a-zA-Z][a-zA-Z\d]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAMING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -96,18 +107,22 @@ class _Reader:
         self.pieces: list[str] = []
         self.link_chars = 0
         self.link_depth = 0
+        # The inline furniture that is open, such as a hidden span: its tag, once more for each such tag within it.
+        self.muted: list[str] = []
 
     def add_text(self, raw: str) -> None:
+        if self.muted:
+            return
         self.pieces.append(html.unescape(raw))
         if self.link_depth:
             self.link_chars += len(self.pieces[-1].strip())
 
     def add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
-        if tag == "a":
-            self.link_depth = len(self.open) if not is_end and "href" in attributes.lower() else 0
-        elif tag in BREAKS:
+        if tag in BREAKS:
             self.pieces.append(" ")
-        elif tag in BLOCKS:
+        elif tag not in BLOCKS:
+            self._inline(tag, is_end, attributes)
+        else:
             self._end_block()
             if is_end:
                 self._close(HEADINGS if tag in HEADINGS else {tag}, ())
@@ -126,6 +141,17 @@ class _Reader:
                 element.role = "" if element.has_title and holds_most else element.role
         return page
 
+    def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
+        if tag == "a":
+            self.link_depth = len(self.open) if not is_end and "href" in attributes.lower() else 0
+        if self.muted[:1] == [tag]:
+            self.muted = self.muted[1:] if is_end else [*self.muted, tag]
+        elif not self.muted and tag not in VOID | FRAME and _NAMING.search(attributes) and attributes[-1] != "/":
+            # Within a sentence or a listing, a name like "comment" is about the words and not the page.
+            role, is_alone = _element(tag, attributes).role, self.open[-1].tag not in PROSE
+            if role == "hidden" or role == "furniture" and is_alone:
+                self.muted = [tag]
+
     def _start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "p" or self.open[-1].tag in HEADINGS:
             self._close_to(len(self.open) - 1)
@@ -157,7 +183,10 @@ class _Reader:
             kind, links = LINKS if is_links else TEXT, min(self.link_chars, len(text))
             self._append(Element(kind, kind, block=len(self.blocks), chars=len(text), link_chars=links))
             self.blocks.append(text)
-        self.pieces, self.link_chars = [], 0
+            if self.open[-1].tag in HEADINGS - {"h1"} and FURNITURE_HEADING.fullmatch(text):
+                *_, box, heading = self.open
+                (heading if box.children or box.role or box.tag == "body" else box).role = "furniture"
+        self.pieces, self.link_chars, self.muted = [], 0, []
 
     def _append(self, child: Element) -> None:
         parent = self.open[-1]
@@ -174,7 +203,8 @@ def _element(tag: str, attributes: str) -> Element:
 
     values = {name.lower(): "".join(spellings) for name, *spellings in _ATTRIBUTE.findall(attributes)}
     classes, name, declared = (values.get(key, "") for key in ("class", "id", "role"))
-    words = _NAME_WORD.findall(_MODIFIER.sub("", f"{classes} {'' if tag in HEADINGS else name} {declared}"))
+    naming = _MODIFIER.sub("", f"{classes} {'' if tag in HEADINGS else name} {declared}")
+    words = _NAME_WORD.findall(_GENERATED.sub("", naming))
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         role = "hidden"
     elif "main" in (tag, declared):

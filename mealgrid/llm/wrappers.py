@@ -161,7 +161,7 @@ def are_alike(left: Pattern, right: Pattern) -> bool:
     """Whether two parts have the same tag and can begin the same way."""
     if left.label != right.label or left.role != right.role:
         return False
-    if left.role or not left.parts or not right.parts:
+    if left.role not in ("", "article") or not left.parts or not right.parts:
         return True
     return any(are_alike(one, other) for one in _openers(left) for other in _openers(right))
 
@@ -179,7 +179,7 @@ def _openers(pattern: Pattern) -> Iterator[Pattern]:
         yield part
         if part.label == GROUP:
             yield from _openers(part)
-        if not part.optional and not part.role:
+        if not part.optional and part.role not in ("furniture", "hidden"):
             return
 
 
