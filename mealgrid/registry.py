@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,15 +14,22 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """Every public function in ``plans`` and ``streaming`` that takes ``spark`` and ``data_dir``."""
+    """The jobs of all modules in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, member in vars(import_module(found.name)).items():
-                if _is_job(member) and member.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = member
+            jobs |= jobs_in(import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take ``spark`` and ``data_dir``."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if _is_job(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def _is_job(member: object) -> bool:
     return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]

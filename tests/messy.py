@@ -16,6 +16,7 @@ DISHES = ["日替わり弁当", "チキンカレー弁当", "さば味噌煮セ
 ODD_NAMES = [None, "", " ", "日替わり弁", "日替り弁当 ", "beefstew", "チキンカレ一弁当", 'a,"b"\r\nc\\', "丼"]
 ODD_PRICES = ["", "1,000", "４８０", "4.5", " 450", "450\n", "+450", "-5", "32768", "-32768", "007", "45O"]
 ODD_DATES = ["", "2023-02-30", "2023-5-1", "2023/05/01", " 2023-05-01", "2023-05-01T09", "2023-05-01　", None]
+TITLES = ["献立表", "献立表", "5月献立表", ""]
 HEADINGS = ["5月1日", "05月01日", "4月27日", "4月24日", "12月25日", "2月29日", "５月1日", "5月1日|", "13月1日"]
 
 # Moments on and around the edges of the look-back windows, and one that New York's clocks skip.
@@ -97,7 +98,7 @@ def _scan(rng):
 
 
 def _words(rng):
-    scans = {file_id: _scan(rng) for file_id in range(0, 14)}
+    scans = {file_id: [(1, TITLES[file_id % 4], 0.5, 0.07), *_scan(rng)] for file_id in range(0, 14)}
     scans |= {14: scans[1], 15: [(1, "ab", 0.5, 0.05), (1, "c", 0.4, 0.1)], 16: [(1, "a", 0.5, 0.5), (1, "bc", 0, 0)]}
     return [
         row
