@@ -91,11 +91,12 @@ def target_texts(text: Column, loss_spans: Column) -> Column:
 def _stretches(turns: DataFrame, length: int, history: int) -> DataFrame:
     """One row per ``length`` tokens of a conversation: its turns, the history before them and the system turn."""
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
-    summed = running_total(turns, ["conv_id"], order, F.col("tokens"), "end")
+    hot = hot_keys(turns, ["conv_id"])
+    summed = running_total(turns, ["conv_id"], order, F.col("tokens"), "end", hot)
     start = F.col("end") - F.col("tokens")
     turn = F.struct(start.alias("start"), "end", "role", "text")
     system = F.max(F.when((start == 0) & (F.col("role") == "system"), turn))
-    summed = add_group_aggregates(summed, ["conv_id"], hot_keys(turns, ["conv_id"]), system=system)
+    summed = add_group_aggregates(summed, ["conv_id"], hot, system=system)
 
     needed_by = F.sequence(F.floor(start / length), F.floor((start + history) / length))
     return (

@@ -64,6 +64,8 @@ _MODIFIER = re.compile(r"(?<!\S)(?:tag|category)[-_]\S*|\b(?:has|with|without|no
 # Generated names such as x4ad2 spell words only by chance.
 _GENERATED = re.compile(r"(?<![a-zA-Z\d])[a-zA-Z\d]*?\d[a-zA-Z][a-zA-Z\d]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAMING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -113,7 +115,7 @@ class _Reader:
     def add_text(self, raw: str) -> None:
         if self.muted:
             return
-        self.pieces.append(html.unescape(raw))
+        self.pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
         if self.link_depth:
             self.link_chars += len(self.pieces[-1].strip())
 

@@ -1,14 +1,15 @@
 """Each operator with its production settings, as a job over the whole tables of a data folder.
 
-``documents``  doc_id, text, source          ``labels``      doc_id, quality, toxic
-``pages``      page_id, url, html            ``benchmark``   item_id, text
-``embeddings`` vec_id, embedding
+``documents``   doc_id, text, source      ``labels``         doc_id, quality, toxic
+``pages``       page_id, url, html        ``benchmark``      item_id, text
+``embeddings``  vec_id, embedding         ``conversations``  conv_id, turn, role, text
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.llm import mixing
+from mealgrid.llm.chat import format_windows
 from mealgrid.llm.decontamination import mark_contamination
 from mealgrid.llm.frames import attach, read_table
 from mealgrid.llm.html_extraction import extract_main_text
@@ -50,9 +51,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str, *, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """Score every document for quality. The labels of a quarter of them are held out, to measure the model by."""
-    scored = read_table(spark, data_dir, "documents").select(
-        "doc_id", _is_held_out().alias("held_out"), fit_quality_model(spark, data_dir).score("text").alias("score")
-    )
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -120,10 +121,14 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnsRenamed({"start": "span_start", "end": "span_end"})
 
 
-def fit_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """Train the classifier on the folder's labelled documents, except for those held out."""
-    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    return train_classifier(read_table(spark, data_dir, "documents"), labels)
+def chat_windows(spark: SparkSession, data_dir: str, *, budget: int = 1024, history: int = 256) -> DataFrame:
+    """Format every conversation as training windows of at most ``budget`` tokens, with their loss masks."""
+    return format_windows(read_table(spark, data_dir, "conversations"), budget=budget, history=history)
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Train the classifier on the labelled documents, except for those held out."""
+    return train_classifier(docs, labels.where(~_is_held_out()))
 
 
 def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
