@@ -20,7 +20,8 @@ from mealgrid.sources.storage import materialize_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labelled documents, rejects. A null text counts as empty."""
-    return keep_good(docs, fit_quality_model(spark, sf_dir), QUALITY_THRESHOLD)
+    model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return keep_good(docs, model, QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
