@@ -9,7 +9,7 @@ and a last pass keeps the candidates that reach it.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,8 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, *, block_byt
         vectors = _matrix(table["vector"].combine_chunks(), width, float if query_norm * norm < 2**52 else np.int64)
         block = QueryBlock(table["vec_id"].to_numpy(), vectors, k)
         results.append(materialize_table(_best(block, candidates, _kth_scores(block, candidates, norm))))
-    return reduce(DataFrame.union, results)
+    files = [path for result in results for path in result.inputFiles()]
+    return queries.sparkSession.read.schema(results[0].schema).parquet(*files)
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,8 @@ def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callabl
     def in_chunks(*columns):
         return pa.concat_arrays([compute(*(texts[rows] for texts in columns)) for rows in chunks(*columns)])
 
-    return F.arrow_udf(in_chunks, result_type)
+    function = F.arrow_udf(in_chunks, result_type)
+    return lambda *texts: function(*((F.col(text) if isinstance(text, str) else text).cast("string") for text in texts))
 
 
 def chunks(*columns: pa.Array) -> Iterator[slice]:
