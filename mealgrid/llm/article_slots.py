@@ -13,6 +13,8 @@ from mealgrid.llm.wrappers import GROUP, VARIES, Pattern, align, are_alike
 # A text is part of the template if it is the same on so many pages, which are not copies of each other.
 LITERAL_PAGES = 3
 MENU_LINK_SHARE = 0.6
+# A record, such as a comment, opens with a name or a date that is shorter than this.
+LABEL_CHARS = 50
 # A container's text counts so many times over if the page's title stands in it or just before it.
 TITLE_BONUS = 3
 # So many slots, such as a byline and a date, may stand between the two.
@@ -60,14 +62,14 @@ def _adopt_evidence(page: Pattern, wrapper: Pattern) -> None:
 
 
 def _strip_furniture(pattern: Pattern, in_article: bool) -> None:
-    """Remove declared furniture, menus and the template's fixed texts."""
+    """Remove declared furniture, menus and the template's fixed texts, but no plain prose of a declared article."""
     kept = []
     for part in pattern.parts:
         if part.role == "furniture" and in_article and "head" in part.label:
             kept += [inner for inner in part.walk() if inner.tag in HEADINGS]
         elif part.role in UNWANTED:
             continue
-        elif part.tag in ("h1", "th", "dt"):
+        elif part.tag in ("h1", "th", "dt") or in_article and part.label == TEXT and pattern.label in PROSE | {"li"}:
             kept.append(part)
         elif not _is_menu(part, pattern) and not _is_literal(part):
             _strip_furniture(part, in_article or part.role in ("article", "main"))
@@ -122,9 +124,14 @@ def _own_text(container: Pattern) -> float:
 def _holds_records(pattern: Pattern) -> bool:
     """Whether it repeats a box of several fields, like a name and a comment. A section opens with a heading instead."""
 
-    def is_record(part: Pattern) -> bool:
-        is_box = part.tag in ("div", "li", "section", "article") and len(_slots(part)) > 1
-        return is_box and part.repeated and part.parts[0].label not in ("h2", "h3", "p", TEXT)
+    def is_record(box: Pattern) -> bool:
+        if not box.repeated or box.tag not in ("div", "li", "article"):
+            return False
+        while len(box.parts) == 1:
+            box = box.parts[0]
+        opener, *fields = list(_ungrouped(box)) or [box]
+        is_label = opener.tag not in ITEMS or opener.chars < LABEL_CHARS * opener.instances
+        return is_label and opener.tag not in ("h2", "h3") and any(part.tag not in ("ul", "ol") for part in fields)
 
     return any(map(is_record, pattern.walk()))
 
