@@ -29,22 +29,19 @@ STRICT_JSON = {
 }
 
 
-def repeated_files(deliveries: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The files that came more than once or are ``known`` already: their ``deliveries``, and any ``kept_id``."""
+def distinct_documents(deliveries: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Each ``file_id`` that is not ``known`` already, once, with its number of ``deliveries``.
+
+    Repeats are found from the id columns alone, and dropped where they are stored. Bodies are shuffled
+    only if their files are too few to keep all cores parsing, or the repeats too many to broadcast.
+    """
     counts = deliveries.groupBy("file_id").agg(F.count("*").alias("deliveries"), F.min("delivery_id").alias("kept_id"))
     if known is not None:
-        marked = counts.join(known.select("file_id", F.lit(True).alias("is_known")), "file_id", "left")
-        counts = marked.withColumn("kept_id", F.when(F.isnull("is_known"), F.col("kept_id"))).drop("is_known")
-    return materialize(counts.where((F.col("deliveries") > 1) | F.isnull("kept_id")))
-
+        counts = counts.join(known.select("file_id", F.lit(True).alias("is_known")), "file_id", "left")
+        counts = counts.withColumn("kept_id", F.when(F.isnull("is_known"), F.col("kept_id"))).drop("is_known")
+    repeats = materialize(counts.where((F.col("deliveries") > 1) | F.isnull("kept_id")))
 
-def distinct_documents(deliveries: DataFrame, repeats: DataFrame | None = None) -> DataFrame:
-    """Each ``file_id`` once, with its number of ``deliveries``, so that a repeat is not parsed again.
-
-    The ``repeats`` are found from the id columns alone, and dropped where they are stored. Bodies are
-    shuffled only if their files are too few to keep all cores parsing, or the repeats too many to broadcast.
-    """
-    marked = deliveries.join(broadcast_if_small(repeats or repeated_files(deliveries)), "file_id", "left")
+    marked = deliveries.join(broadcast_if_small(repeats), "file_id", "left")
     documents = marked.where(F.isnull("deliveries") | (F.col("kept_id") == F.col("delivery_id")))
     documents = documents.drop("delivery_id", "kept_id").fillna({"deliveries": 1})
     return spread(documents, ["file_id"]) if has_few_splits(deliveries) else documents

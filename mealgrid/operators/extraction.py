@@ -101,11 +101,11 @@ def scheduled_menus(scans: DataFrame, holidays: DataFrame, *extra: str) -> DataF
     return add_calendar(dishes, holidays).select(*MENU_COLUMNS, *extra)
 
 
-def scan_outcomes(scans: DataFrame) -> DataFrame:
+def scan_outcomes(scans: DataFrame, *extra: str) -> DataFrame:
     """For each delivered, dated scan, the first ``reason`` why it gives no menu; null if it gives one."""
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col("start_date").isNull(), "bad_heading")
         .when(F.size("dishes") == 0, "no_open_day")
     )
-    return scans.select("site_id", "file_id", "heading", reason.alias("reason"))
+    return scans.select("site_id", "file_id", "heading", reason.alias("reason"), *extra)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from mealgrid.functions.dates import monday_of, seconds_between
 from mealgrid.operators import extraction
 from mealgrid.operators.catalog import PDF_FOLDER
-from mealgrid.operators.documents import distinct_documents, repeated_files
+from mealgrid.operators.documents import distinct_documents
 from mealgrid.operators.layout import STANDARD, boxes_of
 from mealgrid.operators.menus import DISH, merge_versions
 from mealgrid.operators.sheets import site_rows
@@ -19,7 +19,7 @@ from mealgrid.streaming.runner import catch_up
 
 OCR_TIME_LIMIT_SECONDS = 420
 
-SEEN_SCHEMA = "file_id bigint, batch bigint, finished_week date"
+SEEN_SCHEMA = "file_id bigint, finished_week date"
 
 
 def incremental_ingest(
@@ -37,16 +37,19 @@ def incremental_ingest(
     seen = MergedTable(folder / "seen", StructType.fromDDL(SEEN_SCHEMA), _each_once, "finished_week")
 
     def ingest(deliveries: DataFrame, batch_id: int) -> None:
-        ids = materialize(deliveries.drop("body"))
-        seen_before = seen.read(partition_values(ids, "finished_week")).where(F.col("batch") < batch_id)
-        documents = distinct_documents(deliveries, repeated_files(ids, seen_before))
+        known = None
+        if batch_id > 0:
+            # A batch's ids are entered by the next one, so that a replay does not take them for repeats.
+            seen.merge(OutputTable(folder / "documents" / f"batch={batch_id - 1}").read(seen.schema), batch_id)
+            known = seen.read(partition_values(deliveries, "finished_week"))
+        documents = distinct_documents(deliveries, known)
         scans = extraction.delivered_scans(documents, boxes_of(tables.layout_boxes, layout))
         scans = materialize(extraction.add_start_date(scans, F.to_date("finished_at")))
 
         batch = f"batch={batch_id}"
         OutputTable(folder / "menus" / batch).replace(extraction.scheduled_menus(scans, tables.holidays))
-        write_with_quarantine(extraction.scan_outcomes(scans), F.isnotnull("reason"), folder / "documents" / batch)
-        seen.merge(scans.select("file_id", F.lit(batch_id).cast("bigint").alias("batch"), "finished_week"), batch_id)
+        outcomes = extraction.scan_outcomes(scans, "finished_week")
+        write_with_quarantine(outcomes, F.isnotnull("reason"), folder / "documents" / batch)
 
     catch_up(tables.stream("ocr_docs").select("*", delivery_id(), _finished_week()), ingest, folder)
     return OutputTable(folder / "menus").read(StructType.fromDDL(extraction.MENU_SCHEMA))
