@@ -32,6 +32,8 @@ from mealgrid.sources.storage import materialize_table
 
 # In sizing a tile a text counts for so many shingles more, which bounds its rows as well.
 TILE_ROW_COST = 250
+# A tier spans this ratio of sizes, so that a long text is not grouped with every short one that it quotes.
+TIER_RATIO = 4.0
 # Bounds are widened by this much, so that rounding never rules out a pair right at the threshold.
 ROUNDING = 1e-6
 
@@ -105,13 +107,13 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     texts = materialize_table(docs.join(ids, "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text")))
 
     verdicts = _verify(members, texts, likeness)
-    doubtful = texts.join(_unsettled(members, verdicts), "doc_id", "semi")
+    doubtful = materialize_table(texts.join(_unsettled(members, verdicts), "doc_id", "semi"))
     groups = materialize_table(_rare_shingle_groups(doubtful, likeness))
-    verdicts = verdicts.union(_verify(groups.join(verdicts, ["pivot", "doc_id"], "anti"), texts, likeness))
+    verdicts = verdicts.union(_verify(groups.join(verdicts, ["pivot", "doc_id"], "anti"), doubtful, likeness))
 
     links = verdicts.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     classes = materialize_table(label_components(texts.select("doc_id"), "doc_id", links))
-    classes = label_components(classes, "component", _remaining_links(groups, classes, texts, likeness))
+    classes = label_components(classes, "component", _remaining_links(groups, classes, doubtful, likeness))
     named = join_group_summary(classes, "component", "doc_id", F.min("doc_id").alias("class_id"))
 
     copies = join_group_summary(sketches.drop("buckets"), "digest", "doc_id", F.min("doc_id").alias("original"))
@@ -141,8 +143,10 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 def _verify(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``pivot``, ``doc_id`` and ``linked``, once for each pair however many buckets it shares."""
     pairs = members.select("pivot", "doc_id").where(F.col("pivot") != F.col("doc_id")).distinct()
-    both = salted_lookup(pairs.join(texts, "doc_id"), texts.toDF("pivot", "pivot_text"), "pivot", "doc_id")
-    linked = text_function(likeness.are_linked, "boolean")("pivot_text", "text")
+    # Both sides rename both columns, so that their plans are equal and Spark shuffles the texts only once.
+    with_own = pairs.join(texts.toDF("member", "member_text"), F.col("doc_id") == F.col("member"))
+    both = salted_lookup(with_own, texts.toDF("pivot", "pivot_text"), "pivot", "doc_id")
+    linked = text_function(likeness.are_linked, "boolean")("pivot_text", "member_text")
     return materialize_table(both.select("pivot", "doc_id", linked.alias("linked")))
 
 
@@ -156,15 +160,20 @@ def _unsettled(members: DataFrame, verdicts: DataFrame) -> DataFrame:
 def _rare_shingle_groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``pivot`` and ``doc_id``, such that any two linked texts appear under a common pivot.
 
-    Put all shingles in one order, rarest first. Two texts can share no more than either has left from
-    their first common shingle on. That bounds the size of the partners that a text can find there.
+    Texts are taken in overlapping tiers of size, with each tier's shingles in one order, rarest first. Two texts
+    can share no more than either has left from their first common shingle on, which bounds the size of the
+    partners that a text can find there. ``has_company`` says whether those may be others than the pivot.
     """
-    listed = texts.select("doc_id", text_function(likeness.shingles, "array<bigint>")("text").alias("shingles"))
-    held = listed.select("doc_id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
-    shared = join_group_summary(held, "shingle", "doc_id", F.count("*").alias("holders"), having=F.col("holders") > 1)
-
     size, left = F.col("size"), F.col("left")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "shingle")
+    tiers = F.sequence(*(F.floor(F.log(TIER_RATIO, bound)) for bound in (size, size / likeness.threshold + 1)))
+    held = (
+        texts.select("doc_id", text_function(likeness.shingles, "array<bigint>")("text").alias("shingles"))
+        .select("doc_id", F.size("shingles").alias("size"), F.explode_outer("shingles").alias("shingle"))
+        .withColumn("tier", F.explode(tiers))
+        .withColumn("shingle", F.xxhash64("tier", "shingle"))
+    )
+    shared = join_group_summary(held, "shingle", "doc_id", F.count("*").alias("holders"), having=F.col("holders") > 1)
+    commonest_first = Window.partitionBy("doc_id", "tier").orderBy(F.desc("holders"), "shingle")
     rare = shared.withColumn("left", F.row_number().over(commonest_first))
     rare = rare.where(left + ROUNDING >= likeness.threshold * size)
 
@@ -172,12 +181,14 @@ def _rare_shingle_groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
     summary = typical, F.min(size).alias("smallest"), F.count("*").alias("members")
     grouped = join_group_summary(rare, "shingle", "doc_id", *summary, having=F.col("members") > 1)
     largest_partner = left * (1 + 1 / likeness.threshold) - size
-    return grouped.where(largest_partner + ROUNDING >= F.col("smallest")).select("pivot", "doc_id").distinct()
+    hopeful = grouped.where(largest_partner + ROUNDING >= F.col("smallest"))
+    return hopeful.groupBy("pivot", "doc_id").agg((F.max("members") > 2).alias("has_company"))
 
 
 def _remaining_links(groups: DataFrame, classes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links ``a`` and ``b`` between the classes that still meet under a pivot."""
-    rows = salted_lookup(groups.join(classes, "doc_id"), classes.toDF("pivot", "home"), "pivot", "doc_id")
+    members = groups.where(F.col("has_company") & (F.col("doc_id") != F.col("pivot")))
+    rows = salted_lookup(members.join(classes, "doc_id"), classes.toDF("pivot", "home"), "pivot", "doc_id")
     # A shingle takes two bytes of text at the least.
     costs = texts.select("doc_id", (F.octet_length("text") / 2 + TILE_ROW_COST).alias("cost"))
     is_outsider = F.col("component") != F.col("home")
