@@ -1,8 +1,9 @@
 """Learning each design's grid of boxes from where its scans put their dishes.
 
 The peaks of the prices' x are the columns, and those of their y the rows. A peak is real if two documents
-show it and no higher one is nearer than the design's pitch allows. So a page that few scans have is found,
-while the echo of a row in shifted scans is not. The printed dates then say which day each cell is for.
+show it and no higher one is nearer than the design's pitch allows, so a page that few scans have is found.
+Crooked scans would add echoes of the outer rows, so the peaks are taken a second time from the straight
+scans alone. The printed dates then say which day each cell is for.
 Everything is reduced to histograms in thousandths of the page, and nothing leaves Spark.
 """
 
@@ -16,6 +17,8 @@ from mealgrid.sources.storage import materialize
 SMOOTHING = 3
 # Peaks are at least this share of the pitch apart.
 PEAK_DISTANCE = 0.75
+LEAST_COLUMN_PITCH = 100
+STRAIGHT_SHARE = 0.9
 # Without printed dates, columns are days, and a gap of more than this many rows lies between weeks.
 WEEK_GAP_ROWS = 2
 # A box reaches this far from its words, or half a row if that is less.
@@ -31,9 +34,8 @@ def discover_boxes(dishes: DataFrame, designs: DataFrame) -> DataFrame:
     firsts = dishes.groupBy("file_id").agg(F.min_by("printed", "word_seq").alias("first"))
     documents = materialize(designs.join(firsts, "file_id"))
     dishes = materialize(lookup_join(dishes, documents, ["file_id"]))
-    columns = _peaks(dishes, ["design"], "x", F.greatest("column_pitch", F.lit(100)), "column")
-    rows = _peaks(dishes, ["design", "page"], "y", F.col("row_pitch"), "row")
-    snapped = _snap(_snap(dishes, columns, "x", "column"), rows, "y", "row")
+    _, roughly = _on_grid(dishes)
+    rows, snapped = _on_grid(lookup_join(dishes, _straight_documents(dishes, roughly), ["file_id"], "left_semi"))
 
     pitches = documents.select("design", "row_pitch").distinct()
     spans = _name_spans(snapped).join(pitches, "design")
@@ -46,6 +48,21 @@ def _reach() -> Column:
     return F.least(F.col("row_pitch") / 2, F.lit(MAX_REACH))
 
 
+def _on_grid(dishes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of each design's pages, and the dishes with the ``column`` and ``row`` that they stand in."""
+    columns = _peaks(dishes, ["design"], "x", F.greatest("column_pitch", F.lit(LEAST_COLUMN_PITCH)), "column")
+    rows = _peaks(dishes, ["design", "page"], "y", F.col("row_pitch"), "row")
+    return rows, _snap(_snap(dishes, columns, "x", "column"), rows, "y", "row")
+
+
+def _straight_documents(dishes: DataFrame, snapped: DataFrame) -> DataFrame:
+    """The documents that are neither shifted nor tilted: nearly all their dishes lie close to a peak."""
+    distance = F.greatest(F.abs(F.col("x") - F.col("column")), F.abs(F.col("y") - F.col("row")))
+    close = snapped.where(distance <= _reach() / 2).groupBy("file_id").agg(F.count("*").alias("close"))
+    counted = dishes.groupBy("file_id").count().join(close, "file_id")
+    return materialize(counted.where(F.col("close") >= STRAIGHT_SHARE * F.col("count")).select("file_id"))
+
+
 def _peaks(dishes: DataFrame, keys: list[str], axis: str, pitch: Column, name: str) -> DataFrame:
     """For each value of ``keys``, the array ``name`` of the places along ``axis`` at which prices line up."""
     near = dishes.withColumn("place", F.explode(F.sequence(F.col(axis) - SMOOTHING, F.col(axis) + SMOOTHING)))

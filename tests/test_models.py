@@ -233,6 +233,9 @@ def test_each_design_of_a_mixed_archive_gets_its_own_layout_with_its_rare_pages(
         rows += word_rows(file_id, [(page, text, x + dx, y + dy) for page, text, x, y in words])
         planted["discovered_2" if is_new else "discovered"] |= {(file_id, *at, *dish) for at, dish in dishes.items()}
 
+    # Two tilted scans, whose rows slope down into the place of the next.
+    rows += [row for n in (70, 71) for row in word_rows(n, [(page, text, x, y + x / 40) for page, text, x, y in words])]
+
     boxes = predictions.layout_discovery(spark, data.add(ocr_words=rows)).drop("words")
     sizes = boxes.where("field = 'price'").groupBy("layout").count()
     assert rows_of(sizes) == [("discovered", 100), ("discovered_2", 48)]
