@@ -25,21 +25,16 @@ RING_BITS = 62
 SECTOR_SHIFT = RING_BITS - 12
 
 # Single rows arrive in so many waves, so that a shard's overflow comes from all its arcs alike.
-WAVES = 16
-# A larger group is cut into several cells, and so over several tasks.
-ROWS_PER_CELL = 1_000_000
+WAVES = 4
+# A group with more than this share of all rows is cut into several cells, and so over several tasks.
+CELL_SHARE = 1 / 10_000
+LEAST_CELL_ROWS = 100
 
 CELL = "struct<wave: int, arc: int, part: int>"
 
 
 def assign_shards(
-    docs: DataFrame,
-    shards: int,
-    *,
-    group: str | None = None,
-    slack: float = 0.0,
-    virtual_nodes: int = 128,
-    rows_per_cell: int = ROWS_PER_CELL,
+    docs: DataFrame, shards: int, *, group: str | None = None, slack: float = 0.0, virtual_nodes: int = 128
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, which numbers each shard's rows from 0 without gaps.
 
@@ -54,9 +49,9 @@ def assign_shards(
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
     cell, rank, run = (unused_name(docs, hint) for hint in ("cell", "rank", "run"))
     ring = ring_points(shards, virtual_nodes)
-    arriving = _with_cells(docs, cell, ring, group, rows_per_cell)
+    arriving = _with_cells(docs, cell, ring, group)
 
-    # There is a cell per wave and arc at most, and one more for each rows_per_cell rows of a large group.
+    # However many rows there are, there is one cell per wave and arc, and about 1 / CELL_SHARE more at most.
     counts = sorted(arriving.groupBy(cell).count().collect())
     room = _capacities(sum(count for _, count in counts), shards, slack)
     runs = literal_frame(
@@ -96,15 +91,14 @@ def _order(group: str | None) -> list[Column]:
     return [F.xxhash64(group or "doc_id"), F.col("doc_id")]
 
 
-def _with_cells(
-    docs: DataFrame, name: str, ring: Sequence[tuple[int, int]], group: str | None, rows_per_cell: int
-) -> DataFrame:
+def _with_cells(docs: DataFrame, name: str, ring: Sequence[tuple[int, int]], group: str | None) -> DataFrame:
     position, size, arc = (unused_name(docs, hint) for hint in ("position", "size", "arc"))
     rows = docs.withColumn(position, F.shiftrightunsigned(F.xxhash64(group or "doc_id"), 64 - RING_BITS))
+    wave, part = F.col(position) % WAVES, F.lit(0)
     if group:
         rows = join_group_summary(rows, position, "doc_id", F.count("*").alias(size))
-    else:
-        rows = rows.withColumn(size, F.lit(1))
+        wave = F.when(F.col(size) > 1, -F.floor(F.log2(size))).otherwise(wave)
+        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / max(docs.count() * CELL_SHARE, LEAST_CELL_ROWS)))
 
     # Positions after the last point wrap round to the first.
     bounds = pairwise([-1, *(point for point, _ in ring), 2**RING_BITS - 1])
@@ -116,9 +110,6 @@ def _with_cells(
     schema = f"{arc} struct<sector: bigint, after: bigint, upto: bigint, number: int>"
     at, found = F.col(position), F.col(arc)
     on_arc = (F.shiftright(at, SECTOR_SHIFT) == found.sector) & (at > found.after) & (at <= found.upto)
-
-    wave = F.when(F.col(size) > 1, -F.floor(F.log2(size))).otherwise(at % WAVES)
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / rows_per_cell))
     located = rows.join(F.broadcast(literal_frame(docs.sparkSession, pieces, schema)), on_arc)
     return located.withColumn(name, F.struct(wave, found.number, part).cast(CELL)).drop(position, size, arc)
 

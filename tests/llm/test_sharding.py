@@ -45,7 +45,7 @@ def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
 
 def test_a_hot_group_overflows_and_each_full_shard_parts_one_group_at_most(strained_spark):
     key = F.expr("if(doc_id < 1000, -1, greatest(doc_id div 4, doc_id - 1500))")
-    placed = assign_shards(ids(strained_spark, 3000).withColumn("key", key), 8, group="key", rows_per_cell=50)
+    placed = assign_shards(ids(strained_spark, 3000).withColumn("key", key), 8, group="key")
     assert_even_and_gapless(placed, 8)
     cuts = dict(placed.groupBy("key").agg(F.count_distinct("shard") - 1).collect())
     assert cuts[-1] == 2 and sum(cuts.values()) < 8
