@@ -23,6 +23,7 @@ from mealgrid.sources.storage import materialize_table
 
 # The most wrappers of one host that meet in one task.
 LANES = 4096
+PARTS_PER_TASK = 100_000
 ROWS_PER_BATCH = 256
 
 WRAPPER_COLUMNS = "host string, expression string, wrapper string"
@@ -67,15 +68,19 @@ def _aligned(wrappers: DataFrame) -> DataFrame:
 
 
 def _tally_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["html"]):
-            shapes: dict[tuple[str, str], Pattern] = {}
-            for host, html in zip(batch["host"][rows].to_pylist(), batch["html"][rows].to_pylist(), strict=True):
-                pattern = page_pattern(*parse_page(html))
-                known = shapes.setdefault((host, str(pattern)), pattern)
-                if known is not pattern:
-                    merge(known, pattern)
-            yield from _as_batches((host, pattern) for (host, _), pattern in shapes.items())
+    """Add up the pages of each host and shape, and pass the sums on whenever there are too many to hold."""
+    pages = (page for batch in batches for rows in chunks(batch["html"]) for page in batch[rows].to_pylist())
+    shapes: dict[tuple[str, str], Pattern] = {}
+    held = 0
+    for page in pages:
+        pattern = page_pattern(*parse_page(page["html"]))
+        known = shapes.setdefault((page["host"], str(pattern)), pattern)
+        if known is not pattern:
+            merge(known, pattern)
+        elif (held := held + sum(1 for _ in pattern.walk())) > PARTS_PER_TASK:
+            yield from _as_batches((host, total) for (host, _), total in shapes.items())
+            shapes, held = {}, 0
+    yield from _as_batches((host, total) for (host, _), total in shapes.items())
 
 
 def _align_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,7 +108,7 @@ def merge(wrapper: Pattern, other: Pattern, same_page: bool = False) -> Pattern:
     wrapper.repeated |= other.repeated
     wrapper.literal = wrapper.literal if wrapper.literal == other.literal else VARIES
     wrapper.story = wrapper.story if wrapper.story == other.story else VARIES
-    wrapper.blocks += other.blocks
+    wrapper.blocks += other.blocks if same_page else []
     if wrapper.parts or other.parts:
         parts = []
         for known, new in align(wrapper.parts, other.parts):
@@ -201,7 +201,7 @@ def _fold_repeats(parts: list[Pattern], period: int) -> list[Pattern]:
 
 
 def _with_groups_of(model: Sequence[Pattern], parts: list[Pattern]) -> list[Pattern]:
-    """Bracket the stretches of ``parts`` that are a single round of a group of ``model``, so that the two can pair."""
+    """Bracket the stretches of ``parts`` that spell a group of ``model`` just once, so that the two can pair."""
     bodies = [group.parts for group in model if group.label == GROUP and len(group.parts) > 1]
     bracketed, start = [], 0
     while bodies and start < len(parts):
