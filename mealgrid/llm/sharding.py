@@ -21,6 +21,7 @@ from mealgrid.llm.frames import join_group_summary, unused_name
 from mealgrid.sources.literals import literal_frame
 
 RING_BITS = 62
+MAX_RING_POINTS = 2**17
 # Rows find their arc by an equi-join on the top bits of their position, which leaves few arcs to test.
 SECTOR_SHIFT = RING_BITS - 12
 
@@ -43,10 +44,13 @@ def assign_shards(
     are placed before single rows, the largest first, and a group is parted only if its shard fills up.
 
     Null is a key like any other. Repeated rows each get a slot, and an empty table stays empty. The result
-    does not depend on how ``docs`` are partitioned. Columns named ``shard`` or ``slot`` are replaced.
+    does not depend on how ``docs`` are partitioned. Columns named ``shard`` or ``slot`` are replaced. The keys
+    are read once to count and again to place, so ``docs`` must give the same rows each time.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
+    if shards * virtual_nodes > MAX_RING_POINTS:
+        raise ValueError(f"the ring is broadcast, so it may have {MAX_RING_POINTS} points; use fewer virtual_nodes")
     cell, rank, run = (unused_name(docs, hint) for hint in ("cell", "rank", "run"))
     ring = ring_points(shards, virtual_nodes)
     arriving = _with_cells(docs, cell, ring, group)
@@ -100,7 +104,7 @@ def _with_cells(docs: DataFrame, name: str, ring: Sequence[tuple[int, int]], gro
         wave = F.when(F.col(size) > 1, -F.floor(F.log2(size))).otherwise(wave)
         part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / max(docs.count() * CELL_SHARE, LEAST_CELL_ROWS)))
 
-    # Positions after the last point wrap round to the first.
+    # Positions after the last point belong to the first.
     bounds = pairwise([-1, *(point for point, _ in ring), 2**RING_BITS - 1])
     pieces = [
         ((sector, after, upto, number % len(ring)),)

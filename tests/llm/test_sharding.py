@@ -66,6 +66,12 @@ def test_files_hold_each_shard_in_slot_order(strained_spark, out):
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(30))
 
 
+@pytest.mark.parametrize("shards", [0, 10**6])
+def test_a_ring_that_is_empty_or_too_large_to_broadcast_is_refused(spark, shards):
+    with pytest.raises(ValueError):
+        assign_shards(ids(spark, 1), shards)
+
+
 @pytest.mark.parametrize("group", [None, "text"])
 def test_odd_rows(spark, group):
     rows = [(None, None), (None, "a"), (1, ""), (2, "a"), (2, "a"), (2, "a"), (3, "x" * 3_000_000)]
