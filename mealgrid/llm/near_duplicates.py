@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealgrid.llm.bag_minhash import Bags, signatures, similarities, similarity_matrix
-from mealgrid.llm.frames import join_group_summary, salted_lookup
+from mealgrid.llm.frames import attach, join_group_summary, salted_lookup
 from mealgrid.llm.words import combine, lists_by_row, text_function
 from mealgrid.operators.components import label_components
 from mealgrid.operators.skew import broadcast_if_small
@@ -101,8 +101,28 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     digest = F.coalesce(F.unhex(F.sha2("text", 256)), F.concat_ws("", "doc_id").cast("binary"))
     buckets = text_function(likeness.buckets, "array<bigint>")("text")
     sketches = materialize_table(docs.select("doc_id", digest.alias("digest"), buckets.alias("buckets")))
+    originals = materialize_table(
+        sketches.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
+        )
+    )
+    classes = originals.join(_classes_of_originals(originals, docs, likeness), "doc_id", "left")
+    is_alone = F.isnull("class_id") & (F.col("copies") == 1)
+    grouped = classes.where(~is_alone).select("digest", F.coalesce("class_id", "doc_id").alias("class_id"))
+    labelled = attach(sketches.drop("buckets"), materialize_table(grouped), "digest", "doc_id")
+    return labelled.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """Keep one unchanged row of each class: that with the lowest id. Rows without id keep one of each text."""
+    classes = near_duplicate_classes(docs, likeness)
+    surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    return docs.join(surplus, "doc_id", "anti").dropDuplicates(["doc_id", "text"]).to(docs.schema)
+
 
-    members = materialize_table(_shared_buckets(sketches))
+def _classes_of_originals(originals: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:
+    """``doc_id`` and ``class_id`` for those of the different texts that share a bucket."""
+    members = materialize_table(_shared_buckets(originals))
     ids = broadcast_if_small(materialize_table(members.select("doc_id").distinct()))
     texts = materialize_table(docs.join(ids, "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("text")))
 
@@ -114,40 +134,24 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     links = verdicts.where("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
     classes = materialize_table(label_components(texts.select("doc_id"), "doc_id", links))
     classes = label_components(classes, "component", _remaining_links(groups, classes, doubtful, likeness))
-    named = join_group_summary(classes, "component", "doc_id", F.min("doc_id").alias("class_id"))
+    return join_group_summary(classes, "component", "doc_id", F.min("doc_id").alias("class_id")).drop("component")
 
-    copies = join_group_summary(sketches.drop("buckets"), "digest", "doc_id", F.min("doc_id").alias("original"))
-    labelled = salted_lookup(copies, named.select(F.col("doc_id").alias("original"), "class_id"), "original", "doc_id")
-    return labelled.select("doc_id", F.coalesce("class_id", "original").alias("class_id"))
 
-
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep one unchanged row of each class: that with the lowest id. Rows without id keep one of each text."""
-    classes = near_duplicate_classes(docs, likeness)
-    surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(surplus, "doc_id", "anti").dropDuplicates(["doc_id", "text"]).to(docs.schema)
-
-
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id``, ``pivot`` and the number of ``members``, for buckets of several different texts."""
-    originals = (
-        sketches.where(F.col("doc_id").isNotNull())
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
-        .select("doc_id", F.explode("buckets").alias("bucket"))
-    )
+def _shared_buckets(originals: DataFrame) -> DataFrame:
+    """``bucket``, ``doc_id``, ``pivot`` and the number of ``members``, for the buckets that have several."""
+    banded = originals.dropna(subset="doc_id").select("doc_id", F.explode("buckets").alias("bucket"))
     summary = F.min("doc_id").alias("pivot"), F.count("*").alias("members")
-    return join_group_summary(originals, "bucket", "doc_id", *summary, having=F.col("members") > 1)
+    return join_group_summary(banded, "bucket", "doc_id", *summary, having=F.col("members") > 1)
 
 
 def _verify(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """``pivot``, ``doc_id`` and ``linked``, once for each pair however many buckets it shares."""
-    pairs = members.select("pivot", "doc_id").where(F.col("pivot") != F.col("doc_id")).distinct()
-    # Both sides rename both columns, so that their plans are equal and Spark shuffles the texts only once.
-    with_own = pairs.join(texts.toDF("member", "member_text"), F.col("doc_id") == F.col("member"))
-    both = salted_lookup(with_own, texts.toDF("pivot", "pivot_text"), "pivot", "doc_id")
+    pairs = members.select("pivot", F.col("doc_id").alias("member")).where(F.col("pivot") != F.col("member")).distinct()
+    # Both joins rename both columns, so that their plans are equal and Spark shuffles the texts by id only once.
+    both = salted_lookup(pairs, texts.toDF("pivot", "pivot_text"), "pivot", "member")
+    both = both.join(texts.toDF("member", "member_text"), "member")
     linked = text_function(likeness.are_linked, "boolean")("pivot_text", "member_text")
-    return materialize_table(both.select("pivot", "doc_id", linked.alias("linked")))
+    return materialize_table(both.select("pivot", F.col("member").alias("doc_id"), linked.alias("linked")))
 
 
 def _unsettled(members: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -188,7 +192,7 @@ def _rare_shingle_groups(texts: DataFrame, likeness: Likeness) -> DataFrame:
 def _remaining_links(groups: DataFrame, classes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links ``a`` and ``b`` between the classes that still meet under a pivot."""
     members = groups.where(F.col("has_company") & (F.col("doc_id") != F.col("pivot")))
-    rows = salted_lookup(members.join(classes, "doc_id"), classes.toDF("pivot", "home"), "pivot", "doc_id")
+    rows = attach(members.join(classes, "doc_id"), classes.toDF("pivot", "home"), "pivot", "doc_id")
     # A shingle takes two bytes of text at the least.
     costs = texts.select("doc_id", (F.octet_length("text") / 2 + TILE_ROW_COST).alias("cost"))
     is_outsider = F.col("component") != F.col("home")
