@@ -9,6 +9,7 @@ one pass, without a shuffle.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,8 +77,7 @@ def train_classifier(
     text scores 0.9. Other columns are ignored, and the model does not depend on the partitioning.
     """
     texts, answers = _sample(docs, labels, max_rows, max_bytes, seed)
-    examples = [_bag(texts[row : row + 1]) for row in range(len(texts))]
-    return _descend(examples, answers, dimensions, epochs, learning_rate, np.random.default_rng(seed))
+    return _descend(_examples(texts), answers, dimensions, epochs, learning_rate, np.random.default_rng(seed))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
@@ -122,6 +122,18 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, s
     return sample["text"].combine_chunks(), sample["quality"].to_pylist()
 
 
+def _examples(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's bag, as views of two buffers. Unlike many small arrays, these go back to the system when freed."""
+    buckets, shares, bounds = bytearray(), bytearray(), [0]
+    for row in range(len(texts)):
+        own_buckets, own_shares = _bag(texts[row : row + 1])
+        buckets += own_buckets.tobytes()
+        shares += own_shares.tobytes()
+        bounds.append(bounds[-1] + len(own_buckets))
+    buckets, shares = np.frombuffer(buckets, np.int32), np.frombuffer(shares, np.float32)
+    return [(buckets[begin:end], shares[begin:end]) for begin, end in pairwise(bounds)]
+
+
 def _bag(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One text's distinct buckets, and the share that each has in its mean."""
     kinds = list(features(text))
