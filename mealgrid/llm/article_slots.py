@@ -13,7 +13,7 @@ from mealgrid.llm.wrappers import GROUP, VARIES, Pattern, align, are_alike
 # A text is part of the template if it is the same on so many pages, which are not copies of each other.
 LITERAL_PAGES = 3
 MENU_LINK_SHARE = 0.6
-# A record, such as a comment, opens with a name or a date that is shorter than this.
+# A record, such as a comment, opens or closes with a name or a date that is shorter than this.
 LABEL_CHARS = 50
 # A container's text counts so many times over if the page's title stands in it or just before it.
 TITLE_BONUS = 3
@@ -37,6 +37,10 @@ def article_blocks(page: Pattern, wrapper: Pattern | None) -> list[int]:
     paths = list(_containers((page,)))
     for role in ("article", "main"):
         paths = [path for path in paths if any(part.role == role and not part.repeated for part in path)] or paths
+    # Records are the article only where, as in a forum, the title has no paragraphs of its own.
+    outside_records = [path for path in paths if not any(map(_is_record, path))]
+    if any({"h1", "p"} <= {part.tag for part in _ungrouped(path[-1])} for path in outside_records):
+        paths = outside_records
     path = max(paths, key=lambda path: _own_text(path[-1]) * (TITLE_BONUS if _title(path) else 1))
 
     slots = [slot for part in [*_title(path), *_article(path)] for slot in part.walk()]
@@ -53,8 +57,8 @@ def _adopt_evidence(page: Pattern, wrapper: Pattern) -> None:
         page.parts = [part for _, part in pairs if part]
         labels = Counter(part.label for part in page.parts)
         for known, part in pairs:
-            # A named box that moves about, like an advert among paragraphs, is in the wrapper several times.
-            if part and part.label != part.tag and labels[part.label] == 1:
+            # A box that moves about, like an advert among paragraphs, is in the wrapper several times.
+            if part and part.label not in ITEMS and labels[part.label] == 1:
                 namesakes = [other for other in wrapper.parts if are_alike(other, part)]
                 known = max(namesakes, key=lambda other: other.pages, default=None)
             if known and part:
@@ -122,18 +126,23 @@ def _own_text(container: Pattern) -> float:
 
 
 def _holds_records(pattern: Pattern) -> bool:
-    """Whether it repeats a box of several fields, like a name and a comment. A section opens with a heading instead."""
-
-    def is_record(box: Pattern) -> bool:
-        if not box.repeated or box.tag not in ("div", "li", "article"):
-            return False
-        while len(box.parts) == 1:
-            box = box.parts[0]
-        opener, *fields = list(_ungrouped(box)) or [box]
-        is_label = opener.tag not in ITEMS or opener.chars < LABEL_CHARS * opener.instances
-        return is_label and opener.tag not in ("h2", "h3") and any(part.tag not in ("ul", "ol") for part in fields)
-
-    return any(map(is_record, pattern.walk()))
+    return any(map(_is_record, pattern.walk()))
+
+
+def _is_record(box: Pattern) -> bool:
+    """Whether it is a repeated box of several fields, like a name and a comment. A section opens with a heading."""
+    if not box.repeated or box.tag not in ("div", "li", "article"):
+        return False
+    while len(box.parts) == 1:
+        box = box.parts[0]
+    opener, *fields = list(_ungrouped(box)) or [box]
+    is_signed = any(last.label == TEXT != opener.label and _is_short(last) for last in fields[-1:])
+    is_label = opener.tag not in ITEMS or _is_short(opener) or is_signed
+    return is_label and opener.tag not in ("h2", "h3") and any(part.tag not in ("ul", "ol") for part in fields)
+
+
+def _is_short(field: Pattern) -> bool:
+    return field.chars < LABEL_CHARS * field.instances
 
 
 def _title(path: Path) -> list[Pattern]:

@@ -10,6 +10,8 @@ from dataclasses import dataclass, field
 TEXT, LINKS = "#text", "#links"
 # Elements nested deeper than this keep their text but not their tags, unless they are furniture.
 MAX_DEPTH = 60
+# A teaser, such as an advert, is a box of at most so much text that follows other text and ends in a link.
+TEASER_CHARS = 300
 
 # Element names of the HTML standard, by how they affect text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -75,7 +77,7 @@ class Element:
     """A block element, or a text block, which is number ``block`` of its page.
 
     ``label`` is what alignment compares: the tag with its first class or its id. ``role`` is what the markup
-    declares it to be: "article", "main", "furniture", "hidden" or nothing.
+    declares it to be: "article", "main", "furniture", "hidden" or nothing. ``closing_link`` is a teaser's link text.
     """
 
     tag: str
@@ -86,6 +88,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     has_title: bool = False
+    closing_link: str = ""
 
 
 def parse_page(markup: str | None) -> tuple[Element, list[str]]:
@@ -109,6 +112,7 @@ class _Reader:
         self.pieces: list[str] = []
         self.link_chars = 0
         self.link_depth = 0
+        self.closing_link = ""
         # The inline furniture that is open, such as a hidden span: its tag, once more for each such tag within it.
         self.muted: list[str] = []
 
@@ -116,8 +120,9 @@ class _Reader:
         if self.muted:
             return
         self.pieces.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", raw)))
-        if self.link_depth:
-            self.link_chars += len(self.pieces[-1].strip())
+        if words := self.pieces[-1].strip():
+            self.closing_link = words if self.link_depth else ""
+            self.link_chars += len(self.closing_link)
 
     def add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag in BREAKS:
@@ -183,13 +188,20 @@ class _Reader:
         if text:
             is_links = 2 * self.link_chars > len(text) and self.open[-1].tag not in PROSE
             kind, links = LINKS if is_links else TEXT, min(self.link_chars, len(text))
-            self._append(Element(kind, kind, block=len(self.blocks), chars=len(text), link_chars=links))
+            block = Element(kind, kind, block=len(self.blocks), chars=len(text), link_chars=links)
+            if self.closing_link and len(text) <= TEASER_CHARS and self._is_box_after_text():
+                block.closing_link = self.closing_link
+            self._append(block)
             self.blocks.append(text)
             if self.open[-1].tag in HEADINGS - {"h1"} and FURNITURE_HEADING.fullmatch(text):
                 *_, box, heading = self.open
                 (heading if box.children or box.role or box.tag == "body" else box).role = "furniture"
         self.pieces, self.link_chars, self.muted = [], 0, []
 
+    def _is_box_after_text(self) -> bool:
+        earlier = self.open[-2].children if self.open[-1].tag == "div" else []
+        return any(element.tag not in HEADINGS and not element.has_title for element in earlier)
+
     def _append(self, child: Element) -> None:
         parent = self.open[-1]
         parent.children.append(child)

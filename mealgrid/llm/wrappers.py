@@ -27,9 +27,9 @@ VARIES = -1
 class Pattern:
     """One part of a wrapper, with what is known about its instances on all pages merged into it.
 
-    ``literal`` is the checksum of a slot's text, and ``story`` that of the longest block of the pages that
-    show it; either is ``VARIES`` once two differ. The last two fields are not stored: ``blocks`` are the text
-    blocks that a single page has here, and ``own_text`` keeps the part's score as an article once it is known.
+    ``literal`` is the checksum of a slot's text or a teaser's link, and ``story`` that of the titles and the longest
+    block of the pages that show it; either is ``VARIES`` once two differ. The last two fields are not stored:
+    ``blocks`` are the text blocks that a single page has here, and ``own_text`` keeps the part's score as an article.
     """
 
     label: str
@@ -83,12 +83,13 @@ def from_json(text: str) -> Pattern:
 
 def page_pattern(page: Element, blocks: Sequence[str]) -> Pattern:
     """The wrapper of one page, in which the page's own repetitions are already groups."""
-    story = _checksum(max(blocks, key=len, default=""))
+    story = _checksum(" ".join([*(blocks[title] for title in _titles(page)), max(blocks, key=len, default="")]))
 
     def build(element: Element) -> Pattern:
         pattern = Pattern(element.label, element.role, chars=element.chars, link_chars=element.link_chars)
         if element.block >= 0:
-            pattern.literal, pattern.story, pattern.blocks = _checksum(blocks[element.block]), story, [element.block]
+            pattern.literal = _checksum(element.closing_link or blocks[element.block])
+            pattern.story, pattern.blocks = story, [element.block]
         else:
             pattern.parts = [build(child) for child in element.children]
             for period in range(1, min(MAX_PERIOD, len(pattern.parts) // 2) + 1):
@@ -170,6 +171,14 @@ def _checksum(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
+def _titles(element: Element) -> Iterator[int]:
+    for child in element.children:
+        if element.tag == "h1" and child.block >= 0:
+            yield child.block
+        elif child.has_title or child.tag == "h1":
+            yield from _titles(child)
+
+
 def _all_alike(left: Sequence[Pattern], right: Sequence[Pattern]) -> bool:
     return len(left) == len(right) and all(map(are_alike, left, right))
 
