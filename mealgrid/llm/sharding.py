@@ -5,7 +5,7 @@ on clockwise while that point's shard is full. So no shard exceeds its capacity,
 a few more rows move little else.
 
 Rows are placed one after another in a fixed order, but that needs no loop over rows. Those of one
-*cell*, which arrive together on the same arc of the ring, all take the same path. So Spark counts the
+*cell*, which arrive together on the same stretch of an arc, all take the same path. So Spark counts the
 cells, the walk is made once per cell, and each row reads its shard off its rank within its cell.
 """
 
@@ -30,8 +30,10 @@ WAVES = 4
 # A group with more than this share of all rows is cut into several cells, and so over several tasks.
 CELL_SHARE = 1 / 10_000
 LEAST_CELL_ROWS = 100
+# The ring is also cut into even stretches, one per shuffle partition up to so many, so that tasks share a long arc.
+MAX_STRETCHES = 2**15
 
-CELL = "struct<wave: int, arc: int, part: int>"
+CELL = "struct<wave: int, arc: int, part: int, stretch: int>"
 
 
 def assign_shards(
@@ -44,8 +46,8 @@ def assign_shards(
     are placed before single rows, the largest first, and a group is parted only if its shard fills up.
 
     Null is a key like any other. Repeated rows each get a slot, and an empty table stays empty. The result
-    does not depend on how ``docs`` are partitioned. Columns named ``shard`` or ``slot`` are replaced. The keys
-    are read once to count and again to place, so ``docs`` must give the same rows each time.
+    depends neither on how ``docs`` are partitioned nor on the number of tasks. Columns named ``shard`` or ``slot``
+    are replaced. The keys are read once to count and again to place, so ``docs`` must give the same rows each time.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
@@ -55,7 +57,7 @@ def assign_shards(
     ring = ring_points(shards, virtual_nodes)
     arriving = _with_cells(docs, cell, ring, group)
 
-    # However many rows there are, there is one cell per wave and arc, and about 1 / CELL_SHARE more at most.
+    # However many rows there are, a wave has a cell per arc and stretch, and groups add about 1 / CELL_SHARE at most.
     counts = sorted(arriving.groupBy(cell).count().collect())
     room = _capacities(sum(count for _, count in counts), shards, slack)
     runs = literal_frame(
@@ -115,7 +117,15 @@ def _with_cells(docs: DataFrame, name: str, ring: Sequence[tuple[int, int]], gro
     at, found = F.col(position), F.col(arc)
     on_arc = (F.shiftright(at, SECTOR_SHIFT) == found.sector) & (at > found.after) & (at <= found.upto)
     located = rows.join(F.broadcast(literal_frame(docs.sparkSession, pieces, schema)), on_arc)
-    return located.withColumn(name, F.struct(wave, found.number, part).cast(CELL)).drop(position, size, arc)
+    cell = F.struct(wave, found.number, part, _stretch(docs, group)).cast(CELL)
+    return located.withColumn(name, cell).drop(position, size, arc)
+
+
+def _stretch(docs: DataFrame, group: str | None) -> Column:
+    """The top bits of what orders the rows of an arc. However many are taken, the order of arrival is the same."""
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = max(min(tasks, MAX_STRETCHES) - 1, 1).bit_length()
+    return F.shiftright(_order(group)[0], 64 - bits)
 
 
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:

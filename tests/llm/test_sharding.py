@@ -81,3 +81,14 @@ def test_odd_rows(spark, group):
     assert placed.columns == [*docs.columns, "slot"]
     assert rows_of(placed, "doc_id", "text", "_cell") == rows_of(docs, "doc_id", "text", "_cell")
     assert assign_shards(docs.limit(0), 4, group=group).collect() == []
+
+
+@pytest.mark.parametrize("group", [None, "text"])
+def test_more_tasks_cut_the_arcs_finer_but_place_every_row_alike(spark, group):
+    def placed(tasks):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", tasks)
+        docs = session.range(3_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 0, id % 1700) AS text")
+        return rows_of(assign_shards(docs, 3, group=group, virtual_nodes=1))
+
+    assert placed(1) == placed(64)
