@@ -5,8 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.skew import broadcast_if_small, fits_broadcast, has_few_splits, spread
-from mealgrid.sources.storage import materialize
+from mealgrid.operators.skew import broadcast_if_few, fits_broadcast, has_few_splits, spread
 
 # The part of the OCR service's answer that is read. The parser skips all other fields.
 WORD_TYPE = """struct<
@@ -39,9 +38,9 @@ def distinct_documents(deliveries: DataFrame, known: DataFrame | None = None) ->
     if known is not None:
         counts = counts.join(known.select("file_id", F.lit(True).alias("is_known")), "file_id", "left")
         counts = counts.withColumn("kept_id", F.when(F.isnull("is_known"), F.col("kept_id"))).drop("is_known")
-    repeats = materialize(counts.where((F.col("deliveries") > 1) | F.isnull("kept_id")))
+    repeats = broadcast_if_few(counts.where((F.col("deliveries") > 1) | F.isnull("kept_id")))
 
-    marked = deliveries.join(broadcast_if_small(repeats), "file_id", "left")
+    marked = deliveries.join(repeats, "file_id", "left")
     documents = marked.where(F.isnull("deliveries") | (F.col("kept_id") == F.col("delivery_id")))
     documents = documents.drop("delivery_id", "kept_id").fillna({"deliveries": 1})
     return spread(documents, ["file_id"]) if has_few_splits(deliveries) else documents

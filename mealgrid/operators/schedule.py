@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.arrays import labels_that_apply
 from mealgrid.functions.dates import MONDAY, THURSDAY, WEDNESDAY, iso_weekday, monday_of, period_of
-from mealgrid.operators.skew import broadcast_if_small
+from mealgrid.operators.skew import broadcast_if_few
 
 # The operations and the weekday each one aims for. The monthly one falls in a menu's last week.
 MONTHLY_OPERATIONS = {"create": WEDNESDAY}
@@ -28,7 +28,7 @@ def holiday_dates(holidays: DataFrame) -> DataFrame:
 
 def flag_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add ``weekday`` and ``is_holiday`` for ``menu_date``."""
-    listed = broadcast_if_small(holiday_dates(holidays).withColumn("is_holiday", F.lit(True)))
+    listed = broadcast_if_few(holiday_dates(holidays).withColumn("is_holiday", F.lit(True)))
     return days.join(listed, "menu_date", "left").select(
         *days.columns,
         iso_weekday("menu_date").alias("weekday"),

@@ -39,10 +39,9 @@ class HotKeys:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of flat columns has few enough rows and bytes of text to broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     count, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *texts)))).first()
-    return count <= limit and (text_bytes or 0) <= BROADCAST_TEXT_BYTES
+    return count <= _broadcast_rows(rows) and (text_bytes or 0) <= BROADCAST_TEXT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -50,6 +49,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Like :func:`broadcast_if_small` for columns of fixed width, but a table that fits is computed only once.
+
+    The job that measures it also fetches what is broadcast, and stops one row past the limit.
+    """
+    limit = _broadcast_rows(rows)
+    fetched = rows.limit(limit + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema)) if len(fetched) <= limit else rows
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
     """Count the rows per key, or add up their ``weight``. This runs a job, so ``rows`` should be cheap to compute."""
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
@@ -122,3 +131,7 @@ def add_group_aggregates(
     keyed = rows.withColumn("_group", F.struct(*keys))
     groups = keyed.groupBy("_group").agg(*(value.alias(name) for name, value in aggregates.items()))
     return lookup_join(keyed, groups, ["_group"]).drop("_group")
+
+
+def _broadcast_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(BROADCAST_ROWS)))

@@ -8,7 +8,7 @@ from mealgrid.functions.dates import monday_of, seconds_between
 from mealgrid.operators import extraction
 from mealgrid.operators.catalog import PDF_FOLDER
 from mealgrid.operators.documents import distinct_documents
-from mealgrid.operators.layout import STANDARD, boxes_of
+from mealgrid.operators.layout import STANDARD, boxes_of, tiled
 from mealgrid.operators.menus import DISH, merge_versions
 from mealgrid.operators.sheets import site_rows
 from mealgrid.sources.merged import MergedTable
@@ -35,6 +35,7 @@ def incremental_ingest(
     tables = Tables(spark, data_dir)
     folder = open_output(spark, output_dir) / "ingest"
     seen = MergedTable(folder / "seen", StructType.fromDDL(SEEN_SCHEMA), _each_once, "finished_week")
+    boxes = tiled(boxes_of(tables.layout_boxes, layout))
 
     def ingest(deliveries: DataFrame, batch_id: int) -> None:
         known = None
@@ -43,7 +44,7 @@ def incremental_ingest(
             seen.merge(OutputTable(folder / "documents" / f"batch={batch_id - 1}").read(seen.schema), batch_id)
             known = seen.read(partition_values(deliveries, "finished_week"))
         documents = distinct_documents(deliveries, known)
-        scans = extraction.delivered_scans(documents, boxes_of(tables.layout_boxes, layout))
+        scans = extraction.delivered_scans(documents, boxes)
         scans = materialize(extraction.add_start_date(scans, F.to_date("finished_at")))
 
         batch = f"batch={batch_id}"

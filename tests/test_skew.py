@@ -46,6 +46,14 @@ def test_every_hot_key_is_split_however_many_there_are(session):
     assert rows_of(skew.hot_keys(sizes, ["id"], "rows").splits, "_tasks") == [(3,)] * 1_500
 
 
+@pytest.mark.parametrize(("count", "is_broadcast"), [(10, True), (11, False), (500, False)])
+def test_a_fetched_table_is_broadcast_up_to_the_limit_and_stays_whole_beyond_it(session, facts, count, is_broadcast):
+    session.conf.set(skew.BROADCAST_ROWS_SETTING, "10")
+    joined = facts.join(skew.broadcast_if_few(session.range(count)), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    assert joined.count() == count
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_gives_the_rows_of_a_plain_one(session, facts, how):
     lookup = session.range(0, 600, 2).select((F.col("id") % 400).alias("key"), F.col("id").alias("label"))
