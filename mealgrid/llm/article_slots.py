@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 from mealgrid.llm.html_tokens import HEADINGS, LINKS, PROSE, TEXT
-from mealgrid.llm.wrappers import GROUP, VARIES, Pattern, align, are_alike
+from mealgrid.llm.wrappers import GROUP, VARIES, Pattern, align, are_alike, parts_in_reach
 
 # A text is part of the template if it is the same on so many pages, which are not copies of each other.
 LITERAL_PAGES = 3
@@ -53,13 +53,14 @@ def _adopt_evidence(page: Pattern, wrapper: Pattern) -> None:
         setattr(page, name, getattr(wrapper, name))
     if page.parts and page.role not in UNWANTED:
         page.own_text = _own_text(wrapper)
-        pairs = align(wrapper.parts, page.parts)
+        candidates = parts_in_reach(wrapper, page)
+        pairs = align(candidates, page.parts)
         page.parts = [part for _, part in pairs if part]
         labels = Counter(part.label for part in page.parts)
         for known, part in pairs:
             # A box that moves about, like an advert among paragraphs, is in the wrapper several times.
             if part and part.label not in ITEMS and labels[part.label] == 1:
-                namesakes = [other for other in wrapper.parts if are_alike(other, part)]
+                namesakes = [other for other in candidates if are_alike(other, part)]
                 known = max(namesakes, key=lambda other: other.pages, default=None)
             if known and part:
                 _adopt_evidence(part, known)

@@ -50,6 +50,15 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str
     return salted_lookup(rows, lookup, key, spread_by)
 
 
+def headed_by_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
+    """Spread ``rows`` over the tasks, each key's after its row of ``lookup``, which is too large to copy to all."""
+    salted, salt = _salted(rows, spread_by)
+    is_head = unused_name(rows, "is_head")
+    heads = lookup.hint("merge").join(salted.select(key, salt).distinct(), key).withColumn(is_head, F.lit(True))
+    together = salted.unionByName(heads, allowMissingColumns=True).repartition(key, salt)
+    return together.sortWithinPartitions(key, F.desc_nulls_last(is_head)).drop(salt, is_head)
+
+
 def _salted(rows: DataFrame, spread_by: Column | str) -> tuple[DataFrame, str]:
     salt = unused_name(rows, "salt")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -3,6 +3,9 @@
 Learning never moves a page. Each task reduces its pages to one pattern per host and shape. These are
 aligned in many lanes per host, and the lanes' wrappers then with each other, always in the same order.
 So a host with a third of all pages is shared by all tasks, and no result depends on the partitioning.
+
+A wrapper keeps every part that any page of its host has. A small one is joined to each page; a large one
+goes once to each task that has pages of its host.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,17 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.llm.article_slots import article_blocks
-from mealgrid.llm.frames import attach
+from mealgrid.llm.frames import attach, headed_by_lookup
 from mealgrid.llm.html_tokens import parse_page
 from mealgrid.llm.urls import url_host
 from mealgrid.llm.words import chunks, text_function
-from mealgrid.llm.wrappers import Pattern, from_json, merge, page_pattern, prune, to_json
+from mealgrid.llm.wrappers import Pattern, from_json, merge, page_pattern, to_json
 from mealgrid.sources.storage import materialize_table
 
 # The most wrappers of one host that meet in one task.
 LANES = 4096
 PARTS_PER_TASK = 100_000
 ROWS_PER_BATCH = 256
+# Beyond this it is cheaper to bring a host's pages to its wrapper than to copy the wrapper to each page.
+LARGE_WRAPPER_BYTES = 64 * 1024
 
 WRAPPER_COLUMNS = "host string, expression string, wrapper string"
 
@@ -53,9 +58,16 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     """
     wrappers = learn_wrappers(pages) if wrappers is None else wrappers
     hosted = pages.select("page_id", "url", _html(), url_host("url").alias("host"))
-    wrapped = attach(hosted, wrappers.select("host", "wrapper"), "host", "page_id")
+    wrappers, is_large = wrappers.select("host", "wrapper"), F.octet_length("wrapper") > LARGE_WRAPPER_BYTES
+    lookup = wrappers.select("host", F.when(~is_large, F.col("wrapper")).alias("wrapper"), is_large.alias("is_large"))
+    wrapped, has_large = attach(hosted, lookup, "host", "page_id"), F.col("is_large").eqNullSafe(True)
+
     blocks = text_function(_extract, "array<string>")("html", "wrapper")
-    return wrapped.select("page_id", "url", blocks.alias("blocks")).withColumn("text", F.array_join("blocks", " "))
+    articles = wrapped.where(~has_large).select("page_id", "url", blocks.alias("blocks"))
+    if not (large := wrappers.where(is_large)).isEmpty():
+        headed = headed_by_lookup(wrapped.where(has_large).select(*hosted.columns), large, "host", "page_id")
+        articles = articles.union(headed.mapInArrow(_extract_headed, articles.schema))
+    return articles.withColumn("text", F.array_join("blocks", " "))
 
 
 def _html() -> Column:
@@ -89,7 +101,7 @@ def _align_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def generalised(lane: Iterable[dict]) -> Pattern:
         shapes = groupby(lane, lambda row: row["expression"])
         totals = (reduce(merge, (from_json(row["wrapper"]) for row in same)) for _, same in shapes)
-        return reduce(lambda wrapper, shape: prune(merge(wrapper, shape)), map(prune, totals))
+        return reduce(merge, totals)
 
     rows = (row for batch in batches for row in batch.to_pylist())
     lanes = groupby(rows, lambda row: (row["host"], row["lane"]))
@@ -104,9 +116,24 @@ def _as_batches(wrappers: Iterable[tuple[str, Pattern]]) -> Iterator[pa.RecordBa
 
 def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
     known = {text: from_json(text) for text in wrappers.unique().drop_null().to_pylist()}
-
-    def article(html: str | None, wrapper: str | None) -> list[str]:
-        page, blocks = parse_page(html)
-        return [blocks[number] for number in article_blocks(page_pattern(page, blocks), known.get(wrapper))]
-
-    return pa.array(map(article, pages.to_pylist(), wrappers.to_pylist()), pa.list_(pa.string()))
+    articles = map(_article, pages.to_pylist(), map(known.get, wrappers.to_pylist()))
+    return pa.array(articles, pa.list_(pa.string()))
+
+
+def _extract_headed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Extract each page by the last wrapper before it, holding only that one."""
+    text = wrapper = None
+    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["html"], batch["wrapper"])):
+        articles = []
+        for html, head in zip(chunk["html"].to_pylist(), chunk["wrapper"].to_pylist(), strict=True):
+            if head is None:
+                articles.append(_article(html, wrapper))
+            elif head != text:
+                text, wrapper = head, from_json(head)
+        pages = chunk.select(["page_id", "url"]).filter(chunk["wrapper"].is_null())
+        yield pages.append_column("blocks", pa.array(articles, pa.list_(pa.string())))
+
+
+def _article(html: str | None, wrapper: Pattern | None) -> list[str]:
+    page, blocks = parse_page(html)
+    return [blocks[number] for number in article_blocks(page_pattern(page, blocks), wrapper)]

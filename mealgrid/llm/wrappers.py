@@ -5,7 +5,6 @@ page is already one. Two wrappers are merged by aligning them: differing texts m
 slot, consecutive look-alikes become a repeated group, and what only one side has becomes optional.
 """
 
-import heapq
 import json
 import zlib
 from collections.abc import Iterator, Sequence
@@ -17,8 +16,6 @@ from mealgrid.llm.html_tokens import Element
 GROUP = "()"
 # Repeated groups of up to so many sibling elements are recognised.
 MAX_PERIOD = 3
-# A wrapper keeps its best-attested parts, so that the endless variety of a large host cannot outgrow a task.
-MAX_PARTS = 1_000
 
 VARIES = -1
 
@@ -28,8 +25,9 @@ class Pattern:
     """One part of a wrapper, with what is known about its instances on all pages merged into it.
 
     ``literal`` is the checksum of a slot's text or a teaser's link, and ``story`` that of the titles and the longest
-    block of the pages that show it; either is ``VARIES`` once two differ. The last two fields are not stored:
-    ``blocks`` are the text blocks that a single page has here, and ``own_text`` keeps the part's score as an article.
+    block of the pages that show it; either is ``VARIES`` once two differ. The last three fields are not stored:
+    ``blocks`` are the text blocks that a single page has here, ``own_text`` keeps the part's score as an article, and
+    ``places`` keeps where each label stands among the parts of a finished wrapper.
     """
 
     label: str
@@ -45,6 +43,7 @@ class Pattern:
     parts: list["Pattern"] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
     own_text: float | None = None
+    places: dict[str, list[int]] | None = None
 
     @property
     def tag(self) -> str:
@@ -64,7 +63,7 @@ class Pattern:
             yield from part.walk()
 
 
-STORED_FIELDS = Pattern.__slots__[:-3]
+STORED_FIELDS = Pattern.__slots__[:-4]
 
 
 def to_json(pattern: Pattern) -> str:
@@ -128,17 +127,17 @@ def align(left: list[Pattern], right: list[Pattern]) -> list[tuple[Pattern | Non
     if _all_alike(left, right):
         return list(zip(left, right, strict=True))
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
-    rows = [(1 << len(left)) - 1]
+    rows, places = [(1 << len(left)) - 1], _places(left)
     for part in right:
-        matches = rows[-1] & sum(1 << place for place, known in enumerate(left) if are_alike(known, part))
+        matches = rows[-1] & sum(1 << place for place in places.get(part.label, ()) if are_alike(left[place], part))
         rows.append((rows[-1] + matches | rows[-1] - matches) & rows[0])
 
     pairs, i, j = [], len(left), len(right)
     while i or j:
         below = (1 << i) - 1
         if i and rows[j] >> (i - 1) & 1:
-            i -= 1
-            pairs.append((left[i], None))
+            end, i = i, (~rows[j] & below).bit_length()
+            pairs += [(known, None) for known in reversed(left[i:end])]
         elif (rows[j] & below).bit_count() == (rows[j - 1] & below).bit_count():
             j -= 1
             pairs.append((None, right[j]))
@@ -148,14 +147,17 @@ def align(left: list[Pattern], right: list[Pattern]) -> list[tuple[Pattern | Non
     return pairs[::-1]
 
 
-def prune(wrapper: Pattern, max_parts: int = MAX_PARTS) -> Pattern:
-    """Forget the parts seen on the fewest pages. A page that has such a part is judged there on its own evidence."""
-    parts = list(wrapper.walk())
-    if len(parts) > max_parts:
-        kept = set(heapq.nlargest(max_parts, parts, key=lambda part: part.pages))
-        for part in kept:
-            part.parts = [inner for inner in part.parts if inner in kept]
-    return wrapper
+def parts_in_reach(wrapper: Pattern, page: Pattern) -> list[Pattern]:
+    """The parts of a finished wrapper that decide how those of ``page`` align, however many others it has.
+
+    Each comes with its successor, so that parts that stand apart are not taken for a group.
+    """
+    if wrapper.places is None:
+        wrapper.places = _places(wrapper.parts)
+    grouped = [inner for part in page.parts if part.label == GROUP for inner in part.parts]
+    labels = {GROUP, *(part.label for part in page.parts + grouped)}
+    places = {place + step for label in labels for place in wrapper.places.get(label, ()) for step in (0, 1)}
+    return [wrapper.parts[place] for place in sorted(places - {len(wrapper.parts)})]
 
 
 def are_alike(left: Pattern, right: Pattern) -> bool:
@@ -171,6 +173,13 @@ def _checksum(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
+def _places(parts: Sequence[Pattern]) -> dict[str, list[int]]:
+    places = {}
+    for place, part in enumerate(parts):
+        places.setdefault(part.label, []).append(place)
+    return places
+
+
 def _titles(element: Element) -> Iterator[int]:
     for child in element.children:
         if element.tag == "h1" and child.block >= 0:
