@@ -5,10 +5,11 @@ Inline markup dissolves into the text around it. Missing end tags are supplied,
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 TEXT, LINKS = "#text", "#links"
-# Elements nested deeper than this keep their text but not their tags, unless they are furniture.
+# Elements nested deeper than this open and close as usual, but pass their text outwards, unless they are furniture.
 MAX_DEPTH = 60
 # A teaser, such as an advert, is a box of at most so much text that follows other text and ends in a link.
 TEASER_CHARS = 300
@@ -108,6 +109,9 @@ def parse_page(markup: str | None) -> tuple[Element, list[str]]:
 class _Reader:
     def __init__(self) -> None:
         self.open = [Element("body", "body")]
+        # All open elements, also those too deep for the tree, and the depths at which each tag stands among them.
+        self.nested = [*self.open]
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.blocks: list[str] = []
         self.pieces: list[str] = []
         self.link_chars = 0
@@ -150,43 +154,48 @@ class _Reader:
 
     def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
-            self.link_depth = len(self.open) if not is_end and "href" in attributes.lower() else 0
+            self.link_depth = len(self.nested) if not is_end and "href" in attributes.lower() else 0
         if self.muted[:1] == [tag]:
             self.muted = self.muted[1:] if is_end else [*self.muted, tag]
         elif not self.muted and tag not in VOID | FRAME and _NAMING.search(attributes) and attributes[-1] != "/":
             # Within a sentence or a listing, a name like "comment" is about the words and not the page.
-            role, is_alone = _element(tag, attributes).role, self.open[-1].tag not in PROSE
+            role, is_alone = _element(tag, attributes).role, self.nested[-1].tag not in PROSE
             if role == "hidden" or role == "furniture" and is_alone:
                 self.muted = [tag]
 
     def _start(self, tag: str, attributes: str) -> None:
-        if self.open[-1].tag == "p" or self.open[-1].tag in HEADINGS:
-            self._close_to(len(self.open) - 1)
+        if self.nested[-1].tag == "p" or self.nested[-1].tag in HEADINGS:
+            self._close_to(len(self.nested) - 1)
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
         element = _element(tag, attributes)
+        self.depths[tag].append(len(self.nested))
+        self.nested.append(element)
         if len(self.open) < MAX_DEPTH + (element.role in ("furniture", "hidden")):
             self.open.append(element)
 
     def _close(self, tags, barriers) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return self._close_to(depth)
-            if self.open[depth].tag in barriers:
-                return
+        if (depth := self._innermost(tags)) > self._innermost(barriers):
+            self._close_to(depth)
+
+    def _innermost(self, tags) -> int:
+        return max([self.depths[tag][-1] for tag in tags if self.depths[tag]], default=0)
 
     def _close_to(self, depth: int) -> None:
-        while len(self.open) > depth:
-            element = self.open.pop()
-            if element.children or element.role in ("article", "main"):
-                self._append(element)
+        while len(self.nested) > depth:
+            element = self.nested.pop()
+            self.depths[element.tag].pop()
+            if element is self.open[-1]:
+                self.open.pop()
+                if element.children or element.role in ("article", "main"):
+                    self._append(element)
         if self.link_depth > depth:
             self.link_depth = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            is_links = 2 * self.link_chars > len(text) and self.open[-1].tag not in PROSE
+            is_links = 2 * self.link_chars > len(text) and self.nested[-1].tag not in PROSE
             kind, links = LINKS if is_links else TEXT, min(self.link_chars, len(text))
             block = Element(kind, kind, block=len(self.blocks), chars=len(text), link_chars=links)
             if self.closing_link and len(text) <= TEASER_CHARS and self._is_box_after_text():
