@@ -5,9 +5,13 @@ SIGMOD 2003), which go into an inverted index. Any run of six words that a docum
 includes one of them. A hit says which template to try and where it would begin. Only there is the template
 aligned with the text, by Smith-Waterman within a band around that diagonal.
 
+A notice such as "under the MIT License" is too short for that once its lead is worded differently. So each
+"under" is also followed to the end of its lead, where the license's name and version must stand unchanged.
+
 The corpus is read once, and nothing is shuffled.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,8 +28,15 @@ WINNOW_WINDOW = 4
 # its template's length if that is less, so that two copies in a row are told apart.
 MAX_BAND = 24
 MATCH, MISMATCH, GAP = 2, -1, -1
-# In a template shorter than this every word matters, as in "version 3", so it must occur unchanged.
+# In a template shorter than this every word matters, as in "version 3", so only a lead may differ.
 NOTICE_WORDS = 16
+# A lead is "under" and any number of linking words. After an article, a few others may describe the license.
+ARTICLES = "the a an"
+LINKING_WORDS = f"{ARTICLES} term terms condition conditions provisions and of in either both following set out forth"
+DESCRIBING_WORDS = 3
+# These would make the name that of another license, or deny it.
+ALTERING_WORDS = "lesser library affero modified non not no other than except unlike without"
+CLAUSE_END = re.compile(rb"[.,;:!?]")
 # Templates go to every task.
 MAX_TEMPLATE_BYTES = 16 * 1024**2
 CANDIDATES_AT_ONCE = 4096
@@ -50,6 +61,9 @@ def scan_licenses(
     Case, punctuation and line breaks are ignored. Of overlapping matches the one with the best score stays;
     ties go to the higher coverage, then to the template listed first. A null or empty text gets an empty
     array. Repeated rows get equal results, an empty table stays empty, and a column ``name`` is replaced.
+
+    A template of fewer than ``NOTICE_WORDS`` words must occur whole. If it begins with "under", that lead may be
+    worded freely, as in "under GPLv3" or "under the terms of the permissive MIT License", at full coverage.
     """
     index = TemplateIndex.build(standard_templates() if templates is None else templates, min_coverage)
     return docs.withColumn(name, text_function(index.matches, MATCHES)("text"))
@@ -88,15 +102,30 @@ def align_in_band(
     return np.stack([best // ONE_POINT, matched, origins + best_start, origins + best_end])
 
 
+def _hashed(text: str) -> np.ndarray:
+    return Words.split(pa.array([text]), ALPHANUMERIC).hashes()
+
+
+def _leads(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each "under", and that of the first word after it that is no linking word."""
+    first = np.flatnonzero(hashes == _hashed("under"))
+    others = np.append(np.flatnonzero(~np.isin(hashes, _hashed(LINKING_WORDS))), len(hashes))
+    return first, others[np.searchsorted(others, first, side="right")]
+
+
 @dataclass(frozen=True)
 class TemplateIndex:
-    """The templates' words, and sorted ``fingerprints`` with the template and the place that each is from."""
+    """The templates' words, and sorted ``fingerprints`` with the template and the place that each is from.
+
+    ``names`` has the words after the lead, for each template that is a notice.
+    """
 
     licenses: pa.Array
     words: list[np.ndarray]
     fingerprints: np.ndarray
     template: np.ndarray
     place: np.ndarray
+    names: dict[int, np.ndarray]
     min_coverage: float
 
     @classmethod
@@ -114,13 +143,21 @@ class TemplateIndex:
         place = word[chosen] - words.first[template[chosen]]
         licenses = pa.array([license for license, _ in templates], pa.string())
         spelt = np.split(words.hashes(), words.first[1:-1])
-        return cls(licenses, spelt, hashes[chosen], template[chosen], place, min_coverage)
+        names = {
+            number: wording[end:]
+            for number, wording in enumerate(spelt)
+            for first, end in zip(*_leads(wording), strict=True)
+            if first == 0 and end < len(wording) < NOTICE_WORDS
+        }
+        return cls(licenses, spelt, hashes[chosen], template[chosen], place, names, min_coverage)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """The ``MATCHES`` of each text."""
         words = Words.split(texts, ALPHANUMERIC)
+        hashes = words.hashes()
+        alignments = [*self._alignments(words, hashes), *self._notices(texts, words, hashes)]
         is_taken, kept = np.zeros(words.first[-1], bool), []
-        for _, uncovered, template, first, last in sorted(self._alignments(words)):
+        for _, uncovered, template, first, last in sorted(alignments):
             if not is_taken[first : last + 1].any():
                 is_taken[first : last + 1] = True
                 kept.append((first, last, template, 1 - uncovered))
@@ -151,9 +188,9 @@ class TemplateIndex:
         entry, gram = lowest[hit] + number, probes[hit]
         return np.unique(np.column_stack([self.template[entry], text[gram], word[gram] - self.place[entry]]), axis=0)
 
-    def _alignments(self, words: Words) -> Iterator[tuple]:
+    def _alignments(self, words: Words, hashes: np.ndarray) -> Iterator[tuple]:
         """Negated score, uncovered share, template, first and last word of each alignment that is good enough."""
-        hashes, candidates = words.hashes(), self._candidates(words)
+        candidates = self._candidates(words)
         _, number = count_off(np.bincount(candidates[:, 0]))
         for batch in np.split(candidates, np.flatnonzero(number % CANDIDATES_AT_ONCE == 0))[1:]:
             template, (_, text, diagonals) = int(batch[0, 0]), batch.T
@@ -164,3 +201,23 @@ class TemplateIndex:
             is_enough = scores == MATCH * length if length < NOTICE_WORDS else matched >= self.min_coverage * length
             for score, count, first, last in aligned[:, is_enough].T.tolist():
                 yield -score, 1 - count / length, template, first, last
+
+    def _notices(self, texts: pa.Array, words: Words, hashes: np.ndarray) -> Iterator[tuple]:
+        """The same for each notice's name that follows a lead. Only "under" and the name count towards the score."""
+        first, lead_end = _leads(hashes)
+        following = hashes.take(lead_end[:, None] + np.arange(DESCRIBING_WORDS), mode="clip")
+        describing = np.cumprod(~np.isin(following, _hashed(f"under {LINKING_WORDS} {ALTERING_WORDS}")), axis=1)
+        lead, skipped = count_off(1 + describing.sum(axis=1) * np.isin(hashes[lead_end - 1], _hashed(ARTICLES)))
+        first, start, text = first[lead], lead_end[lead] + skipped, words.text_of(first)[lead]
+        opener = hashes.take(start, mode="clip")
+
+        def is_one_clause(hit: int) -> bool:
+            begin, end = words.starts[[start[hit] - skipped[hit], start[hit]]] - words.text_starts[text[hit]]
+            return not CLAUSE_END.search(texts[text[hit]].as_buffer()[begin:end].to_pybytes())
+
+        for template, name in self.names.items():
+            hits = np.flatnonzero(opener == name[0])
+            hits = hits[start[hits] + len(name) <= words.first[text[hits] + 1]]
+            hits = hits[(hashes[start[hits, None] + np.arange(len(name))] == name).all(axis=1)]
+            for hit in filter(is_one_clause, hits):
+                yield -MATCH * (1 + len(name)), 0.0, template, int(first[hit]), int(start[hit]) + len(name) - 1

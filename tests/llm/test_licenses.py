@@ -56,6 +56,41 @@ def test_near_misses_are_not_reported(text):
     assert matches(text) == []
 
 
+@pytest.mark.parametrize(
+    ("notice", "license"),
+    [
+        ("under the terms of the MIT License", "MIT"),
+        ("under GPLv3", "GPL-3.0"),
+        ("under the GNU GPLv2", "GPL-2.0"),
+        ("under an ISC license", "ISC"),
+        ("under the permissive open-source\n * MIT License", "MIT"),
+        ("under the terms and conditions of the Apache License, Version 2.0", "Apache-2.0"),
+        ("under the terms of the GNU Lesser General Public License, version 3", "LGPL-3.0"),
+        ("under the terms of CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"),
+    ],
+)
+def test_a_notice_is_found_however_its_lead_is_worded(notice, license):
+    # The notices are made up for the test.
+    before = "日本語 is distributed "
+    expected = {"license": license, "coverage": 1.0, "start": len(before), "end": len(before + notice)}
+    assert matches(f"{before}{notice}. {prose(2, 30)}") == matches(before + notice) == [expected]
+
+
+def test_a_free_lead_still_needs_the_exact_name_in_the_same_clause_and_text():
+    # The near misses are made up for the test.
+    texts = [
+        "under the terms of the GNU General Public License, version 4",
+        "under the Lesser GPLv3",
+        "under a license other than the MIT License",
+        "under the hood, GPLv3 is long",
+        "under the terms of the",
+        "MIT License",
+        "under MIT",
+        "License under",
+    ]
+    assert INDEX.matches(pa.array(texts)).to_pylist() == [[]] * len(texts)
+
+
 def test_the_sample_corpus_has_exactly_its_notices(spark, sample_dir):
     notices = {
         "CC BY-NC 4.0": "CC-BY-NC-4.0",
