@@ -67,8 +67,8 @@ def history_backfill(
     is in force. The tables go to ``history``, ``days_per_span`` at a time.
 
     Progress is marked per table and span, with a digest of all input that the span could see. So the same
-    call resumes after a stop, and after new uploads, OCR results or forms it redoes the spans from their
-    dates on. Either way it leaves what a fresh run would.
+    call resumes after a stop, and after new or corrected uploads, OCR results or forms it redoes the spans
+    from their dates on. Either way it leaves what a fresh run would.
     """
     if days_per_span < 1:
         raise ValueError("days_per_span must be at least 1")
@@ -93,14 +93,17 @@ def history_backfill(
 
 
 def _input_digests(tables: Tables, uploads: DataFrame, layout: str) -> list[Row]:
-    """For each day, a digest of the input that first matters then. It reads no body and no word's text."""
+    """For each day, a digest of the input that first matters then. Words and bodies are hashed as they are read."""
+    digest = F.xxhash64(F.to_json(F.struct("*")))
 
     def digests(rows: DataFrame, day: Column) -> DataFrame:
-        return rows.select(day.cast("date").alias("day"), F.xxhash64(F.to_json(F.struct("*"))).alias("digest"))
+        return rows.select(day.cast("date").alias("day"), digest.alias("digest"))
 
+    words = tables.ocr_words.select("file_id", digest.cast("decimal(28)").alias("word"))
+    bodies = tables.ocr_docs.select("file_id", "finished_at", F.xxhash64("body").alias("body"))
     scanned = (
-        uploads.join(tables.ocr_words.groupBy("file_id").count(), "file_id", "left")
-        .join(tables.ocr_docs.select("file_id", "finished_at").distinct(), "file_id", "left")
+        uploads.join(words.groupBy("file_id").agg(F.sum("word").alias("words")), "file_id", "left")
+        .join(bodies.distinct(), "file_id", "left")
         .join(tables.sites, "site_id", "left")
     )
     parts = [

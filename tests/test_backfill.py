@@ -96,6 +96,17 @@ def test_a_rerun_takes_in_new_uploads_and_forms_and_leaves_earlier_spans_alone(s
     assert len(history(spark, out, "reminders")) == 6
 
 
+@pytest.mark.parametrize("table", ["ocr_words", "ocr_docs"])
+def test_a_rerun_takes_in_a_scan_that_was_corrected_in_place(spark, tmp_path, out, table):
+    for price in (450, 480):
+        words = printed_menu("4月24日", {(0, 0, 0): ("カレー", price)})
+        scan = word_rows(1, words) if table == "ocr_words" else [delivery(1, ocr_body(words))]
+        folder = DataFolder(tmp_path / str(price)).add(menu_files=[pdf_file(1, "04-20")], **{table: scan})
+        history_backfill(spark, folder, output_dir=out)
+        dishes = [row for row in history(spark, out, "sheets", "name", "price") if row != ("", None)]
+        assert dishes == [("カレー", price)]
+
+
 def replay_site(sheets, lines):
     """One site's ledger, from its rebuilt sheets and its order lines, one day after the other."""
 
