@@ -10,6 +10,9 @@
 ``mixing``           weighted sampling of sources to token budgets
 ``licenses``         license texts and notices, by winnowing and banded alignment
 ``chat``             conversations as budgeted training windows with loss masks
+``vector_codes``     vectors compressed to a byte per part, through per-dimension value dictionaries
+``quality_rules``    rules on documents, and on hosts by their shrunk failure rates
+``periodic_runs``    words that repeat back to back, found by seed and extend
 ``queries``          each of them as a job over a data folder
 """
 

@@ -5,6 +5,8 @@
 ``embeddings``  vec_id, embedding         ``conversations``  conv_id, turn, role, text
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from mealgrid.llm.frames import attach, read_table
 from mealgrid.llm.html_extraction import extract_main_text
 from mealgrid.llm.licenses import scan_licenses
 from mealgrid.llm.near_duplicates import near_duplicate_classes
+from mealgrid.llm.periodic_runs import MIN_WORDS, summarize_runs
 from mealgrid.llm.quality import QualityModel, train_classifier
+from mealgrid.llm.quality_rules import judge_documents
 from mealgrid.llm.sharding import assign_shards
 from mealgrid.llm.top_k import quantize, top_k_search
 from mealgrid.llm.url_filter import host_reputation, judge_urls
+from mealgrid.llm.vector_codes import train_codebooks
 from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.storage import materialize_table
 
@@ -126,6 +131,41 @@ def chat_windows(spark: SparkSession, data_dir: str, *, budget: int = 1024, hist
     return format_windows(read_table(spark, data_dir, "conversations"), budget=budget, history=history)
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str, *, parts: int = 4, passes: int = 4) -> DataFrame:
+    """Compress every embedding to a byte per part, in hex, and give its squared error and that of its whole label.
+
+    Components are first rounded down to 1,024ths. Vectors that are null or have null or non-finite components are
+    dropped. Null labels count as one label, and an error beyond 63 bits is null. ``codebooks_sha256`` is the digest
+    of all the codebooks' components, joined by commas, and tells which codes may be compared.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = materialize_table(embeddings.select("vec_id", "label", quantize("embedding", 1024).alias("vector")))
+    codebooks = train_codebooks(vectors, parts=parts, passes=passes)
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+
+    # As JSON, the null label is a key like any other.
+    label, packed = F.to_json(F.struct("label")).alias("label"), codebooks.encode("vector").alias("packed")
+    coded = vectors.dropna(subset="vector").select("vec_id", label, packed)
+    coded = materialize_table(coded.select("vec_id", "label", "packed.*"))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    return attach(coded, materialize_table(coded.groupBy("label").agg(total)), "label", "vec_id").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep or drop every document by the quality rules and by how often its source, taken as its host, fails them."""
+    judged = judge_documents(read_table(spark, data_dir, "documents"), F.col("source"))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    reasons = [F.array_join("failed_rules", ",").alias("failed_rules"), "host_verdict"]
+    return judged.select("doc_id", *measures, F.col("fatal_failure").alias("base_failed"), "kept", *reasons)
+
+
+def run_summaries(spark: SparkSession, data_dir: str, *, min_words: int = MIN_WORDS) -> DataFrame:
+    """Find the stretches of every document that repeat back to back: their number, the longest, and digests."""
+    return summarize_runs(read_table(spark, data_dir, "documents"), min_words=min_words)
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Train the classifier on the labelled documents, except for those held out."""
     return train_classifier(docs, labels.where(~_is_held_out()))

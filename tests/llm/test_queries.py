@@ -24,4 +24,4 @@ def test_each_row_is_answered_even_if_it_holds_nothing(spark, sample_dir, tmp_pa
     jobs = jobs_in(queries)
     with ThreadPoolExecutor(4) as pool:
         counts = dict(zip(jobs, pool.map(lambda job: len(job(spark, str(tmp_path)).collect()), jobs.values())))
-    assert counts == dict.fromkeys(jobs, rows) | {"nearest_vectors": 0}
+    assert counts == dict.fromkeys(jobs, rows) | {"nearest_vectors": 0, "compressed_vectors": 0}
