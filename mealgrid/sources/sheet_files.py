@@ -1,39 +1,17 @@
-"""Sheets and workbooks as a spreadsheet program exports them: CSV whose rows may have any width."""
+"""Sheets and workbooks as a spreadsheet program opens and saves them: CSV whose rows may have any width."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.functions.arrays import collect_in_order, without_trailing_blanks
-from mealgrid.operators.ranking import running_total
-from mealgrid.operators.skew import hot_keys
+from mealgrid.functions.arrays import without_trailing_blanks
+from mealgrid.operators.sheets import to_sheet_columns
+from mealgrid.sources.outputs import CSV
+from mealgrid.sources.ragged_csv import read_ragged_csv
+from mealgrid.sources.storage import Location, materialize
 
 # A file of workbook exports holds many grids, so each row begins by saying where it belongs.
 GRID_PLACE = {"site_id": "bigint", "week_start": "date", "grid": "string", "row_no": "int"}
 
-CELL_AFTER_COMMA = r',((?:"[^"]*+")*+[^,]*+)'
-
-
-def read_ragged_csv(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
-    """Every row of the files that match ``names``: its ``file``, its ``row_no`` from 1, and all its ``cells``.
-
-    Spark's CSV reader needs to be told a width, and cannot split a file whose cells hold line breaks. So
-    the files are read as lines, and a row ends with the first line that leaves no quote open.
-    """
-    lines = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("line"),
-    )
-    hot, quotes = hot_keys(lines, ["file"]), F.regexp_count("line", F.lit('"'))
-    counted = running_total(lines, ["file"], ["place"], quotes, "quotes", hot)
-    starts_row = ((F.col("quotes") - quotes) % 2 == 0).cast("int")
-    numbered = running_total(counted, ["file"], ["place"], starts_row, "row_no", hot)
-
-    rows = numbered.groupBy("file", "row_no").agg(collect_in_order(F.col("line"), ["place"]).alias("lines"))
-    record = F.regexp_replace(F.concat(F.lit(","), F.array_join("lines", "\n")), r"\r\z", "")
-    cells = F.transform(F.regexp_extract_all(record, F.lit(CELL_AFTER_COMMA)), _unquoted)
-    return rows.select("file", F.col("row_no").cast("int"), cells.alias("cells"))
-
 
 def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<file_id>.csv`` files into the shape of ``menu_sheets``, header rows included.
@@ -49,10 +27,33 @@ def read_workbook_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Read rows that begin with the :data:`GRID_PLACE` into those columns and the remaining ``cells``."""
     place = (F.get("cells", index).cast(kind).alias(name) for index, (name, kind) in enumerate(GRID_PLACE.items()))
     rest = F.slice("cells", len(GRID_PLACE) + 1, F.size("cells"))
-    return read_ragged_csv(spark, folder).select(*place, rest.alias("cells"))
+    return read_ragged_csv(spark, folder).where(F.size("cells") > 0).select(*place, rest.alias("cells"))
+
+
+def write_site_sheets(menus: DataFrame, location: Location) -> None:
+    """Write each site's scheduled menu as ``site_id=<n>/*.csv``: one file of a sheet's ten columns, for staff to edit.
+
+    Rows go by date, then slot. A site that has a sheet there already keeps it, so a rerun undoes no edit.
+    """
+    if location.exists():
+        files = location.spark.read.load(location.path, "binaryFile", recursiveFileLookup=True)
+        menus = menus.join(files.select(_site_of("path")), "site_id", "left_anti")
+    # A layout bounds a site's rows.
+    ordered = menus.repartition("site_id").sortWithinPartitions("site_id", "menu_date", "slot")
+    writer = to_sheet_columns(ordered, "site_id").write.mode("append").partitionBy("site_id")
+    writer.options(**CSV.options, emptyValue="").csv(location.path)
+
+
+def read_site_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """``site_id``, ``row_no`` and ``cells`` of the sheets that :func:`write_site_sheets` wrote, as they are now.
+
+    If a site's folder holds several files, the one saved last is its sheet, and of those the last by name. Files
+    outside such folders are ignored.
+    """
+    rows = materialize(read_ragged_csv(spark, folder).select("*", _site_of("file")).dropna(subset="site_id"))
+    newest = rows.groupBy("site_id").agg(F.max(F.struct("saved_at", "file"))["file"].alias("file"))
+    return rows.join(newest, "file", "left_semi").select("site_id", "row_no", "cells")
 
 
-def _unquoted(cell: Column) -> Column:
-    is_quoted = cell.startswith('"') & cell.endswith('"')
-    inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+def _site_of(path: str) -> Column:
+    return F.regexp_extract(path, r"/site_id=(-?\d+)/[^/]*\z", 1).try_cast("bigint").alias("site_id")
