@@ -1,11 +1,16 @@
-"""Raw OCR output: from one JSON body per document to positioned words."""
+"""Raw OCR output: from one JSON body per document to positioned words.
+
+A body is a thousand times the size of its ids. So which *deliveries* to parse is decided from the ids alone, and the
+bodies are then read once and sifted where they are stored, at any number of repeats or wanted files.
+"""
 
 import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.skew import broadcast_if_few, fits_broadcast, has_few_splits, spread
+from mealgrid.operators.membership import KeySet
+from mealgrid.operators.skew import has_few_splits, spread
 
 # The part of the OCR service's answer that is read. The parser skips all other fields.
 WORD_TYPE = """struct<
@@ -28,31 +33,47 @@ STRICT_JSON = {
 }
 
 
+def document_key(deliveries: DataFrame) -> list[str]:
+    """The columns in which repeated deliveries agree. Files from a folder also say which ``part`` they are."""
+    return [column for column in ("file_id", "part") if column in deliveries.columns]
+
+
 def distinct_documents(deliveries: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Each ``file_id`` that is not ``known`` already, once, with its number of ``deliveries``.
+    """One delivery of each document whose ``file_id`` is not ``known`` already.
 
-    Repeats are found from the id columns alone, and dropped where they are stored. Bodies are shuffled
-    only if their files are too few to keep all cores parsing, or the repeats too many to broadcast.
+    Only repeated and known documents are listed, each once however often it came, with the delivery to keep.
     """
-    counts = deliveries.groupBy("file_id").agg(F.count("*").alias("deliveries"), F.min("delivery_id").alias("kept_id"))
+    key, kept = document_key(deliveries), F.col("delivery_id")
+    counts = deliveries.groupBy(*key).agg(F.count("*").alias("deliveries"), F.min(kept).alias("delivery_id"))
     if known is not None:
-        counts = counts.join(known.select("file_id", F.lit(True).alias("is_known")), "file_id", "left")
-        counts = counts.withColumn("kept_id", F.when(F.isnull("is_known"), F.col("kept_id"))).drop("is_known")
-    repeats = broadcast_if_few(counts.where((F.col("deliveries") > 1) | F.isnull("kept_id")))
+        counts = counts.join(known.select("file_id", F.lit(True).alias("is_known")).distinct(), "file_id", "left")
+        counts = counts.withColumn("delivery_id", F.when(F.isnull("is_known"), kept))
+    repeats = KeySet.of(counts.where((F.col("deliveries") > 1) | kept.isNull()).select(*key, kept))
+
+    marked = repeats.mark(repeats.mark(deliveries, key, "is_repeated"), [*key, "delivery_id"], "is_kept")
+    documents = marked.where(~F.col("is_repeated") | F.col("is_kept"))
+    return _for_all_cores(documents.drop("is_repeated", "is_kept", "delivery_id", "stored_in"), deliveries)
+
+
+def documents_of(wanted: KeySet, deliveries: DataFrame) -> DataFrame:
+    """Each ``file_id`` that is ``wanted``, with its delivered ``body``; null if there is none."""
+    first = F.min("delivery_id").alias("delivery_id"), F.min_by("stored_in", "delivery_id").alias("stored_in")
+    offered = wanted.filter(deliveries, ["file_id"]).unionByName(wanted.keys, allowMissingColumns=True)
+    picks = KeySet.of(offered.groupBy("file_id").agg(*first))
 
-    marked = deliveries.join(repeats, "file_id", "left")
-    documents = marked.where(F.isnull("deliveries") | (F.col("kept_id") == F.col("delivery_id")))
-    documents = documents.drop("delivery_id", "kept_id").fillna({"deliveries": 1})
-    return spread(documents, ["file_id"]) if has_few_splits(deliveries) else documents
+    scan = stored_with(picks.keys, deliveries)
+    delivered = picks.filter(scan, ["file_id", "delivery_id"]).select("file_id", "body")
+    undelivered = picks.keys.where(F.isnull("delivery_id")).select("file_id")
+    return _for_all_cores(delivered.unionByName(undelivered, allowMissingColumns=True), scan)
 
 
-def documents_of(files: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Add the ``body`` delivered for each ``file_id`` in ``files``; null if there is none."""
-    bodies = deliveries.select("file_id", "body")
-    if fits_broadcast(files.select("file_id")):
-        bodies = bodies.join(F.broadcast(files.select("file_id")), "file_id", "left_semi")
-    # Bodies compress so well that their files' size would tempt Spark to broadcast them.
-    return files.join(bodies.dropDuplicates(["file_id"]).hint("merge"), "file_id", "left")
+def stored_with(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The deliveries in the files that ``rows`` are ``stored_in``. No other file of their table is opened.
+
+    This fetches a number for each such file, which is less than Spark already holds for listing it.
+    """
+    files = rows.select("stored_in").dropna().distinct().toArrow()["stored_in"].to_pylist()
+    return deliveries.where(f"stored_in IN ({', '.join(map(str, files))})" if files else "false")
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -70,7 +91,6 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         F.try_variant_get(F.try_parse_json(framed), f"$.{MARK}[1].{MARK}", "boolean")
     )
     responses = F.when(ends_properly, F.coalesce(F.get(MARK, 0)["responses"], F.array()))
-    pages = _concat_lists(F.col("responses")["fullTextAnnotation"]["pages"])
     status = (
         F.when(F.col("body").isNull(), "missing")
         .when(F.col("responses").isNull(), "broken")
@@ -79,11 +99,16 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     )
     return (
         parsed.select(*documents.columns, responses.alias("responses"))
-        .withColumn("pages", F.when(F.col("responses").isNotNull(), F.transform(pages, _words_of_page)))
+        .withColumn("pages", F.when(F.col("responses").isNotNull(), pages_of(F.col("responses"))))
         .withColumn("status", status)
     )
 
 
+def pages_of(responses: Column) -> Column:
+    """The pages of an array of parsed responses, each as an array of its words."""
+    return F.transform(_concat_lists(responses["fullTextAnnotation"]["pages"]), _words_of_page)
+
+
 def word_count(pages: Column) -> Column:
     """The number of words on an array of parsed pages."""
     return F.aggregate(pages, F.lit(0), lambda total, words: total + F.size(words))
@@ -121,6 +146,11 @@ def flatten_documents(deliveries: DataFrame) -> DataFrame:
     return words.where(F.col("word_seq").isNotNull())
 
 
+def _for_all_cores(documents: DataFrame, scan: DataFrame) -> DataFrame:
+    """Shuffle the documents if they come from a scan too small to keep all cores parsing."""
+    return spread(documents, ["file_id"]) if has_few_splits(scan) else documents
+
+
 def _concat_lists(lists: Column) -> Column:
     return F.coalesce(F.flatten(F.array_compact(lists)), F.array())
 

@@ -50,13 +50,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Like :func:`broadcast_if_small` for columns of fixed width, but a table that fits is computed only once.
+    """Like :func:`broadcast_if_small` for columns of fixed width, but a table that fits is computed only once."""
+    fetched = fetch_if_few(rows)
+    return rows if fetched is None else F.broadcast(fetched)
 
-    The job that measures it also fetches what is broadcast, and stops one row past the limit.
+
+def fetch_if_few(rows: DataFrame) -> DataFrame | None:
+    """A table of fixed-width columns as part of the plan; None if it has too many rows to broadcast.
+
+    The job that measures it also fetches it, and stops one row past the limit.
     """
     limit = _broadcast_rows(rows)
     fetched = rows.limit(limit + 1).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(fetched, rows.schema)) if len(fetched) <= limit else rows
+    return rows.sparkSession.createDataFrame(fetched, rows.schema) if len(fetched) <= limit else None
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:

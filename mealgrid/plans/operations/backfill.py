@@ -17,6 +17,7 @@ from mealgrid.functions.dates import local_time, monday_of
 from mealgrid.operators import catalog, extraction, menus, messages, orders
 from mealgrid.operators.documents import documents_of
 from mealgrid.operators.layout import TWO_PAGE, boxes_of
+from mealgrid.operators.membership import KeySet
 from mealgrid.operators.menus import RUN
 from mealgrid.operators.orders import SITE_WEEK
 from mealgrid.operators.schedule import FLAG_COLUMNS
@@ -171,7 +172,7 @@ class Replay:
         boxes = boxes_of(self.tables.layout_boxes, self.layout)
         words = self.tables.ocr_words.join(uploads, "file_id", "left_semi")
         raw_only = uploads.select("file_id").join(words.select("file_id").distinct(), "file_id", "left_anti")
-        documents = documents_of(materialize(raw_only), self.tables.ocr_docs)
+        documents = documents_of(KeySet.of(raw_only), self.tables.ocr_docs)
 
         scans = extraction.delivered_scans(documents, boxes).drop("status")
         scans = scans.unionByName(extraction.archived_scans(words, boxes))

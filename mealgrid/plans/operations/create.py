@@ -1,5 +1,6 @@
 """The monthly operation: from a scanned PDF to a scheduled menu."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,21 @@ from pyspark.sql.types import StructType
 from mealgrid import defaults
 from mealgrid.operators import extraction
 from mealgrid.operators.catalog import newest_pdfs
-from mealgrid.operators.documents import documents_of
+from mealgrid.operators.documents import documents_of, stored_with
 from mealgrid.operators.layout import STANDARD, boxes_of
-from mealgrid.operators.schedule import FLAG_COLUMNS
-from mealgrid.operators.sheets import from_sheet_columns, to_sheet_columns
+from mealgrid.operators.membership import KeySet
+from mealgrid.operators.parts import assemble
+from mealgrid.operators.sheets import SHEET_COLUMNS, from_sheet_columns, parse_cells, to_sheet_columns
 from mealgrid.sources.ocr_files import read_delivery_folder
 from mealgrid.sources.outputs import CSV, OutputTable, open_output
-from mealgrid.sources.storage import Location, materialize
+from mealgrid.sources.sheet_files import write_site_sheets
+from mealgrid.sources.storage import HAND_EDITED, Location, materialize
 from mealgrid.sources.tables import Tables
 
-CREATED_SHEET_SCHEMA = (
-    "date date, name string, price smallint, weekday int, "
-    + "".join(f"`{flag}` string, " for flag in FLAG_COLUMNS)
-    + "site_id bigint, file_id bigint, slot int, run_date date, period string"
-)
+# What follows a sheet's own columns in the created files, and then the two that their folders add.
+ORIGIN_COLUMNS = {"site_id": "bigint", "file_id": "bigint", "slot": "int"}
+FOLDER_COLUMNS = "run_date date, period string"
+EDITED_CSV = replace(CSV, read_options={**CSV.read_options, **HAND_EDITED, "mode": "PERMISSIVE"})
 
 
 def create_menu(
@@ -32,6 +34,7 @@ def create_menu(
     run_date: date = defaults.CREATE_DATE,
     layout: str = STANDARD,
     year_rule: str = "next_month",
+    editable: bool = False,
     delivery_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -39,12 +42,17 @@ def create_menu(
 
     Writes ``monthly_menus``, as CSV with a folder per period, and ``rejected_pdfs``, which says why a
     chosen PDF gave no menu. Both are kept per run date. A site without a new PDF appears in neither.
-    With ``delivery_dir``, the OCR output comes from that folder of JSON files instead of ``ocr_docs``.
+    With ``delivery_dir``, the OCR output comes from that folder of JSON files instead of ``ocr_docs``, and a
+    PDF's may be split over several. With ``editable``, each site also gets a file of its own in ``site_sheets``,
+    which ``reload_sheets`` publishes from after staff have edited it.
     """
     tables = Tables(spark, data_dir)
     deliveries = read_delivery_folder(spark, delivery_dir) if delivery_dir else tables.ocr_docs
     output = open_output(spark, output_dir)
-    return create_from(tables, tables.menu_files, deliveries, run_date, output, layout, year_rule)
+    menus = create_from(tables, tables.menu_files, deliveries, run_date, output, layout, year_rule)
+    if editable:
+        write_site_sheets(menus, output / "site_sheets" / f"run_date={run_date}")
+    return menus
 
 
 def create_from(
@@ -57,24 +65,38 @@ def create_from(
     year_rule: str = "next_month",
 ) -> DataFrame:
     """Do :func:`create_menu` for the part of the catalog in ``files``."""
-    chosen = materialize(newest_pdfs(files, run_date).select("file_id", "site_id"))
-    documents = documents_of(chosen, deliveries)
-    scans = extraction.delivered_scans(documents, boxes_of(tables.layout_boxes, layout))
+    chosen = KeySet.of(newest_pdfs(files, run_date).select("file_id", "site_id"))
+    boxes = boxes_of(tables.layout_boxes, layout)
+    if "part" in deliveries.columns:
+        scans = assemble(stored_with(chosen.filter(deliveries, ["file_id"]), deliveries)).scans(boxes)
+    else:
+        scans = extraction.delivered_scans(documents_of(chosen, deliveries), boxes)
+    # Bodies compress so well that their files' size would tempt Spark to broadcast what is read from them.
+    scans = chosen.keys.join(scans.hint("merge"), "file_id", "left").fillna({"status": "missing", "heading": ""})
     scans = materialize(extraction.add_start_date(scans, F.lit(run_date), year_rule))
 
     this_run = f"run_date={run_date}"
     rejected = extraction.scan_outcomes(scans).where(F.col("reason").isNotNull())
     OutputTable(output / "rejected_pdfs" / this_run).replace(rejected)
-    return write_sheets(extraction.scheduled_menus(scans, tables.holidays), output / "monthly_menus" / this_run)
+    menus = extraction.scheduled_menus(scans.where(F.col("status") == "ok"), tables.holidays)
+    return write_sheets(menus, output / "monthly_menus" / this_run)
 
 
 def write_sheets(menus: DataFrame, location: Location) -> DataFrame:
     """Write scheduled menus as CSV whose first ten columns are a sheet's, and read them back."""
     table = OutputTable(location, CSV, "period", sort_by=["site_id", "file_id", "date", "slot"])
-    written = table.replace(to_sheet_columns(menus, "site_id", "file_id", "slot", "period"))
+    written = table.replace(to_sheet_columns(menus, *ORIGIN_COLUMNS, "period"))
     return from_sheet_columns(written).select(*extraction.MENU_COLUMNS)
 
 
 def read_created_sheets(output: Location) -> DataFrame:
-    """The menus that :func:`create_menu` has written to an output folder, each with its ``run_date``."""
-    return from_sheet_columns(OutputTable(output / "monthly_menus", CSV).read(StructType.fromDDL(CREATED_SHEET_SCHEMA)))
+    """The menus that :func:`create_menu` has written to an output folder, each with its ``run_date``.
+
+    They may have been edited since, so they are read as text like any sheet: a mistyped cell is null, and a row
+    without a valid date is left out.
+    """
+    texts = "".join(f"`{column}` string, " for column in (*SHEET_COLUMNS, *ORIGIN_COLUMNS))
+    stored = OutputTable(output / "monthly_menus", EDITED_CSV).read(StructType.fromDDL(texts + FOLDER_COLUMNS))
+    origin = (F.col(column).try_cast(kind).alias(column) for column, kind in ORIGIN_COLUMNS.items())
+    rows = parse_cells(stored.select(*origin, "run_date", "period", F.array(*SHEET_COLUMNS).alias("cells")))
+    return rows.where(F.isnotnull("menu_date")).drop("cells", "cell_count")

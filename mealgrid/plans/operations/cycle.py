@@ -12,6 +12,7 @@ from mealgrid.functions.dates import local_time, monday_of
 from mealgrid.operators import catalog, menus, messages, orders
 from mealgrid.operators.documents import documents_of
 from mealgrid.operators.layout import STANDARD
+from mealgrid.operators.membership import KeySet
 from mealgrid.operators.orders import SITE_WEEK
 from mealgrid.operators.schedule import flagged_operations
 from mealgrid.operators.sheets import site_rows
@@ -22,7 +23,7 @@ from mealgrid.plans.operations.outbox import queue_messages
 from mealgrid.sources.ocr_files import land_documents, read_delivery_folder
 from mealgrid.sources.outputs import CSV, PARQUET, OutputTable, open_output
 from mealgrid.sources.storage import Location, materialize
-from mealgrid.sources.tables import Tables
+from mealgrid.sources.tables import Tables, stored_in
 
 # The tables that pass from one day to the next. Each has a folder per run date.
 CYCLE_TABLES = {
@@ -112,9 +113,10 @@ class Day:
         if self.delivery_dir:
             deliveries = read_delivery_folder(self.tables.spark, self.delivery_dir)
         else:
-            wanted = catalog.newest_pdfs(files, self.run_date).select("file_id")
+            wanted = KeySet.of(catalog.newest_pdfs(files, self.run_date).select("file_id"))
             landing = self.output / "landed_ocr" / f"run_date={self.run_date}"
-            deliveries = land_documents(documents_of(wanted, self.tables.ocr_docs), landing)
+            landed = land_documents(documents_of(wanted, self.tables.ocr_docs), landing)
+            deliveries = landed.select("*", stored_in(), F.col("file_id").alias("delivery_id"))
         sheets = create_from(self.tables, files, deliveries, self.run_date, self.output, self.layout)
 
         end_of_day = local_time(datetime.combine(self.run_date, time.max))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealgrid.operators.documents import distinct_documents, flatten_documents, parse_documents, word_count
+from mealgrid.operators import documents
 from mealgrid.sources.ocr_files import land_documents, read_delivery_folder
 from mealgrid.sources.outputs import OutputTable, open_output
 from mealgrid.sources.storage import materialize
@@ -17,33 +17,38 @@ def ocr_json_scan(
 
     The documents are landed as JSON files in ``landed_ocr`` and read from there. Those that are not
     well-formed go to ``broken_ocr`` with their raw text. With ``delivery_dir``, they come from a folder
-    with one file per delivery instead of the ``ocr_docs`` table.
+    with one file per delivery instead of the ``ocr_docs`` table. A document that came in several parts is
+    counted as a whole, and is broken if any of them is.
     """
     output = open_output(spark, output_dir)
     deliveries = read_delivery_folder(spark, delivery_dir) if delivery_dir else Tables(spark, data_dir).ocr_docs
-    documents = distinct_documents(deliveries).select("file_id", "site_id", "deliveries", "body")
-
-    responses = F.col("responses")
-    annotated = F.array_compact(responses["fullTextAnnotation"])
-    checked = materialize(
-        parse_documents(land_documents(documents, output / "landed_ocr")).select(
-            "file_id",
-            "site_id",
-            "deliveries",
-            "status",
-            F.array_size(responses).alias("responses"),
-            (F.array_size(responses) - F.array_size(annotated)).alias("failed_responses"),
-            F.array_size("pages").alias("pages"),
-            word_count(F.col("pages")).alias("words"),
-            F.when(F.col("status") == "broken", F.col("body")).alias("raw_text"),
-        )
-    )
-    broken = checked.where(F.col("status") == "broken").select("file_id", "site_id", "raw_text")
+    distinct = documents.distinct_documents(deliveries).select("file_id", "site_id", "body")
+
+    responses, status = F.col("responses"), F.col("status")
+    counts = {
+        "responses": F.array_size(responses),
+        "failed_responses": F.array_size(responses) - F.array_size(F.array_compact(responses["fullTextAnnotation"])),
+        "pages": F.array_size("pages"),
+        "words": documents.word_count(F.col("pages")),
+    }
+    parsed = documents.parse_documents(land_documents(distinct, output / "landed_ocr")).withColumns(counts)
+    raw_text = F.when(status == "broken", F.col("body")).alias("raw_text")
+    checked = materialize(parsed.select("file_id", "site_id", "status", *counts, raw_text))
+    broken = checked.where(status == "broken").select("file_id", "site_id", "raw_text")
     OutputTable(output / "broken_ocr").replace(broken)
-    return checked.drop("raw_text")
+
+    is_readable = F.every(responses.isNotNull())
+    whole = checked.groupBy("file_id").agg(
+        F.min("site_id").alias("site_id"),
+        F.min_by(status, F.array_position(F.lit(["broken", "missing", "ok", "no_text"]), status)).alias("status"),
+        *(F.when(is_readable, F.sum(name)).cast("int").alias(name) for name in counts),
+    )
+    copies = deliveries.groupBy(*documents.document_key(deliveries)).count()
+    whole = whole.join(copies.groupBy("file_id").agg(F.max("count").alias("deliveries")), "file_id")
+    return whole.select("file_id", "site_id", "deliveries", "status", *counts)
 
 
 def flatten_words(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Unnest every readable OCR document into the table ``words``: positioned words in reading order."""
-    words = flatten_documents(Tables(spark, data_dir).ocr_docs)
+    words = documents.flatten_documents(Tables(spark, data_dir).ocr_docs)
     return OutputTable(open_output(spark, output_dir) / "words").replace(words)

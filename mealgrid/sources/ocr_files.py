@@ -1,10 +1,14 @@
 """Raw OCR output as files. Both readers keep a document's text as it is, however broken."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.sources.outputs import JSON_LINES, OutputTable
 from mealgrid.sources.storage import Location
+from mealgrid.sources.tables import stored_in
+
+# How an OCR service names the file that holds pages 3 and 4: output-3-to-4.json.
+FIRST_PAGE_IN_NAME = r"(\d+)-to-\d+[^/]*\z"
 
 
 def land_documents(documents: DataFrame, folder: Location) -> DataFrame:
@@ -17,10 +21,22 @@ def land_documents(documents: DataFrame, folder: Location) -> DataFrame:
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``site_id=<n>/file_id=<n>/*.json``, with one file per delivery, as an OCR service leaves it.
+    """Read ``site_id=<n>/file_id=<n>/*.json``, as an OCR service leaves it, with each file whole in ``body``.
 
-    Each file is read whole into ``body``. Folder markers and other files are skipped.
+    A file may hold only a ``part`` of its document. That is the number, from 1, of its first response, as given by a
+    further folder ``part=<n>`` or a name like ``output-3-to-4.json``; any other file is part 1. The site's folder may
+    be left out. Folder markers and other files are skipped, and a file is opened only if its body is asked for.
     """
-    reader = spark.read.schema("body string, site_id bigint, file_id bigint")
-    deliveries = reader.text(str(folder), wholetext=True, pathGlobFilter="*.json")
-    return deliveries.select("*", F.xxhash64("_metadata.file_path").alias("delivery_id"))
+
+    def number(pattern: str, kind: str) -> Column:
+        return F.regexp_extract("_metadata.file_path", pattern, 1).try_cast(kind)
+
+    part = F.coalesce(number(r".*/file_id=.*/part=(\d+)/", "int"), number(FIRST_PAGE_IN_NAME, "int"), F.lit(1))
+    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.select(
+        *(number(rf".*/{name}=(-?\d+)/", "bigint").alias(name) for name in ("site_id", "file_id")),
+        part.alias("part"),
+        F.col("content").cast("string").alias("body"),
+        stored_in(),
+        stored_in().alias("delivery_id"),
+    ).where(F.isnotnull("file_id"))

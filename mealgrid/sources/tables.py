@@ -51,6 +51,11 @@ def delivery_id() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("delivery_id")
 
 
+def stored_in() -> Column:
+    """The stored file that a row is read from, as a number. A filter on it keeps other files from being opened."""
+    return F.xxhash64("_metadata.file_path").alias("stored_in")
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables in one data folder."""
@@ -95,8 +100,8 @@ class Tables:
 
     @property
     def ocr_docs(self) -> DataFrame:
-        """Raw OCR output as JSON, one row per delivery. Those of one file differ only in ``delivery_id``."""
-        return self.read("ocr_docs").select("*", delivery_id())
+        """Raw OCR output as JSON, one row per delivery. Those of one PDF differ only in where they are stored."""
+        return self.read("ocr_docs").select("*", delivery_id(), stored_in())
 
     @property
     def ocr_words(self) -> DataFrame:

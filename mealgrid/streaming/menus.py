@@ -7,19 +7,20 @@ from pyspark.sql.types import StructType
 from mealgrid.functions.dates import monday_of, seconds_between
 from mealgrid.operators import extraction
 from mealgrid.operators.catalog import PDF_FOLDER
-from mealgrid.operators.documents import distinct_documents
+from mealgrid.operators.documents import distinct_documents, stored_with
 from mealgrid.operators.layout import STANDARD, boxes_of, tiled
 from mealgrid.operators.menus import DISH, merge_versions
 from mealgrid.operators.sheets import site_rows
+from mealgrid.sources.ledger import Ledger
 from mealgrid.sources.merged import MergedTable
 from mealgrid.sources.outputs import OutputTable, open_output, partition_values, write_with_quarantine
 from mealgrid.sources.storage import materialize
-from mealgrid.sources.tables import Tables, delivery_id
+from mealgrid.sources.tables import Tables, stored_in
 from mealgrid.streaming.runner import catch_up
 
 OCR_TIME_LIMIT_SECONDS = 420
 
-SEEN_SCHEMA = "file_id bigint, finished_week date"
+SEEN_SCHEMA = "file_id bigint, finished_at timestamp_ntz"
 
 
 def incremental_ingest(
@@ -29,30 +30,32 @@ def incremental_ingest(
 
     Headings are dated as of the day OCR finished. Menus go to ``ingest/menus``. Every document is
     entered in ``ingest/documents``, where those that give no menu are quarantined with the reason. Both
-    have a folder per batch, which a replay of that batch replaces. Repeats are looked up in ``ingest/seen``,
-    among the ids of their own week.
+    have a folder per batch, which a replay of that batch replaces. Repeats are looked up in ``ingest/ledger``,
+    of which a batch reads only the pages around its own documents.
     """
     tables = Tables(spark, data_dir)
     folder = open_output(spark, output_dir) / "ingest"
-    seen = MergedTable(folder / "seen", StructType.fromDDL(SEEN_SCHEMA), _each_once, "finished_week")
+    ledger = Ledger(folder / "ledger")
     boxes = tiled(boxes_of(tables.layout_boxes, layout))
 
-    def ingest(deliveries: DataFrame, batch_id: int) -> None:
+    def ingest(arrivals: DataFrame, batch_id: int) -> None:
         known = None
         if batch_id > 0:
             # A batch's ids are entered by the next one, so that a replay does not take them for repeats.
-            seen.merge(OutputTable(folder / "documents" / f"batch={batch_id - 1}").read(seen.schema), batch_id)
-            known = seen.read(partition_values(deliveries, "finished_week"))
-        documents = distinct_documents(deliveries, known)
+            previous = OutputTable(folder / "documents" / f"batch={batch_id - 1}")
+            ledger.enter(previous.read(StructType.fromDDL(SEEN_SCHEMA)))
+            known = ledger.near(arrivals)
+        # Every look at a batch reads all the stream's columns. So bodies are left out of it, and read from its files.
+        documents = distinct_documents(stored_with(arrivals, tables.ocr_docs), known)
         scans = extraction.delivered_scans(documents, boxes)
         scans = materialize(extraction.add_start_date(scans, F.to_date("finished_at")))
 
         batch = f"batch={batch_id}"
         OutputTable(folder / "menus" / batch).replace(extraction.scheduled_menus(scans, tables.holidays))
-        outcomes = extraction.scan_outcomes(scans, "finished_week")
+        outcomes = extraction.scan_outcomes(scans, "finished_at")
         write_with_quarantine(outcomes, F.isnotnull("reason"), folder / "documents" / batch)
 
-    catch_up(tables.stream("ocr_docs").select("*", delivery_id(), _finished_week()), ingest, folder)
+    catch_up(tables.stream("ocr_docs").select("file_id", "finished_at", stored_in()), ingest, folder)
     return OutputTable(folder / "menus").read(StructType.fromDDL(extraction.MENU_SCHEMA))
 
 

@@ -75,3 +75,11 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as text:
         frame.explain(mode)
     return text.getvalue()
+
+
+def scan_metric(frame: DataFrame, metric: str, column: str) -> int:
+    """Run a plan, which must not be adaptive, and add up a metric of the scans that read ``column``."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.metrics().apply(metric).value() for scan in scans if column in scan.schema().fieldNames())

@@ -4,12 +4,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from mealgrid.sources.ledger import ENTRIES_PER_PAGE, Ledger
 from mealgrid.sources.merged import MergedTable
+from mealgrid.sources.storage import Location
 from mealgrid.streaming.menus import incremental_ingest, stream_menu_merge, stream_ocr_waits
 from mealgrid.streaming.orders import stream_form_activity, stream_standing_orders, stream_weekly_report
-from tests.builders import delivery, form, pdf_file
-from tests.checks import Stop, assert_matches_spec, data_files, rows_in, rows_of
+from tests.builders import DataFolder, delivery, form, pdf_file
+from tests.checks import Stop, assert_matches_spec, data_files, rows_in, rows_of, scan_metric
 from tests.messy import messy_tables
 
 STREAMED_TABLES = {
@@ -103,3 +106,28 @@ def test_a_cancellation_empties_the_week_even_after_a_stop_between_tables(spark,
         stream_standing_orders(spark, data.path, output_dir=out)
 
     assert rows_of(stream_standing_orders(spark, data.path, output_dir=out), "dish") == [("b",)]
+
+
+@pytest.mark.parametrize("seconds", [1, 200_000], ids=["all at once", "over three days"])
+def test_one_document_is_looked_up_in_one_page_of_the_ledger(spark, tmp_path, seconds):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    finished_at = F.lit("2023-04-24").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") % seconds)
+    documents = session.range(400_000).select("id", F.xxhash64("id").alias("file_id"), finished_at.alias("finished_at"))
+    ledger = Ledger(Location(session, str(tmp_path)))
+    ledger.enter(documents)
+
+    repeat = documents.where("id = 123456")
+    assert rows_of(ledger.near(repeat)) == rows_of(repeat, "file_id")
+    assert 0 < scan_metric(ledger.near(repeat), "numOutputRows", "file_id") <= 2 * ENTRIES_PER_PAGE
+    scattered = documents.where("id % 9973 = 0")
+    assert set(rows_of(scattered, "file_id")) <= set(rows_of(ledger.near(scattered)))
+    assert ledger.near(repeat.withColumn("finished_at", F.lit("2023-01-01").cast("timestamp_ntz"))).isEmpty()
+
+
+def test_a_batch_finds_its_bodies_whatever_their_folder_is_called(spark, tmp_path, out):
+    data = DataFolder(tmp_path / "献立 100%+a#b")
+    for file_ids in ([1, 1], [1, 2]):
+        incremental_ingest(spark, data.add(ocr_docs=[delivery(file_id, "{}") for file_id in file_ids]), output_dir=out)
+    entered = spark.read.parquet(str(out / "ingest" / "documents"))
+    assert rows_of(entered, "batch", "file_id", "reason") == [(0, 1, "no_text"), (1, 2, "no_text")]
