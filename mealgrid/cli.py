@@ -7,7 +7,7 @@ from datetime import date, datetime
 from types import UnionType
 from typing import get_args
 
-from mealgrid.registry import Job, find_jobs
+from mealgrid.registry import ANY_FOLDER, TABLES, Job, find_jobs
 from mealgrid.session import build_session
 
 # A job's keyword arguments of these types become its options.
@@ -25,11 +25,10 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     """A subcommand for every job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="mealgrid", description="Menus, orders and reports for many sites.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted((jobs or find_jobs()).items()):
+    for name, job in sorted((jobs or find_jobs(ANY_FOLDER)).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data-dir", required=True, help="folder that holds the input tables")
         command.add_argument("--save-to", help="new folder for the result as Parquet; else its first rows are shown")
         _add_job_options(command, job)
     return parser
@@ -48,9 +47,10 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
-        kind = parameter.annotation
+        flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
         if isinstance(kind, UnionType):
             kind = get_args(kind)[0]
         if parameter.kind is parameter.KEYWORD_ONLY and kind in OPTION_KINDS:
-            flag = f"--{name.replace('_', '-')}"
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **OPTION_KINDS[kind])
+        elif name.endswith(ANY_FOLDER):
+            command.add_argument(flag, required=True, help=f"folder of input {'tables' if name == TABLES else 'files'}")

@@ -12,24 +12,28 @@ from mealgrid import plans, streaming
 
 Job = Callable[..., DataFrame]
 
+# Most jobs start from the folder of tables. The others start from a folder of exported or delivered files.
+TABLES, ANY_FOLDER = "data_dir", "_dir"
 
-def find_jobs() -> dict[str, Job]:
+
+def find_jobs(source: str = TABLES) -> dict[str, Job]:
     """The jobs of all modules in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            jobs |= jobs_in(import_module(found.name))
+            jobs |= jobs_in(import_module(found.name), source)
     return jobs
 
 
-def jobs_in(module: ModuleType) -> dict[str, Job]:
-    """A module's own public functions that take ``spark`` and ``data_dir``."""
+def jobs_in(module: ModuleType, source: str = TABLES) -> dict[str, Job]:
+    """A module's own public functions that take ``spark`` and then a folder whose name ends in ``source``."""
     return {
         name: member
         for name, member in vars(module).items()
-        if _is_job(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if _is_job(member, source) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _is_job(member: object) -> bool:
-    return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+def _is_job(member: object, source: str) -> bool:
+    names = list(inspect.signature(member).parameters) if inspect.isfunction(member) else []
+    return len(names) > 1 and names[0] == "spark" and names[1].endswith(source)
