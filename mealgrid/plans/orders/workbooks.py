@@ -1,17 +1,22 @@
-"""Loading the weekly order workbooks, in which forms and day tabs are grids of text."""
+"""The weekly order workbooks, in which forms and day tabs are grids of text. A workbook is one site's week."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.functions.cells import parse_date, parse_price
-from mealgrid.operators.orders import CHOICE_COLUMNS, SITE_WEEK
+from mealgrid.operators.messages import report_messages
+from mealgrid.operators.orders import CHOICE_COLUMNS, SITE_WEEK, busy_weeks, order_lines, report_from_tabs
 from mealgrid.operators.sheets import is_data_row
 from mealgrid.operators.skew import lookup_join
-from mealgrid.sources.outputs import OutputTable, open_output
+from mealgrid.operators.tabs import TAB, tab_dates
+from mealgrid.plans.operations.outbox import queue_messages
+from mealgrid.sources.outputs import CSV, OutputTable, open_output
 from mealgrid.sources.sheet_files import read_workbook_exports
 from mealgrid.sources.storage import Location, materialize
+from mealgrid.sources.tables import Tables
 
 # The grid that holds the forms. The day tabs are named like the form's columns for their days.
 FORM_GRID = "next_week"
@@ -20,19 +25,59 @@ FORM_HEADERS = {"user": "user_name", "order": "opt_in", **{column: column for co
 TAB_HEADERS = {"date": "menu_date", "name": "name", "price": "price"}
 
 GRID = [*SITE_WEEK, "grid"]
+COUNT_IN_WEEK = ["site_id", "menu_date", "dish"]
+
+
+@dataclass(frozen=True)
+class Workbooks:
+    """Imported workbooks: the site and week of each in ``covered``, even of an empty one, and their typed rows."""
+
+    covered: DataFrame
+    forms: DataFrame
+    tabs: DataFrame
 
 
 def load_workbooks(spark: SparkSession, export_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Do :func:`import_workbooks` for a folder of CSV exports."""
-    return import_workbooks(read_workbook_exports(spark, export_dir), open_output(spark, output_dir))
+    """Load a folder of workbook exports into ``workbook_forms`` and ``workbook_tabs``, and read both back as one."""
+    workbooks = import_workbooks(read_workbook_exports(spark, export_dir), open_output(spark, output_dir))
+    return workbooks.forms.unionByName(workbooks.tabs, allowMissingColumns=True)
+
+
+def process_workbooks(
+    spark: SparkSession, export_dir: str, data_dir: str, *, body: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Go from a folder of workbook exports to each one's dated order list, priced report and chat message.
+
+    Of the tables, only ``sites`` is read. Beside what ``load_workbooks`` writes, there are ``workbook_order_lists``
+    as CSV and ``workbook_reports``, in both of which a rerun replaces just the workbooks that it covers, and the
+    messages of ``report_outbox``, of which it queues none twice.
+
+    Returns every stored order line with its report's ``portions`` and ``price``. A day whose grid has no date in its
+    top row leaves its lines on the list, undated, and out of the report.
+    """
+    output = open_output(spark, output_dir)
+    workbooks = import_workbooks(read_workbook_exports(spark, export_dir), output)
+    forms, hot = workbooks.forms.fillna({"user_name": ""}), busy_weeks(workbooks.forms)
+    tabs = workbooks.tabs.withColumn("weekday", F.array_position(F.lit(CHOICE_COLUMNS), F.col("grid")).cast("int"))
+
+    lines = lookup_join(order_lines(forms), tab_dates(tabs), TAB, "left", hot)
+    lines = lines.select(*SITE_WEEK, "row_no", "weekday", "user_name", "dish", "menu_date")
+    lines = OutputTable(output / "workbook_order_lists", CSV, "week_start").replace_groups(lines, workbooks.covered)
+    reports = OutputTable(output / "workbook_reports", partition_by="week_start", sort_by=COUNT_IN_WEEK)
+    counts = reports.replace_groups(report_from_tabs(forms, tabs), workbooks.covered)
+    messages = report_messages(counts, Tables(spark, data_dir).sites, SITE_WEEK, body)
+    queue_messages(messages, output / "reports", "week_start")
+
+    reported = lookup_join(lines, counts, ["week_start", *COUNT_IN_WEEK], "left", hot)
+    return reported.select(*lines.columns, "portions", "price")
 
 
-def import_workbooks(grids: DataFrame, output: Location) -> DataFrame:
-    """Load grid rows into the typed tables ``workbook_forms`` and ``workbook_tabs``, and read both back as one.
+def import_workbooks(grids: DataFrame, output: Location) -> Workbooks:
+    """Load grid rows into the typed tables ``workbook_forms`` and ``workbook_tabs``, and read them back.
 
-    A workbook is one site's week. Its earlier rows are replaced, even by none, and other workbooks stay.
-    Columns are found by each grid's own header row, in any order. A cell past its row's end, or under no
-    such header, is null; an empty one stays empty. An unreadable date or price is null.
+    A workbook's earlier rows are replaced, even by none, and other workbooks stay. Columns are found by each
+    grid's own header row, in any order. A cell past its row's end, or under no such header, is null; an empty
+    one stays empty. An unreadable date or price is null.
     """
     grids = materialize(grids)
     workbooks = materialize(grids.select(*SITE_WEEK).distinct())
@@ -43,7 +88,7 @@ def import_workbooks(grids: DataFrame, output: Location) -> DataFrame:
         OutputTable(output / name, partition_by="week_start").replace_groups(rows, workbooks)
         for name, rows in (("workbook_forms", forms), ("workbook_tabs", tabs))
     )
-    return forms.unionByName(tabs, allowMissingColumns=True)
+    return Workbooks(workbooks, forms, tabs)
 
 
 def _named_cells(grids: DataFrame, names: Sequence[str], columns: dict[str, str]) -> DataFrame:

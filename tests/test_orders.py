@@ -6,7 +6,7 @@ from mealgrid.plans.operations.reports import this_week_orders, weekly_report
 from mealgrid.plans.orders.intake import order_validation, row_cap
 from mealgrid.plans.orders.merges import late_order_restatement, latest_forms_upsert
 from mealgrid.plans.orders.totals import monthly_user_bills
-from mealgrid.plans.orders.workbooks import load_workbooks
+from mealgrid.plans.orders.workbooks import load_workbooks, process_workbooks
 from tests.builders import DataFolder, day, form, tab
 from tests.checks import data_files, query, rows_in, rows_of
 
@@ -95,3 +95,38 @@ def test_workbooks_load_by_their_headers_and_replace_only_themselves(spark, out,
     assert load("second", "1,2023-05-01,next_week,1,user").isEmpty()
     assert rows_in(data_files(out / "workbook_forms")) == 0
     assert rows_of(spark.read.parquet(str(out / "workbook_tabs")), "site_id") == [(2,)]
+
+
+def test_workbooks_give_lists_reports_and_one_message_each(spark, data, out, tmp_path):
+    def process(name, grids):
+        (tmp_path / name).mkdir()
+        rows = (f"{grid},{n},{cells}\n\n" for grid, lines in grids.items() for n, cells in enumerate(lines, 1))
+        (tmp_path / name / "export.csv").write_text("".join(rows), encoding="utf-8")
+        return rows_of(process_workbooks(spark, tmp_path / name, data.path, output_dir=out).drop("week_start"))
+
+    data.add(sites=[(1, "meals", None), (2, None, None)])
+    header, tab_header = "user,order,menu_day1,menu_day2", "date,name,price"
+    grids = {
+        "1,2023-05-01,next_week": [header, "aki,あり,丼,丼", ",あり,丼", "ben,なし,丼", 'cho,あり,5" pizza'],
+        "1,2023-05-01,menu_day1": [tab_header, "2023-05-01,丼,500", "2023-05-01,丼,450", "2023-05-08,丼,1"],
+        "1,2023-05-01,menu_day2": [tab_header],
+        "2,2023-05-01,next_week": [header, "dai,あり,,麺"],
+        "2,2023-05-01,menu_day2": [tab_header, "2023-05-02,麺,400"],
+    }
+    assert process("first", grids) == [
+        (1, 2, 1, "aki", "丼", day("05-01"), 2, 450),
+        (1, 2, 2, "aki", "丼", None, None, None),
+        (1, 3, 1, "", "丼", day("05-01"), 2, 450),
+        (1, 5, 1, "cho", '5" pizza', day("05-01"), 1, None),
+        (2, 2, 2, "dai", "麺", day("05-02"), 1, 400),
+    ]
+    outbox = rows_of(spark.read.parquet(str(out / "reports" / "outbox")), "channel", "payload")
+    assert [channel for channel, payload in outbox if "2023年05月01日 (Mon) 丼 450 2個" in payload] == ["meals"]
+    assert rows_of(spark.read.parquet(str(out / "reports" / "no_channel")), "site_id") == [(2,)]
+
+    shortened = {grid: lines[:2] for grid, lines in grids.items() if grid.startswith("1,")}
+    assert [line[-2:] for line in process("second", shortened)] == [(1, 500), (None, None)]
+    assert rows_of(spark.read.parquet(str(out / "workbook_reports")), "dish", "portions") == [("丼", 1), ("麺", 1)]
+    lists = spark.read.csv(str(out / "workbook_order_lists"), header=True)
+    assert rows_of(lists, "user_name", "menu_date") == [("aki", None), ("aki", "2023-05-01"), ("dai", "2023-05-02")]
+    assert rows_of(spark.read.parquet(str(out / "reports" / "outbox")), "channel", "payload") == outbox
