@@ -48,13 +48,18 @@ def shift_words(words: DataFrame, shifts: DataFrame) -> DataFrame:
     """Round anchors to whole units and move them by their document's ``dx`` and ``dy``, just as they were scored."""
     moves = shifts.where((F.col("dx") != 0) | (F.col("dy") != 0)).select("file_id", "dx", "dy")
     joined = lookup_join(words, broadcast_if_small(moves), ["file_id"], "left").fillna({"dx": 0, "dy": 0})
-    units = {f"left_bottom_{axis}": _in_units(f"left_bottom_{axis}") + F.col(f"d{axis}") * 1.0 for axis in "xy"}
+    units = {f"left_bottom_{axis}": in_units(f"left_bottom_{axis}") + F.col(f"d{axis}") * 1.0 for axis in "xy"}
     return joined.withColumns({name: value / UNITS_PER_PAGE for name, value in units.items()}).select(*words.columns)
 
 
 def rounded_boxes(boxes: DataFrame) -> DataFrame:
     """The boxes with their edges in whole units, to go with :func:`shift_words`."""
-    return boxes.withColumns({edge: _in_units(edge) / UNITS_PER_PAGE for edge in ("x0", "y0", "x1", "y1")})
+    return boxes.withColumns({edge: in_units(edge) / UNITS_PER_PAGE for edge in ("x0", "y0", "x1", "y1")})
+
+
+def in_units(coordinate: str) -> Column:
+    """A fraction of the page in whole units, with halves rounded up."""
+    return F.floor(F.col(coordinate) * UNITS_PER_PAGE + 0.5)
 
 
 def _scoring_shifts(numbers: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -62,21 +67,17 @@ def _scoring_shifts(numbers: DataFrame, boxes: DataFrame) -> DataFrame:
     reach = (max(STEPS) + 2) / UNITS_PER_PAGE
     widened = boxes.select(
         "page",
-        *(_in_units(edge).alias(f"unit_{edge}") for edge in ("x0", "y0", "x1", "y1")),
+        *(in_units(edge).alias(f"unit_{edge}") for edge in ("x0", "y0", "x1", "y1")),
         *((F.col(edge) - reach).alias(edge) for edge in ("x0", "y0")),
         *((F.col(edge) + reach).alias(edge) for edge in ("x1", "y1")),
     )
-    anchors = numbers.withColumns({f"unit_{axis}": _in_units(f"left_bottom_{axis}") for axis in "xy"})
+    anchors = numbers.withColumns({f"unit_{axis}": in_units(f"left_bottom_{axis}") for axis in "xy"})
     # The dy bits are adjacent and the dx bits a whole row apart, so their product is the full grid.
     fits = place_words(anchors, widened).withColumn("fit", _fitting_steps("x", len(STEPS)) * _fitting_steps("y", 1))
     per_box = F.collect_list(F.when(F.col("fit") != 0, F.col("fit")))
     return fits.groupBy("file_id", "word_seq").agg(_set_exactly_once(per_box).alias("mask"))
 
 
-def _in_units(coordinate: str) -> Column:
-    return F.floor(F.col(coordinate) * UNITS_PER_PAGE + 0.5)
-
-
 def _fitting_steps(axis: str, spacing: int) -> Column:
     """A bit, every ``spacing`` places, for each step that puts the word inside the box on one axis."""
     position, low, high = F.col(f"unit_{axis}"), F.col(f"unit_{axis}0"), F.col(f"unit_{axis}1")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mealgrid.functions.cells import parse_price, strip_rule
 from mealgrid.functions.dates import heading_by_nearest_year
 from mealgrid.operators import extraction
+from mealgrid.operators.dating import date_boxes, elect_start_dates
 from mealgrid.operators.extraction import DISHES_PER_DAY, GRID_POSITION
 from mealgrid.operators.layout import STANDARD, TWO_PAGE, boxes_of, document_headings
 from mealgrid.operators.skew import broadcast_if_small
@@ -29,15 +30,36 @@ def header_dates(spark: SparkSession, data_dir: str, *, layout: str = STANDARD)
     return dated.select("file_id", "heading", "start_date", nearest.alias("nearest_date"))
 
 
+def start_date_recovery(spark: SparkSession, data_dir: str, *, layout: str = TWO_PAGE) -> DataFrame:
+    """Date each scan by the dates printed above all its days, so that one bad heading cannot lose or misdate a month.
+
+    Each readable date votes for the start that its place in the grid implies. ``status`` says whether the winner
+    ``confirmed`` or ``corrected`` the heading, ``recovered`` a date without one, or the scan stays ``undated``.
+    """
+    tables = Tables(spark, data_dir)
+    return elect_start_dates(tables.ocr_words, boxes_of(date_boxes(tables.layout_boxes), layout), tables.menu_files)
+
+
 def extract_menu(
-    spark: SparkSession, data_dir: str, *, layout: str = STANDARD, year_rule: str = "next_month", strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    layout: str = STANDARD,
+    year_rule: str = "next_month",
+    recover_dates: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Extract five dishes for every open day of every archived scan.
 
     Nothing is dropped for being unreadable: a bad heading leaves ``menu_date`` null, and a bad price
     leaves ``price`` null beside its ``price_text``. With ``strict``, a bad price fails the job instead.
+    With ``recover_dates``, a scan starts where ``start_date_recovery`` says, whatever its heading.
     """
-    dishes = extraction.dated_dishes(dated_archive(Tables(spark, data_dir), layout, year_rule))
+    scans = dated_archive(Tables(spark, data_dir), layout, year_rule)
+    if recover_dates:
+        elected = start_date_recovery(spark, data_dir, layout=layout).select("file_id", "start_date")
+        scans = scans.drop("start_date").join(elected, "file_id")
+    dishes = extraction.dated_dishes(scans)
     if strict:
         failure = F.raise_error(F.format_string("unreadable price '%s' in file %d", "price_text", "file_id"))
         dishes = dishes.withColumn("price", F.coalesce("price", failure))

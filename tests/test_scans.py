@@ -1,5 +1,6 @@
 """Reading OCR output and extracting menus. The corrupted bodies and words are made up for the tests."""
 
+from datetime import date
 from itertools import product
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from mealgrid.operators.documents import parse_documents
 from mealgrid.operators.extraction import delivered_scans, dish_rows
 from mealgrid.operators.layout import TWO_PAGE, boxes_of
-from mealgrid.plans.scans.extract import extract_menu, reextract_two_page, strict_menu_check
+from mealgrid.plans.scans.extract import extract_menu, reextract_two_page, start_date_recovery, strict_menu_check
 from mealgrid.plans.scans.pages import region_join
 from mealgrid.plans.scans.raw import flatten_words, ocr_json_scan
 from mealgrid.plans.scans.repair import calibrated_menu, layout_calibration, scan_consensus_menu
@@ -145,3 +146,32 @@ def test_scans_of_one_menu_outvote_misreadings_and_fill_in_pages(spark, data):
         ("献立表", "5月1日", 0, 0, 0, 3, "丼", 2, 480, 1),
         ("献立表", "5月1日", 4, 0, 0, 1, "麺", 1, None, 0),
     ]
+
+
+def test_the_days_dates_outvote_a_wrong_or_garbled_heading(spark, data):
+    def scan(heading, *dates):
+        places = [(1, 0.28, 0.15), (1, 0.09, 0.43), (2, 0.09, 0.43)]
+        printed = [(page, text, x, y) for text, (page, x, y) in zip(dates, places)]
+        return [*printed_menu(heading, {(0, 1, 0): ("丼", 500)}), *printed]
+
+    scans = [
+        scan("12月26日", "12月27日", "1月2日", "1月17日"),
+        scan("12月28日", "12月27日", "1月2日", "1月16日"),
+        scan("12月2b日", "2月30日", "1月2日"),
+        scan("12月28日", "12月27日"),
+        scan("?"),
+        scan("12月26日"),
+    ]
+    words = [row for file_id, words in enumerate(scans) for row in word_rows(file_id, words)]
+    data.add(ocr_words=words, menu_files=[pdf_file(file_id, "01-03") for file_id in range(5)])
+    start = date(2022, 12, 26)
+    assert rows_of(start_date_recovery(spark, data.path)) == [
+        (0, start, 3, 4, "confirmed"),
+        (1, start, 3, 4, "corrected"),
+        (2, start, 1, 1, "recovered"),
+        (3, start, 1, 2, "corrected"),
+        (4, None, 0, 0, "undated"),
+        (5, None, 0, 0, "undated"),
+    ]
+    dishes = extract_menu(spark, data.path, layout=TWO_PAGE, recover_dates=True).where("slot = 0")
+    assert rows_of(dishes, "menu_date") == [(None,)] * 2 + [(date(2022, 12, 27),)] * 4
