@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.cells import is_digits
 from mealgrid.functions.dates import heading_in_year
+from mealgrid.operators.ranking import last_before
+from mealgrid.operators.skew import hot_keys
 from mealgrid.sources.storage import materialize
 
 # Positions are whole thousandths of the page here.
@@ -20,8 +22,6 @@ TOLERANCES = {"column_pitch": 4, "row_pitch": 2, "first_column": 20}
 # One document cannot show what is design and what is chance.
 LEAST_DOCUMENTS = 2
 
-# A page is read in stretches of so many words, so that none can fill a task.
-STRETCH_WORDS = 100_000
 LETTERS_PATTERN = r"\A[\p{L}\p{M}]+\z"
 # Printed dates have no year, and only their differences matter.
 ANY_YEAR = 2001
@@ -35,35 +35,30 @@ def printed_dishes(words: DataFrame) -> DataFrame:
     """
     on_page = words.where(F.col("left_bottom_x").between(0, 1) & F.col("left_bottom_y").between(0, 1))
     units = {axis: F.floor(F.col(f"left_bottom_{axis}") * UNITS_PER_PAGE + 0.5) for axis in "xy"}
-    placed = on_page.withColumns({**units, "stretch": F.floor(F.col("word_seq") / STRETCH_WORDS)})
-    reading = Window.partitionBy("file_id", "page", "stretch").orderBy("word_seq")
-    x, y, text = F.col("x"), F.col("y"), F.col("text")
-
-    def before(value: Column) -> Column:
-        return F.lag(value).over(reading)
-
-    def latest(value: Column) -> Column:
-        return F.last(value, ignorenulls=True).over(reading)
+    x, y, text, before = F.col("x"), F.col("y"), F.col("text"), F.col("before")
+    page = ["file_id", "page"]
+    hot = hot_keys(words, page)
 
     def date_from(spelling: Column, left: Column) -> Column:
         day = F.when(text.endswith("日"), heading_in_year(spelling, F.lit(ANY_YEAR)))
         return F.when(day.isNotNull(), F.struct(day.alias("day"), left.alias("left"), x.alias("right"), y))
 
-    goes_on = (F.abs(y - before(y)) < SAME_LINE) & ~is_digits(before(text))
-    marked = placed.withColumns(
+    goes_on = (F.abs(y - before.y) < SAME_LINE) & ~is_digits(before.text)
+    marked = last_before(on_page.withColumns(units), page, "word_seq", hot, before=F.struct(x, y, text)).withColumns(
         {
             "goes_on": F.coalesce(goes_on, F.lit(False)),
-            "date": F.coalesce(date_from(text, x), date_from(F.concat(before(text), text), before(x))),
+            "date": F.coalesce(date_from(text, x), date_from(F.concat(before.text, text), before.x)),
         }
     )
     context = {
-        "name_left": latest(F.when(~F.col("goes_on"), x)),
-        "name_right": latest(F.when(text.rlike(LETTERS_PATTERN) | ~F.col("goes_on"), x)),
-        "printed": latest(F.col("date")),
+        "name_left": F.when(~F.col("goes_on"), x),
+        "name_right": F.when(text.rlike(LETTERS_PATTERN) | ~F.col("goes_on"), x),
+        "printed": F.col("date"),
     }
-    prices = marked.withColumns(context).where(is_digits(text) & F.col("goes_on") & (F.col("name_left") < x))
-    steps = (x - before(x)).alias("dx"), (y - before(y)).alias("dy")
-    return prices.select("file_id", "page", "word_seq", "x", "y", *steps, *context)
+    is_price = is_digits(text) & F.col("goes_on") & (F.col("name_left") < x)
+    prices = last_before(marked.drop("before"), page, "word_seq", hot, **context).where(is_price)
+    prices = last_before(prices, page, "word_seq", hot, before=F.struct(x, y))
+    return prices.select(*page, "word_seq", x, y, (x - before.x).alias("dx"), (y - before.y).alias("dy"), *context)
 
 
 def assign_designs(dishes: DataFrame) -> DataFrame:

@@ -50,9 +50,7 @@ def running_total(
     if not (hot_keys(rows, keys) if hot is None else hot):
         return rows.withColumn(name, total_within(*keys))
 
-    # Range bounds come from a sample, so the slices are stored to give both readers the same ones.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-    sliced = sliced.withColumn("_group", F.struct(*keys))
+    sliced = _sliced(rows, keys, order)
     earlier = Window.partitionBy("_group").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy("_group", "_slice")
@@ -64,3 +62,32 @@ def running_total(
     joined = sliced.join(F.broadcast(carried), ["_group", "_slice"], "left")
     total = F.coalesce("_carried", F.lit(0)) + total_within("_group", "_slice")
     return joined.select(*rows.columns, total.alias(name))
+
+
+def last_before(rows: DataFrame, keys: Sequence[str], order: str, hot: HotKeys, **values: Column) -> DataFrame:
+    """Add, under each name, the last of its values that is not null among the group's earlier rows.
+
+    A ``hot`` group is cut into slices as for :func:`running_total`, each of which inherits from those before it.
+    """
+
+    def last(value: Column | str, by: str, *group: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(value, ignorenulls=True).over(earlier)
+
+    if not hot:
+        return rows.withColumns({name: last(value, order, *keys) for name, value in values.items()})
+
+    sliced, in_slice = _sliced(rows, keys, [order]), ["_group", "_slice"]
+    ends = (F.max_by(value, F.when(value.isNotNull(), F.col(order))).alias(name) for name, value in values.items())
+    inherited = F.struct(*(last(name, "_slice", "_group").alias(name) for name in ("_slice", *values)))
+    carried = sliced.groupBy(*in_slice).agg(*ends).select(*in_slice, inherited.alias("_carried"))
+    joined = sliced.join(F.broadcast(carried.where(F.isnotnull("_carried._slice"))), in_slice, "left")
+    found = {name: F.coalesce(last(value, order, *in_slice), f"_carried.{name}") for name, value in values.items()}
+    return joined.withColumns(found).drop(*in_slice, "_carried")
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add the ``_group`` as one column, and the number of an ordered ``_slice`` of even size."""
+    # Range bounds come from a sample, so the slices are stored to give every reader the same ones.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    return sliced.withColumn("_group", F.struct(*keys))

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mealgrid.operators import skew
-from mealgrid.operators.ranking import running_total, top_rows
+from mealgrid.operators.ranking import last_before, running_total, top_rows
 from mealgrid.plans.operations.publish import current_menu
 from mealgrid.plans.orders.totals import kitchen_totals
 from mealgrid.plans.scans.pages import region_join
@@ -74,6 +74,16 @@ def test_running_total_of_a_hot_group_is_exact_and_spread(facts):
     assert largest_task(totals.where(F.col("total") >= 0)) < 6_000
 
 
+def test_earlier_values_reach_across_the_slices_of_a_hot_group(facts):
+    values = {"previous": F.col("id"), "rare": F.when(F.col("id") % 9_000 == 0, F.col("id"))}
+    sliced, whole = (
+        last_before(facts, ["key"], "id", hot, **values)
+        for hot in (skew.hot_keys(facts, ["key"]), skew.HotKeys(["key"], None))
+    )
+    assert rows_of(sliced) == rows_of(whole)
+    assert largest_task(sliced.where(F.col("previous") >= 0)) < 6_000
+
+
 def test_group_aggregates_of_hot_and_null_groups_are_exact(facts):
     sized = skew.add_group_aggregates(facts, ["key"], size=F.count("*"))
     assert "Window" not in plan_of(sized)
