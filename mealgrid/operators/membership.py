@@ -46,22 +46,27 @@ class KeySet:
         Nulls match nothing. If the keys overfill the filters, the rows that get through all of them are read
         once more and shuffled to an ordinary join.
         """
-        typed = (F.col(column).cast(rows.schema[column].dataType) for column in columns)
-        listed, mark = self.keys.select(*typed).dropna(), F.isnotnull(name).alias(name)
-        flagged = listed.withColumn(name, F.lit(True))
+        keys = [f"_key{number}" for number in range(len(columns))]
+        listed = self.keys.select(*(F.col(key).cast(rows.schema[key].dataType) for key in columns)).toDF(*keys).dropna()
+        flagged, flag = listed.withColumn("_is_listed", F.lit(True)), F.isnotnull("_is_listed")
+        # The rows' own columns go by their positions meanwhile, so that they may have any names.
+        own = [f"_own{number}" for number in range(len(rows.columns))]
+        keyed = rows.select("*", *columns).toDF(*own, *keys)
+
+        def marked(some: DataFrame, mark: Column) -> DataFrame:
+            return some.select(*own, mark).toDF(*rows.columns, name)
+
         if self.is_few:
-            return rows.join(F.broadcast(flagged), list(columns), "left").select(*rows.columns, mark)
+            return marked(keyed.join(F.broadcast(flagged), keys, "left"), flag)
 
-        filters, is_exact = _cascade(listed, rows.select(*columns))
-        sifted, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
+        filters, is_exact = _cascade(listed, keyed.select(*keys))
+        sifted, passed = keyed.withColumn("_passed", F.lit(0)), F.col("_passed")
         for level, bloom in enumerate(filters):
             sifted = bloom.probe(sifted).withColumn("_passed", passed + ((passed == level) & F.col("_hit")).cast("int"))
-        by_parity = (passed % 2 == 1).alias(name)
         if is_exact:
-            return sifted.select(*rows.columns, by_parity)
-        settled = sifted.where(passed < len(filters)).select(*rows.columns, by_parity)
-        joined = sifted.where(passed == len(filters)).join(flagged, list(columns), "left")
-        return settled.union(joined.select(*rows.columns, mark))
+            return marked(sifted, passed % 2 == 1)
+        settled = marked(sifted.where(passed < len(filters)), passed % 2 == 1)
+        return settled.union(marked(sifted.where(passed == len(filters)).join(flagged, keys, "left"), flag))
 
 
 @dataclass(frozen=True)
