@@ -1,186 +1,247 @@
-"""Decide which slots of a wrapper hold a page's article.
+"""Decide which slots of a page's pattern hold its article.
 
-The evidence is the host's: how much text a slot has on average, whether it is ever different, how much
-of it is links, and whether its element repeats. So a two-line article is found beside a long sidebar.
+The evidence is the host's: how much text a part has on average, whether it is ever different, and whether it repeats.
+It first picks the article's container, so that a two-line article is found beside a long sidebar. Within that, every
+varying text stays, unless the markup declares it to be something else or it is a reader's comment. No text is judged
+by how long it is.
 """
 
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
-from mealgrid.llm.html_tokens import HEADINGS, LINKS, PROSE, TEXT
-from mealgrid.llm.wrappers import GROUP, VARIES, Pattern, align, are_alike, parts_in_reach
+from mealgrid.llm.html_tokens import HEADINGS, ITEMS, LINKS, PROSE, TEXT, UNWANTED
+from mealgrid.llm.wrappers import EVIDENCE, GROUP, VARIES, Pattern, align, are_alike, parts_in_reach
 
-# A text is part of the template if it is the same on so many pages, which are not copies of each other.
+# A text is part of the template if it is the same on all its pages, and so many of them are not copies of each other.
 LITERAL_PAGES = 3
-MENU_LINK_SHARE = 0.6
-# A record, such as a comment, opens or closes with a name or a date that is shorter than this.
-LABEL_CHARS = 50
-# A container's text counts so many times over if the page's title stands in it or just before it.
+# A container's text counts so many times over if the page's title leads to it, and so much less if its name is suspect.
 TITLE_BONUS = 3
-# So many slots, such as a byline and a date, may stand between the two.
-TITLE_DISTANCE = 3
+SUSPECT_DISCOUNT = 4
 
-# Elements that are kept or dropped whole, as one item of an article.
-ITEMS = PROSE | {"ul", "ol", "dl", "figure", TEXT, LINKS}
-UNWANTED = ("furniture", "hidden")
-EVIDENCE = ("repeated", "pages", "instances", "chars", "link_chars", "literal", "story")
+LISTS = frozenset({"ul", "ol", "dl"})
+# Elements whose fixed text belongs to the varying text beside it, as "Ingredients" does.
+LABELS = HEADINGS | frozenset("thead tbody tfoot tr th td caption legend summary figcaption".split())
 
-Path = tuple[Pattern, ...]
 
+@dataclass(slots=True, eq=False, repr=False)
+class Node:
+    """A part that may be in the article. It is part ``number`` of the page, and the last within it is ``last``.
 
-def article_blocks(page: Pattern, wrapper: Pattern | None) -> list[int]:
-    """The numbers of the page's text blocks that make up its article, in page order. ``page`` is used up."""
-    if wrapper:
-        _adopt_evidence(page, wrapper)
-    _strip_furniture(page, in_article=False)
+    ``prose`` counts the host's characters outside links in its slots, and ``story`` those of them that vary and are in
+    no record. ``has_text`` says whether any slot is neither fixed nor only links, and ``tags`` which kinds of item it
+    holds. ``article`` is the outermost declared one that it is in, and ``within`` what else it is in.
+    """
 
-    paths = list(_containers((page,)))
+    part: Pattern
+    number: int
+    parent: "Node | None"
+    last: int
+    children: list["Node"] = field(default_factory=list)
+    prose: int = 0
+    story: int = 0
+    has_text: bool = False
+    tags: frozenset[str] = frozenset()
+    article: "Node | None" = None
+    within: frozenset[str] = frozenset()
+
+    def holds(self, other: "Node") -> bool:
+        """Whether ``other`` is this node or within it."""
+        return self.number <= other.number <= self.last
+
+    def lineage(self) -> Iterator["Node"]:
+        """This node and those around it, from the inside out."""
+        node = self
+        while node:
+            yield node
+            node = node.parent
+
+
+def adopt_evidence(page: Pattern, wrapper: Pattern) -> None:
+    """Match a page, or a piece of one, against its wrapper, and give each matched part the figures of the host."""
+    pairs = [(wrapper, page)]
+    for known, part in pairs:
+        for name in EVIDENCE:
+            setattr(part, name, getattr(known, name))
+        candidates = parts_in_reach(known, part) if part.parts else []
+        labels = Counter(inner.label for inner in part.parts)
+        for match, inner in align(candidates, part.parts):
+            # A box that moves about, like an advert among paragraphs, is in the wrapper several times.
+            if inner and inner.label not in ITEMS and labels[inner.label] == 1:
+                namesakes = [other for other in candidates if are_alike(other, inner)]
+                match = max(namesakes, key=lambda other: other.pages, default=None)
+            if match and inner:
+                pairs.append((match, inner))
+
+
+def article_slots(page: Pattern) -> set[int]:
+    """The numbers, in the order of ``page.walk()``, of the parts that make up the article."""
+    nodes = _outline(page)
+    core, title = _container_and_title(nodes)
+    spine = {*core.lineage(), *_namesakes(core), *(title.lineage() if title else ())}
+    roots = {title, core.article} if core.article else {title, core, *_namesakes(core), *_lead(title, core)}
+    last_paragraph = max((node.number for node in nodes if _is_paragraph_of(node, core.article or core)), default=-1)
+
+    kept: set[Node] = set()
+    for node in nodes:
+        if node in roots or node.parent in kept:
+            is_comment = node.part.tag == "article" or node.number > last_paragraph and _is_signed(node)
+            is_label = node.parent in kept and not (node.parent.has_text or node.parent in spine)
+            if node in spine or is_label or not (is_comment or _is_template(node)):
+                kept.add(node)
+    return {node.number for node in kept}
+
+
+def _outline(page: Pattern) -> list[Node]:
+    """The page's parts in order, without groups and declared furniture, and with what is known in and around each."""
+    nodes, waiting, number = [], [(page, None)], 0
+    while waiting:
+        part, parent = waiting.pop()
+        if part.label != GROUP and part.role not in UNWANTED:
+            nodes.append(Node(part, number, parent, number))
+            if parent:
+                parent.children.append(nodes[-1])
+            parent = nodes[-1]
+        waiting += [(inner, parent) for inner in reversed(part.parts)]
+        number += 1
+
+    for node in reversed(nodes):
+        part, children = node.part, node.children
+        if part.label == TEXT:
+            node.has_text, node.prose = not _is_literal(part), part.chars - part.link_chars
+            node.story = node.prose * node.has_text
+        elif children:
+            node.last, node.has_text = children[-1].last, any(child.has_text for child in children)
+            node.prose = sum(child.prose for child in children)
+            node.story = 0 if _is_record(node) else sum(child.story for child in children)
+        node.tags = (ITEMS & {part.tag}).union(*(child.tags for child in children))
+
+    for node in nodes[1:]:
+        part, parent = node.part, node.parent
+        node.article = parent.article or (node if part.role == "article" else None)
+        is_in = {
+            "article": part.role == "article" and not part.repeated,
+            "main": part.role == "main",
+            "header": part.role == "header",
+            "suspect": part.role == "suspect" and "h1" not in node.tags,
+            "record": _is_record(node),
+            "item": part.tag in ITEMS,
+        }
+        node.within = parent.within.union(name for name, holds in is_in.items() if holds)
+    return nodes
+
+
+def _container_and_title(nodes: list[Node]) -> tuple[Node, Node | None]:
+    """The box with the most text of its own, where the markup and the title point, and the main heading before it."""
+    boxes = [node for node in nodes if node.within.isdisjoint(("item", "header"))]
     for role in ("article", "main"):
-        paths = [path for path in paths if any(part.role == role and not part.repeated for part in path)] or paths
+        boxes = [box for box in boxes if role in box.within] or boxes
     # Records are the article only where, as in a forum, the title has no paragraphs of its own.
-    outside_records = [path for path in paths if not any(map(_is_record, path))]
-    if any({"h1", "p"} <= {part.tag for part in _ungrouped(path[-1])} for path in outside_records):
-        paths = outside_records
-    path = max(paths, key=lambda path: _own_text(path[-1]) * (TITLE_BONUS if _title(path) else 1))
-
-    slots = [slot for part in [*_title(path), *_article(path)] for slot in part.walk()]
-    return sorted({block for slot in slots for block in slot.blocks})
-
-
-def _adopt_evidence(page: Pattern, wrapper: Pattern) -> None:
-    """Match the page against the wrapper, and give each matched part the figures of the whole host."""
-    for name in EVIDENCE:
-        setattr(page, name, getattr(wrapper, name))
-    if page.parts and page.role not in UNWANTED:
-        page.own_text = _own_text(wrapper)
-        candidates = parts_in_reach(wrapper, page)
-        pairs = align(candidates, page.parts)
-        page.parts = [part for _, part in pairs if part]
-        labels = Counter(part.label for part in page.parts)
-        for known, part in pairs:
-            # A box that moves about, like an advert among paragraphs, is in the wrapper several times.
-            if part and part.label not in ITEMS and labels[part.label] == 1:
-                namesakes = [other for other in candidates if are_alike(other, part)]
-                known = max(namesakes, key=lambda other: other.pages, default=None)
-            if known and part:
-                _adopt_evidence(part, known)
+    outside_records = [box for box in boxes if "record" not in box.within]
+    if any({"h1", "p"} <= {child.part.tag for child in box.children} for box in outside_records):
+        boxes = outside_records
+
+    titles = [node for node in nodes if node.part.tag == "h1" and node.has_text]
+    bodies = sorted(node.last for node in nodes if _is_body(node))
 
+    def rated(box: Node) -> tuple[float, Node, Node | None]:
+        own = [child for child in box.children if child.part.tag in ITEMS or child.part.repeated]
+        start = next((child.number for child in own if child.story and child.part.tag != "h1"), box.last + 1)
+        before = bisect_left(titles, start, key=lambda title: title.number)
+        title = titles[before - 1] if before and titles[before - 1].article in (None, box.article) else None
+        # A title leads to the first run of paragraphs after it, however many bylines and dates stand between.
+        leads_here = title and bisect_left(bodies, title.last + 1) >= bisect_left(bodies, start)
+        weight = (TITLE_BONUS if leads_here else 1) / (SUSPECT_DISCOUNT if "suspect" in box.within else 1)
+        return _own_text(box) * weight, box, title
 
-def _strip_furniture(pattern: Pattern, in_article: bool) -> None:
-    """Remove declared furniture, menus and the template's fixed texts, but no plain prose of a declared article."""
-    kept = []
-    for part in pattern.parts:
-        if part.role == "furniture" and in_article and "head" in part.label:
-            kept += [inner for inner in part.walk() if inner.tag in HEADINGS]
-        elif part.role in UNWANTED:
-            continue
-        elif part.tag in ("h1", "th", "dt") or in_article and part.label == TEXT and pattern.label in PROSE | {"li"}:
-            kept.append(part)
-        elif not _is_menu(part, pattern) and not _is_literal(part):
-            _strip_furniture(part, in_article or part.role in ("article", "main"))
-            if part.parts or part.blocks or part.role:
-                kept.append(part)
-    pattern.parts = kept
+    return max(map(rated, boxes), key=lambda rating: rating[0])[1:]
 
 
-def _is_menu(part: Pattern, parent: Pattern) -> bool:
-    """Whether an item is mostly links. Headings and plain paragraphs never are menus, and a list is judged whole."""
-    is_judged = part.tag in ITEMS - HEADINGS and part.label != "p" and parent.tag not in ITEMS | {"li", "dd"}
-    return is_judged and part.link_chars > MENU_LINK_SHARE * part.chars
+def _own_text(box: Node) -> float:
+    """The host's varying characters per instance in a box's own paragraphs and repeated sections."""
 
+    def varying(chars: int, sample: list[Node]) -> float:
+        return chars * sum(node.story for node in sample) / max(sum(node.prose for node in sample), 1)
 
-def _is_literal(part: Pattern) -> bool:
-    return part.literal != VARIES and part.story == VARIES and part.pages >= LITERAL_PAGES
+    total = varying(box.part.item_chars, [child for child in box.children if child.part.tag in ITEMS])
+    sections = (child for child in box.children if child.part.repeated and child.part.tag not in ITEMS)
+    return sum((varying(one.part.chars - one.part.link_chars, [one]) for one in sections), total) / box.part.instances
 
 
-def _containers(path: Path) -> Iterator[Path]:
-    if path[-1].label != GROUP:
-        yield path
-    for part in path[-1].parts:
-        if part.tag not in ITEMS:
-            yield from _containers((*path, part))
+def _namesakes(core: Node) -> list[Node]:
+    """The siblings of the same name, in which the article goes on after an interruption."""
+    siblings = core.parent.children if core.parent else []
+    return [node for node in siblings if node.part.label == core.part.label != core.part.tag]
 
 
-def _ungrouped(pattern: Pattern) -> Iterator[Pattern]:
-    for part in pattern.parts:
-        yield from _ungrouped(part) if part.label == GROUP else [part]
+def _lead(title: Node | None, core: Node) -> list[Node]:
+    """What belongs to an article beside its container: the text around the title, and bylines between the two."""
+    if not title or core.holds(title):
+        return []
+    shared = next(node for node in core.lineage() if node.holds(title))
+    between = [node for node in shared.children if title.number < node.number and node.last < core.number]
+    beside = title.parent.children if title.parent.parent else between
+    lines = [node for node in between if node.tags == {TEXT} and "suspect" not in node.within]
+    return lines + [node for node in beside if node.part.tag in ITEMS | {"section"}]
 
 
-def _slots(pattern: Pattern) -> list[Pattern]:
-    return [part for part in pattern.walk() if part.label in (TEXT, LINKS)]
+def _is_body(node: Node) -> bool:
+    """Whether a part is a run of varying paragraphs, as opposed to a byline or a lead."""
+    has_several = node.part.children > node.part.instances and not node.tags <= {TEXT, LINKS}
+    return node.story > 0 and "h1" not in node.tags and (node.part.repeated or has_several)
 
 
-def _own_text(container: Pattern) -> float:
-    """Characters per instance in the container's own paragraphs and sections, leaving out records and boxes."""
+def _is_paragraph_of(node: Node, article: Node) -> bool:
+    return node.part.tag == "p" and node.has_text and "record" not in node.within and article.holds(node)
 
-    def prose(part: Pattern) -> int:
-        if part.role in UNWANTED or _is_literal(part):
-            return 0
-        return sum(map(prose, part.parts)) if part.parts else part.chars - part.link_chars
 
-    def own(part: Pattern) -> int:
-        return prose(part) if (part.tag in ITEMS or part.repeated) and not _holds_records(part) else 0
+def _is_literal(slot: Pattern) -> bool:
+    return slot.literal != VARIES and slot.story == VARIES and slot.pages >= LITERAL_PAGES
 
-    if container.own_text is None:
-        container.own_text = sum(map(own, _ungrouped(container))) / container.instances
-    return container.own_text
 
+def _is_template(node: Node) -> bool:
+    """Whether a part within the article is a menu or a fixed notice. An item is judged whole."""
+    part, parent = node.part, node.parent
+    if "item" in parent.within:
+        return False
+    if "header" in node.within:
+        return node.tags.isdisjoint(HEADINGS)
+    if node.has_text or part.tag in LABELS:
+        return False
+    is_field = parent.part.repeated and parent.has_text and _is_caption(node)
+    is_plain_prose = part.label in PROSE | LISTS and not node.within.isdisjoint(("article", "main"))
+    return TEXT not in node.tags or not (is_field or is_plain_prose or {TEXT} < node.tags <= HEADINGS | {TEXT})
 
-def _holds_records(pattern: Pattern) -> bool:
-    return any(map(_is_record, pattern.walk()))
 
+def _fields(box: Node) -> list[Node]:
+    """The fields of a repeated box that has several, not counting the lists nested in it."""
+    if not box.part.repeated or box.part.tag not in ("div", "li", "article"):
+        return []
+    while len(box.children) == 1:
+        box = box.children[0]
+    fields = [child for child in box.children if child.part.tag not in LISTS]
+    return fields if len(fields) > 1 else []
 
-def _is_record(box: Pattern) -> bool:
-    """Whether it is a repeated box of several fields, like a name and a comment. A section opens with a heading."""
-    if not box.repeated or box.tag not in ("div", "li", "article"):
-        return False
-    while len(box.parts) == 1:
-        box = box.parts[0]
-    opener, *fields = list(_ungrouped(box)) or [box]
-    is_signed = any(last.label == TEXT != opener.label and _is_short(last) for last in fields[-1:])
-    is_label = opener.tag not in ITEMS or _is_short(opener) or is_signed
-    return is_label and opener.tag not in ("h2", "h3") and any(part.tag not in ("ul", "ol") for part in fields)
-
-
-def _is_short(field: Pattern) -> bool:
-    return field.chars < LABEL_CHARS * field.instances
-
-
-def _title(path: Path) -> list[Pattern]:
-    """The main heading among the container's parts or shortly before it, unless that is the site's name."""
-    own = [part for part in path[-1].parts if part.tag == "h1"]
-    if own:
-        return own
-    between = 0
-    for parent, child in zip(path[-2::-1], path[:0:-1], strict=True):
-        for sibling in reversed(parent.parts[: parent.parts.index(child)]):
-            for part in reversed(list(sibling.walk())):
-                if part.tag == "h1":
-                    is_anothers = sibling.role == "article" or any(map(_is_literal, _slots(part)))
-                    return [] if is_anothers else [part]
-                between += bool(part.blocks) + 2 * part.repeated
-                if between > TITLE_DISTANCE:
-                    return []
-    return []
-
-
-def _article(path: Path) -> list[Pattern]:
-    """The declared article around the chosen container, or else the container and what belongs with it.
-
-    That is its like-named siblings, and the paragraphs and sections that stand beside the title.
-    """
-    core = path[-1]
-    declared = [part for part in path if part.role == "article"]
-    namesakes = [part for parent in path[-2:-1] for part in parent.parts if part.label == core.label != core.tag]
-    titled = [outer for outer in path[1:-1] if any(title in outer.parts for title in _title(path))]
-    beside_title = [part for outer in titled for part in _ungrouped(outer) if part.tag in ITEMS | {"section"}]
-    roots = declared[:1] or [core, *namesakes, *beside_title]
-
-    def without_comments(part: Pattern) -> Iterator[Pattern]:
-        if part in path or part in namesakes or part.label == GROUP:
-            for inner in part.parts:
-                yield from without_comments(inner)
-        elif not _holds_records(part) and all(inner.tag != "article" for inner in part.walk()):
-            yield part
-
-    return [part for root in roots for part in without_comments(root)]
+
+def _is_record(box: Node) -> bool:
+    """Whether a box may be a comment or a teaser. Those with a small heading may as well be sections of an article."""
+    fields = _fields(box)
+    return bool(fields) and (_is_signed(box) or not fields[0].tags.isdisjoint({"h4", "h5", "h6", LINKS}))
+
+
+def _is_signed(box: Node) -> bool:
+    """Whether a repeated box opens or closes with a line that is no heading or caption: a name or a date."""
+    fields = _fields(box)
+
+    def size(node: Node) -> float:
+        return node.part.chars / node.part.instances
+
+    lines = (node for node in fields[:1] + fields[-1:] if node.tags <= {TEXT, LINKS} and not _is_caption(node))
+    return any(size(line) < max(map(size, fields)) for line in lines)
+
+
+def _is_caption(node: Node) -> bool:
+    while node.children:
+        node = node.children[0]
+    return 2 * node.part.captions > node.part.instances

@@ -5,6 +5,8 @@ copied once for each salt that occurs with the key. So a rare key costs one copy
 over all tasks, and nothing has to be counted beforehand. Salts are hashes, and survive a retry.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def unused_name(rows: DataFrame, hint: str) -> str:
     return name
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. Named in a lambda, it would be computed again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def join_group_summary(
     rows: DataFrame, key: str, spread_by: Column | str, *summary: Column, having: Column | None = None
 ) -> DataFrame:

@@ -1,48 +1,58 @@
-"""The main text of web pages, through a wrapper that is inferred for each host from all its pages.
+"""The main text of web pages, through wrappers that are inferred for each host from all its pages.
 
-Learning never moves a page. Each task reduces its pages to one pattern per host and shape. These are
-aligned in many lanes per host, and the lanes' wrappers then with each other, always in the same order.
-So a host with a third of all pages is shared by all tasks, and no result depends on the partitioning.
+Each page is parsed once, into its text blocks and its *shape*, the pattern that it has on its own. All else is worked
+out on shapes, which hold no text:
 
-A wrapper keeps every part that any page of its host has. A small one is joined to each page; a large one
-goes once to each task that has pages of its host.
+1. A shape is cut at its named parts. A piece's *place* is its host and the names that lead to it, and its *variant*
+   is the expression that it has there. Pages are added up by variant, first within each task.
+2. The variants of a place are aligned into a wrapper, always in the same order. So a host's wrapper is a table with a
+   row per place, and neither a task nor a row holds all of it, however many names the host uses.
+3. Each variant takes the host's evidence from its wrapper, and each shape decides from that which slots to keep.
+
+No result depends on the partitioning.
 """
 
-from collections.abc import Iterable, Iterator
+import hashlib
+import json
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StringType, StructType
 
-from mealgrid.llm.article_slots import article_blocks
-from mealgrid.llm.frames import attach, headed_by_lookup
+from mealgrid.functions.arrays import collect_in_order
+from mealgrid.llm.article_slots import adopt_evidence, article_slots
+from mealgrid.llm.frames import attach, headed_by_lookup, let
 from mealgrid.llm.html_tokens import parse_page
 from mealgrid.llm.urls import url_host
-from mealgrid.llm.words import chunks, text_function
-from mealgrid.llm.wrappers import Pattern, from_json, merge, page_pattern, to_json
+from mealgrid.llm.words import chunks
+from mealgrid.llm.wrappers import Pattern, add_up, cut_at_names, from_json, merge, page_pattern, put_together, to_json
 from mealgrid.sources.storage import materialize_table
 
-# The most wrappers of one host that meet in one task.
-LANES = 4096
+# A task adds up shapes until it holds so many parts, and then passes the sums on.
 PARTS_PER_TASK = 100_000
+# A place whose variants have more parts than this has several wrappers, each for a share of the variants.
+PARTS_PER_WRAPPER = 50_000
 ROWS_PER_BATCH = 256
-# Beyond this it is cheaper to bring a host's pages to its wrapper than to copy the wrapper to each page.
-LARGE_WRAPPER_BYTES = 64 * 1024
 
-WRAPPER_COLUMNS = "host string, expression string, wrapper string"
+VARIANT_COLUMNS = "host string, place string, variant string, size bigint, pattern string"
+PAGE_COLUMNS = "shape string, blocks array<string>, slots array<int>"
+WRAPPER_COLUMNS = "host string, place string, lanes bigint, lane string, expression string, wrapper string"
+
+Rows = Iterable[dict]
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` of the pages' ``url``: its ``wrapper``, and the readable ``expression`` of that.
+    """A ``wrapper``, and its readable ``expression``, for each ``host`` of the pages' ``url`` and ``place`` on it.
 
     Pages without a host count as one more host, with the empty name.
     """
-    shapes = pages.select(url_host("url").alias("host"), _html()).mapInArrow(_tally_shapes, WRAPPER_COLUMNS)
-    lane = F.pmod(F.xxhash64("expression"), F.lit(LANES))
-    by_lane = _aligned(shapes.withColumn("lane", lane))
-    return materialize_table(_aligned(by_lane.withColumn("lane", F.lit(0))))
+    return _wrappers(_variants(_parsed(pages.withColumn("page_id", F.lit(0)))))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -50,90 +60,149 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     The article includes its title, but no menus, headers, footers, sidebars, notices, adverts, forms, scripts
     or comments. Character references are decoded, and white space within a block becomes one space. ``text``
-    is the blocks in page order, joined by spaces. Nothing is cut short.
+    is the blocks in page order, joined by spaces. Nothing is cut short, however long or deeply nested a page is.
 
     ``wrappers`` are learned from ``pages`` unless given. A page, or a part of one, that no wrapper knows is
-    judged on its own evidence. Null or empty HTML gives an empty text. Repeated rows each get their result, an
-    empty table stays empty, and other columns are ignored.
+    judged by the pages that look just like it. Null or empty HTML gives an empty text. Repeated rows each get their
+    result, an empty table stays empty, and other columns are ignored.
     """
-    wrappers = learn_wrappers(pages) if wrappers is None else wrappers
-    hosted = pages.select("page_id", "url", _html(), url_host("url").alias("host"))
-    wrappers, is_large = wrappers.select("host", "wrapper"), F.octet_length("wrapper") > LARGE_WRAPPER_BYTES
-    lookup = wrappers.select("host", F.when(~is_large, F.col("wrapper")).alias("wrapper"), is_large.alias("is_large"))
-    wrapped, has_large = attach(hosted, lookup, "host", "page_id"), F.col("is_large").eqNullSafe(True)
-
-    blocks = text_function(_extract, "array<string>")("html", "wrapper")
-    articles = wrapped.where(~has_large).select("page_id", "url", blocks.alias("blocks"))
-    if not (large := wrappers.where(is_large)).isEmpty():
-        headed = headed_by_lookup(wrapped.where(has_large).select(*hosted.columns), large, "host", "page_id")
-        articles = articles.union(headed.mapInArrow(_extract_headed, articles.schema))
+    parsed = materialize_table(_parsed(pages))
+    variants = _variants(parsed)
+    evidence = _evidence(variants, _wrappers(variants) if wrappers is None else wrappers)
+
+    pieces = parsed.select("shape", F.posexplode("variants").alias("number", "variant")).distinct()
+    in_order = F.array_join(collect_in_order(F.col("pattern"), ["number"]), "\n").alias("pieces")
+    shapes = attach(pieces, evidence, "variant", "shape").groupBy("shape").agg(in_order)
+    choices = materialize_table(_mapped(shapes, _choose_slots, "shape string, is_kept string"))
+
+    def article(is_kept: Column) -> Column:
+        return F.filter("blocks", lambda _, number: is_kept[F.col("slots")[number]])
+
+    read = parsed.where(F.isnotnull("blocks")).select("page_id", "url", "shape", "blocks", "slots")
+    blocks = let(F.from_json("is_kept", "array<boolean>"), article)
+    articles = attach(read, choices, "shape", "page_id").select("page_id", "url", blocks.alias("blocks"))
     return articles.withColumn("text", F.array_join("blocks", " "))
 
 
-def _html() -> Column:
-    return F.make_valid_utf8("html").alias("html")
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Rows of three kinds from one pass: pages with their ``blocks``, shapes with their ``variants``, and variants."""
+    hosted = pages.select("page_id", "url", url_host("url").alias("host"), F.make_valid_utf8("html").alias("html"))
+    identity = hosted.select("page_id", "url").schema.toNullable().toDDL()
+    return _mapped(hosted, _read_pages, f"{identity}, {PAGE_COLUMNS}, variants array<string>, {VARIANT_COLUMNS}")
+
+
+def _variants(parsed: DataFrame) -> DataFrame:
+    sums = parsed.where(F.isnotnull("variant")).select(*StructType.fromDDL(VARIANT_COLUMNS).names)
+    together = sums.repartition("variant").sortWithinPartitions("variant")
+    return materialize_table(_mapped(together, _add_variants, VARIANT_COLUMNS))
+
+
+def _wrappers(variants: DataFrame) -> DataFrame:
+    lanes = variants.groupBy("place").agg(F.ceil(F.sum("size") / PARTS_PER_WRAPPER).alias("lanes"))
+    ordered = _in_lanes(variants, lanes).repartition("lane").sortWithinPartitions("lane", "size", "variant")
+    return materialize_table(_mapped(ordered, _align_lanes, WRAPPER_COLUMNS))
 
 
-def _aligned(wrappers: DataFrame) -> DataFrame:
-    ordered = wrappers.repartition("host", "lane").sortWithinPartitions("host", "lane", "expression")
-    return ordered.mapInArrow(_align_lanes, WRAPPER_COLUMNS)
+def _evidence(variants: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each ``variant`` as a ``pattern`` with the figures of its wrapper."""
+    lanes = wrappers.groupBy("place").agg(F.max("lanes").alias("lanes"))
+    laned = _in_lanes(variants, lanes).select("lane", "variant", "pattern")
+    headed = headed_by_lookup(laned, wrappers.select("lane", "wrapper"), "lane", "variant")
+    return materialize_table(_mapped(headed, _match_variants, "variant string, pattern string"))
 
 
-def _tally_shapes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the pages of each host and shape, and pass the sums on whenever there are too many to hold."""
-    pages = (page for batch in batches for rows in chunks(batch["html"]) for page in batch[rows].to_pylist())
+def _in_lanes(variants: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Add the number of ``lanes`` of each variant's place, and the ``lane`` whose wrapper it belongs to."""
+    counted = attach(variants, lanes.where(F.col("lanes") > 1), "place", "variant").fillna({"lanes": 1})
+    return counted.withColumn("lane", F.concat_ws("/", "place", F.pmod(F.xxhash64("variant"), "lanes")))
+
+
+def _mapped(rows: DataFrame, step: Callable[[Rows], Rows], columns: str) -> DataFrame:
+    """Pass each partition through ``step`` as a stream of dicts, of which only a few are held at a time."""
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[some] for batch in batches for some in chunks(*(batch[name] for name in texts)))
+        results = iter(step(row for part in parts for row in part.to_pylist()))
+        while some := list(islice(results, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(in_batches, schema)
+
+
+def _read_pages(pages: Rows) -> Rows:
     shapes: dict[tuple[str, str], Pattern] = {}
     held = 0
     for page in pages:
-        pattern = page_pattern(*parse_page(page["html"]))
-        known = shapes.setdefault((page["host"], str(pattern)), pattern)
-        if known is not pattern:
-            merge(known, pattern)
-        elif (held := held + sum(1 for _ in pattern.walk())) > PARTS_PER_TASK:
-            yield from _as_batches((host, total) for (host, _), total in shapes.items())
+        tree, blocks = parse_page(page["html"], page["host"])
+        pattern = page_pattern(tree, blocks)
+        shape, parts = _digest(page["host"], str(pattern)), list(pattern.walk())
+        slots = dict(sorted((block, slot) for slot, part in enumerate(parts) for block in part.blocks))
+        texts = {"blocks": [blocks[block] for block in slots], "slots": list(slots.values())}
+        yield {"page_id": page["page_id"], "url": page["url"], "shape": shape, **texts}
+
+        if (known := shapes.setdefault((page["host"], shape), pattern)) is not pattern:
+            add_up(known, pattern)
+        elif (held := held + len(parts) + len(blocks)) > PARTS_PER_TASK:
+            yield from _cut_shapes(shapes)
             shapes, held = {}, 0
-    yield from _as_batches((host, total) for (host, _), total in shapes.items())
+    yield from _cut_shapes(shapes)
+
+
+def _cut_shapes(shapes: dict[tuple[str, str], Pattern]) -> Rows:
+    sums: dict[tuple[str, str, str], Pattern] = {}
+    for (host, shape), pattern in shapes.items():
+        places, variants, namesakes = [], [], Counter()
+        for around, tag, piece in cut_at_names(pattern):
+            namesakes[name := (places[around] if places else host, tag, piece.label, piece.role)] += 1
+            places.append(_digest(*name, namesakes[name]))
+            variants.append(_digest(places[-1], str(piece)))
+            if (known := sums.setdefault((host, places[-1], variants[-1]), piece)) is not piece:
+                add_up(known, piece)
+        yield {"shape": shape, "variants": variants}
+    for (host, place, variant), piece in sums.items():
+        size = sum(1 for _ in piece.walk())
+        yield {"host": host, "place": place, "variant": variant, "size": size, "pattern": to_json(piece)}
 
 
-def _align_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold each lane's sorted rows into one wrapper, holding only that wrapper and the next shape."""
+def _add_variants(sums: Rows) -> Rows:
+    return (first | {"pattern": to_json(total)} for first, total in _folded(sums, "variant", add_up))
 
-    def generalised(lane: Iterable[dict]) -> Pattern:
-        shapes = groupby(lane, lambda row: row["expression"])
-        totals = (reduce(merge, (from_json(row["wrapper"]) for row in same)) for _, same in shapes)
-        return reduce(merge, totals)
 
-    rows = (row for batch in batches for row in batch.to_pylist())
-    lanes = groupby(rows, lambda row: (row["host"], row["lane"]))
-    return _as_batches((host, generalised(lane)) for (host, _), lane in lanes)
+def _align_lanes(variants: Rows) -> Rows:
+    for first, wrapper in _folded(variants, "lane", merge):
+        yield first | {"expression": str(wrapper), "wrapper": to_json(wrapper)}
 
 
-def _as_batches(wrappers: Iterable[tuple[str, Pattern]]) -> Iterator[pa.RecordBatch]:
-    rows = ({"host": host, "expression": str(wrapper), "wrapper": to_json(wrapper)} for host, wrapper in wrappers)
-    while some := list(islice(rows, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
+def _folded(rows: Rows, key: str, combine: Callable[[Pattern, Pattern], Pattern]) -> Iterator[tuple[dict, Pattern]]:
+    """For each run of rows with one key, its first row and all their patterns combined, one at a time."""
+    for _, same in groupby(rows, lambda row: row[key]):
+        first = next(same)
+        yield first, reduce(combine, (from_json(row["pattern"]) for row in same), from_json(first["pattern"]))
 
 
-def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-    known = {text: from_json(text) for text in wrappers.unique().drop_null().to_pylist()}
-    articles = map(_article, pages.to_pylist(), map(known.get, wrappers.to_pylist()))
-    return pa.array(articles, pa.list_(pa.string()))
+def _match_variants(rows: Rows) -> Rows:
+    """A lane's wrapper, if it has one, comes before its variants."""
+    for _, lane in groupby(rows, lambda row: row["lane"]):
+        wrapper = None
+        for row in lane:
+            if row["wrapper"]:
+                wrapper = wrapper or from_json(row["wrapper"])
+                continue
+            piece = from_json(row["pattern"])
+            if wrapper:
+                adopt_evidence(piece, wrapper)
+            yield {"variant": row["variant"], "pattern": to_json(piece)}
 
 
-def _extract_headed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Extract each page by the last wrapper before it, holding only that one."""
-    text = wrapper = None
-    for chunk in (batch[rows] for batch in batches for rows in chunks(batch["html"], batch["wrapper"])):
-        articles = []
-        for html, head in zip(chunk["html"].to_pylist(), chunk["wrapper"].to_pylist(), strict=True):
-            if head is None:
-                articles.append(_article(html, wrapper))
-            elif head != text:
-                text, wrapper = head, from_json(head)
-        pages = chunk.select(["page_id", "url"]).filter(chunk["wrapper"].is_null())
-        yield pages.append_column("blocks", pa.array(articles, pa.list_(pa.string())))
+def _choose_slots(shapes: Rows) -> Rows:
+    for shape in shapes:
+        page = put_together([from_json(piece) for piece in shape["pieces"].split("\n")])
+        kept = article_slots(page)
+        yield {"shape": shape["shape"], "is_kept": json.dumps([slot in kept for slot, _ in enumerate(page.walk())])}
 
 
-def _article(html: str | None, wrapper: Pattern | None) -> list[str]:
-    page, blocks = parse_page(html)
-    return [blocks[number] for number in article_blocks(page_pattern(page, blocks), wrapper)]
+def _digest(*values: object) -> str:
+    return hashlib.blake2b(json.dumps(values).encode(), digest_size=16).hexdigest()

@@ -8,16 +8,17 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
+# The two kinds of text block. The second has no word outside its links.
 TEXT, LINKS = "#text", "#links"
-# Elements nested deeper than this open and close as usual, but pass their text outwards, unless they are furniture.
-MAX_DEPTH = 60
-# A teaser, such as an advert, is a box of at most so much text that follows other text and ends in a link.
-TEASER_CHARS = 300
+# The roles of elements that are never part of an article.
+UNWANTED = ("furniture", "hidden")
 
 # Element names of the HTML standard, by how they affect text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE = HEADINGS | frozenset("p pre blockquote figcaption caption address summary".split())
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button".split())
+# Elements that are kept or dropped whole, as one item of an article.
+ITEMS = PROSE | {"ul", "ol", "dl", "figure", TEXT, LINKS}
 BREAKS = frozenset({"br", "hr"})
 VOID = frozenset("area base col embed img input link meta source track wbr".split())
 FRAME = frozenset({"html", "head", "body"})
@@ -45,14 +46,30 @@ FURNITURE_WORDS = re.compile(
     r"|hdr|(?:site|page)?footer|foot|ftr|contentinfo|copyright|legal|disclaimer|side|sidebar|aside|rail|complementary"
     r"|widgets?|related|recommended|popular|trending|teasers?|cookies?\w*|consent|gdpr|notices?|alert|alertdialog"
     r"|dialog|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|comments?|commentlist"
-    r"|disqus|discussion|replies|reply|respond|responses"
+    r"|disqus|replies|reply|respond|responses"
 )
-# Headings that announce such a part where its markup does not.
+# Words that add only a place or a shape to such a name, as in cookie-bar. Any other, as in related-work, changes it.
+LAYOUT_WORDS = re.compile(
+    r"top|bottom|left|right|main|primary|secondary|site|page|global|inline|mobile|sticky|js|posts?|entry|articles?"
+    r"|stories|reader|user|area|bar|block|box|buttons?|col|column|container|content|cta|form|icons|inner|items?|links"
+    r"|list|module|panel|section|slot|thread|unit|wrap|wrapper"
+)
+# Headings that announce such a part where its markup does not. The boxes after one of comments are comments too.
 FURNITURE_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?(?:comments?|responses|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
-    r"|leave a (?:comment|reply)|(?:related|recent|popular) (?:articles|posts|stories)|advertisement|share this:?",
+    r"(?P<comments>(?:\d+ |reader |user )?(?:comments?|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:responses|replies)|leave a (?:comment|reply))"
+    r"|(?:related|recent|popular) (?:articles|posts|stories)|advertisement|share this:?",
+    re.IGNORECASE,
+)
+# Headings and names of the lists in which an article cites other works. Their links are no menu.
+SOURCES = re.compile(r"(?:sources?|references|citations|bibliography|(?:foot|end)?notes|further reading):?", re.I)
+# The links with which adverts end.
+CALL_TO_ACTION = re.compile(
+    r"(?:(?:(?:learn|read|see|find out) )?more|(?:buy|shop|order|try it|book) now|sign up|subscribe|get started)\W*",
     re.IGNORECASE,
 )
+# A question, a sentence or the number of a step, as opposed to the name or date that signs a comment.
+CAPTION = re.compile(r"(?:step |q)?\d+[.)]?|.*(?:[.?!。？]|(?<!says)(?<!wrote):)", re.IGNORECASE)
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -62,14 +79,14 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Names such as has-sidebar or tag-social describe an element, but do not say what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:tag|category)[-_]\S*|\b(?:has|with|without|no|and)[-_]\S*")
 # Generated names such as x4ad2 spell words only by chance.
 _GENERATED = re.compile(r"(?<![a-zA-Z\d])[a-zA-Z\d]*?\d[a-zA-Z][a-zA-Z\d]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read a number of thousands of digits, and no character has one.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAMING = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
+_OTHER_SITE = re.compile(r"""href\s*=\s*["']?(?:https?:)?//([^/"'\s?#]+)""", re.IGNORECASE)
+_WORD = re.compile(r"[^\W_]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -78,7 +95,9 @@ class Element:
     """A block element, or a text block, which is number ``block`` of its page.
 
     ``label`` is what alignment compares: the tag with its first class or its id. ``role`` is what the markup
-    declares it to be: "article", "main", "furniture", "hidden" or nothing. ``closing_link`` is a teaser's link text.
+    declares it to be: "article", "main", an article's "header", "furniture", "hidden", nothing, or "suspect" if a
+    name only hints at furniture. ``call`` is the call to action that a text ends with, and ``anchor`` the id that alone
+    makes an element furniture. ``announces`` is "furniture" or "sources" if that is what follows it.
     """
 
     tag: str
@@ -89,12 +108,16 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     has_title: bool = False
-    closing_link: str = ""
+    is_caption: bool = False
+    cites: bool = False
+    call: str = ""
+    anchor: str = ""
+    announces: str = ""
 
 
-def parse_page(markup: str | None) -> tuple[Element, list[str]]:
+def parse_page(markup: str | None, host: str = "") -> tuple[Element, list[str]]:
     """The page's elements that hold text, and its text blocks, decoded and with white space collapsed."""
-    markup, reader, position = markup or "", _Reader(), 0
+    markup, reader, position = markup or "", _Reader(host), 0
     for token in _MARKUP.finditer(markup):
         if token.start() > position:
             reader.add_text(markup[position : token.start()])
@@ -107,18 +130,15 @@ def parse_page(markup: str | None) -> tuple[Element, list[str]]:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, host: str) -> None:
+        self.host = host
         self.open = [Element("body", "body")]
-        # All open elements, also those too deep for the tree, and the depths at which each tag stands among them.
-        self.nested = [*self.open]
+        # The depths at which each tag stands among the open elements, and how many of those are articles.
         self.depths: dict[str, list[int]] = defaultdict(list)
+        self.articles = 0
         self.blocks: list[str] = []
-        self.pieces: list[str] = []
-        self.link_chars = 0
         self.link_depth = 0
-        self.closing_link = ""
-        # The inline furniture that is open, such as a hidden span: its tag, once more for each such tag within it.
-        self.muted: list[str] = []
+        self._start_block()
 
     def add_text(self, raw: str) -> None:
         if self.muted:
@@ -127,6 +147,7 @@ class _Reader:
         if words := self.pieces[-1].strip():
             self.closing_link = words if self.link_depth else ""
             self.link_chars += len(self.closing_link)
+            self.has_own_word = self.has_own_word or not self.link_depth and bool(_WORD.search(words))
 
     def add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag in BREAKS:
@@ -144,7 +165,7 @@ class _Reader:
         self._end_block()
         self._close_to(1)
         page = element = self.open[0]
-        # A form or a "sidebar-layout" around the title and most of the text is only the page's frame.
+        # A form or a "sidebar-wrapper" around the title and most of the text is only the page's frame.
         while element.children:
             element = max(element.children, key=lambda child: (child.has_title, child.chars - child.link_chars))
             holds_most = 2 * (element.chars - element.link_chars) > page.chars - page.link_chars
@@ -154,25 +175,36 @@ class _Reader:
 
     def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
-            self.link_depth = len(self.nested) if not is_end and "href" in attributes.lower() else 0
+            is_link = not is_end and "href" in attributes.lower() and not self._is_citation(attributes)
+            self.link_depth = len(self.open) if is_link else 0
         if self.muted[:1] == [tag]:
             self.muted = self.muted[1:] if is_end else [*self.muted, tag]
         elif not self.muted and tag not in VOID | FRAME and _NAMING.search(attributes) and attributes[-1] != "/":
             # Within a sentence or a listing, a name like "comment" is about the words and not the page.
-            role, is_alone = _element(tag, attributes).role, self.nested[-1].tag not in PROSE
+            role, is_alone = _element(tag, attributes).role, self.open[-1].tag not in PROSE
             if role == "hidden" or role == "furniture" and is_alone:
                 self.muted = [tag]
 
+    def _is_citation(self, attributes: str) -> bool:
+        site = self.open[-1].tag == "li" and _OTHER_SITE.search(attributes)
+        return self.open[-1].cites or bool(site) and site[1].lower() != self.host
+
     def _start(self, tag: str, attributes: str) -> None:
-        if self.nested[-1].tag == "p" or self.nested[-1].tag in HEADINGS:
-            self._close_to(len(self.nested) - 1)
+        if self.open[-1].tag == "p" or self.open[-1].tag in HEADINGS:
+            self._close_to(len(self.open) - 1)
         if tag in IMPLIED_ENDS:
             self._close(*IMPLIED_ENDS[tag])
-        element = _element(tag, attributes)
-        self.depths[tag].append(len(self.nested))
-        self.nested.append(element)
-        if len(self.open) < MAX_DEPTH + (element.role in ("furniture", "hidden")):
-            self.open.append(element)
+        parent, element = self.open[-1], _element(tag, attributes)
+        if parent.children and tag not in PROSE and tag != "section":
+            element.announces = parent.children[-1].announces
+        element.cites |= parent.cites or element.announces == "sources"
+        if element.announces == "furniture" and element.role not in ("article", "main"):
+            element.role = "furniture"
+        elif element.role == "furniture" and self.articles and "head" in element.label:
+            element.role = "header"
+        self.articles += element.role in ("article", "main")
+        self.depths[tag].append(len(self.open))
+        self.open.append(element)
 
     def _close(self, tags, barriers) -> None:
         if (depth := self._innermost(tags)) > self._innermost(barriers):
@@ -182,34 +214,49 @@ class _Reader:
         return max([self.depths[tag][-1] for tag in tags if self.depths[tag]], default=0)
 
     def _close_to(self, depth: int) -> None:
-        while len(self.nested) > depth:
-            element = self.nested.pop()
+        while len(self.open) > depth:
+            element = self.open.pop()
             self.depths[element.tag].pop()
-            if element is self.open[-1]:
-                self.open.pop()
-                if element.children or element.role in ("article", "main"):
-                    self._append(element)
+            self.articles -= element.role in ("article", "main")
+            if element.children or element.role in ("article", "main"):
+                self._append(element)
         if self.link_depth > depth:
             self.link_depth = 0
 
+    def _start_block(self) -> None:
+        self.pieces: list[str] = []
+        self.link_chars, self.closing_link, self.has_own_word = 0, "", False
+        # The inline furniture that is open, such as a hidden span: its tag, once more for each such tag within it.
+        self.muted: list[str] = []
+
     def _end_block(self) -> None:
-        text = " ".join("".join(self.pieces).split())
-        if text:
-            is_links = 2 * self.link_chars > len(text) and self.nested[-1].tag not in PROSE
-            kind, links = LINKS if is_links else TEXT, min(self.link_chars, len(text))
-            block = Element(kind, kind, block=len(self.blocks), chars=len(text), link_chars=links)
-            if self.closing_link and len(text) <= TEASER_CHARS and self._is_box_after_text():
-                block.closing_link = self.closing_link
+        if text := " ".join("".join(self.pieces).split()):
+            tag = self.open[-1].tag
+            kind = LINKS if self.link_chars and not self.has_own_word and tag not in PROSE else TEXT
+            block = Element(kind, kind, block=len(self.blocks), chars=len(text))
+            block.link_chars = min(self.link_chars, len(text))
+            block.is_caption = tag not in PROSE and bool(CAPTION.fullmatch(text))
+            if tag == "div" and CALL_TO_ACTION.fullmatch(self.closing_link) and self._follows_text():
+                block.call = self.closing_link
             self._append(block)
             self.blocks.append(text)
-            if self.open[-1].tag in HEADINGS - {"h1"} and FURNITURE_HEADING.fullmatch(text):
-                *_, box, heading = self.open
-                (heading if box.children or box.role or box.tag == "body" else box).role = "furniture"
-        self.pieces, self.link_chars, self.muted = [], 0, []
+            if tag in HEADINGS and tag != "h1":
+                self._heed_heading(text)
+        self._start_block()
 
-    def _is_box_after_text(self) -> bool:
-        earlier = self.open[-2].children if self.open[-1].tag == "div" else []
-        return any(element.tag not in HEADINGS and not element.has_title for element in earlier)
+    def _heed_heading(self, text: str) -> None:
+        box, heading = self.open[-2:]
+        if announced := FURNITURE_HEADING.fullmatch(text):
+            is_whole_box = not box.children and box.role in ("", "suspect") and box.tag != "body"
+            (box if is_whole_box else heading).role = "furniture"
+            heading.announces = "furniture" if announced["comments"] else ""
+        elif SOURCES.fullmatch(text):
+            heading.announces = "sources"
+        elif box.anchor and not box.children and _WORD.findall(box.anchor.lower()) == _WORD.findall(text.lower()):
+            box.role = "suspect"
+
+    def _follows_text(self) -> bool:
+        return any(element.tag != "h1" and not element.has_title for element in self.open[-2].children)
 
     def _append(self, child: Element) -> None:
         parent = self.open[-1]
@@ -226,17 +273,31 @@ def _element(tag: str, attributes: str) -> Element:
 
     values = {name.lower(): "".join(spellings) for name, *spellings in _ATTRIBUTE.findall(attributes)}
     classes, name, declared = (values.get(key, "") for key in ("class", "id", "role"))
-    naming = _MODIFIER.sub("", f"{classes} {'' if tag in HEADINGS else name} {declared}")
-    words = _NAME_WORD.findall(_GENERATED.sub("", naming))
+    by_class = {_meaning(one) for one in f"{classes} {declared}".split()} if tag not in HEADINGS else set()
+    by_id, anchor = _meaning(name) if tag not in HEADINGS else "", ""
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         role = "hidden"
     elif "main" in (tag, declared):
         role = "main"
-    elif tag != "h1" and any(FURNITURE_WORDS.fullmatch(word.lower()) for word in words):
+    elif "furniture" in (*by_class, role):
         role = "furniture"
+    elif by_id == "furniture":
+        role, anchor = "furniture", name
     elif declared == "article" or values.get("itemprop") == "articleBody":
         role = "article"
+    elif "suspect" in (*by_class, by_id):
+        role = role or "suspect"
 
     # Serial numbers, as in post-1234, differ between instances of the same part.
     names = re.sub(r"[-_]\d{3,}", "", classes).split() or re.sub(r"\d+", "", name).split()
-    return Element(tag, f"{tag}.{names[0][:40]}" if names else tag, role)
+    cites = any(map(SOURCES.fullmatch, f"{classes} {name}".split()))
+    return Element(tag, f"{tag}.{names[0]}" if names else tag, role, cites=cites, anchor=anchor)
+
+
+def _meaning(name: str) -> str:
+    """The role "furniture" if a whole class, id or role names such a part, and "suspect" if it only hints at one."""
+    words = [word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", name))]
+    telling = [bool(FURNITURE_WORDS.fullmatch(word)) for word in words if not LAYOUT_WORDS.fullmatch(word)]
+    if telling and all(telling):
+        return "furniture"
+    return "suspect" if any(telling) or "discussion" in words else ""

@@ -3,11 +3,11 @@
 Everything is worked out within the text's own row, in some n log n steps for n words, so no word is shuffled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mealgrid.llm.frames import let
+
 # Characters that are common in markup, tables and spam, and rare in prose.
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
@@ -38,7 +38,7 @@ def measure_text(text: Column | str, window_words: int = WINDOW_WORDS) -> Column
 
     all_words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    return _let(all_words, lambda words: _let(worded_lines, lambda lines: counts(words, lines)))
+    return let(all_words, lambda words: let(worded_lines, lambda lines: counts(words, lines)))
 
 
 def _repeated_windows(words: Column, width: int) -> Column:
@@ -61,7 +61,7 @@ def _repeated_windows(words: Column, width: int) -> Column:
 
     windows = F.slice(F.transform(words, spelt), 1, F.greatest(F.size(words) - width + 1, F.lit(0)))
     may_repeat = F.size(F.array_distinct(_window_hashes(words, width))) < F.size(words)
-    return F.when(may_repeat, _let(F.sort_array(windows), with_twins)).otherwise(F.array())
+    return F.when(may_repeat, let(F.sort_array(windows), with_twins)).otherwise(F.array())
 
 
 def _window_hashes(words: Column, width: int) -> Column:
@@ -72,7 +72,7 @@ def _window_hashes(words: Column, width: int) -> Column:
     def paired(halves: Column) -> Column:
         return F.transform(halves, lambda half, start: F.xxhash64(half, F.get(halves, start + width // 2)))
 
-    return _let(_window_hashes(words, width - width // 2), paired)
+    return let(_window_hashes(words, width - width // 2), paired)
 
 
 def _covered_words(starts: Column, width: int) -> Column:
@@ -83,8 +83,3 @@ def _covered_words(starts: Column, width: int) -> Column:
         return F.struct(words.alias("words"), (start + width).alias("end"))
 
     return F.aggregate(starts, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), add).words
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once. Named in a lambda, it would be computed again for every element."""
-    return F.transform(F.array(value), use)[0]

@@ -3,6 +3,8 @@
 A wrapper is a sequence of tags, text slots and groups, each of which may be optional or repeated. A
 page is already one. Two wrappers are merged by aligning them: differing texts make a literal into a
 slot, consecutive look-alikes become a repeated group, and what only one side has becomes optional.
+
+Nothing here recurses, so pages may be nested to any depth.
 """
 
 import json
@@ -10,24 +12,29 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import takewhile
 
-from mealgrid.llm.html_tokens import Element
+from mealgrid.llm.html_tokens import ITEMS, UNWANTED, Element
 
 GROUP = "()"
-# Repeated groups of up to so many sibling elements are recognised.
-MAX_PERIOD = 3
-
+# Stands for a named part that was cut out, to be generalised on its own.
+HOLE = "@"
 VARIES = -1
 
+COUNTS = ("instances", "chars", "link_chars", "item_chars", "children", "captions")
+EVIDENCE = ("repeated", "pages", *COUNTS, "literal", "story")
+STORED_FIELDS = ("label", "role", "optional", *EVIDENCE)
+
 
-@dataclass(slots=True, eq=False)
+@dataclass(slots=True, eq=False, repr=False)
 class Pattern:
     """One part of a wrapper, with what is known about its instances on all pages merged into it.
 
-    ``literal`` is the checksum of a slot's text or a teaser's link, and ``story`` that of the titles and the longest
-    block of the pages that show it; either is ``VARIES`` once two differ. The last three fields are not stored:
-    ``blocks`` are the text blocks that a single page has here, ``own_text`` keeps the part's score as an article, and
-    ``places`` keeps where each label stands among the parts of a finished wrapper.
+    ``item_chars`` counts the text outside links in its own paragraphs and lists. ``literal`` is the checksum of a
+    slot's texts on a page, or of the call to action that ends them, and ``story`` that of the titles and the longest
+    block of the pages that show it; either is ``VARIES`` once two pages differ. The last three fields are not stored:
+    ``blocks`` are the text blocks that a single page has here, ``openings`` are hashes of the tag sequences that the
+    part can begin with, and ``places`` keeps where each label stands among the parts of a finished wrapper.
     """
 
     label: str
@@ -38,84 +45,138 @@ class Pattern:
     instances: int = 1
     chars: int = 0
     link_chars: int = 0
+    item_chars: int = 0
+    children: int = 0
+    captions: int = 0
     literal: int = VARIES
     story: int = VARIES
     parts: list["Pattern"] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
-    own_text: float | None = None
+    openings: set[int] = field(init=False)
     places: dict[str, list[int]] | None = None
 
+    def __post_init__(self) -> None:
+        self.find_openings()
+
     @property
     def tag(self) -> str:
         """The element's name, without its class."""
         return self.label.partition(".")[0]
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.parts))
-        name = f"{self.label}:{self.role}" if self.role else self.label
-        text = f"({inner})" if self.label == GROUP else f"<{name} {inner}>" if inner else name
-        return text + ("", "+", "?", "*")[self.repeated + 2 * self.optional]
+        texts, waiting = [], [self]
+        while waiting:
+            if isinstance(part := waiting.pop(), str):
+                texts.append(part)
+                continue
+            name = f"{part.label}:{part.role}" if part.role else part.label
+            start, end = GROUP if part.label == GROUP else (f"<{name} ", ">") if part.parts else (name, "")
+            spaced = [piece for inner in part.parts for piece in (" ", inner)][1:]
+            waiting += [end + ("", "+", "?", "*")[part.repeated + 2 * part.optional], *reversed(spaced), start]
+        return "".join(texts)
 
     def walk(self) -> Iterator["Pattern"]:
         """This part and all within it, in page order."""
-        yield self
-        for part in self.parts:
-            yield from part.walk()
-
+        waiting = [self]
+        while waiting:
+            yield (part := waiting.pop())
+            waiting += reversed(part.parts)
 
-STORED_FIELDS = Pattern.__slots__[:-4]
+    def find_openings(self) -> None:
+        """Work out ``openings`` from those of the parts within."""
+        inner = set()
+        for part in self.parts if self.role not in ("main", "header") else ():
+            inner |= part.openings
+            if not part.optional and part.role not in UNWANTED:
+                break
+        self.openings = inner if self.label == GROUP else {hash((self.label, self.role, way)) for way in inner or [0]}
 
 
 def to_json(pattern: Pattern) -> str:
-    """The wrapper as text, for a table."""
-    return json.dumps(pattern, default=lambda part: [*(getattr(part, name) for name in STORED_FIELDS), part.parts])
+    """The wrapper as text, for a table: each part in page order, with the number of those directly within it."""
+    return json.dumps([[*(getattr(part, name) for name in STORED_FIELDS), len(part.parts)] for part in pattern.walk()])
 
 
 def from_json(text: str) -> Pattern:
     """Undo :func:`to_json`."""
-
-    def build(values: list) -> Pattern:
-        return Pattern(*values[:-1], parts=[build(part) for part in values[-1]])
-
-    return build(json.loads(text))
+    built: list[Pattern] = []
+    for *values, count in reversed(json.loads(text)):
+        built.append(Pattern(*values, parts=[built.pop() for _ in range(count)]))
+    return built[0]
 
 
 def page_pattern(page: Element, blocks: Sequence[str]) -> Pattern:
-    """The wrapper of one page, in which the page's own repetitions are already groups."""
-    story = _checksum(" ".join([*(blocks[title] for title in _titles(page)), max(blocks, key=len, default="")]))
-
-    def build(element: Element) -> Pattern:
-        pattern = Pattern(element.label, element.role, chars=element.chars, link_chars=element.link_chars)
+    """The wrapper of one page, in which the page's own repetitions are already groups, and furniture has no inside."""
+    elements, waiting = [], [page]
+    while waiting:
+        element = waiting.pop()
+        elements.append((element, children := [] if element.role in UNWANTED else element.children))
+        waiting += reversed(children)
+    titles = [blocks[text.block] for one, texts in elements if one.tag == "h1" for text in texts if text.block >= 0]
+    longest = max((blocks[one.block] for one, _ in elements if one.block >= 0), key=len, default="")
+    story = _checksum(" ".join([*titles, longest]))
+
+    built: list[Pattern] = []
+    for element, children in reversed(elements):
+        parts = _folded([built.pop() for _ in children])
+        pattern = Pattern(element.label, element.role, chars=element.chars, link_chars=element.link_chars, parts=parts)
+        pattern.children = len(children)
+        pattern.item_chars = sum(child.chars - child.link_chars for child in children if child.tag in ITEMS)
         if element.block >= 0:
-            pattern.literal = _checksum(element.closing_link or blocks[element.block])
-            pattern.story, pattern.blocks = story, [element.block]
-        else:
-            pattern.parts = [build(child) for child in element.children]
-            for period in range(1, min(MAX_PERIOD, len(pattern.parts) // 2) + 1):
-                pattern.parts = _fold_repeats(pattern.parts, period)
-        return pattern
+            pattern.literal, pattern.story = _checksum(element.call or blocks[element.block]), story
+            pattern.blocks, pattern.captions = [element.block], int(element.is_caption)
+        built.append(pattern)
+    return built[0]
+
+
+def cut_at_names(page: Pattern) -> list[tuple[int, str, Pattern]]:
+    """A page's pattern as pieces in page order: the whole, and each named part, with a hole for those within it.
 
-    return build(page)
+    Each comes with the number of the piece around it, and the tag that it stands in. ``page`` is used up.
+    """
+    pieces, waiting = [], [(-1, "", page, True)]
+    while waiting:
+        around, tag, part, is_piece = waiting.pop()
+        if is_piece:
+            pieces.append((around, tag, part))
+            around = len(pieces) - 1
+        tag = tag if part.label == GROUP else part.tag
+        waiting += [(around, tag, inner, inner.label != inner.tag) for inner in reversed(part.parts)]
+        part.parts = [inner if inner.label == inner.tag else _hole(inner) for inner in part.parts]
+    return pieces
+
+
+def put_together(pieces: Sequence[Pattern]) -> Pattern:
+    """Undo :func:`cut_at_names`."""
+    page, *others = pieces
+    fillings = iter(others)
+    for part in page.walk():
+        if part.label == HOLE:
+            filling = next(fillings)
+            for name in (*STORED_FIELDS, "parts"):
+                setattr(part, name, getattr(filling, name))
+    return page
+
+
+def add_up(total: Pattern, other: Pattern) -> Pattern:
+    """What :func:`merge` does for other pages of the same expression, which need no aligning."""
+    for known, new in zip(total.walk(), other.walk(), strict=True):
+        _add_evidence(known, new, same_page=False)
+    return total
 
 
 def merge(wrapper: Pattern, other: Pattern, same_page: bool = False) -> Pattern:
     """Generalise ``wrapper`` in place, so that it also matches all that ``other`` does. ``other`` is used up."""
-    wrapper.pages = 1 if same_page else wrapper.pages + other.pages
-    wrapper.instances += other.instances
-    wrapper.chars += other.chars
-    wrapper.link_chars += other.link_chars
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-    wrapper.literal = wrapper.literal if wrapper.literal == other.literal else VARIES
-    wrapper.story = wrapper.story if wrapper.story == other.story else VARIES
-    wrapper.blocks += other.blocks if same_page else []
-    if wrapper.parts or other.parts:
-        parts = []
-        for known, new in align(wrapper.parts, other.parts):
-            part = merge(known, new, same_page) if known and new else known or new
-            part.optional |= not (known and new)
-            parts.append(part)
-        wrapper.parts = parts
+    pairs = [(wrapper, other)]
+    for known, new in pairs:
+        _add_evidence(known, new, same_page)
+        aligned = align(known.parts, new.parts)
+        pairs += filter(all, aligned)
+        known.parts = [one or another for one, another in aligned]
+        for part, pair in zip(known.parts, aligned, strict=True):
+            part.optional |= not all(pair)
+    for known, _ in reversed(pairs):
+        known.find_openings()
     return wrapper
 
 
@@ -164,9 +225,25 @@ def are_alike(left: Pattern, right: Pattern) -> bool:
     """Whether two parts have the same tag and can begin the same way."""
     if left.label != right.label or left.role != right.role:
         return False
-    if left.role not in ("", "article") or not left.parts or not right.parts:
-        return True
-    return any(are_alike(one, other) for one in _openers(left) for other in _openers(right))
+    return not (left.parts and right.parts and left.openings.isdisjoint(right.openings))
+
+
+def _hole(part: Pattern) -> Pattern:
+    return Pattern(HOLE, part.role, pages=part.pages, instances=part.instances)
+
+
+def _add_evidence(known: Pattern, new: Pattern, same_page: bool) -> None:
+    for name in COUNTS:
+        setattr(known, name, getattr(known, name) + getattr(new, name))
+    known.optional |= new.optional
+    known.repeated |= new.repeated
+    known.story = known.story if known.story == new.story else VARIES
+    if known.literal != new.literal:
+        known.literal = _checksum(f"{known.literal} {new.literal}") if same_page else VARIES
+    if same_page:
+        known.blocks += new.blocks
+    else:
+        known.pages += new.pages
 
 
 def _checksum(text: str) -> int:
@@ -180,25 +257,27 @@ def _places(parts: Sequence[Pattern]) -> dict[str, list[int]]:
     return places
 
 
-def _titles(element: Element) -> Iterator[int]:
-    for child in element.children:
-        if element.tag == "h1" and child.block >= 0:
-            yield child.block
-        elif child.has_title or child.tag == "h1":
-            yield from _titles(child)
-
-
 def _all_alike(left: Sequence[Pattern], right: Sequence[Pattern]) -> bool:
     return len(left) == len(right) and all(map(are_alike, left, right))
 
 
-def _openers(pattern: Pattern) -> Iterator[Pattern]:
-    for part in pattern.parts:
-        yield part
-        if part.label == GROUP:
-            yield from _openers(part)
-        if not part.optional and part.role not in ("furniture", "hidden"):
-            return
+def _folded(parts: list[Pattern]) -> list[Pattern]:
+    """Fold the repeats of every period, the shortest first."""
+    period = 1
+    while 2 * period <= len(parts):
+        parts = _fold_repeats(parts, period) if _may_repeat(parts, period) else parts
+        period += 1
+    return parts
+
+
+def _may_repeat(parts: Sequence[Pattern], period: int) -> bool:
+    """Whether ``period`` parts in a row look like the next as many. One of them must be at a multiple of the period."""
+
+    def alike(places: range) -> int:
+        return sum(1 for _ in takewhile(lambda at: are_alike(parts[at], parts[at + period]), places[:period]))
+
+    end = len(parts) - period
+    return any(alike(range(at, end)) + alike(range(at - 1, -1, -1)) >= period for at in range(0, end, period))
 
 
 def _fold_repeats(parts: list[Pattern], period: int) -> list[Pattern]:
