@@ -4,7 +4,14 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording by which a document can state ``license``."""
+    """One wording by which a document can state ``license``. Three marks in its ``text`` say what may differ.
+
+    ``{{version 2}}``  these words are required, unchanged and in a row
+    ``<...>``          a few words of the same clause may stand here, as in "under <...> MIT License"
+    ``<|>``            a colon or an equals sign stands here, perhaps followed by the names of other licenses
+
+    A text has at most one of the last two, and all words after it, which are the license's name, are required.
+    """
 
     license: str
     text: str
@@ -21,9 +28,11 @@ NAMES = {
     "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3", "GNU GPL v3", "GPLv3"],
     "ISC": ["ISC License"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"],
-    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPLv3"],
     "MIT": ["MIT License"],
+    "MIT-0": ["MIT No Attribution", "MIT-0"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
+    "Unlicense": ["Unlicense"],
 }
 
 # The Creative Commons conditions, short and in full.
@@ -36,23 +45,24 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-# The GNU licenses that share one header, with their names and versions.
+# The GNU licenses that share one header, with their names, versions and dates.
 GNU_FAMILY = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
 }
 
 # The published texts and file headers.
 GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {0}
-as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later
+as published by the Free Software Foundation, either {1} of the License, or (at your option) any later
 version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
 implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {0} for more details."""
 
-APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+APACHE_HEADER = """Licensed under the {{Apache License, Version 2.0}} (the "License"); you may not use this file
+except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License."""
@@ -88,31 +98,41 @@ UNLICENSE_GRANT = """This is free and unencumbered software released into the pu
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
 for any purpose, commercial or non-commercial, and by any means."""
 
+CC0_PURPOSE = """The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and
+Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner") of an original work
+of authorship and/or a database (each, a "Work")."""
+
 
 def standard_templates() -> list[Template]:
-    """Full texts and headers, notices such as "under the MIT License", SPDX tags, and "All rights reserved"."""
+    """Texts, titles and headers, notices such as "under the MIT License", tags, and "All rights reserved"."""
     names = NAMES | {
         f"CC-{short}-{version}": [f"CC {short} {version}", f"Creative Commons {full} {version}"]
         for short, full in CREATIVE_COMMONS.items()
         for version in ("3.0", "4.0")
     }
-    notices = [
-        Template(license, f"{lead} {name}")
-        for license, spellings in names.items()
-        for name in spellings
-        for lead in (["under the", "under", "under a"] if license.startswith("CC") else ["under the"])
-    ]
+    templates = []
+    for license, spellings in names.items():
+        templates += [Template(license, "{{under}} <...> " + name) for name in spellings]
+        templates += [Template(license, "{{License:}} <|> " + name) for name in dict.fromkeys([license, *spellings])]
+        templates.append(Template(license, "{{SPDX-License-Identifier:}} <|> " + license))
+    for license, (name, version, date) in GNU_FAMILY.items():
+        templates.append(Template(license, GNU_HEADER.format(name, _required(f"version {version}"))))
+        templates.append(Template(license, _required(f"{name} Version {version}, {date}")))
     return [
-        *notices,
-        *(Template(license, f"SPDX-License-Identifier: {license}") for license in names),
-        *(Template(license, GNU_HEADER.format(*filling)) for license, filling in GNU_FAMILY.items()),
+        *templates,
+        Template("Apache-2.0", "{{Apache License Version 2.0, January 2004}}"),
         Template("Apache-2.0", APACHE_HEADER),
         Template("BSD-2-Clause", BSD_CLAUSES),
         Template("BSD-3-Clause", BSD_CLAUSES + BSD_THIRD_CLAUSE),
+        Template("CC0-1.0", CC0_PURPOSE),
         Template("ISC", ISC_GRANT),
         Template("MIT", MIT_GRANT),
         Template("MIT", MIT_GRANT + MIT_TERMS),
         Template("MPL-2.0", MPL_HEADER),
         Template("Unlicense", UNLICENSE_GRANT),
-        Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+        Template("LicenseRef-All-Rights-Reserved", "{{All rights reserved}}"),
     ]
+
+
+def _required(words: str) -> str:
+    return "{{" + words + "}}"

@@ -5,14 +5,14 @@ SIGMOD 2003), which go into an inverted index. Any run of six words that a docum
 includes one of them. A hit says which template to try and where it would begin. Only there is the template
 aligned with the text, by Smith-Waterman within a band around that diagonal.
 
-A notice such as "under the MIT License" is too short for that once its lead is worded differently. So each
-"under" is also followed to the end of its lead, where the license's name and version must stand unchanged.
+A template may require some of its words, and may leave a place open, as between "under" and a license's name. Both
+are rules of the alignment. Such a notice is indexed by its name, also if that is less than a triple.
 
 The corpus is read once, and nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,34 +20,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mealgrid.llm.license_templates import Template, standard_templates
-from mealgrid.llm.words import ALPHANUMERIC, Words, count_off, lists_by_row, text_function
+from mealgrid.llm.words import ALPHANUMERIC, SPACE, Words, combine, count_off, lists_by_row, text_function
 
 GRAM_WORDS = 3
 WINNOW_WINDOW = 4
 # An alignment may drift so many words from the diagonal of the hit that proposed it, or a third of
-# its template's length if that is less, so that two copies in a row are told apart.
+# its template's length if that is less and no place is left open, so that two copies in a row are told apart.
 MAX_BAND = 24
-MATCH, MISMATCH, GAP = 2, -1, -1
-# In a template shorter than this every word matters, as in "version 3", so only a lead may differ.
-NOTICE_WORDS = 16
-# A lead is "under" and any number of linking words. After an article, a few others may describe the license.
-ARTICLES = "the a an"
-LINKING_WORDS = f"{ARTICLES} term terms condition conditions provisions and of in either both following set out forth"
-DESCRIBING_WORDS = 3
-# These would make the name that of another license, or deny it.
-ALTERING_WORDS = "lesser library affero modified non not no other than except unlike without"
-CLAUSE_END = re.compile(rb"[.,;:!?]")
 # Templates go to every task.
 MAX_TEMPLATE_BYTES = 16 * 1024**2
 CANDIDATES_AT_ONCE = 4096
 
 # A cell of the alignment table is one number, so that a maximum also carries along how its score came about.
-FIELD_BITS = 21
+FIELD_BITS = 18
 FIELD_MASK = 2**FIELD_BITS - 1
 ONE_WORD, ONE_POINT = 1 << FIELD_BITS, 1 << 2 * FIELD_BITS
+# No number of matches makes up for the last.
+MATCH, MISMATCH, GAP, FORBIDDEN = 2, -1, -1, -(2**FIELD_BITS)
+
+OPEN_FOR_WORDS, OPEN_FOR_NAMES = "<...>", "<|>"
+# What costs nothing in a place that is open for words; what would name another license there; and what joins names.
+LINKING_WORDS = "the a an term terms condition conditions provisions and or of in either both following set out forth"
+ALTERING_WORDS = "lesser library affero modified non not no other than except unlike without"
+JOINING_WORDS = "and or with only later exception"
+# What denies a notice that directly follows, and what makes its name the start of a longer one.
+DENIAL = re.compile(rb"(?:\b(?:[Nn]ot|NOT|never|no longer)|n't)[\s*#/]+(?:(?!only)[a-z]+[\s*#/]+){0,2}[a-z]\Z")
+NAME_GOES_ON = re.compile(rb"-(?!only|or-later)\w")
 
 MATCHES = "array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
 
+# For a word of the template and some places in the text, a value for each place.
+Rule = Callable[[int, np.ndarray], np.ndarray | int]
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] | None = None, *, min_coverage: float = 0.7, name: str = "licenses"
@@ -58,12 +62,12 @@ def scan_licenses(
     ``coverage``      the share of the template's words that the alignment matches; ``min_coverage`` at least
     ``start, end``    the span in code points, from 0 and up to before ``end``
 
-    Case, punctuation and line breaks are ignored. Of overlapping matches the one with the best score stays;
-    ties go to the higher coverage, then to the template listed first. A null or empty text gets an empty
-    array. Repeated rows get equal results, an empty table stays empty, and a column ``name`` is replaced.
+    Case, punctuation and line breaks are ignored, and texts of any length are read whole. Of overlapping matches
+    the one with the best score stays; ties go to the higher coverage, then to the template listed first. Notices may
+    share their lead, as in "MIT OR GPL-3.0", and one that is denied, as in "not licensed under", is not reported.
 
-    A template of fewer than ``NOTICE_WORDS`` words must occur whole. If it begins with "under", that lead may be
-    worded freely, as in "under GPLv3" or "under the terms of the permissive MIT License", at full coverage.
+    A null or empty text gets an empty array. Repeated rows get equal results, an empty table stays empty, and a
+    column ``name`` is replaced.
     """
     index = TemplateIndex.build(standard_templates() if templates is None else templates, min_coverage)
     return docs.withColumn(name, text_function(index.matches, MATCHES)("text"))
@@ -76,28 +80,39 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def align_in_band(
-    template: np.ndarray, words: np.ndarray, diagonals: np.ndarray, bounds: np.ndarray, band: int
+    template: np.ndarray,
+    words: np.ndarray,
+    diagonals: np.ndarray,
+    bounds: np.ndarray,
+    band: int,
+    required: Collection[int] = (),
+    may_match: Rule = lambda row, at: True,
+    skipping_after: Rule = lambda row, at: GAP,
 ) -> np.ndarray:
     """The best local alignment of ``template`` within ``band`` of each diagonal, and within its ``bounds``.
 
-    Returns four rows: score, matched words, first word and last word. All diagonals advance together, one
-    template word at a time.
+    It must match the template's ``required`` words. Returns four rows: score (0 if there is none), matched words,
+    first word and last word. All diagonals advance together, one template word at a time.
     """
-    lanes = np.arange(2 * band + 1)
-    origins = diagonals - band
-    cells = np.zeros((len(diagonals), len(lanes) + 1), np.int64)
+    lanes, dead = np.arange(2 * band + 1), FORBIDDEN * ONE_POINT
+    origins, first_required, last_required = diagonals - band, min(required, default=np.inf), max(required, default=0)
+    cells = np.full((len(diagonals), len(lanes) + 1), dead)
     best, best_end = np.zeros((2, len(diagonals)), np.int64)
     for row, expected in enumerate(template):
         at = origins[:, None] + row + lanes
         same = (words.take(at, mode="clip") == expected) & (at >= bounds[:, :1]) & (at < bounds[:, 1:])
-        previous = np.where(cells[:, :-1] >= ONE_POINT, cells[:, :-1], row + lanes)
-        paired = previous + np.where(same, MATCH * ONE_POINT + ONE_WORD, MISMATCH * ONE_POINT)
-        reached = np.maximum(paired, cells[:, 1:] + GAP * ONE_POINT)
-        # Skipping text words moves along the row at a fixed cost each, which is a running maximum.
-        slope = GAP * ONE_POINT * lanes
+        previous = cells[:, :-1]
+        if row <= first_required:
+            previous = np.where(previous >= ONE_POINT, previous, row + lanes)
+        mismatch, gap = (FORBIDDEN, FORBIDDEN) if row in required else (MISMATCH, GAP)
+        paired = previous + np.where(same & may_match(row, at), MATCH * ONE_POINT + ONE_WORD, mismatch * ONE_POINT)
+        reached = np.maximum(np.maximum(paired, cells[:, 1:] + gap * ONE_POINT), dead)
+        # Skipping text words moves along the row at the sum of their costs, which is a running maximum.
+        slope = np.cumsum(np.broadcast_to(skipping_after(row, at), at.shape), axis=1) * ONE_POINT
         cells[:, :-1] = np.maximum.accumulate(reached - slope, axis=1) + slope
-        best_end = np.where(cells.max(axis=1) > best, row + cells.argmax(axis=1), best_end)
-        best = np.maximum(best, cells.max(axis=1))
+        if row >= last_required:
+            best_end = np.where(cells.max(axis=1) > best, row + cells.argmax(axis=1), best_end)
+            best = np.maximum(best, cells.max(axis=1))
     matched, best_start = best // ONE_WORD & FIELD_MASK, best & FIELD_MASK
     return np.stack([best // ONE_POINT, matched, origins + best_start, origins + best_end])
 
@@ -106,60 +121,111 @@ def _hashed(text: str) -> np.ndarray:
     return Words.split(pa.array([text]), ALPHANUMERIC).hashes()
 
 
-def _leads(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each "under", and that of the first word after it that is no linking word."""
-    first = np.flatnonzero(hashes == _hashed("under"))
-    others = np.append(np.flatnonzero(~np.isin(hashes, _hashed(LINKING_WORDS))), len(hashes))
-    return first, others[np.searchsorted(others, first, side="right")]
+def _grams(hashes: np.ndarray, length: int) -> np.ndarray:
+    count = max(len(hashes) - length + 1, 0)
+    return combine(hashes[offset : offset + count] for offset in range(length))
+
+
+@dataclass(frozen=True)
+class Wording:
+    """A template's words, which are ``required``, and its ``opening``, if it has one, before word ``name_start``."""
+
+    words: np.ndarray
+    required: frozenset[int]
+    opening: str
+    name_start: int
+
+    @classmethod
+    def parse(cls, text: str) -> "Wording":
+        """Read the marks that :class:`Template` describes."""
+        lead, opening, name = (*re.split(r"(<\.\.\.>|<\|>)", text, maxsplit=1), "", "")[:3]
+        pieces = [_hashed(piece) for piece in (*re.split(r"\{\{(.*?)\}\}", lead, flags=re.DOTALL), name)]
+        words, (piece, _) = np.concatenate(pieces), count_off(np.array([len(piece) for piece in pieces]))
+        name_start = len(words) - len(pieces[-1]) if opening else 0
+        if not bool(opening) <= name_start < len(words):
+            raise ValueError(f"a template needs words, also on both sides of an open place: {text!r}")
+        return cls(words, frozenset(np.flatnonzero(piece % 2).tolist()), opening, name_start)
+
+    @property
+    def band(self) -> int:
+        """How far an alignment may stray from its diagonal."""
+        return MAX_BAND if self.opening else min(MAX_BAND, len(self.words) // 3)
+
+
+@dataclass(frozen=True)
+class Chunk:
+    """Some texts as words and their hashes, and as ``raw`` bytes with the same offsets, for their punctuation."""
+
+    words: Words
+    hashes: np.ndarray
+    raw: bytes
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Chunk":
+        """Split the texts into words."""
+        words = Words.split(texts, ALPHANUMERIC)
+        return cls(words, words.hashes(), b" ".join([*texts.cast(pa.binary()).fill_null(b"").to_pylist(), b""]))
+
+    def bytes_after(self, at: np.ndarray) -> np.ndarray:
+        """The two bytes after each of the given words, along a new first axis."""
+        ends = self.words.edges.take(2 * at + 1, mode="clip")
+        return np.frombuffer(self.raw, np.uint8).take([ends, ends + 1], mode="clip")
+
+    def is_disowned(self, first: int, last: int) -> bool:
+        """Whether what surrounds the notice in these words denies it, or makes its name another."""
+        words = self.words
+        begin = words.starts[max(first - 4, words.first[words.text_of(first)])]
+        is_denied = DENIAL.search(self.raw[begin : words.starts[first] + 1])
+        return bool(is_denied or NAME_GOES_ON.match(self.raw, words.ends[last]))
 
 
 @dataclass(frozen=True)
 class TemplateIndex:
-    """The templates' words, and sorted ``fingerprints`` with the template and the place that each is from.
+    """The templates, and for each length of gram its sorted fingerprints with the template and place they are from.
 
-    ``names`` has the words after the lead, for each template that is a notice.
+    ``costs`` says, for each kind of open place, which words are free in it and which forbidden; None for all others.
     """
 
     licenses: pa.Array
-    words: list[np.ndarray]
-    fingerprints: np.ndarray
-    template: np.ndarray
-    place: np.ndarray
-    names: dict[int, np.ndarray]
+    wordings: list[Wording]
+    fingerprints: dict[int, np.ndarray]
+    costs: dict[str, tuple[np.ndarray, np.ndarray | None]]
     min_coverage: float
 
     @classmethod
     def build(cls, templates: Sequence[Template], min_coverage: float) -> "TemplateIndex":
-        """Winnow the templates. Each needs at least three words."""
-        words = Words.split(pa.array([text for _, text in templates], pa.string()), ALPHANUMERIC)
-        if not templates or words.counts.min() < GRAM_WORDS:
-            raise ValueError(f"templates are needed, of at least {GRAM_WORDS} words each")
-        if len(words.data) > MAX_TEMPLATE_BYTES or words.counts.max() * MATCH > FIELD_MASK:
-            raise ValueError("the templates are too large for one scan")
-        template, word, hashes = words.grams(GRAM_WORDS)
-        own = np.split(np.arange(len(hashes)), np.flatnonzero(np.diff(template)) + 1)
-        chosen = np.concatenate([grams[winnow(hashes[grams], WINNOW_WINDOW)] for grams in own])
-        chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
-        place = word[chosen] - words.first[template[chosen]]
-        licenses = pa.array([license for license, _ in templates], pa.string())
-        spelt = np.split(words.hashes(), words.first[1:-1])
-        names = {
-            number: wording[end:]
-            for number, wording in enumerate(spelt)
-            for first, end in zip(*_leads(wording), strict=True)
-            if first == 0 and end < len(wording) < NOTICE_WORDS
+        """Winnow the templates."""
+        wordings = [Wording.parse(text) for _, text in templates]
+        longest = max((len(wording.words) for wording in wordings), default=0)
+        if not 0 < longest * MATCH < FIELD_MASK or sum(len(text) for _, text in templates) > MAX_TEMPLATE_BYTES:
+            raise ValueError("there are no templates, or they are too large for one scan")
+
+        entries: dict[int, list] = {}
+        for number, wording in enumerate(wordings):
+            indexed = wording.words[wording.name_start :]
+            grams = _grams(indexed, length := min(GRAM_WORDS, len(indexed)))
+            chosen = ((int(grams[at]), number, wording.name_start + at) for at in winnow(grams, WINNOW_WINDOW).tolist())
+            entries.setdefault(length, []).extend(chosen)
+        fingerprints = {length: np.array(sorted(found), np.uint64).T for length, found in entries.items()}
+
+        names = (wording.words[wording.name_start :] for wording in wordings if wording.opening == OPEN_FOR_NAMES)
+        costs = {
+            OPEN_FOR_WORDS: (_hashed(LINKING_WORDS), _hashed(ALTERING_WORDS)),
+            OPEN_FOR_NAMES: (np.unique(np.concatenate([_hashed(JOINING_WORDS), *names])), None),
         }
-        return cls(licenses, spelt, hashes[chosen], template[chosen], place, names, min_coverage)
+        licenses = pa.array([license for license, _ in templates], pa.string())
+        return cls(licenses, wordings, fingerprints, costs, min_coverage)
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """The ``MATCHES`` of each text."""
-        words = Words.split(texts, ALPHANUMERIC)
-        hashes = words.hashes()
-        alignments = [*self._alignments(words, hashes), *self._notices(texts, words, hashes)]
+        chunk = Chunk.of(texts)
+        words = chunk.words
         is_taken, kept = np.zeros(words.first[-1], bool), []
-        for _, uncovered, template, first, last in sorted(alignments):
-            if not is_taken[first : last + 1].any():
-                is_taken[first : last + 1] = True
+        for _, uncovered, template, first, last in sorted(self._alignments(chunk)):
+            wording = self.wordings[template]
+            own = slice(last + 1 + wording.name_start - len(wording.words) if wording.opening else first, last + 1)
+            if not is_taken[own].any() and not (wording.opening and chunk.is_disowned(first, last)):
+                is_taken[own] = True
                 kept.append((first, last, template, 1 - uncovered))
 
         found = np.array(sorted(kept), float).reshape(-1, 4)
@@ -176,48 +242,52 @@ class TemplateIndex:
         matches = pa.StructArray.from_arrays(columns, ["license", "coverage", "start", "end"])
         return lists_by_row(text, matches, len(texts))
 
-    def _candidates(self, words: Words) -> np.ndarray:
+    def _candidates(self, chunk: Chunk) -> np.ndarray:
         """Distinct rows of template, text and the word at which the template would begin, sorted by template.
 
-        The texts' triples are all looked up, so that a template shorter than a winnowing window is found too.
+        The texts' grams are all looked up, so that a template shorter than a winnowing window is found too.
         """
-        text, word, hashes = words.grams(GRAM_WORDS)
-        probes = np.flatnonzero(np.isin(hashes >> 44, self.fingerprints >> 44, kind="table"))
-        lowest = np.searchsorted(self.fingerprints, hashes[probes])
-        hit, number = count_off(np.searchsorted(self.fingerprints, hashes[probes], side="right") - lowest)
-        entry, gram = lowest[hit] + number, probes[hit]
-        return np.unique(np.column_stack([self.template[entry], text[gram], word[gram] - self.place[entry]]), axis=0)
-
-    def _alignments(self, words: Words, hashes: np.ndarray) -> Iterator[tuple]:
+        found = []
+        for length, (fingerprints, *origin) in self.fingerprints.items():
+            grams, (templates, places) = _grams(chunk.hashes, length), np.array(origin, np.int64)
+            probes = np.flatnonzero(np.isin(grams >> 44, fingerprints >> 44, kind="table"))
+            lowest = np.searchsorted(fingerprints, grams[probes])
+            hit, number = count_off(np.searchsorted(fingerprints, grams[probes], side="right") - lowest)
+            entry, word = lowest[hit] + number, probes[hit]
+            found.append(np.column_stack([templates[entry], chunk.words.text_of(word), word - places[entry]]))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def _alignments(self, chunk: Chunk) -> Iterator[tuple]:
         """Negated score, uncovered share, template, first and last word of each alignment that is good enough."""
-        candidates = self._candidates(words)
+        candidates = self._candidates(chunk)
         _, number = count_off(np.bincount(candidates[:, 0]))
         for batch in np.split(candidates, np.flatnonzero(number % CANDIDATES_AT_ONCE == 0))[1:]:
             template, (_, text, diagonals) = int(batch[0, 0]), batch.T
-            length = len(self.words[template])
-            bounds = np.column_stack([words.first[text], words.first[text + 1]])
-            aligned = align_in_band(self.words[template], hashes, diagonals, bounds, min(MAX_BAND, length // 3))
+            length = len(self.wordings[template].words)
+            bounds = np.column_stack([chunk.words.first[text], chunk.words.first[text + 1]])
+            aligned = self._aligned(self.wordings[template], chunk, diagonals, bounds)
             scores, matched = aligned[:2]
-            is_enough = scores == MATCH * length if length < NOTICE_WORDS else matched >= self.min_coverage * length
-            for score, count, first, last in aligned[:, is_enough].T.tolist():
-                yield -score, 1 - count / length, template, first, last
-
-    def _notices(self, texts: pa.Array, words: Words, hashes: np.ndarray) -> Iterator[tuple]:
-        """The same for each notice's name that follows a lead. Only "under" and the name count towards the score."""
-        first, lead_end = _leads(hashes)
-        following = hashes.take(lead_end[:, None] + np.arange(DESCRIBING_WORDS), mode="clip")
-        describing = np.cumprod(~np.isin(following, _hashed(f"under {LINKING_WORDS} {ALTERING_WORDS}")), axis=1)
-        lead, skipped = count_off(1 + describing.sum(axis=1) * np.isin(hashes[lead_end - 1], _hashed(ARTICLES)))
-        first, start, text = first[lead], lead_end[lead] + skipped, words.text_of(first)[lead]
-        opener = hashes.take(start, mode="clip")
-
-        def is_one_clause(hit: int) -> bool:
-            begin, end = words.starts[[start[hit] - skipped[hit], start[hit]]] - words.text_starts[text[hit]]
-            return not CLAUSE_END.search(texts[text[hit]].as_buffer()[begin:end].to_pybytes())
-
-        for template, name in self.names.items():
-            hits = np.flatnonzero(opener == name[0])
-            hits = hits[start[hits] + len(name) <= words.first[text[hits] + 1]]
-            hits = hits[(hashes[start[hits, None] + np.arange(len(name))] == name).all(axis=1)]
-            for hit in filter(is_one_clause, hits):
-                yield -MATCH * (1 + len(name)), 0.0, template, int(first[hit]), int(start[hit]) + len(name) - 1
+            for score, count, *span in aligned[:, (scores > 0) & (matched >= self.min_coverage * length)].T.tolist():
+                yield -score, 1 - count / length, template, *span
+
+    def _aligned(self, wording: Wording, chunk: Chunk, diagonals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        lead_end = wording.name_start - 1
+
+        def may_match(row: int, at: np.ndarray) -> np.ndarray | bool:
+            if row == lead_end and wording.opening == OPEN_FOR_NAMES:
+                return np.isin(chunk.bytes_after(at), list(b":=")).any(axis=0)
+            # A name is aligned where it was hit, so that each of several within one band gets its turn.
+            return at == diagonals[:, None] + row if wording.opening and row > lead_end else True
+
+        def skipping_after(row: int, at: np.ndarray) -> np.ndarray | int:
+            if row != lead_end:
+                return FORBIDDEN if {row, row + 1} <= wording.required else GAP
+            skipped, (free, forbidden) = chunk.hashes.take(at, mode="clip"), self.costs[wording.opening]
+            if forbidden is None:
+                return np.where(np.isin(skipped, free), 0, FORBIDDEN)
+            mark, following = chunk.bytes_after(at)
+            ends_clause = np.isin(mark, list(b".,;:!?")) & (following <= SPACE)
+            return np.select([np.isin(skipped, free), ends_clause | np.isin(skipped, forbidden)], [0, FORBIDDEN], GAP)
+
+        rules = wording.required, may_match, skipping_after
+        return align_in_band(wording.words, chunk.hashes, diagonals, bounds, wording.band, *rules)

@@ -1,11 +1,15 @@
 """Planted licenses, and the banded alignment against the full table."""
 
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from mealgrid.llm import licenses
 from mealgrid.llm.license_templates import MIT_GRANT, MIT_TERMS, Template, standard_templates
 from mealgrid.llm.licenses import GAP, MATCH, MISMATCH, TemplateIndex, align_in_band, scan_licenses, winnow
 from mealgrid.llm.queries import license_findings
@@ -91,6 +95,78 @@ def test_a_free_lead_still_needs_the_exact_name_in_the_same_clause_and_text():
     assert INDEX.matches(pa.array(texts)).to_pylist() == [[]] * len(texts)
 
 
+@pytest.mark.parametrize(
+    ("text", "stated"),
+    [
+        ("// SPDX-License-Identifier: MIT OR GPL-3.0", ["MIT", "GPL-3.0"]),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later AND BSD-3-Clause)\nCopyright MIT", ["GPL-2.0", "BSD-3-Clause"]),
+        ("SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("SPDX-License-Identifier: MIT-CMU", []),
+        ("SPDX-License-Identifier: Unlicense", ["Unlicense"]),
+        ('License: MIT, "license": "ISC", license = "Apache-2.0"', ["MIT", "ISC", "Apache-2.0"]),
+        ("They lost their license. MIT took them anyway.", []),
+        ("under the MIT License or the Apache License 2.0", ["MIT", "Apache-2.0"]),
+        ("under the old MIT License, and so under the MIT License", ["MIT", "MIT"]),
+        ("This is not licensed under the MIT License", []),
+        ("It may not be\n * distributed under GPLv3", []),
+        ("It is not only under the MIT License", ["MIT"]),
+        ("whether or not\nLicensed under the MIT License", ["MIT"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright", ["LGPL-3.0"]),
+    ],
+)
+def test_tags_lists_titles_and_denials(text, stated):
+    # The statements are made up for the test.
+    assert [match["license"] for match in matches(text)] == stated
+
+
+def unbanded(template, text):
+    """Score, matched words and the span of the best alignment by the full table, for a text without punctuation."""
+    words, required, opening, is_marked = [], set(), {}, False
+    for token in re.findall(r"<\.\.\.>|<\|>|\{\{|\}\}|\w+", template.lower()):
+        if token in ("{{", "}}"):
+            is_marked = token == "{{"
+        elif token[0] == "<":
+            opening[len(words) - 1] = token
+        else:
+            required |= {len(words)} if is_marked or opening else set()
+            words.append(token)
+
+    def step(cell, points, matched=0):
+        return cell[0] + points, cell[1] + matched, cell[2]
+
+    never, best = (-(10**9), 0, 0), (0, 0, 0, 0)
+    costs = dict.fromkeys(licenses.LINKING_WORDS.split(), 0) | dict.fromkeys(licenses.ALTERING_WORDS.split(), never[0])
+    above, found = [never] * (len(text.split()) + 1), text.split()
+    for row, expected in enumerate(words if "<|>" not in template else []):
+        cells, may_start, may_end = [never], row <= min(required, default=row), row >= max(required, default=0)
+        mismatch, gap = (never[0], never[0]) if row in required else (MISMATCH, GAP)
+        for at, word in enumerate(found):
+            before = (0, 0, at) if may_start and above[at][0] <= 0 else above[at]
+            paired = step(before, MATCH, 1) if word == expected else step(before, mismatch)
+            skip = costs.get(word, GAP) if row in opening else never[0] if {row, row + 1} <= required else GAP
+            cells.append(max(paired, step(above[at + 1], gap), step(cells[-1], skip)))
+            best = (*cells[-1], at) if may_end and cells[-1] > best[:3] else best
+        above = cells
+    score, matched, first, last = best
+    start = len(" ".join([*found[:first], ""]))
+    return score, matched / len(words), start, len(" ".join(found[: last + 1]))
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_the_best_match_is_that_of_aligning_every_template_without_index_or_band(seed):
+    pick, templates = random.Random(seed), standard_templates()
+    planted = pick.choice([text for _, text in templates if ("<...>" in text if seed % 2 else "<" not in text)])
+    words = re.findall(r"\w+", planted.lower().replace("<...>", pick.choice(["", "the terms of the", "a fine", "no"])))
+    damaged = edited(" ".join(words), seed, pick.randint(0, len(words) * 2 // 5) if seed % 4 < 3 else 0)
+    text = f"{prose(seed, 5)} {damaged} {prose(-seed, 5)}"
+
+    aligned = [(license, *unbanded(wording, text)) for license, wording in templates]
+    good = [found for found in aligned if found[1] > 0 and found[2] >= 0.7]
+    best = sorted(good, key=lambda found: (-found[1], -found[2]))[:1]
+    expected = [(license, pytest.approx(coverage), *span) for license, _, coverage, *span in best]
+    assert [tuple(match.values()) for match in matches(text)] == expected
+
+
 def test_the_sample_corpus_has_exactly_its_notices(spark, sample_dir):
     notices = {
         "CC BY-NC 4.0": "CC-BY-NC-4.0",
