@@ -43,15 +43,14 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, *, block_byt
 
     Rows with a null id, vector or component take no part. A repeated id counts once, with its greatest
     vector. A shorter vector is padded with zeros. Either table may be empty, and other columns are ignored.
-    Raises ``OverflowError`` if the vectors are so long that a score might not fit in 63 bits.
+    Raises ``OverflowError`` only if the score of some query and candidate does not fit a long.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries, candidates = _stored(queries), _stored(candidates)
     query_count, width, query_norm = _measure(queries)
     _, _, norm = _measure(candidates)
-    if query_norm * norm >= 2**61:
-        raise OverflowError("the inner products may overflow; quantize with a smaller scale")
+    may_overflow = query_norm * norm >= 2**62
 
     blocks = max(1, math.ceil(query_count * (width + BINS) * 8 / block_bytes))
     results = []
@@ -60,6 +59,8 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, *, block_byt
         # Floating point multiplies much faster, and is exact while all sums stay below 2^53.
         vectors = _matrix(table["vector"].combine_chunks(), width, float if query_norm * norm < 2**52 else np.int64)
         block = QueryBlock(table["vec_id"].to_numpy(), vectors, k)
+        if may_overflow and not candidates.mapInArrow(block.overflowing, "query_id long").isEmpty():
+            raise OverflowError("an inner product does not fit a long; quantize with a smaller scale")
         results.append(materialize_table(_best(block, candidates, _kth_scores(block, candidates, norm))))
     files = [path for result in results for path in result.inputFiles()]
     return queries.sparkSession.read.schema(results[0].schema).parquet(*files)
@@ -67,7 +68,7 @@ def top_k_search(queries: DataFrame, candidates: DataFrame, k: int, *, block_byt
 
 @dataclass(frozen=True)
 class QueryBlock:
-    """As many queries as every task can hold, and the two things that a task does with them."""
+    """As many queries as every task can hold, and what a task does with them."""
 
     ids: np.ndarray
     vectors: np.ndarray
@@ -77,7 +78,7 @@ class QueryBlock:
         """Count each query's scores into ``BINS`` bins from ``low`` on, and one more for those above."""
         counts = np.zeros((len(self.ids), BINS + 1), np.int64)
         for query, _, score in self._scores_from(batches, low):
-            bins = np.minimum((score - low[query]) // bin_width[query], BINS)
+            bins = np.minimum((score - low[query]).view(np.uint64) // bin_width[query], BINS).view(np.int64)
             np.add.at(counts.reshape(-1), query * (BINS + 1) + bins, 1)
         # The k-th score of all tasks is not below this task's, so lower bins need not be sent.
         above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
@@ -94,27 +95,38 @@ class QueryBlock:
             kept = kept[:, np.lexsort([vec_id, -score, query])[place < self.k]]
         yield pa.record_batch([self.ids[kept[0]], kept[1], kept[2]], ["query_id", "vec_id", "score"])
 
+    def overflowing(self, batches: Batches) -> Batches:
+        """The queries that have a score beyond a long. Any other is right even if its sum wraps around on the way."""
+        for ids, matrix in self._tiles(batches):
+            is_large = np.abs(self.vectors.astype(float)) @ np.abs(matrix.astype(float)).T >= 2**62
+            for query, row in zip(*np.nonzero(is_large & (self.ids[:, None] != ids)), strict=True):
+                if not -(2**63) <= self.vectors[query].astype(object) @ matrix[row].astype(object) < 2**63:
+                    yield pa.record_batch([self.ids[query : query + 1]], ["query_id"])
+                    return
+
     def _scores_from(self, batches: Batches, least: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Score tile after tile, and yield query number, candidate id and score where it is at least ``least``."""
+        for ids, matrix in self._tiles(batches):
+            scores = (self.vectors @ matrix.T).astype(np.int64)
+            query, row = np.nonzero((scores >= least[:, None]) & (self.ids[:, None] != ids))
+            yield query, ids[row], scores[query, row]
+
+    def _tiles(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         rows = max(1, TILE_SCORES // max(*self.vectors.shape, 1))
-        for batch in batches:
-            for begin in range(0, len(batch), rows):
-                tile = batch.slice(begin, rows)
-                ids = tile["vec_id"].to_numpy()
-                matrix = _matrix(tile["vector"], self.vectors.shape[1], self.vectors.dtype)
-                scores = (self.vectors @ matrix.T).astype(np.int64)
-                query, row = np.nonzero((scores >= least[:, None]) & (self.ids[:, None] != ids))
-                yield query, ids[row], scores[query, row]
+        for tile in (batch.slice(begin, rows) for batch in batches for begin in range(0, len(batch), rows)):
+            yield tile["vec_id"].to_numpy(), _matrix(tile["vector"], self.vectors.shape[1], self.vectors.dtype)
 
 
 def _kth_scores(block: QueryBlock, candidates: DataFrame, largest_norm: float) -> np.ndarray:
     """Each query's k-th highest score, or a bound below all its scores if it has fewer."""
-    bound = (np.linalg.norm(block.vectors, axis=1) * largest_norm * (1 + 1e-9)).astype(np.int64) + 1
+    norms = np.linalg.norm(block.vectors, axis=1) * largest_norm * (1 + 1e-9)
+    # The range of the scores may be wider than a long, so it is held in Python's integers.
+    bound = np.array([min(int(norm) + 1, 2**63) for norm in norms], object)
     low, span = -bound, 2 * bound + 1
     from_top = F.sum(F.sum("scores")).over(Window.partitionBy("query").orderBy(F.desc("bin")))
     while (span > 1).any():
         span = -(-span // BINS)
-        histogram = partial(block.histogram, low=low, bin_width=span)
+        histogram = partial(block.histogram, low=low.astype(np.int64), bin_width=span.astype(np.uint64))
         chosen = (
             candidates.mapInArrow(histogram, "query long, bin long, scores long")
             .groupBy("query", "bin")
@@ -125,8 +137,8 @@ def _kth_scores(block: QueryBlock, candidates: DataFrame, largest_norm: float) -
             .toArrow()
         )
         query = chosen["query"].to_numpy()
-        low[query] += span[query] * chosen["bin"].to_numpy()
-    return low
+        low[query] += span[query] * chosen["bin"].to_numpy().astype(object)
+    return low.astype(np.int64)
 
 
 def _best(block: QueryBlock, candidates: DataFrame, kth_scores: np.ndarray) -> DataFrame:

@@ -52,3 +52,18 @@ def test_scores_that_cannot_fit_are_refused(spark):
     vectors = literal_frame(spark, [(1, [2**40]), (2, [2**40])], VECTORS)
     with pytest.raises(OverflowError):
         top_k_search(vectors, vectors, 1)
+
+
+@pytest.mark.parametrize(
+    "vectors",
+    [
+        [[2_048_000_000, 0], [1024, 0], [0, 1024]],
+        [[2**63 - 1, 0], [1, 1], [0, -(2**63)], [-1, 0]],
+        [[2**40, 2**40], [2**40, 1 - 2**40], [3, 4]],
+    ],
+    ids=["one large vector", "the ends of a long", "products that cancel"],
+)
+def test_large_vectors_are_answered_as_long_as_their_scores_fit(spark, vectors):
+    rows = list(enumerate(vectors))
+    table = literal_frame(spark, rows, VECTORS)
+    assert rows_of(top_k_search(table, table, 2)) == list(by_sorting(rows, rows, 2))
