@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.llm.frames import salted_lookup, unused_name
+from mealgrid.llm.frames import unused_name
 from mealgrid.llm.words import ALPHANUMERIC, Words, combine, count_off, lists_by_row, text_function
+from mealgrid.operators.skew import lookup_join
 from mealgrid.sources.storage import materialize_table
 
 BLOCK_WORDS = 2
@@ -49,8 +50,9 @@ def mark_contamination(
     ``benchmark`` has ``item_id`` and ``text``. An item shorter than a window is one window. A benchmark
     of over ``bytes_per_scan`` is searched for in parts, one scan each; otherwise nothing is shuffled.
 
-    A null or empty text has no words and matches nothing. An item without id marks spans but is not
-    listed. Repeated rows get equal results, either table may be empty, and a column ``name`` is replaced.
+    A null or empty text has no words and matches nothing, and a text of any length is searched whole. An item
+    without id marks spans but is not listed. Repeated rows get equal results, either table may be empty, and a
+    column ``name`` is replaced.
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
@@ -74,7 +76,7 @@ def mark_contamination(
         return materialize_table(docs.select(text_digest, F.explode(found).alias(more)))
 
     others = reduce(DataFrame.union, map(finds, range(1, scans))).groupBy(digest).agg(F.collect_set(more).alias(more))
-    joined = salted_lookup(marked.select("*", text_digest), others, digest, "doc_id")
+    joined = lookup_join(marked.select("*", text_digest), others, [digest], "left")
     merged = F.when(F.col(more).isNull(), F.col(name)).otherwise(_merged(F.array_append(more, F.col(name))))
     return joined.withColumn(name, merged).drop(digest, more)
 

@@ -77,3 +77,11 @@ def test_dropping_with_empty_tables(spark):
     assert rows_of(drop_contaminated(docs, items), "doc_id", "_overlap") == [(0, "extra"), (2, "extra")]
     assert drop_contaminated(docs, items.limit(0)).count() == 3
     assert drop_contaminated(docs.limit(0), items).count() == 0
+
+
+@pytest.mark.parametrize("bytes_per_scan", [10**6, 70], ids=["one scan", "several scans"])
+def test_texts_need_no_id(strained_spark, bytes_per_scan):
+    items = [(number, prose(number, 12)) for number in range(4)]
+    docs = documents(strained_spark, [text for _, text in items] * 3 + ["clean"]).select("text")
+    benchmark = literal_frame(strained_spark, items, "item_id bigint, text string")
+    assert rows_of(drop_contaminated(docs, benchmark, bytes_per_scan=bytes_per_scan)) == [("clean",)]
