@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.operators.ranking import running_total
-from mealgrid.operators.skew import add_group_aggregates, hot_keys
+from mealgrid.operators.skew import add_group_aggregates, broadcast_if_small, hot_keys
+from mealgrid.sources.storage import materialize_table
 
 # A turn is written as TURN_START, role, a line break, text, TURN_END.
 TURN_START = "<|im_start|>"
@@ -22,6 +23,7 @@ TURN_END = "<|im_end|>\n"
 TEMPLATE_TOKENS = 5
 
 # Turns are gathered in stretches of so many budgets, so that no row holds a whole long conversation.
+# The windows are the same whatever this is.
 BUDGETS_PER_STRETCH = 32
 
 
@@ -69,8 +71,16 @@ def format_windows(
     tokens = F.greatest(count_tokens(text).cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS
     role = F.coalesce("role", F.lit(""))
     sized = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens"))
-    stretches = _stretches(sized, budget * BUDGETS_PER_STRETCH, history)
-    return _rendered(_cut(stretches, budget, history))
+    stretches = _stretches(sized, budget, history)
+
+    sizes = sized.groupBy(_conversation()).agg(F.sum("tokens").alias("tokens"))
+    long = materialize_table(sizes.where(F.col("tokens") > budget * BUDGETS_PER_STRETCH).drop("tokens"))
+    if long.isEmpty():
+        return _rendered(_cut(stretches.withColumn("entry", F.lit(None)), budget, history))
+    long_turns = sized.select("*", _conversation()).join(broadcast_if_small(long), "conversation", "semi")
+    entries = broadcast_if_small(_entries(_stretches(long_turns, budget, history), budget, history))
+    entered = stretches.select("*", _conversation()).join(entries, ["conversation", "stretch"], "left")
+    return _rendered(_cut(entered, budget, history))
 
 
 def parse_turns(text: Column) -> Column:
@@ -88,8 +98,56 @@ def target_texts(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substr(text, span.start + 1, span.length)))
 
 
-def _stretches(turns: DataFrame, length: int, history: int) -> DataFrame:
-    """One row per ``length`` tokens of a conversation: its turns, the history before them and the system turn."""
+def digest_windows(windows: DataFrame) -> DataFrame:
+    """Read each conversation back from the text and mask of its windows, for checking them against their source.
+
+    ``n_turns``, ``turns_sha256``     its turns without the repeated ones, each as role, line feed, text, line feed
+    ``loss_chars``, ``loss_sha256``   all text under the mask, in order and unescaped
+    ``formatted_chars``, ``n_windows``, ``most_tokens``   the size of its windows
+
+    SHA-256 is sequential, so this, unlike the formatting, holds a whole conversation in one row.
+    """
+    parsed = windows.withColumn("turns", parse_turns(F.col("text")))
+    own = F.slice("turns", F.col("repeated_turns") + 1, F.size("turns"))
+    said = F.transform(own, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+
+    def in_order(pieces: Column) -> Column:
+        texts = F.collect_list(F.struct("first_token", F.array_join(pieces, "").alias("text")))
+        return F.array_join(F.sort_array(texts).text, "")
+
+    loss = in_order(target_texts(F.col("text"), F.col("loss_spans")))
+    joined = parsed.groupBy("conv_id").agg(
+        F.sum(F.size(own)).alias("n_turns"),
+        F.sha2(in_order(said), 256).alias("turns_sha256"),
+        loss.alias("loss"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+        F.max("tokens").alias("most_tokens"),
+    )
+    digests = F.length("loss").cast("bigint").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256")
+    return joined.select("conv_id", "n_turns", "turns_sha256", *digests, "formatted_chars", "n_windows", "most_tokens")
+
+
+def _conversation() -> Column:
+    """The id as text that is never null, so that the conversation without an id joins like any other."""
+    return F.to_json(F.struct("conv_id")).alias("conversation")
+
+
+def _stretch_of(token: Column, budget: int) -> Column:
+    return F.floor(token / (budget * BUDGETS_PER_STRETCH))
+
+
+def _system_end() -> Column:
+    return F.coalesce(F.col("system.end"), F.lit(0))
+
+
+def _fits(start: Column, turn: Column, budget: int, history: int) -> Column:
+    """Whether a window whose own turns begin at ``start`` has room up to and including ``turn``."""
+    return F.least(start, _system_end() + history) + turn.end - start <= budget
+
+
+def _stretches(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """One row per stretch of a conversation: the system turn, and all ``turns`` of the windows that begin in it."""
     order = [F.col("turn").asc_nulls_last(), "role", "text"]
     hot = hot_keys(turns, ["conv_id"])
     summed = running_total(turns, ["conv_id"], order, F.col("tokens"), "end", hot)
@@ -98,25 +156,59 @@ def _stretches(turns: DataFrame, length: int, history: int) -> DataFrame:
     system = F.max(F.when((start == 0) & (F.col("role") == "system"), turn))
     summed = add_group_aggregates(summed, ["conv_id"], hot, system=system)
 
-    needed_by = F.sequence(F.floor(start / length), F.floor((start + history) / length))
+    earliest_window = F.greatest(F.least(start, F.col("end") - budget), F.lit(0))
+    needed_by = F.sequence(_stretch_of(earliest_window, budget), _stretch_of(start + history, budget))
     return (
         summed.select("conv_id", "system", turn.alias("turn"), F.explode(needed_by).alias("stretch"))
         .groupBy("conv_id", "stretch")
         .agg(F.first("system").alias("system"), F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("own", F.filter("turns", lambda turn: turn.start >= F.col("stretch") * length))
     )
 
 
+def _entries(stretches: DataFrame, budget: int, history: int) -> DataFrame:
+    """The ``entry`` of each stretch: the token at which its first window begins, given all the windows before.
+
+    Only a stretch's first few turns can be that, and from each of them its windows lead to some entry of a later
+    stretch. Those jumps are followed from the conversation's start, doubling their reach with every pass.
+    """
+    stretch = F.col("stretch")
+
+    def jump(first: Column) -> Column:
+        def advance(window: Column, turn: Column) -> Column:
+            start = F.when(_fits(window.start, turn, budget, history), window.start).otherwise(turn.start)
+            is_taken = (turn.start == window.end) & (_stretch_of(start, budget) == stretch)
+            return F.when(is_taken, F.struct(start.alias("start"), turn.end.alias("end"))).otherwise(window)
+
+        last = F.aggregate("turns", F.struct(first.start.alias("start"), first.end.alias("end")), advance)
+        return F.struct(first.start.alias("entry"), last.end.alias("next"))
+
+    def may_be_first(turn: Column) -> Column:
+        is_early = (turn.start > F.col("first_own")) & (_stretch_of(turn.start - budget, budget) < stretch)
+        return (turn.start == F.col("first_own")) | is_early
+
+    own_starts = F.filter(F.col("turns.start"), lambda start: _stretch_of(start, budget) == stretch)
+    jumps = stretches.select("*", F.explode(F.slice(own_starts, 1, 1)).alias("first_own"))
+    jumps = jumps.select(_conversation(), "stretch", F.inline(F.transform(F.filter("turns", may_be_first), jump)))
+    jumps = materialize_table(jumps.where(_stretch_of(F.col("next"), budget) > stretch).drop("stretch"))
+
+    reached = jumps.where(F.col("entry") == 0).drop("next")
+    while not jumps.where(F.col("entry") == 0).isEmpty():
+        reached = materialize_table(reached.union(jumps.join(reached, reached.columns, "semi").drop("entry")))
+        first, second = jumps.toDF("conversation", "entry", "via"), jumps.toDF("conversation", "via", "next")
+        jumps = materialize_table(first.join(second, ["conversation", "via"]).drop("via"))
+    return reached.withColumn("stretch", _stretch_of(F.col("entry"), budget))
+
+
 def _cut(stretches: DataFrame, budget: int, history: int) -> DataFrame:
     """One row per window, with the ``turns`` it shows. Those from ``first_token`` on are its own."""
-    system_end = F.coalesce(F.col("system.end"), F.lit(0))
+    system_end, stretch = _system_end(), F.col("stretch")
 
     def span(start: Column, end: Column) -> Column:
         return F.array(F.struct(start.alias("start"), end.alias("end")))
 
     def extend(spans: Column, turn: Column) -> Column:
         start = F.try_element_at(spans, F.lit(-1)).start
-        fits = F.least(start, system_end + history) + turn.end - start <= budget
+        fits = _fits(start, turn, budget, history)
         longer = F.concat(F.slice(spans, 1, F.size(spans) - 1), span(start, turn.end))
         return F.when(fits, longer).otherwise(F.concat(spans, span(turn.start, turn.end)))
 
@@ -126,7 +218,9 @@ def _cut(stretches: DataFrame, budget: int, history: int) -> DataFrame:
         retained = F.array_compact(F.array(F.when(since > 0, F.col("system"))))
         return F.struct(own.start.alias("first_token"), F.concat(retained, shown).alias("turns"))
 
-    spans = F.aggregate("own", F.array().cast("array<struct<start: bigint, end: bigint>>"), extend)
+    ahead = F.filter("turns", lambda turn: (stretch == 0) | (turn.start >= F.col("entry")))
+    spans = F.aggregate(ahead, F.array().cast("array<struct<start: bigint, end: bigint>>"), extend)
+    spans = F.filter(spans, lambda own: _stretch_of(own.start, budget) == stretch)
     return stretches.select("conv_id", F.inline(F.transform(spans, window)))
 
 
