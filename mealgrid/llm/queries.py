@@ -6,12 +6,13 @@
 """
 
 import hashlib
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.llm import mixing
-from mealgrid.llm.chat import format_windows
+from mealgrid.llm.chat import digest_windows, format_windows
 from mealgrid.llm.decontamination import mark_contamination
 from mealgrid.llm.frames import attach, read_table
 from mealgrid.llm.html_extraction import extract_main_text
@@ -23,7 +24,9 @@ from mealgrid.llm.quality_rules import judge_documents
 from mealgrid.llm.sharding import assign_shards
 from mealgrid.llm.top_k import quantize, top_k_search
 from mealgrid.llm.url_filter import host_reputation, judge_urls
+from mealgrid.llm.urls import read_suffix_list
 from mealgrid.llm.vector_codes import train_codebooks
+from mealgrid.operators.membership import KeySet
 from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.storage import materialize_table
 
@@ -67,6 +70,7 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = SHARDS)
 
     Shards are balanced by rows, as ``law`` says, and equal texts stay together. Placement therefore
     depends on the other documents, and ``grown_shard``, the shard that the id alone would give, is null.
+    A text of any length is measured whole, and a null one has the size and checksum of no bytes.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     records = read_table(spark, data_dir, "documents").select(
@@ -80,12 +84,20 @@ def shard_manifest(spark: SparkSession, data_dir: str, *, shards: int = SHARDS)
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block the URL of every page, by the standing rules or else by its host's labelled pages."""
-    pages = read_table(spark, data_dir, "pages")
-    outcomes = page_outcomes(pages, read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+def url_verdicts(
+    spark: SparkSession, data_dir: str, *, outcome_table: str | None = None, suffix_list: str | None = None
+) -> DataFrame:
+    """Allow or block the URL of every page, by the standing rules or else by its host's labelled pages.
+
+    ``outcome_table`` names a table of ``url`` and ``is_bad``; without one, the pages' articles are extracted and
+    matched to the labelled documents. ``suffix_list`` is the path of a copy of the Public Suffix List.
+    """
+    table = partial(read_table, spark, data_dir)
+    pages = table("pages")
+    outcomes = table(outcome_table) if outcome_table else page_outcomes(pages, table("documents"), table("labels"))
+    suffixes = read_suffix_list(spark, suffix_list) if suffix_list else None
     rules = literal_frame(spark, URL_RULES, "host string, path string, verdict string")
-    return judge_urls(pages, rules, host_reputation(pages, outcomes))
+    return judge_urls(pages, rules, host_reputation(pages, outcomes, suffixes=suffixes))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, *, k: int = 10, query_step: int = 100) -> DataFrame:
@@ -131,6 +143,11 @@ def chat_windows(spark: SparkSession, data_dir: str, *, budget: int = 1024, hist
     return format_windows(read_table(spark, data_dir, "conversations"), budget=budget, history=history)
 
 
+def conversation_digests(spark: SparkSession, data_dir: str, *, budget: int = 1024, history: int = 256) -> DataFrame:
+    """Format every conversation and read it back: digests of its turns and of the text under its loss masks."""
+    return digest_windows(chat_windows(spark, data_dir, budget=budget, history=history))
+
+
 def compressed_vectors(spark: SparkSession, data_dir: str, *, parts: int = 4, passes: int = 4) -> DataFrame:
     """Compress every embedding to a byte per part, in hex, and give its squared error and that of its whole label.
 
@@ -181,7 +198,8 @@ def page_outcomes(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataF
         return F.xxhash64(F.regexp_replace(text, r"(?U)\s+", ""))
 
     verdicts = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad"))
-    written = docs.where(F.col("text").rlike(r"(?U)\S")).select("doc_id", fingerprint("text").alias("content"))
+    labelled = KeySet.of(labels.select("doc_id").distinct()).filter(docs.select("doc_id", "text"), ["doc_id"])
+    written = labelled.where(F.col("text").rlike(r"(?U)\S")).select("doc_id", fingerprint("text").alias("content"))
     known = materialize_table(written.join(verdicts, "doc_id").groupBy("content").agg(F.max("is_bad").alias("is_bad")))
 
     body = F.array_join(F.slice("blocks", 2, F.size("blocks")), " ")

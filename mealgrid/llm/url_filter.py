@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.llm.frames import attach
-from mealgrid.llm.urls import COMMON_SUFFIXES, domain_and_suffix, last_labels, url_host, url_path
+from mealgrid.llm.urls import add_domains, last_labels, url_host, url_path
+from mealgrid.operators.skew import broadcast_if_small, lookup_join
 from mealgrid.sources.storage import materialize_table
 
 LEVELS = ("suffix", "domain", "host")
@@ -25,23 +26,19 @@ HALF_WEIGHT_PAGES = 10
 
 
 def host_reputation(
-    pages: DataFrame, outcomes: DataFrame, *, confidence: float = 0.9, suffixes: Collection[str] = COMMON_SUFFIXES
+    pages: DataFrame, outcomes: DataFrame, *, confidence: float = 0.9, suffixes: DataFrame | None = None
 ) -> DataFrame:
     """For each ``host`` of the pages' ``url``: the posterior mean ``bad_rate``, and its lower ``bad_bound``.
 
     ``outcomes`` has ``url`` and the boolean ``is_bad``; each row is one observation, and nulls are ignored.
     The true rate is above the bound with the given ``confidence``. A host without outcomes has its prior, and
-    with no outcomes at all every rate is one half.
+    with no outcomes at all every rate is one half. ``suffixes`` is a table of public suffixes for ``add_domains``.
     """
     host = url_host("url").alias("host")
     observed = outcomes.where(F.col("is_bad").isNotNull()).select(host, F.col("is_bad"))
-    domain, suffix = domain_and_suffix(F.col("host"), suffixes)
-    hosts = materialize_table(
-        observed.unionByName(pages.select(host), allowMissingColumns=True)
-        .groupBy("host")
-        .agg(F.count("is_bad").alias("seen"), F.count_if("is_bad").alias("bad"))
-        .withColumns({"domain": domain, "suffix": suffix})
-    )
+    tallies = F.count("is_bad").alias("seen"), F.count_if("is_bad").alias("bad")
+    hosts = observed.unionByName(pages.select(host), allowMissingColumns=True).groupBy("host").agg(*tallies)
+    hosts = materialize_table(add_domains(hosts, suffixes))
 
     # Upwards: a member passes on only as many pages as they are worth, so one huge host cannot speak for a domain.
     tables, strengths = {"host": hosts}, {}
@@ -72,8 +69,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, reputation: DataFrame, *, max
     subdomains if the URL's path starts with the rule's. The longest rule wins; ties go to the longer host,
     then to "block". Without a rule, ``rule`` is null and a ``bad_bound`` above ``max_bad_rate`` blocks.
 
-    A URL that is null or has no ``://`` has an empty host and path. Rules with a null in them are ignored.
-    Repeated rows each get their result, any table may be empty, and other columns are ignored.
+    A URL that is null or has no ``://`` has an empty host and path, and one of any length is read whole. Rules with a
+    null in them are ignored. Repeated rows each get their result, any table may be empty, and other columns are
+    ignored.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     hosts = materialize_table(located.select("host").distinct())
@@ -146,9 +144,8 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     ranked = F.struct(
         -F.length(F.concat("rule.host", "rule.path")), -F.length("rule.host"), F.col("rule.verdict") != "block", "rule"
     )
-    return (
-        hosts.select("host", F.explode(names).alias("name"))
-        .join(listed.select(F.col("host").alias("name"), F.struct("*").alias("rule")), "name")
-        .groupBy("host")
-        .agg(F.to_json(F.sort_array(F.collect_list(ranked)).rule).alias("rules"))
-    )
+    by_name = listed.select(F.col("host").alias("name"), "path", "verdict")
+    named = hosts.select("host", F.explode(names).alias("name"))
+    fitting = lookup_join(named, broadcast_if_small(by_name), ["name"])
+    fitting = fitting.withColumn("rule", F.struct(F.col("name").alias("host"), "path", "verdict"))
+    return fitting.groupBy("host").agg(F.to_json(F.sort_array(F.collect_list(ranked)).rule).alias("rules"))

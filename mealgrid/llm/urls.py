@@ -3,14 +3,14 @@
 import string
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Well-known public suffixes of more than one label. Every last label is a suffix anyway.
-COMMON_SUFFIXES = (
-    "ac.jp ac.uk blogspot.com co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx com.tr com.tw "
-    "github.io gov.uk ne.jp net.au or.jp org.au org.uk"
-).split()
+from mealgrid.operators.skew import broadcast_if_small
+
+# Without a list, the public suffixes are every last label, these two, and these labels under any country's code.
+COMMON_SUFFIXES = ("blogspot.com", "github.io")
+COUNTRY_SUFFIX = r"\.(ac|co|com|edu|go|gov|ne|net|or|org)\.[a-z]{2}\z"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
@@ -36,15 +36,52 @@ def domain_and_suffix(host: Column, suffixes: Collection[str] = COMMON_SUFFIXES)
 
     A numeric address is a domain of its own, with an empty suffix.
     """
-    name = F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")
-    labels = F.split(name, r"\.")
-    length = F.lit(1)
+    labels = _labels(host)
+    length = F.when(F.concat(F.lit("."), last_labels(labels, 2)).rlike(COUNTRY_SUFFIX), 2).otherwise(1)
     for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
         is_listed = (F.size(labels) >= count) & last_labels(labels, count).isin(*suffixes)
         length = F.when(is_listed, count).otherwise(length)
+    return _split_at(host, length)
+
+
+def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
+    """A file in the format of the Public Suffix List, as a table of ``suffix``."""
+    first_words = spark.read.text(str(path)).select(F.regexp_substr("value", F.lit(r"\S+")).alias("suffix"))
+    return first_words.where(~F.col("suffix").startswith("//"))
+
+
+def add_domains(hosts: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
+    """Add the ``domain`` and ``suffix`` of each distinct ``host``, by a table of ``suffix`` if there is one.
+
+    As in the Public Suffix List, the longest entry counts, ``*.ck`` stands for every name under ``ck``, ``!www.ck``
+    takes one of those out again, and a last label is a suffix anyway.
+    """
+    host, labels, entry = F.col("host"), _labels(F.col("host")), F.lower("suffix")
+    if suffixes is None:
+        return hosts.withColumns(dict(zip(("domain", "suffix"), domain_and_suffix(host), strict=True)))
+
+    name = F.regexp_replace(entry, r"\A(\*\.|!)", "")
+    extra = F.when(entry.startswith("*."), 1).when(entry.startswith("!"), -1).otherwise(0)
+    rule = F.struct((extra < 0).alias("is_exception"), (F.size(_labels(name)) + extra).alias("length")).alias("rule")
+    listed = suffixes.where(entry.contains(".")).select(name.alias("name"), rule)
+    depth = listed.agg(F.max(F.size(_labels(F.col("name"))))).first()[0] or 1
+
+    names = hosts.select("host", F.explode(F.array(*(last_labels(labels, n + 1) for n in range(depth)))).alias("name"))
+    found = names.join(broadcast_if_small(listed), "name").groupBy("host").agg(F.max("rule").length.alias("_length"))
+    parts = _split_at(host, F.coalesce("_length", F.lit(1)))
+    return hosts.join(found, "host", "left").withColumns({"domain": parts[0], "suffix": parts[1]}).drop("_length")
+
+
+def _labels(host: Column) -> Column:
+    return F.split(F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", ""), r"\.")
+
+
+def _split_at(host: Column, suffix_labels: Column) -> tuple[Column, Column]:
+    labels = _labels(host)
+    name = F.array_join(labels, ".")
     is_address = name.rlike(r"^(\[.*\]|[\d.]+)$")
-    domain = F.when(is_address, name).otherwise(last_labels(labels, length + 1))
-    return domain, F.when(is_address, "").otherwise(last_labels(labels, length))
+    domain = F.when(is_address, name).otherwise(last_labels(labels, suffix_labels + 1))
+    return domain, F.when(is_address, "").otherwise(last_labels(labels, suffix_labels))
 
 
 def _part(url: Column | str, group: int) -> Column:

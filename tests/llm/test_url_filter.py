@@ -1,12 +1,15 @@
 """URL parts, rule precedence and shrinkage. All hosts and outcomes are made up for the tests."""
 
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mealgrid.llm.queries import URL_RULES, page_outcomes, url_verdicts
 from mealgrid.llm.url_filter import host_reputation, judge_urls
-from mealgrid.llm.urls import domain_and_suffix
+from mealgrid.llm.urls import add_domains, domain_and_suffix, read_suffix_list
 from mealgrid.sources.literals import literal_frame
 from tests.checks import rows_of
 from tests.llm.corpus import documents, with_extras
@@ -45,6 +48,7 @@ def test_domains_and_suffixes(spark):
         ("", "", ""),
         ("10.0.0.1:80", "10.0.0.1", ""),
         ("a.b.shop.co.uk", "shop.co.uk", "co.uk"),
+        ("a.co.il", "a.co.il", "co.il"),
         ("localhost", "localhost", "localhost"),
         ("me@www.site.org.:8080", "site.org", "org"),
     ]
@@ -52,6 +56,74 @@ def test_domains_and_suffixes(spark):
     assert sorted(map(tuple, hosts.select("host", *domain_and_suffix(F.col("host"))).collect())) == cases
 
 
+def test_rules_of_equal_length_go_to_the_longer_host_and_then_to_block(setting):
+    rules = [("a.net", "/", "allow"), ("net", "/ab", "block"), ("org", "/", "allow"), ("org", "/", "block")]
+    found = judged(setting[0], ["http://a.net/ab", *(f"http://{host}.org/" for host in "abc")], {}, rules)
+    assert rows_of(found, "rule", "verdict") == [("a.net/", "allow"), *[("org/", "block")] * 3]
+
+
+def test_a_suffix_list_with_wildcards_and_exceptions_decides_the_domains(spark, tmp_path):
+    (tmp_path / "list.dat").write_text("// a comment.\n\njp\nPages.Test\n*.kobe.jp\n!city.kobe.jp\n*.ck\n")
+    cases = [
+        ("a.b.c.kobe.jp", "b.c.kobe.jp", "c.kobe.jp"),
+        ("a.b.ck", "a.b.ck", "b.ck"),
+        ("a.city.kobe.jp", "city.kobe.jp", "kobe.jp"),
+        ("a.co.il", "co.il", "il"),
+        ("me.pages.test:80", "me.pages.test", "pages.test"),
+    ]
+    hosts = literal_frame(spark, [case[:1] for case in cases], "host string")
+    assert rows_of(add_domains(hosts, read_suffix_list(spark, tmp_path / "list.dat"))) == cases
+
+
+def plain_posteriors(tallies):
+    """Mean and weight of each key's posterior, from ``{(suffix, domain, host): (bad, seen)}``, level by level."""
+    if () in tallies:
+        bad, seen = tallies[()]
+        return {(): ((bad + 1) / (seen + 2), None)}
+    families, excess, scale = defaultdict(list), 0, 0
+    for key, tally in tallies.items():
+        families[key[:-1]].append(tally)
+    for members in families.values():
+        bad, seen = np.array([tally for tally in members if tally[1] >= 1.5]).reshape(-1, 2).T
+        if len(seen):
+            rate, weight = bad / seen, (seen - 1) / (seen + 10)
+            mean, freedom = np.average(rate, weights=weight), weight * (1 - weight / weight.sum())
+            excess += weight @ (rate - mean) ** 2 - freedom @ (rate * (1 - rate) / (seen - 1))
+            scale += mean * (1 - mean) * freedom.sum()
+    strength = max(1 / max(excess / scale, 1 / 201) - 1, 2)
+
+    def pooled(members):
+        return sum(np.array([bad, seen]) * (strength + 1) / (strength + seen) for bad, seen in members)
+
+    priors = plain_posteriors({key: pooled(members) for key, members in families.items()})
+    return {
+        key: ((bad + strength * priors[key[:-1]][0]) / (seen + strength), seen + strength)
+        for key, (bad, seen) in tallies.items()
+    }
+
+
+def test_the_job_equals_shrinking_level_by_level(spark, tmp_path):
+    pick, tallies = random.Random(3), {}
+    for suffix, shape in [("org", (1, 5)), ("co.uk", (2, 2)), ("test", (5, 2))]:
+        for domain in (f"d{number}.{suffix}" for number in range(12)):
+            rate = pick.betavariate(*shape)
+            for host in range(pick.randint(1, 5)):
+                seen, own = pick.choice([0, 1, 5, 40]), pick.betavariate(8 * rate, 8 * (1 - rate))
+                tallies[suffix, domain, f"h{host}.{domain}"] = (sum(pick.random() < own for _ in range(seen)), seen)
+    pages = [(number, f"http://{host}/") for number, (*_, host) in enumerate(tallies)]
+    outcomes = [(f"http://{key[-1]}/", page < bad) for key, (bad, seen) in tallies.items() for page in range(seen)]
+    literal_frame(spark, pages, "page_id bigint, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    literal_frame(spark, outcomes, "url string, is_bad boolean").write.parquet(str(tmp_path / "seen.parquet"))
+
+    posteriors = plain_posteriors(tallies)
+    rows = url_verdicts(spark, str(tmp_path), outcome_table="seen").orderBy("page_id").collect()
+    for row, (rate, weight) in zip(rows, posteriors.values(), strict=True):
+        bound = np.quantile(np.random.default_rng(0).beta(rate * weight, (1 - rate) * weight, 50_000), 0.1)
+        assert row.bad_rate == pytest.approx(rate) and row.bad_bound == pytest.approx(bound, abs=0.02)
+        assert abs(bound - 0.5) < 0.02 or row.verdict == ("block" if bound > 0.5 else "allow")
+    assert {row.verdict for row in rows} == {"allow", "block"}
+
+
 def test_hosts_borrow_evidence_from_their_domain(setting):
     session, _ = setting
     tallies = {f"h{host}.site{site}.test": (host % 3, 20) for site in range(12) for host in range(5)}
