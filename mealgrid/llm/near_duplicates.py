@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealgrid.llm.bag_minhash import Bags, signatures, similarities, similarity_matrix
-from mealgrid.llm.frames import attach, join_group_summary, salted_lookup
+from mealgrid.llm.frames import attach, join_group_summary, salted_lookup, unused_name
 from mealgrid.llm.words import combine, lists_by_row, text_function
 from mealgrid.operators.components import label_components
+from mealgrid.operators.membership import KeySet
 from mealgrid.operators.skew import broadcast_if_small
 from mealgrid.sources.storage import materialize_table
 
@@ -93,9 +94,10 @@ class Likeness:
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: ``doc_id``, and ``class_id``, the lowest id in its class.
 
-    A text shorter than a shingle is one shingle. Empty and blank texts match only their exact copies, and
-    a null text matches nothing. A row without id gets the class of an exact copy, or else none. Rows that
-    repeat an id are taken to be copies of each other. An empty table stays empty, and other columns are ignored.
+    A text shorter than a shingle is one shingle, and one of any length is compared whole. Empty and blank texts
+    match only their exact copies, and a null text matches nothing. A row without id gets the class of an exact copy,
+    or else none. Rows that repeat an id are taken to be copies of each other. An empty table stays empty, and other
+    columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     digest = F.coalesce(F.unhex(F.sha2("text", 256)), F.concat_ws("", "doc_id").cast("binary"))
@@ -114,10 +116,21 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep one unchanged row of each class: that with the lowest id. Rows without id keep one of each text."""
-    classes = near_duplicate_classes(docs, likeness)
-    surplus = classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id")
-    return docs.join(surplus, "doc_id", "anti").dropDuplicates(["doc_id", "text"]).to(docs.schema)
+    """Keep one unchanged row of each class: that with the lowest id. Rows without id keep one of each text.
+
+    Rows are dropped where they are stored. Only those whose id is null or repeated are shuffled, to find their copies.
+    """
+    is_surplus, doc_id = F.col("is_surplus"), F.col("doc_id")
+    surplus = F.coalesce(F.bool_or(doc_id != F.col("class_id")), F.lit(False)).alias("is_surplus")
+    ids = near_duplicate_classes(docs, likeness).groupBy("doc_id").agg(surplus, F.count("*").alias("rows"))
+    ids = materialize_table(ids.where(is_surplus | (F.col("rows") > 1)))
+
+    is_listed = unused_name(docs, "is_listed")
+    kept = KeySet.of(ids.select("doc_id")).mark(docs, ["doc_id"], is_listed).where(~F.col(is_listed)).drop(is_listed)
+    if (repeated := ids.where(~is_surplus).select("doc_id")).isEmpty():
+        return kept
+    copies = KeySet.of(repeated).mark(docs, ["doc_id"], is_listed).where(F.col(is_listed) | doc_id.isNull())
+    return kept.where(doc_id.isNotNull()).union(copies.drop(is_listed).dropDuplicates(["doc_id", "text"]))
 
 
 def _classes_of_originals(originals: DataFrame, docs: DataFrame, likeness: Likeness) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.llm.frames import join_group_summary, unused_name
 from mealgrid.sources.literals import literal_frame
+from mealgrid.sources.storage import materialize_table
 
 RING_BITS = 62
 MAX_RING_POINTS = 2**17
@@ -45,9 +46,10 @@ def assign_shards(
     counts are at most one apart. The key is ``doc_id``, or the column ``group`` if one is named. Groups
     are placed before single rows, the largest first, and a group is parted only if its shard fills up.
 
-    Null is a key like any other. Repeated rows each get a slot, and an empty table stays empty. The result
-    depends neither on how ``docs`` are partitioned nor on the number of tasks. Columns named ``shard`` or ``slot``
-    are replaced. The keys are read once to count and again to place, so ``docs`` must give the same rows each time.
+    Null is a key like any other, and a row counts as one however long its text is. Repeated rows each get a
+    slot, side by side, and an empty table stays empty. The result depends neither on how ``docs`` are partitioned
+    nor on the number of tasks. Columns named ``shard`` or ``slot`` are replaced. The keys are read once to count and
+    again to place, so ``docs`` must give the same rows each time.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
@@ -75,6 +77,27 @@ def assign_shards(
     return placed.withColumns({"shard": found.shard, "slot": slot}).drop(cell, rank, run)
 
 
+def assign_shards_apart(docs: DataFrame, shards: int, **options) -> DataFrame:
+    """Like :func:`assign_shards`, but a row's key is its ``doc_id`` and which copy of that id it is.
+
+    So the epochs of a document in a mix land independently of each other. Only the keys go round the ring, and each
+    row is shuffled once, to meet its key. The copies of one id, which a mix keeps few, meet in one task.
+    """
+    copy, place = unused_name(docs, "copy"), unused_name(docs, "place")
+    numbers = F.explode(F.sequence(F.lit(1), "count")).alias(copy)
+    keys = docs.groupBy("doc_id").count().select("doc_id", numbers).select(F.struct("*").alias("doc_id"))
+    places = assign_shards(materialize_table(keys), shards, **options)
+    places = places.select("doc_id.*", F.struct("shard", "slot").alias(place))
+
+    row = unused_name(docs, "row")
+    both = docs.select("doc_id", F.struct("*").alias(row)).unionByName(places, allowMissingColumns=True)
+    rows_first = Window.partitionBy("doc_id").orderBy(F.asc_nulls_first(copy))
+    numbered = both.withColumn(copy, F.coalesce(copy, F.row_number().over(rows_first)))
+    placed = numbered.withColumn(place, F.max(place).over(Window.partitionBy("doc_id", copy))).where(F.isnotnull(row))
+    found = F.col(place)
+    return placed.select(f"{row}.*", place).withColumns({"shard": found.shard, "slot": found.slot}).drop(place)
+
+
 def write_shards(placed: DataFrame, path: str) -> None:
     """Write placed rows as Parquet to a new folder, with a subfolder ``shard=N`` for each shard.
 

@@ -11,7 +11,7 @@ from mealgrid.llm.bag_minhash import Bags, signatures, similarities, similarity_
 from mealgrid.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from mealgrid.llm.queries import duplicate_classes
 from mealgrid.sources.literals import literal_frame
-from tests.checks import rows_of
+from tests.checks import plan_of, rows_of
 from tests.llm.corpus import documents, edited, prose, with_extras
 
 
@@ -95,3 +95,10 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_copies_are_dropped_without_shuffling_the_texts_however_many_they_are(strained_spark):
+    texts = [prose(number % 4, 40) for number in range(10)]
+    kept = drop_near_duplicates(with_extras(documents(strained_spark, texts), "_hit", "_passed", "_is_listed"))
+    assert rows_of(kept, "doc_id", "_hit") == [(number, "extra") for number in range(4)]
+    assert "hashpartitioning" not in plan_of(kept)

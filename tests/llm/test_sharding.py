@@ -1,5 +1,7 @@
 """Balance, stability, and equality with a ring that places one row at a time."""
 
+import re
+import zlib
 from bisect import bisect_left
 from collections import Counter
 
@@ -8,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealgrid.llm.queries import shard_manifest
-from mealgrid.llm.sharding import WAVES, assign_shards, ring_points, write_shards
+from mealgrid.llm.sharding import WAVES, assign_shards, assign_shards_apart, ring_points, write_shards
 from mealgrid.sources.literals import literal_frame
-from tests.checks import rows_of
-from tests.llm.corpus import with_extras
+from tests.checks import plan_of, rows_of
+from tests.llm.corpus import documents, with_extras
 
 
 def ids(spark, count):
@@ -92,3 +94,26 @@ def test_more_tasks_cut_the_arcs_finer_but_place_every_row_alike(spark, group):
         return rows_of(assign_shards(docs, 3, group=group, virtual_nodes=1))
 
     assert placed(1) == placed(64)
+
+
+def test_the_manifest_has_each_texts_size_and_checksum(spark, tmp_path):
+    texts = [None, "", "é😀", "é😀", "x" * 3_000_000]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    contents = [(text or "").encode() for text in texts]
+    expected = [(doc_id, len(content) + 8, zlib.crc32(content)) for doc_id, content in enumerate(contents)]
+    assert rows_of(shard_manifest(spark, str(tmp_path)), "doc_id", "size", "text_crc32") == expected
+
+
+def test_the_copies_of_a_document_are_placed_apart_in_one_shuffle(spark):
+    docs = spark.range(6_000).selectExpr("nullif(id % 4000, 7) AS doc_id", "string(id % 4000) AS text")
+    docs = with_extras(docs, "shard", "_copy", "_place", "_row", "count")
+    placed = assign_shards_apart(docs, 24)
+    assert_even_and_gapless(placed, 24)
+    assert placed.columns == [*docs.columns, "slot"]
+    assert rows_of(placed, "doc_id", "text", "_copy") == rows_of(docs, "doc_id", "text", "_copy")
+
+    together = placed.groupBy("doc_id", "shard").count().where("count > 1").count()
+    assert together < 2 * 2_000 / 24
+    shuffled = re.findall(r"Exchange\nInput.*", plan_of(placed, "formatted"))
+    assert sum("_row_" in columns or "text" in columns for columns in shuffled) == 1
+    assert assign_shards_apart(docs.limit(0), 24).collect() == []
