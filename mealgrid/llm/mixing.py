@@ -56,8 +56,8 @@ def count_copies(
 
     ``docs`` have ``doc_id`` and ``source``; ``weights`` has ``source`` and ``weight``. The sources share
     ``volume`` times the size of all documents. A target stops at ``max_epochs`` times its source's size,
-    and the excess is shared out again. Documents are taken whole, so a source misses its target by half a
-    document at most.
+    and the excess is shared out again. Documents are taken whole, however long, so a source misses its
+    target by half a document at most.
 
     A null source is a source, and one without a positive weight gets nothing. A null size is 0. A quality
     that is null, NaN or not positive puts a document last. Rows equal in id, size and quality draw the

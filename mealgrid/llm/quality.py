@@ -42,7 +42,7 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1. A null, empty or blank text gets what the bias alone gives."""
+        """The probability of label 1 for a whole text. A null, empty or blank text gets what the bias alone gives."""
         # The layer is linear, so tasks need only each bucket's effect on the log-odds and not its vector.
         effects = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
         base = float(self.bias[1] - self.bias[0])

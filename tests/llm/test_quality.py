@@ -1,11 +1,15 @@
 """The classifier on documents whose labels it has not seen."""
 
+import zlib
+from functools import cache
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mealgrid.llm import quality
 from mealgrid.llm.quality import keep_good, train_classifier
-from mealgrid.llm.queries import quality_scores
+from mealgrid.llm.queries import fit_quality_model, quality_scores
 from mealgrid.sources.literals import literal_frame
 from tests.checks import rows_of
 from tests.llm.corpus import documents, prose, with_extras
@@ -37,6 +41,50 @@ def test_held_out_documents_are_classified_right(spark, sample_dir):
     assert min(recalls[0], recalls[1]) >= 0.97
 
 
+def paired(first, second):
+    value = (first * 0xD6E8FEB86659FD93 + second + 0x9E3779B97F4A7C15) % 2**64
+    value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+    return value ^ value >> 31
+
+
+@cache
+def word_hash(word):
+    pieces = (int.from_bytes(word[at : at + 8].rjust(8, b"\0"), "little") for at in range(0, len(word), 8))
+    return sum(paired(number + (len(word) << 32), piece) for number, piece in enumerate(pieces)) % 2**64
+
+
+@cache
+def gram_bucket(gram):
+    value = (int.from_bytes(gram, "little") * 0x9E3779B1 + len(gram)) % 2**32
+    return (value ^ value >> 15) * 0x85EBCA6B % 2**32 >> 32 - quality.BUCKET_BITS
+
+
+def plain_score(text, model):
+    """One feature at a time, then the mean of their vectors, then the softmax."""
+    spaced = text.encode().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5)) + b" " * 3
+    hashes = [word_hash(word) for word in spaced.split()]
+    pairs = [0 if first == second else paired(first, second) for first, second in zip([0, *hashes], hashes)]
+    words = [value >> 64 - quality.BUCKET_BITS for value in hashes + pairs]
+    starts = [at for at, byte in enumerate(spaced) if byte != ord(" ")]
+    grams = [gram_bucket(spaced[at : at + length]) for at in starts for length in quality.CHARACTER_GRAMS]
+
+    total = quality.WORD_WEIGHT * model.embeddings[words].sum(0, float) + model.embeddings[grams].sum(0, float)
+    mean = total / (quality.WORD_WEIGHT * len(words) + len(grams) + quality.SMOOTHING)
+    odds = np.exp(mean @ model.weights + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_the_job_equals_scoring_one_document_at_a_time(spark, sample_dir):
+    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_quality_model(docs, labels)
+    scores = [(doc_id, plain_score(text, model)) for doc_id, text in rows_of(docs, "doc_id", "text")]
+    assert rows_of(quality_scores(spark, sample_dir)) == [
+        (doc_id, zlib.crc32(str(doc_id).encode()) % 4 == 2, pytest.approx(score, abs=1e-5), int(score >= 0.7))
+        for doc_id, score in scores
+    ]
+
+
 def test_held_out_labels_never_reach_the_model(spark, sample_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     flipped = F.expr("if(crc32(cast(doc_id as string)) % 4 = 2, 1 - quality, quality)")
