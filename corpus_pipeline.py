@@ -2,8 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder, in which it
 finds labels and the benchmark. Its result is stored before the next one starts, so a lost executor costs
-at most a part of one stage. Columns that a stage does not use pass through it unchanged, and an empty
-table stays empty.
+at most a part of one stage. Texts of any length are read whole and never cut. Columns that a stage does not use
+pass through it unchanged, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,35 +14,50 @@ from mealgrid.llm.frames import read_table
 from mealgrid.llm.near_duplicates import drop_near_duplicates
 from mealgrid.llm.quality import keep_good
 from mealgrid.llm.queries import MIX_LIMITS, QUALITY_THRESHOLD, SHARDS, SOURCE_WEIGHTS, fit_quality_model
-from mealgrid.llm.sharding import assign_shards
+from mealgrid.llm.sharding import assign_shards_apart
 from mealgrid.sources.storage import materialize_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labelled documents, rejects. A null text counts as empty."""
+    """Drop what a classifier, trained on the folder's labelled documents, rejects.
+
+    A text is scored whole, and a null one as if it were empty. Repeated rows stay or go together.
+    """
     model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return keep_good(docs, model, QUALITY_THRESHOLD)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies, and one of repeated rows. Null texts all stay."""
+    """Keep the lowest id of each group of exact and near copies, and one of repeated rows.
+
+    Texts are compared whole. Null texts all stay, and empty ones are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with a benchmark item. Texts without words stay."""
+    """Drop the documents that share ten words in a row with a benchmark item.
+
+    A text is searched whole, and one without words stays. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights, null among them. A document comes out twice, once or not at all."""
+    """Bring the sources to their weights, null among them. A document comes out twice, once or not at all.
+
+    A text is taken whole, and a null one has no words. Repeated rows each count, and are taken equally often.
+    """
     weights = mixing.cyclic_weights(docs, SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, mixing.word_count("text"), mixing.plainness("text"), **MIX_LIMITS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` to every row, repeats included, replacing any columns of these names."""
-    return assign_shards(docs, SHARDS)
+    """Add ``shard`` and ``slot`` to every row, replacing any columns of these names.
+
+    A row counts as one whatever its text. The repeats of a document are placed independently of each other.
+    """
+    return assign_shards_apart(docs, SHARDS)
 
 
 STAGES = [
