@@ -10,6 +10,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from mealgrid.models.designs import printed_dishes
 from mealgrid.operators.extraction import archived_scans, dish_rows
 from mealgrid.operators.layout import boxes_of
 from mealgrid.plans import predictions
@@ -200,7 +201,19 @@ def test_discovered_layout_extracts_what_the_measured_one_does(spark, sample_dir
         assert len(expected & set(discovered.collect())) > 0.9 * len(expected)
 
 
-def test_a_new_design_is_discovered_despite_specks(spark, data):
+def test_a_dish_is_seen_wherever_a_long_page_is_cut(spark, strained_spark, data):
+    dishes = [word for n in range(6) for word in [("丼", 0.1, 0.2 + n / 20), ("500", 0.3, 0.2 + n / 20)]]
+    words = enumerate([("5月", 0.1, 0.1), ("1日", 0.12, 0.1), *dishes], 99_997)
+    data.add(ocr_words=[(1, 1, 1, word_seq, *word, 0.012) for word_seq, word in words])
+    for session in (spark, strained_spark):
+        found = printed_dishes(Tables(session, data.path).ocr_words)
+        assert rows_of(found, "dy", "name_left", "printed.left") == [(None, 100, 100), *[(50, 100, 100)] * 5]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(predictions.layout_discovery, "ocr_words"), (predictions.trial_layouts, "new_design_words")]
+)
+def test_a_new_design_is_discovered_despite_specks(spark, data, job, table):
     rng = Random(3)
     words, expected = defaultdict(list), set()
     for file_id, week, day_no, slot in product(range(12), range(2), range(3), range(4)):
@@ -209,10 +222,10 @@ def test_a_new_design_is_discovered_despite_specks(spark, data):
         words[file_id] += [(1, name, x, y), (1, "弁当", x + 0.06, y), (1, str(price), x + 0.2, y)]
         expected.add((file_id, week, day_no, slot, f"{name}弁当", price))
     words[0] += [(1, "7", 0.5, 0.99), (9, "7", 0.5, 0.5)]
-    data.add(ocr_words=[row for file_id in words for row in word_rows(file_id, words[file_id])])
+    data.add(**{table: [row for file_id in words for row in word_rows(file_id, words[file_id])]})
 
-    boxes = predictions.layout_discovery(spark, data.path).drop("layout", "words")
-    dishes = dish_rows(archived_scans(Tables(spark, data.path).ocr_words, boxes)).where("name != ''")
+    boxes = job(spark, data.path).drop("layout", "words")
+    dishes = dish_rows(archived_scans(Tables(spark, data.path).read(table), boxes)).where("name != ''")
     assert set(rows_of(dishes, "file_id", "week_no", "day_no", "slot", "name", "price")) == expected
 
 

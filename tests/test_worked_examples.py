@@ -2,16 +2,18 @@
 
 import pytest
 
-from mealgrid.plans.dishes.popularity import dish_strengths
-from mealgrid.plans.dishes.prices import dish_price_history
+from mealgrid.plans.dishes.popularity import dish_pairs, dish_rotation, dish_strengths, dish_take_rate, top_dishes
+from mealgrid.plans.dishes.prices import dish_price_history, price_outliers
 from mealgrid.plans.operations.daily import due_operations
 from mealgrid.plans.operations.reports import next_week_report
-from mealgrid.plans.orders.intake import missing_forms
+from mealgrid.plans.orders.diners import diner_retention, participation_trend
+from mealgrid.plans.orders.estimates import approx_price_quantiles
+from mealgrid.plans.orders.intake import double_orders, missing_forms
 from mealgrid.plans.orders.totals import spend_rollup
-from mealgrid.plans.scans.uploads import unprocessed_pdfs
+from mealgrid.plans.scans.uploads import duplicate_scans, unprocessed_pdfs
 from mealgrid.plans.sheets.calendars import weekly_schedule
 from mealgrid.plans.sheets.load import sheet_scan
-from mealgrid.plans.sheets.versions import menu_version_diff
+from mealgrid.plans.sheets.versions import menu_version_diff, tab_drift_audit
 from tests.builders import day, delivery, dish_cells, form, pdf_file, sheet, sheet_file, tab, word_rows
 from tests.checks import rows_of
 
@@ -141,3 +143,65 @@ def test_the_stored_sheet_rows_keep_faulty_rows_with_nulls(spark, data, out):
         (3, 3, None, " b", None, None),
         (4, 0, None, None, None, None),
     ]
+
+
+def test_dishes_are_ranked_paired_and_rated_by_what_was_ordered(spark, data):
+    forms = [form(n, f"user {n}", "a", "b") for n in range(5)] + [form(5, "eri", "c", "a"), form(6, "fu", "z", "y")]
+    data.add(order_forms=forms, day_tabs=tab(1, {"a": 400, "c": 900}) + tab(2, {"a": 400, "b": 500}) + tab(5, {"a": 1}))
+    assert rows_of(top_dishes(spark, data.path), "position", "dish", "share") == [
+        (1, "a", 6 / 14),
+        (2, "b", 5 / 14),
+        (3, "c", 1 / 14),
+    ]
+    assert rows_of(dish_pairs(spark, data.path)) == [("a", "b", 5, pytest.approx(5 * 7 / (6 * 5)))]
+    assert rows_of(dish_take_rate(spark, data.path)) == [
+        (1, "a", 3, 1, 6, 6 / 12),
+        (1, "b", 1, 0, 5, 5 / 6),
+        (1, "c", 1, 0, 1, 1 / 6),
+    ]
+    gaps = rows_of(dish_rotation(spark, data.path), "name", "shortest_gap", "median_gap", "longest_gap")
+    assert gaps == [("a", 1, 2.0, 3), ("b", None, None, None), ("c", None, None, None)]
+    assert rows_of(approx_price_quantiles(spark, data.path)) == [(1, "202305", 12, 400, 400, 500)]
+
+
+def test_diners_are_followed_from_week_to_week(spark, data):
+    first = [form(1, "aki", "a", week="04-17"), form(2, "ben", "a", week="04-17"), form(3, "", "a", week="04-17")]
+    second = [form(4, "aki", week="04-24", opt_in="なし"), form(5, "cho", "a", week="04-24")]
+    resent = [form(6, "aki", "a", week="05-08")] * 2 + [form(7, "aki", "b", week="05-08")]
+    data.add(order_forms=first + second + resent)
+    assert rows_of(participation_trend(spark, data.path)) == [
+        (1, day("04-17"), 2, 2, 1.0, None, 2.0),
+        (1, day("04-24"), 2, 1, 0.5, -1, 1.5),
+        (1, day("05-08"), 1, 1, 1.0, None, 4 / 3),
+    ]
+    assert rows_of(diner_retention(spark, data.path)) == [
+        (day("04-17"), day("04-17"), 2, 2, 1.0),
+        (day("04-17"), day("05-08"), 2, 1, 0.5),
+        (day("04-24"), day("04-24"), 1, 1, 1.0),
+    ]
+    assert rows_of(double_orders(spark, data.path)) == [(1, "aki", day("05-08"), 1, 3, 2, 2, "b")]
+
+
+def test_a_tab_is_held_against_its_sheets_and_against_other_prices(spark, data):
+    prices = {1: 450, 2: 45, 3: 900, 4: 450, 5: 901}
+    stale = (1, day("05-08"), 1, 2, day("05-01"), "a", 450)
+    data.add(
+        day_tabs=[stale, *(row for weekday, price in prices.items() for row in tab(weekday, {"a": price}))],
+        menu_files=[sheet_file(1, "04-25")],
+        menu_sheets=sheet(1, *(dish_cells(f"05-0{weekday}", "a", 450) for weekday in (1, 2, 4))),
+    )
+    assert rows_of(price_outliers(spark, data.path), "price", "median_price") == [(45, 450.0), (901, 450.0)]
+    assert rows_of(tab_drift_audit(spark, data.path), "weekday", "problem") == [
+        (1, "wrong_date"),
+        (2, "price_differs"),
+        (3, "not_on_sheet"),
+        (5, "not_on_sheet"),
+    ]
+
+
+def test_scans_are_copies_if_their_words_are_wherever_they_stand(spark, data):
+    def scan(file_id, texts, x):
+        return word_rows(file_id, [(1, text, x, 0.5) for text in texts], step=file_id)
+
+    data.add(ocr_words=scan(2, ["a", "bc"], 0.1) + scan(5, ["a", "bc"], 0.9) + scan(1, ["ab", "c"], 0.1))
+    assert rows_of(duplicate_scans(spark, data.path)) == [(1, 1, 1, 2), (2, 2, 2, 2), (5, 2, 2, 2)]
