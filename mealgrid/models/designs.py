@@ -5,7 +5,7 @@ dish to the next give a document's column pitch and row pitch, which a shifted s
 same pitches, and their columns in the same places, share a design.
 """
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mealgrid.functions.cells import is_digits

@@ -32,6 +32,8 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+MOST_NAMED_FILES = 100_000
+
 
 def document_key(deliveries: DataFrame) -> list[str]:
     """The columns in which repeated deliveries agree. Files from a folder also say which ``part`` they are."""
@@ -68,12 +70,15 @@ def documents_of(wanted: KeySet, deliveries: DataFrame) -> DataFrame:
 
 
 def stored_with(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The deliveries in the files that ``rows`` are ``stored_in``. No other file of their table is opened.
+    """The deliveries in the files that ``rows`` are ``stored_in``.
 
-    This fetches a number for each such file, which is less than Spark already holds for listing it.
+    If those files are few enough to name in a filter, no other file of their table is opened.
     """
-    files = rows.select("stored_in").dropna().distinct().toArrow()["stored_in"].to_pylist()
-    return deliveries.where(f"stored_in IN ({', '.join(map(str, files))})" if files else "false")
+    files = rows.select("stored_in").dropna().distinct()
+    named = files.limit(MOST_NAMED_FILES + 1).toArrow()["stored_in"].to_pylist()
+    if len(named) > MOST_NAMED_FILES:
+        return KeySet.of(files).filter(deliveries, ["stored_in"])
+    return deliveries.where(f"stored_in IN ({', '.join(map(str, named))})" if named else "false")
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealgrid.operators.skew import fetch_if_few
+from mealgrid.operators.skew import fetch_if_few, lookup_join
 from mealgrid.sources.storage import materialize_table
 
 # The most blocks, of 64 bytes each, in the first filter. The default tells about 50 million keys from a billion.
@@ -47,7 +47,8 @@ class KeySet:
         once more and shuffled to an ordinary join.
         """
         keys = [f"_key{number}" for number in range(len(columns))]
-        listed = self.keys.select(*(F.col(key).cast(rows.schema[key].dataType) for key in columns)).toDF(*keys).dropna()
+        typed = (F.col(column).try_cast(rows.schema[column].dataType) for column in columns)
+        listed = self.keys.select(*typed).toDF(*keys).dropna()
         flagged, flag = listed.withColumn("_is_listed", F.lit(True)), F.isnotnull("_is_listed")
         # The rows' own columns go by their positions meanwhile, so that they may have any names.
         own = [f"_own{number}" for number in range(len(rows.columns))]
@@ -65,8 +66,8 @@ class KeySet:
             sifted = bloom.probe(sifted).withColumn("_passed", passed + ((passed == level) & F.col("_hit")).cast("int"))
         if is_exact:
             return marked(sifted, passed % 2 == 1)
-        settled = marked(sifted.where(passed < len(filters)), passed % 2 == 1)
-        return settled.union(marked(sifted.where(passed == len(filters)).join(flagged, keys, "left"), flag))
+        joined = lookup_join(sifted.where(passed == len(filters)), flagged, keys, "left")
+        return marked(sifted.where(passed < len(filters)), passed % 2 == 1).union(marked(joined, flag))
 
 
 @dataclass(frozen=True)

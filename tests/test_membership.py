@@ -89,7 +89,8 @@ def test_bodies_are_read_once_and_not_shuffled_when_no_key_may_be_broadcast(sess
 
 
 @pytest.mark.parametrize("job", [flatten_words, ocr_json_scan, create_menu], ids=lambda job: job.__name__)
-def test_overfull_filters_change_no_result(session, data, job):
+def test_overfull_filters_change_no_result(session, data, monkeypatch, job):
+    monkeypatch.setattr(documents, "MOST_NAMED_FILES", 0)
     session.conf.set(FILTER_BLOCKS_SETTING, "1")
     body = ocr_body(printed_menu("5月1日", {(0, 0, 0): ("丼", 500)}))
     data.add(
