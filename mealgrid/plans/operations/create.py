@@ -1,11 +1,10 @@
 """The monthly operation: from a scanned PDF to a scheduled menu."""
 
-from dataclasses import replace
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from mealgrid import defaults
 from mealgrid.operators import extraction
@@ -17,14 +16,13 @@ from mealgrid.operators.parts import assemble
 from mealgrid.operators.sheets import SHEET_COLUMNS, from_sheet_columns, parse_cells, to_sheet_columns
 from mealgrid.sources.ocr_files import read_delivery_folder
 from mealgrid.sources.outputs import CSV, OutputTable, open_output
+from mealgrid.sources.ragged_csv import read_ragged_csv
 from mealgrid.sources.sheet_files import write_site_sheets
-from mealgrid.sources.storage import HAND_EDITED, Location, materialize
+from mealgrid.sources.storage import Location, materialize
 from mealgrid.sources.tables import Tables
 
-# What follows a sheet's own columns in the created files, and then the two that their folders add.
+# What follows a sheet's own columns in the created files.
 ORIGIN_COLUMNS = {"site_id": "bigint", "file_id": "bigint", "slot": "int"}
-FOLDER_COLUMNS = "run_date date, period string"
-EDITED_CSV = replace(CSV, read_options={**CSV.read_options, **HAND_EDITED, "mode": "PERMISSIVE"})
 
 
 def create_menu(
@@ -89,14 +87,17 @@ def write_sheets(menus: DataFrame, location: Location) -> DataFrame:
     return from_sheet_columns(written).select(*extraction.MENU_COLUMNS)
 
 
-def read_created_sheets(output: Location) -> DataFrame:
-    """The menus that :func:`create_menu` has written to an output folder, each with its ``run_date``.
+def read_created_sheets(output: Location, run_dates: Collection[date]) -> DataFrame:
+    """The menus that :func:`create_menu` wrote to an output folder on one or more days, each with its ``run_date``.
 
     They may have been edited since, so they are read as text like any sheet: a mistyped cell is null, and a row
     without a valid date is left out.
     """
-    texts = "".join(f"`{column}` string, " for column in (*SHEET_COLUMNS, *ORIGIN_COLUMNS))
-    stored = OutputTable(output / "monthly_menus", EDITED_CSV).read(StructType.fromDDL(texts + FOLDER_COLUMNS))
-    origin = (F.col(column).try_cast(kind).alias(column) for column, kind in ORIGIN_COLUMNS.items())
-    rows = parse_cells(stored.select(*origin, "run_date", "period", F.array(*SHEET_COLUMNS).alias("cells")))
+    folders = output / "monthly_menus" / f"run_date={{{','.join(map(str, run_dates))}}}"
+    run_date = F.regexp_extract("file", r".*/run_date=([^/]+)/", 1).cast("date").alias("run_date")
+    origin = (
+        F.get("cells", index).try_cast(kind).alias(column)
+        for index, (column, kind) in enumerate(ORIGIN_COLUMNS.items(), len(SHEET_COLUMNS))
+    )
+    rows = parse_cells(read_ragged_csv(output.spark, folders.path).select(*origin, run_date, "cells"))
     return rows.where(F.isnotnull("menu_date")).drop("cells", "cell_count")

@@ -157,11 +157,15 @@ class Day:
         in_force = catalog.newest_sheets(given.unionByName(entered, allowMissingColumns=True), self.run_date)
 
         old = site_rows(self.tables.menu_sheets, in_force.where(F.col("run_date").isNull()))
-        new = read_created_sheets(self.output).join(in_force.select(*menus.RUN, "created_at"), list(menus.RUN))
-        # Only dishes of the same date are ever ranked against each other, so the slot serves as the row.
-        new = new.withColumn("row_no", F.col("slot")).select(*old.columns, F.lit(True).alias("from_new_menu"))
-        rows = old.withColumn("from_new_menu", F.lit(False)).union(new).where(F.col("menu_date") >= self.run_date)
-        menu = menus.merge_versions(rows).withColumn("run_date", F.lit(self.run_date))
+        rows = old.withColumn("from_new_menu", F.lit(False))
+        recent = (created_through - timedelta(days=age) for age in range(catalog.SHEET_LOOKBACK_DAYS + 1))
+        if created_on := [day for day in recent if (self.output / "catalog" / f"run_date={day}").exists()]:
+            new = read_created_sheets(self.output, created_on).withColumn("from_new_menu", F.lit(True))
+            new = new.join(in_force.select(*menus.RUN, "created_at"), list(menus.RUN))
+            # Only dishes of the same date are ever ranked against each other, so the slot serves as the row.
+            rows = rows.union(new.withColumn("row_no", F.col("slot")).select(*rows.columns))
+        menu = menus.merge_versions(rows.where(F.col("menu_date") >= self.run_date))
+        menu = menu.withColumn("run_date", F.lit(self.run_date))
 
         due = materialize(flagged_operations(menu.where(F.col("menu_date") == self.run_date)))
         names = [name for (name,) in due.select("operation").distinct().collect()]

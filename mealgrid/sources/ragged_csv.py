@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.arrays import collect_in_order
 from mealgrid.operators.skew import broadcast_if_small
-from mealgrid.sources.storage import HAND_EDITED, materialize
+from mealgrid.sources.storage import materialize
+
+# People edit these files. On a mounted disk, Hadoop would otherwise hold them to the checksums that it wrote.
+HAND_EDITED = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 # The content of a quoted cell, in which quotes are doubled.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.arrays import without_trailing_blanks
 from mealgrid.operators.sheets import to_sheet_columns
+from mealgrid.operators.skew import lookup_join
 from mealgrid.sources.outputs import CSV
 from mealgrid.sources.ragged_csv import read_ragged_csv
 from mealgrid.sources.storage import Location, materialize
@@ -52,7 +53,7 @@ def read_site_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = materialize(read_ragged_csv(spark, folder).select("*", _site_of("file")).dropna(subset="site_id"))
     newest = rows.groupBy("site_id").agg(F.max(F.struct("saved_at", "file"))["file"].alias("file"))
-    return rows.join(newest, "file", "left_semi").select("site_id", "row_no", "cells")
+    return lookup_join(rows, newest.select("file"), ["file"], "left_semi").select("site_id", "row_no", "cells")
 
 
 def _site_of(path: str) -> Column:

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
-# Reader options for files that people edit. On a mounted disk, Hadoop would hold them to the checksums that it wrote.
-HAND_EDITED = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The scratch folder that every node can reach, which also becomes the checkpoint folder.

@@ -85,7 +85,7 @@ def test_the_daily_cycle_works_from_an_edited_menu(spark, data, out):
     )
     daily_cycle(spark, data.path, last_date=day("04-26"), output_dir=out)
     [path] = (file for file in data_files(out / "cycle" / "monthly_menus") if "dish00" in file.read_text())
-    edit(path, {"dish00,400": "dish00,４８０", "dish01,401": "dish01,500", "dish02": '5" pizza', "dish03,": "dish03\n"})
+    edit(path, {"dish00,400": "dish00,４８０", "dish01,401": "dish01,500", "dish02": '5" pizza', "dish03": '"dish03'})
 
     lists = daily_cycle(spark, data.path, output_dir=out)
     assert rows_of(lists, "dish", "price") == [('5" pizza', 402), ("dish00", None), ("dish01", 500), ("dish04", 404)]
