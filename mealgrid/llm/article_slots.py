@@ -79,16 +79,21 @@ def article_slots(page: Pattern) -> set[int]:
     """The numbers, in the order of ``page.walk()``, of the parts that make up the article."""
     nodes = _outline(page)
     core, title = _container_and_title(nodes)
-    spine = {*core.lineage(), *_namesakes(core), *(title.lineage() if title else ())}
-    roots = {title, core.article} if core.article else {title, core, *_namesakes(core), *_lead(title, core)}
-    last_paragraph = max((node.number for node in nodes if _is_paragraph_of(node, core.article or core)), default=-1)
+    whole = core.article or _titled_box(title, core)
+    body = {core.article} if core.article else {core, *_namesakes(core)}
+    roots = {title, whole} if whole else {title, *body, *_lead(title, core)}
+    spine = {*core.lineage(), *body, *(title.lineage() if title else ())}
+    last_paragraph = max((node.number for node in nodes if _is_paragraph_of(node, whole or core)), default=-1)
 
     kept: set[Node] = set()
     for node in nodes:
+        if node.parent in body:
+            body.add(node)
         if node in roots or node.parent in kept:
-            is_comment = node.part.tag == "article" or node.number > last_paragraph and _is_signed(node)
             is_label = node.parent in kept and not (node.parent.has_text or node.parent in spine)
-            if node in spine or is_label or not (is_comment or _is_template(node)):
+            is_comment = node.number > last_paragraph and (_is_signed if node in body else _is_record)(node)
+            is_foreign = node.part.tag == "article" or node.part.role == "suspect" and node not in body
+            if node in spine or is_label or not (is_comment or is_foreign or _is_template(node)):
                 kept.add(node)
     return {node.number for node in kept}
 
@@ -175,6 +180,14 @@ def _namesakes(core: Node) -> list[Node]:
     return [node for node in siblings if node.part.label == core.part.label != core.part.tag]
 
 
+def _titled_box(title: Node | None, core: Node) -> Node | None:
+    """The smallest box around title and container, if it opens with the title and so is no frame of the whole page."""
+    for depth, box in enumerate(title.lineage() if title else ()):
+        if box.holds(core):
+            return box if box.parent and box.number + depth == title.number else None
+    return None
+
+
 def _lead(title: Node | None, core: Node) -> list[Node]:
     """What belongs to an article beside its container: the text around the title, and bylines between the two."""
     if not title or core.holds(title):
@@ -210,7 +223,8 @@ def _is_template(node: Node) -> bool:
     if node.has_text or part.tag in LABELS:
         return False
     is_field = parent.part.repeated and parent.has_text and _is_caption(node)
-    is_plain_prose = part.label in PROSE | LISTS and not node.within.isdisjoint(("article", "main"))
+    is_plain = part.label in PROSE | LISTS | {"table", "figure"} or part.tag == "section" or bool(_fields(node))
+    is_plain_prose = is_plain and not node.within.isdisjoint(("article", "main"))
     return TEXT not in node.tags or not (is_field or is_plain_prose or {TEXT} < node.tags <= HEADINGS | {TEXT})
 
 
