@@ -60,7 +60,7 @@ class Codebooks:
         totals, members = np.zeros(self.entries.shape, object), np.zeros(self.entries.shape, np.int64)
         for block in (block for batch in batches for block in self._blocks(batch["vector"])):
             for number, (parts, entries) in enumerate(zip(block, self.entries, strict=True)):
-                nearest = part_distances(parts, entries).argmin(axis=1)
+                nearest, _ = nearest_entries(parts, entries)
                 order = np.argsort(nearest)
                 used, firsts, counts = np.unique(nearest[order], return_index=True, return_counts=True)
                 exact = _exact_type(len(parts) * _magnitude(parts))
@@ -75,9 +75,9 @@ class Codebooks:
         rows = slice(0, 0)
         for block in self._blocks(vectors) if self.entries.size else ():
             rows = slice(rows.stop, rows.stop + block.shape[1])
-            for number, distances in enumerate(map(part_distances, block, self.entries)):
-                indexes[rows, number] = distances.argmin(axis=1)
-                errors[rows] += distances.min(axis=1).astype(object)
+            for number, (nearest, distances) in enumerate(map(nearest_entries, block, self.entries)):
+                indexes[rows, number] = nearest
+                errors[rows] += distances
         codes = pa.array([code.tobytes() for code in indexes], pa.binary())
         errors = pa.array(np.where(errors < 2**63, errors, None), pa.int64())
         return pa.StructArray.from_arrays([codes, errors], ["code", "error"])
@@ -128,13 +128,30 @@ def train_codebooks(vectors: DataFrame, *, parts: int = 4, entries: int = MAX_EN
     return codebooks
 
 
-def part_distances(parts: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """The squared distance of each row of ``parts`` to each row of ``entries``."""
-    exact = _exact_type(parts.shape[1] * (_magnitude(parts) + _magnitude(entries)) ** 2)
-    distances = np.zeros((len(parts), len(entries)), exact)
+def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``parts``, the index of the nearest row of ``entries``, and its squared distance.
+
+    Differences are capped so that their squares add up in 32 bits. A part whose nearest entry is within the cap is
+    settled by that, and only the others are tried again in a wider type. So an outlier slows no other vector.
+    """
+    indexes, distances, unsettled = np.zeros(len(parts), np.int64), np.zeros(len(parts), object), np.arange(len(parts))
+    for bits in (31, 63, 255):
+        if len(unsettled):
+            cap = math.isqrt((2**bits - 1) // parts.shape[1])
+            capped = _capped_distances(parts[unsettled], entries, cap)
+            indexes[unsettled], distances[unsettled] = capped.argmin(axis=1), capped.min(axis=1).tolist()
+            unsettled = unsettled[distances[unsettled] >= cap**2]
+    return indexes, distances
+
+
+def _capped_distances(parts: np.ndarray, entries: np.ndarray, cap: int) -> np.ndarray:
+    """The squared distance of each part to each entry, with no difference counting for more than ``cap``."""
+    distances = np.zeros((len(parts), len(entries)), _exact_type(parts.shape[1] * cap**2))
     for values, of_entries in zip(parts.T, entries.T, strict=True):
         dictionary, codes = np.unique(values, return_inverse=True)
-        table = np.square(dictionary.astype(exact)[:, None] - of_entries.astype(exact))
+        exact = _exact_type(widest := _magnitude(dictionary) + _magnitude(of_entries))
+        differences = np.abs(dictionary.astype(exact)[:, None] - of_entries.astype(exact))
+        table = np.square(np.minimum(differences, min(cap, widest)).astype(distances.dtype, copy=False))
         for begin in range(0, len(parts), TILE_ROWS):
             distances[begin : begin + TILE_ROWS] += table[codes[begin : begin + TILE_ROWS]]
     return distances

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.llm import vector_codes
 from mealgrid.llm.queries import compressed_vectors
-from mealgrid.llm.vector_codes import part_distances, train_codebooks
+from mealgrid.llm.vector_codes import nearest_entries, train_codebooks
 from mealgrid.sources.literals import literal_frame
 from tests.checks import plan_of, rows_of
 from tests.llm.corpus import sql_rows, with_extras
@@ -54,11 +54,11 @@ def compress(rows, **settings):
     return codebooks.entries.tolist(), [row.packed and tuple(row.packed) for row in packed.collect()]
 
 
-@given(st.sampled_from([3, 13_000, 15_000, 2**30, 2**63 - 1]), st.data())
+@given(st.sampled_from([3, 15_000, 40_000, 2**31, 2**63 - 1]), st.data())
 def test_table_distances_are_exact_at_any_magnitude(bound, data):
     parts, entries = (data.draw(arrays(np.int64, (rows, 3), elements=st.integers(-bound, bound))) for rows in (9, 4))
-    expected = [[distance(part, entry) for entry in entries.tolist()] for part in parts.tolist()]
-    assert part_distances(parts, entries).tolist() == expected
+    distances = [[distance(part, entry) for entry in entries.tolist()] for part in parts.tolist()]
+    assert list(zip(*nearest_entries(parts, entries))) == [(row.index(min(row)), min(row)) for row in distances]
 
 
 @pytest.mark.parametrize("bound", [2, 500], ids=["ties", "spread"])
