@@ -128,7 +128,7 @@ def _outline(page: Pattern) -> list[Node]:
         is_in = {
             "article": part.role == "article" and not part.repeated,
             "main": part.role == "main",
-            "header": part.role == "header",
+            "header": part.role == "header" and (part.tag == "header" or not node.tags.isdisjoint(HEADINGS)),
             "suspect": part.role == "suspect" and "h1" not in node.tags,
             "record": _is_record(node),
             "item": part.tag in ITEMS,
@@ -160,7 +160,9 @@ def _container_and_title(nodes: list[Node]) -> tuple[Node, Node | None]:
         weight = (TITLE_BONUS if leads_here else 1) / (SUSPECT_DISCOUNT if "suspect" in box.within else 1)
         return _own_text(box) * weight, box, title
 
-    return max(map(rated, boxes), key=lambda rating: rating[0])[1:]
+    _, core, title = max(map(rated, boxes), key=lambda rating: rating[0])
+    opener = (core.parent or core).children[:1]
+    return core, title or next((node for node in opener if node.part.tag in HEADINGS and node.has_text), None)
 
 
 def _own_text(box: Node) -> float:
@@ -222,10 +224,12 @@ def _is_template(node: Node) -> bool:
         return node.tags.isdisjoint(HEADINGS)
     if node.has_text or part.tag in LABELS:
         return False
-    is_field = parent.part.repeated and parent.has_text and _is_caption(node)
+    if TEXT not in node.tags or part.link_chars == part.chars:
+        return True
+    is_heading = {TEXT} < node.tags <= HEADINGS | {TEXT} or part.role == "header"
+    is_field = parent.part.repeated and parent.has_text and _caption(node) > 0
     is_plain = part.label in PROSE | LISTS | {"table", "figure"} or part.tag == "section" or bool(_fields(node))
-    is_plain_prose = is_plain and not node.within.isdisjoint(("article", "main"))
-    return TEXT not in node.tags or not (is_field or is_plain_prose or {TEXT} < node.tags <= HEADINGS | {TEXT})
+    return not (is_heading or is_field or is_plain and not node.within.isdisjoint(("article", "main")))
 
 
 def _fields(box: Node) -> list[Node]:
@@ -245,17 +249,20 @@ def _is_record(box: Node) -> bool:
 
 
 def _is_signed(box: Node) -> bool:
-    """Whether a repeated box opens or closes with a line that is no heading or caption: a name or a date."""
+    """Whether a repeated box opens or closes with a name or a date: a line that is no heading or caption."""
     fields = _fields(box)
 
     def size(node: Node) -> float:
         return node.part.chars / node.part.instances
 
-    lines = (node for node in fields[:1] + fields[-1:] if node.tags <= {TEXT, LINKS} and not _is_caption(node))
-    return any(size(line) < max(map(size, fields)) for line in lines)
+    def signs(line: Node) -> bool:
+        return _caption(line) < 0 and "p" in box.tags or _caption(line) == 0 and line.tags <= {TEXT, LINKS}
 
+    return any(signs(line) and size(line) < max(map(size, fields)) for line in fields[:1] + fields[-1:])
 
-def _is_caption(node: Node) -> bool:
+
+def _caption(node: Node) -> int:
+    """1 if a part's first slot mostly holds captions, -1 if mostly signatures, and otherwise 0."""
     while node.children:
         node = node.children[0]
-    return 2 * node.part.captions > node.part.instances
+    return round(node.part.captions / node.part.instances)

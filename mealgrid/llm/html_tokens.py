@@ -8,7 +8,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
-# The two kinds of text block. The second has no word outside its links.
+# The two kinds of text block. The second has no word outside the links that lead around its site.
 TEXT, LINKS = "#text", "#links"
 # The roles of elements that are never part of an article.
 UNWANTED = ("furniture", "hidden")
@@ -52,8 +52,10 @@ FURNITURE_WORDS = re.compile(
 LAYOUT_WORDS = re.compile(
     r"top|bottom|left|right|main|primary|secondary|site|page|global|inline|mobile|sticky|js|posts?|entry|articles?"
     r"|stories|reader|user|area|bar|block|box|buttons?|col|column|container|content|cta|form|icons|inner|items?|links"
-    r"|list|module|panel|section|slot|thread|unit|wrap|wrapper"
+    r"|list|module|panel|section|slot|thread|unit|wrap|wrapper|body|text|leaderboard|rectangle|skyscraper"
 )
+# Names that end in what the part is, as cookie-policy-banner does, unless they only describe it, as no-ads does.
+FURNITURE_NAME = re.compile(r"(?!.*\b(?:has|with|without|no|and|tag|category) ).* (?:ads?|comments|sidebar|banner|nav)")
 # Headings that announce such a part where its markup does not. The boxes after one of comments are comments too.
 FURNITURE_HEADING = re.compile(
     r"(?P<comments>(?:\d+ |reader |user )?(?:comments?|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
@@ -68,8 +70,12 @@ CALL_TO_ACTION = re.compile(
     r"(?:(?:(?:learn|read|see|find out) )?more|(?:buy|shop|order|try it|book) now|sign up|subscribe|get started)\W*",
     re.IGNORECASE,
 )
-# A question, a sentence or the number of a step, as opposed to the name or date that signs a comment.
-CAPTION = re.compile(r"(?:step |q)?\d+[.)]?|.*(?:[.?!。？]|(?<!says)(?<!wrote):)", re.IGNORECASE)
+# A line that opens a box is a caption if it is a question, a sentence or a step's number, or if it or its box has a
+# telling name. It signs a comment if its words or its name say so. These other names would suit either.
+CAPTION = re.compile(r"(?:step |q)?\d+[.)]?|.*[.?!:。？]", re.IGNORECASE)
+SIGNATURE = re.compile(r".* (?:says|wrote):")
+SIGNATURE_NAME = re.compile(r"\b(?:author|commenter|nick|poster|user|username)\b")
+NEUTRAL_WORDS = re.compile(r"..?|cmt|date|feedback|head|info|message|meta|msg|name|review|row|time|who")
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -97,7 +103,8 @@ class Element:
     ``label`` is what alignment compares: the tag with its first class or its id. ``role`` is what the markup
     declares it to be: "article", "main", an article's "header", "furniture", "hidden", nothing, or "suspect" if a
     name only hints at furniture. ``call`` is the call to action that a text ends with, and ``anchor`` the id that alone
-    makes an element furniture. ``announces`` is "furniture" or "sources" if that is what follows it.
+    makes an element furniture. ``announces`` is "furniture", "sources" or "content" if that is what follows it.
+    ``caption`` is 1 for a text that looks like a caption, and -1 for one that looks like a comment's signature.
     """
 
     tag: str
@@ -108,7 +115,7 @@ class Element:
     chars: int = 0
     link_chars: int = 0
     has_title: bool = False
-    is_caption: bool = False
+    caption: int = 0
     cites: bool = False
     call: str = ""
     anchor: str = ""
@@ -137,7 +144,7 @@ class _Reader:
         self.depths: dict[str, list[int]] = defaultdict(list)
         self.articles = 0
         self.blocks: list[str] = []
-        self.link_depth = 0
+        self.link_depth, self.is_citation = 0, False
         self._start_block()
 
     def add_text(self, raw: str) -> None:
@@ -147,7 +154,8 @@ class _Reader:
         if words := self.pieces[-1].strip():
             self.closing_link = words if self.link_depth else ""
             self.link_chars += len(self.closing_link)
-            self.has_own_word = self.has_own_word or not self.link_depth and bool(_WORD.search(words))
+            is_menu_link = self.link_depth and not self.is_citation
+            self.has_own_word = self.has_own_word or not is_menu_link and bool(_WORD.search(words))
 
     def add_tag(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag in BREAKS:
@@ -175,8 +183,9 @@ class _Reader:
 
     def _inline(self, tag: str, is_end: bool, attributes: str) -> None:
         if tag == "a":
-            is_link = not is_end and "href" in attributes.lower() and not self._is_citation(attributes)
-            self.link_depth = len(self.open) if is_link else 0
+            self.link_depth = len(self.open) if not is_end and "href" in attributes.lower() else 0
+            site = self.open[-1].tag == "li" and _OTHER_SITE.search(attributes)
+            self.is_citation = self.open[-1].cites or bool(site) and site[1].lower() != self.host
         if self.muted[:1] == [tag]:
             self.muted = self.muted[1:] if is_end else [*self.muted, tag]
         elif not self.muted and tag not in VOID | FRAME and _NAMING.search(attributes) and attributes[-1] != "/":
@@ -185,10 +194,6 @@ class _Reader:
             if role == "hidden" or role == "furniture" and is_alone:
                 self.muted = [tag]
 
-    def _is_citation(self, attributes: str) -> bool:
-        site = self.open[-1].tag == "li" and _OTHER_SITE.search(attributes)
-        return self.open[-1].cites or bool(site) and site[1].lower() != self.host
-
     def _start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "p" or self.open[-1].tag in HEADINGS:
             self._close_to(len(self.open) - 1)
@@ -196,7 +201,9 @@ class _Reader:
             self._close(*IMPLIED_ENDS[tag])
         parent, element = self.open[-1], _element(tag, attributes)
         if parent.children and tag not in PROSE and tag != "section":
-            element.announces = parent.children[-1].announces
+            before = parent.children[-1]
+            goes_on = before.tag in HEADINGS or before.label == element.label or before.announces == "furniture"
+            element.announces = before.announces if goes_on else ""
         element.cites |= parent.cites or element.announces == "sources"
         if element.announces == "furniture" and element.role not in ("article", "main"):
             element.role = "furniture"
@@ -235,7 +242,7 @@ class _Reader:
             kind = LINKS if self.link_chars and not self.has_own_word and tag not in PROSE else TEXT
             block = Element(kind, kind, block=len(self.blocks), chars=len(text))
             block.link_chars = min(self.link_chars, len(text))
-            block.is_caption = tag not in PROSE and bool(CAPTION.fullmatch(text))
+            block.caption = 0 if tag in PROSE - HEADINGS else self._caption(text)
             if tag == "div" and CALL_TO_ACTION.fullmatch(self.closing_link) and self._follows_text():
                 block.call = self.closing_link
             self._append(block)
@@ -254,6 +261,18 @@ class _Reader:
             heading.announces = "sources"
         elif box.anchor and not box.children and _WORD.findall(box.anchor.lower()) == _WORD.findall(text.lower()):
             box.role = "suspect"
+        else:
+            heading.announces = "content"
+
+    def _caption(self, text: str) -> int:
+        around = self.open[-2:]
+        if SIGNATURE.fullmatch(text) or SIGNATURE_NAME.search(around[-1].label):
+            return -1
+        words = (word for box in around for word in _words(box.label.partition(".")[2]) if box.role != "suspect")
+        is_named = not all(LAYOUT_WORDS.fullmatch(word) or NEUTRAL_WORDS.fullmatch(word) for word in words)
+        is_announced = any(box.announces == "content" for box in self.open[-3:])
+        is_plain_item = around[-1].label == "li" and not around[-1].children and around[0].label == around[0].tag
+        return int(is_named or is_announced or is_plain_item or bool(CAPTION.fullmatch(text)))
 
     def _follows_text(self) -> bool:
         return any(element.tag != "h1" and not element.has_title for element in self.open[-2].children)
@@ -296,8 +315,12 @@ def _element(tag: str, attributes: str) -> Element:
 
 def _meaning(name: str) -> str:
     """The role "furniture" if a whole class, id or role names such a part, and "suspect" if it only hints at one."""
-    words = [word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", name))]
+    words = _words(name)
     telling = [bool(FURNITURE_WORDS.fullmatch(word)) for word in words if not LAYOUT_WORDS.fullmatch(word)]
-    if telling and all(telling):
+    if telling and all(telling) or FURNITURE_NAME.fullmatch(" ".join(words)):
         return "furniture"
     return "suspect" if any(telling) or "discussion" in words else ""
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", name))]

@@ -124,7 +124,7 @@ def page_pattern(page: Element, blocks: Sequence[str]) -> Pattern:
         pattern.item_chars = sum(child.chars - child.link_chars for child in children if child.tag in ITEMS)
         if element.block >= 0:
             pattern.literal, pattern.story = _checksum(element.call or blocks[element.block]), story
-            pattern.blocks, pattern.captions = [element.block], int(element.is_caption)
+            pattern.blocks, pattern.captions = [element.block], element.caption
         built.append(pattern)
     return built[0]
 
