@@ -19,7 +19,8 @@ HAND_EDITED = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.fi
 # The content of a quoted cell, in which quotes are doubled.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 ENDS_IN_QUOTES = rf'\A(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
-CELL_AFTER_COMMA = rf',((?:"{QUOTED_TEXT}")?+[^,]*+)'
+# A cell's quoted part, and what follows that up to the next comma. Either may be absent.
+CELL_AFTER_COMMA = rf',(?:"({QUOTED_TEXT})")?+([^,]*+)'
 
 FILE = ["file", "saved_at"]
 BLOCK = ["file", "block"]
@@ -47,7 +48,8 @@ def read_ragged_csv(spark: SparkSession, folder: str, names: str = "*") -> DataF
     joined = F.array_join(collect_in_order(F.col("line"), ["block", "line_no"]), "")
     records = placed.where(~F.col("is_fragment")).select(*FILE, "row_no", "line")
     records = records.union(placed.where("is_fragment").groupBy(*FILE, "row_no").agg(joined))
-    return records.select(*FILE, "row_no", _cells(F.col("line")).alias("cells"))
+    # A generator runs once per row. As a plain column, the split would be copied into every filter on the cells.
+    return records.select(*FILE, "row_no", F.explode_outer(F.array(_cells(F.col("line")))).alias("cells"))
 
 
 def _lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
@@ -127,11 +129,7 @@ def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 
 def _cells(record: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        quoted = F.regexp_substr(cell, F.lit(rf'\A"{QUOTED_TEXT}"'))
-        inside = F.replace(F.substr(quoted, F.lit(2), F.length(quoted) - 2), F.lit('""'), F.lit('"'))
-        return F.coalesce(F.when(cell.startswith('"'), F.concat(inside, F.substr(cell, F.length(quoted) + 1))), cell)
-
-    text = F.regexp_replace(record, r"(?:\r\n?|\n)\z", "")
-    cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_AFTER_COMMA))
-    return F.when(text == "", F.array()).otherwise(F.transform(cells, unquoted))
+    text = F.concat(F.lit(","), F.regexp_replace(record, r"(?:\r\n?|\n)\z", ""))
+    parts = (F.regexp_extract_all(text, F.lit(CELL_AFTER_COMMA), group) for group in (1, 2))
+    cells = F.zip_with(*parts, lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest))
+    return F.when(record.isin("\n", "\r\n", "\r"), F.array()).otherwise(cells)
