@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.arrays import without_trailing_blanks
 from mealgrid.operators.sheets import to_sheet_columns
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import lookup_join, spread
 from mealgrid.sources.outputs import CSV
 from mealgrid.sources.ragged_csv import read_ragged_csv
 from mealgrid.sources.storage import Location, materialize
@@ -39,8 +39,8 @@ def write_site_sheets(menus: DataFrame, location: Location) -> None:
     if location.exists():
         files = location.spark.read.load(location.path, "binaryFile", recursiveFileLookup=True)
         menus = menus.join(files.select(_site_of("path")), "site_id", "left_anti")
-    # A layout bounds a site's rows.
-    ordered = menus.repartition("site_id").sortWithinPartitions("site_id", "menu_date", "slot")
+    # A layout bounds a site's rows, and it is the number of files that takes the time.
+    ordered = spread(menus, ["site_id"]).sortWithinPartitions("site_id", "menu_date", "slot")
     writer = to_sheet_columns(ordered, "site_id").write.mode("append").partitionBy("site_id")
     writer.options(**CSV.options, emptyValue="").csv(location.path)
 
