@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealgrid.llm.words import count_off
+from mealgrid.sources.literals import literal_frame
 
 # As many entries as one byte can tell apart.
 MAX_ENTRIES = 256
@@ -44,7 +46,7 @@ class Codebooks:
         return F.when(is_whole(vector) & F.lit(self.entries.shape[1] > 0), encode(vector))
 
     def decode(self, code: Column | str) -> Column:
-        """The vector that a code stands for; null for a null code."""
+        """The vector that a code stands for; null if the code is null, has another length or names no entry."""
         return F.arrow_udf(lambda codes: self._decode(codes), "array<bigint>")(code)
 
     def refined(self, vectors: DataFrame) -> "Codebooks":
@@ -83,9 +85,13 @@ class Codebooks:
         return pa.StructArray.from_arrays([codes, errors], ["code", "error"])
 
     def _decode(self, codes: pa.BinaryArray) -> pa.ListArray:
-        parts = np.arange(len(self.entries))
-        vectors = [code and self.entries[parts, list(code)].ravel() for code in codes.to_pylist()]
-        return pa.array(vectors, pa.list_(pa.int64()))
+        parts, entries, width = self.entries.shape
+        is_sound = pc.binary_length(codes).fill_null(0).to_numpy() == parts
+        indexes = np.frombuffer(b"".join(codes.filter(is_sound).to_pylist()), np.uint8).reshape(-1, parts)
+        is_sound[is_sound] = in_range = indexes.max(axis=1).astype(np.int64) < entries
+        components = self.entries[np.arange(parts), indexes[in_range]].ravel()
+        offsets = np.append(0, np.cumsum(is_sound)) * parts * width
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), components, mask=pa.array(~is_sound))
 
     def _blocks(self, vectors: pa.ListArray) -> Iterator[np.ndarray]:
         """The vectors in blocks of bounded size, each indexed by part, vector and position."""
@@ -128,6 +134,30 @@ def train_codebooks(vectors: DataFrame, *, parts: int = 4, entries: int = MAX_EN
     return codebooks
 
 
+def write_compressed(vectors: DataFrame, codebooks: Codebooks, path: str) -> None:
+    """Store all rows in ``path/codes`` with each ``vector`` replaced by its code, and beside them ``path/codebooks``.
+
+    Neither may exist yet. The codebooks are written last, so a store that was cut off cannot be read. A vector without
+    a code is stored as null. Repeated rows stay, an empty table gives an empty store, and other columns are kept.
+    """
+    codes = codebooks.encode(F.col("vector").cast("array<bigint>"))["code"]
+    vectors.withColumn("vector", codes).write.parquet(f"{path}/codes")
+    stored = [(list(codebooks.entries.shape), codebooks.entries.ravel())]
+    table = literal_frame(vectors.sparkSession, stored, "shape array<int>, components array<bigint>")
+    table.write.parquet(f"{path}/codebooks")
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that :func:`write_compressed` stored, with which later vectors get comparable codes."""
+    shape, components = spark.read.parquet(f"{path}/codebooks").first()
+    return Codebooks(np.array(components, np.int64).reshape(shape))
+
+
+def read_compressed(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`write_compressed` stored, each with the ``vector`` that its code stands for."""
+    return spark.read.parquet(f"{path}/codes").withColumn("vector", read_codebooks(spark, path).decode("vector"))
+
+
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row of ``parts``, the index of the nearest row of ``entries``, and its squared distance.
 

@@ -10,11 +10,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mealgrid.llm import vector_codes
 from mealgrid.llm.queries import compressed_vectors
-from mealgrid.llm.vector_codes import nearest_entries, train_codebooks
+from mealgrid.llm.vector_codes import Codebooks, nearest_entries, read_compressed, train_codebooks, write_compressed
 from mealgrid.sources.literals import literal_frame
 from tests.checks import plan_of, rows_of
 from tests.llm.corpus import sql_rows, with_extras
@@ -88,6 +89,32 @@ def test_the_error_is_the_distance_to_the_decoded_vector_and_no_vector_is_shuffl
     assert "Exchange" not in plan_of(restored)
 
 
+def test_a_code_that_these_codebooks_cannot_have_given_decodes_to_null(spark):
+    codes = [b"\1\0", None, b"", b"\0", b"\0\2", b"\0\0\0", b"\0\1"]
+    rows = literal_frame(spark, enumerate(codes), "vec_id bigint, code binary").coalesce(1)
+    decoded = rows.select("vec_id", Codebooks(np.arange(8).reshape(2, 2, 2)).decode("code").alias("vector"))
+    assert [vector for _, vector in rows_of(decoded)] == [[2, 3, 4, 5], *[None] * 5, [0, 1, 6, 7]]
+
+
+def test_a_store_gives_back_the_nearest_entries_and_the_other_columns(spark, tmp_path):
+    pick = random.Random(6)
+    vectors = [[pick.randint(-99, 99) for _ in range(8)] for _ in range(60)]
+    rows = with_extras(literal_frame(spark, enumerate([*vectors, None, [1, None]]), VECTORS), "code", "shape")
+    write_compressed(rows, train_codebooks(rows, entries=8), str(tmp_path))
+
+    books, packed = brute_force(vectors, entries=8)
+    nearest = [[x for book, index in zip(books, code) for x in book[index]] for code, _ in packed]
+    restored = read_compressed(spark, str(tmp_path))
+    assert restored.columns == rows.columns
+    assert rows_of(restored, "vec_id", "vector") == list(enumerate([*nearest, None, None]))
+
+    nothing = rows.limit(0)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_compressed(nothing, train_codebooks(nothing), str(tmp_path))
+    write_compressed(nothing, train_codebooks(nothing), str(tmp_path / "empty"))
+    assert read_compressed(spark, str(tmp_path / "empty")).collect() == []
+
+
 def test_odd_rows(spark):
     whole = [(1, []), (2, [5, 5, 5, 5, 5]), (2, [7]), (3, [1, 2]), (3, [1, 2]), (4, [*range(3_001)]), (None, [9, 9])]
     rows = with_extras(literal_frame(spark, [(-2, None), (-1, [1, None]), *whole], VECTORS), "code", "error", "total")
