@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.arrays import labels_that_apply
-from mealgrid.llm.frames import attach
+from mealgrid.llm.frames import attach, unused_name
 from mealgrid.llm.text_measures import measure_text
+from mealgrid.operators.membership import KeySet
 from mealgrid.sources.storage import materialize_table
 
 # Counted like a rule: it is failed by every document that fails any.
@@ -89,6 +90,21 @@ def judge_documents(docs: DataFrame, host: Column, policy: Policy = Policy()) ->
     return judged.select(*checked.columns, "fatal_failure", *hosts.drop("host").columns, kept.alias("kept"))
 
 
+def keep_passing(docs: DataFrame, host: Column, policy: Policy = Policy()) -> DataFrame:
+    """The rows of ``docs``, with all their columns unchanged, that :func:`judge_documents` keeps.
+
+    A verdict follows from the host and the text, so rows are known by a 128-bit hash of the two and need no id.
+    Those that go are sifted out where they are stored. Null and empty texts go, a text of any length is judged whole,
+    repeated rows stay or go together, and an empty table stays empty.
+    """
+    *key, is_dropped = (unused_name(docs, hint) for hint in ("high", "low", "is_dropped"))
+    content = host.isNull(), host.cast("string"), "text"
+    keyed = docs.withColumns({half: F.xxhash64(F.lit(seed), *content) for seed, half in enumerate(key)})
+    named = keyed.select(F.struct(*key).alias("doc_id"), "text", host.alias("host"))
+    dropped = judge_documents(named, F.col("host"), policy).where(~F.col("kept")).select("doc_id.*").distinct()
+    return KeySet.of(dropped).mark(keyed, key, is_dropped).where(~F.col(is_dropped)).drop(*key, is_dropped)
+
+
 def host_rates(checked: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """From rows of ``host`` and ``failed_rules``, a row per host and ``rule``, including ``ANY_RULE``.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealgrid.llm import quality_rules
-from mealgrid.llm.quality_rules import Policy, Rule, beta_priors, judge_documents
+from mealgrid.llm.quality_rules import Policy, Rule, beta_priors, judge_documents, keep_passing
 from mealgrid.llm.queries import rule_verdicts
 from mealgrid.llm.text_measures import measure_text
 from mealgrid.sources.literals import literal_frame
@@ -113,6 +113,17 @@ def test_rules_are_the_callers_to_choose(spark):
     assert rows_of(judged) == [(0, "A", ["too_long"], False), (1, "A", [], True)]
 
 
+def test_filtering_needs_no_ids_keeps_all_columns_and_shuffles_no_text(setting):
+    session, _ = setting
+    docs, _ = hosted(session, {"spam": {"clean": 5, "symbols": 95}, "usual": {"clean": 9, "short": 1}})
+    others = [(None, TEXTS["clean"], None), (None, None, TEXTS["clean"]), (None, "", "usual")]
+    docs = with_extras(docs.union(literal_frame(session, others, DOCUMENTS)).drop("doc_id"), "host", "kept", "_high")
+    kept = keep_passing(docs, F.col("source"))
+    assert kept.columns == docs.columns and "hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept, "source", "text") == [(None, TEXTS["clean"]), *[("usual", TEXTS["clean"])] * 9]
+    assert keep_passing(docs.limit(0), F.col("source")).collect() == []
+
+
 def test_odd_rows(setting):
     session, _ = setting
     rows = [(None, TEXTS["clean"], None), (1, None, "a"), (2, "", "a"), *[(3, TEXTS["clean"], "a")] * 2]
