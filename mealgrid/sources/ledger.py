@@ -1,13 +1,13 @@
 """The documents that a stream has taken in, stored so that a batch finds its own without reading the others.
 
 All deliveries of a document say the same about when OCR finished. So entries are kept in a folder per day, sorted by
-that time and then by id, and a batch asks only for the ranges that its own deliveries span on each day. Parquet's
-statistics then skip every page of entries outside them.
+that time and then by id, and a batch asks only for narrow ranges around its own deliveries. Parquet's statistics then
+skip every page of entries outside them, also the hours between a late repeat and the new documents that it comes with.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mealgrid.functions.dates import seconds_between
@@ -17,6 +17,10 @@ from mealgrid.sources.storage import Location
 ENTRY_SCHEMA = "finished bigint, file_id bigint"
 # The least that is read of a file that may hold an entry.
 ENTRIES_PER_PAGE = 1024
+# A batch asks for one range per stretch of time that it has deliveries in. These are the lengths to choose from.
+STRETCH_SECONDS = (1, 10, 60, 600, 3_600, 86_400)
+# The shortest stretches are used that give about so many ranges at most, or else whole days.
+RANGES_PER_BATCH = 128
 
 
 @dataclass(frozen=True)
@@ -32,17 +36,27 @@ class Ledger:
 
     def near(self, deliveries: DataFrame) -> DataFrame:
         """The ``file_id`` of entered documents, among them all that ``deliveries`` repeat."""
-        ends = (end(column) for column in ("finished", "file_id") for end in (F.min, F.max))
-        # The calendar bounds these rows, however many deliveries there are.
-        days = _entries(deliveries).groupBy("day").agg(*ends).collect()
-        spans = {folder.path: span for day, *span in days if (folder := self.location / f"day={day}").exists()}
-        if not spans:
+        ranges = _ranges(_entries(deliveries))
+        days = {day for day, _ in ranges}
+        folders = {day: folder.path for day in days if (folder := self.location / f"day={day}").exists()}
+        if not folders:
             return literal_frame(self.location.spark, [], "file_id bigint")
-        within = ("finished BETWEEN {} AND {} AND file_id BETWEEN {} AND {}".format(*span) for span in spans.values())
-        entries = self.location.spark.read.schema(ENTRY_SCHEMA).parquet(*spans)
+        between = "finished BETWEEN {} AND {} AND file_id BETWEEN {} AND {}"
+        within = (between.format(*ends) for day, ends in ranges if day in folders)
+        entries = self.location.spark.read.schema(ENTRY_SCHEMA).parquet(*folders.values())
         return entries.where(" OR ".join(within)).select("file_id")
 
 
+def _ranges(entries: DataFrame) -> list[Row]:
+    """Ranges that cover all ``entries``: a day, and the least and greatest time and id of those in a stretch of it."""
+    stretches = [F.floor(F.col("finished") / seconds) for seconds in STRETCH_SECONDS]
+    counts = entries.agg(*map(F.approx_count_distinct, stretches)).first()
+    fitting = (stretch for stretch, count in zip(stretches, counts, strict=True) if count <= RANGES_PER_BATCH)
+    ends = F.struct(*(end(column) for column in ("finished", "file_id") for end in (F.min, F.max)))
+    # At worst there is a row per day, however many entries there are.
+    return entries.groupBy("day", next(fitting, stretches[-1])).agg(ends.alias("ends")).select("day", "ends").collect()
+
+
 def _entries(documents: DataFrame) -> DataFrame:
     # Filters on a number reach Parquet's statistics; those on a timestamp without a zone do not.
     finished = seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), F.col("finished_at"))

@@ -125,6 +125,21 @@ def test_one_document_is_looked_up_in_one_page_of_the_ledger(spark, tmp_path, se
     assert ledger.near(repeat.withColumn("finished_at", F.lit("2023-01-01").cast("timestamp_ntz"))).isEmpty()
 
 
+def test_late_repeats_do_not_make_a_batch_read_the_hours_in_between(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    finished_at = F.lit("2023-04-24").cast("timestamp_ntz") + F.make_dt_interval(secs=F.floor(F.col("id") / 5))
+    documents = session.range(403_000).select("id", F.xxhash64("id").alias("file_id"), finished_at.alias("finished_at"))
+    ledger = Ledger(Location(session, str(tmp_path)))
+    ledger.enter(documents.where("id < 400000"))
+
+    repeats = documents.where("id IN (7, 123456, 300000)")
+    batch = repeats.union(documents.where("id >= 400000"))
+    assert rows_of(ledger.near(batch)) == rows_of(repeats, "file_id")
+    assert scan_metric(ledger.near(batch), "numOutputRows", "file_id") <= 6 * ENTRIES_PER_PAGE
+    assert ledger.near(documents).count() == 400_000 and ledger.near(documents.limit(0)).isEmpty()
+
+
 def test_a_batch_finds_its_bodies_whatever_their_folder_is_called(spark, tmp_path, out):
     data = DataFolder(tmp_path / "献立 100%+a#b")
     for file_ids in ([1, 1], [1, 2]):
