@@ -25,7 +25,7 @@ from mealgrid.operators.skew import HotKeys, lookup_join
 from mealgrid.operators.tabs import OFFER, TAB
 from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.outputs import OutputTable, open_output, partition_values
-from mealgrid.sources.storage import Location, materialize
+from mealgrid.sources.storage import Location, materialize_table
 from mealgrid.sources.tables import Tables
 
 # A heading is dated no later than the year after its upload, so no earlier upload can list a holiday.
@@ -83,16 +83,30 @@ def history_backfill(
     history = History(open_output(spark, output_dir) / "history", [f"{first}_{last}" for first, last in spans])
     history.clear_other_spans()
     changes = _input_digests(tables, uploads, layout)
+    scans = None
     for count, (first, last) in enumerate(spans, 1):
         so_far = History(history.location, history.spans[:count])
-        replay = Replay(tables, so_far, first, last, layout)
         stamp = str(sum(digest for day, digest in changes if day is None or day <= last))
+        if scans is None and not so_far.has("sheets", stamp):
+            # Later spans see all that this one sees and must be redone with it, so the archive is read once for all.
+            is_pending = catalog.created_within(days[-1], (days[-1] - first).days)
+            scans = _dated_scans(tables, uploads.where(is_pending), layout)
+        replay = Replay(tables, so_far, first, last, scans)
         for name in HISTORY_SCHEMAS:
             if not so_far.has(name, stamp):
                 so_far.write(name, stamp, getattr(replay, name)())
     return history.ledger()
 
 
+def _dated_scans(tables: Tables, uploads: DataFrame, layout: str) -> DataFrame:
+    """The scan of each upload, from its archived words or else its raw OCR output. No other file's words move."""
+    boxes, files = boxes_of(tables.layout_boxes, layout), KeySet.of(uploads.select("file_id"))
+    archived = materialize_table(extraction.archived_scans(files.filter(tables.ocr_words, ["file_id"]), boxes))
+    raw_only = KeySet.of(files.keys.join(archived, "file_id", "left_anti"))
+    delivered = extraction.delivered_scans(documents_of(raw_only, tables.ocr_docs), boxes).drop("status")
+    return materialize_table(extraction.date_by_upload(delivered.unionByName(archived), uploads, "nearest"))
+
+
 def _input_digests(tables: Tables, uploads: DataFrame, layout: str) -> list[Row]:
     """For each day, a digest of the input that first matters then. Words and bodies are hashed as they are read."""
     digest = F.xxhash64(F.to_json(F.struct("*")))
@@ -158,26 +172,20 @@ class History:
 
 @dataclass(frozen=True)
 class Replay:
-    """The days ``first`` to ``last``. Each public method gives their rows for the table of its name."""
+    """The days ``first`` to ``last``. Each public method gives their rows for the table of its name.
+
+    ``scans`` include those of the PDFs uploaded on these days, and are needed only for :meth:`sheets`.
+    """
 
     tables: Tables
     history: History
     first: date
     last: date
-    layout: str
+    scans: DataFrame | None
 
     def sheets(self) -> DataFrame:
-        """A scheduled menu for each PDF uploaded, from its archived words or else its raw OCR output."""
-        uploads = self.tables.menu_files.where((F.col("folder") == catalog.PDF_FOLDER) & self._created_in_span())
-        boxes = boxes_of(self.tables.layout_boxes, self.layout)
-        words = self.tables.ocr_words.join(uploads, "file_id", "left_semi")
-        raw_only = uploads.select("file_id").join(words.select("file_id").distinct(), "file_id", "left_anti")
-        documents = documents_of(KeySet.of(raw_only), self.tables.ocr_docs)
-
-        scans = extraction.delivered_scans(documents, boxes).drop("status")
-        scans = scans.unionByName(extraction.archived_scans(words, boxes))
-        dated = materialize(extraction.date_by_upload(scans, uploads, "nearest"))
-        rows = extraction.scheduled_menus(dated, self.tables.holidays, "created_at")
+        """A scheduled menu for each PDF uploaded."""
+        rows = extraction.scheduled_menus(self.scans.where(self._created_in_span()), self.tables.holidays, "created_at")
         # Only dishes of the same date are ever ranked against each other, so the slot serves as the row.
         return rows.withColumns({"run_date": F.to_date("created_at"), "row_no": F.col("slot")})
 

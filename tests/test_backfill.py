@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from mealgrid.operators import extraction
 from mealgrid.operators.schedule import FLAG_COLUMNS, OPERATIONS
 from mealgrid.plans.operations.backfill import HISTORY_SCHEMAS, Replay, history_backfill
 from mealgrid.specs import load_sql
@@ -77,11 +78,18 @@ def test_short_spans_and_a_stop_change_nothing(spark, two_menus, at_once, out, m
         assert history(spark, out, name) == history(spark, uninterrupted, name)
 
 
-def test_a_rerun_takes_in_new_uploads_and_forms_and_leaves_earlier_spans_alone(spark, data, out):
+def test_a_rerun_takes_in_new_uploads_and_forms_and_leaves_earlier_spans_alone(spark, data, out, monkeypatch):
+    extracted, archived_scans = [], extraction.archived_scans
+
+    def noted(words, boxes):
+        extracted.append([file_id for (file_id,) in rows_of(words.select("file_id").distinct())])
+        return archived_scans(words, boxes)
+
     def upload(file_id, created, heading):
         words = printed_menu(heading, {(week, day_no, 0): ("カレー", 450) for week in (0, 1) for day_no in (0, 3)})
         data.add(menu_files=[pdf_file(file_id, created)], ocr_words=word_rows(file_id, words))
 
+    monkeypatch.setattr(extraction, "archived_scans", noted)
     upload(1, "01-05", "1月9日")
     upload(2, "04-20", "4月24日")
     before = rows_of(history_backfill(spark, data.path, days_per_span=50, output_dir=out))
@@ -91,6 +99,7 @@ def test_a_rerun_takes_in_new_uploads_and_forms_and_leaves_earlier_spans_alone(s
     data.add(order_forms=[form(1, "aki", "カレー")])
     rerun = rows_of(history_backfill(spark, data.path, days_per_span=50, output_dir=out))
 
+    assert extracted == [[1, 2], [3]]
     assert set(before) < set(rerun) and rerun == rows_of(history_backfill(spark, data.path))
     assert set() < january < data_files(out)
     assert len(history(spark, out, "reminders")) == 6
