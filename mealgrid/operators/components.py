@@ -2,13 +2,14 @@
 
 The method is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
 merges into the lowest-ranked of itself and its neighbours, under a fresh pseudo-random ranking. The
-graph shrinks by a constant share per pass, even if it is one long chain, and a hub's edges are
-combined before they are shuffled.
+graph shrinks by a constant share per pass, even if it is one long chain. A hub's edges are combined
+before they are shuffled, and split over many tasks where they are joined.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealgrid.operators.skew import HotKeys, hot_keys, lookup_join
 from mealgrid.sources.storage import materialize, materialize_table
 
 # The first passes rank nodes by their ids, which collapses a star around its lowest node in one step.
@@ -22,18 +23,19 @@ def label_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = _simplified(edges)
-    while not edges.isEmpty():
+    while edge_count := edges.count():
         merged_into = materialize(_pick_targets(edges, pass_no=len(merges)))
-        merges.append(merged_into)
-        edges = _simplified(_follow(_follow(edges, "a", merged_into), "b", merged_into))
+        merges.append((merged_into, edge_count))
+        hubs_a, hubs_b = (hot_keys(edges, [end], at_most=edge_count) for end in "ab")
+        edges = _simplified(_follow(_follow(edges, "a", merged_into, hubs_a), "b", merged_into, hubs_b))
 
     labelled = rows.withColumn("component", F.col(node))
     if not merges:
         return labelled
     # Composing from the last, smallest pass backwards touches each pass's table once.
-    final = merges.pop()
-    for earlier in reversed(merges):
-        final = _follow(earlier, "_target", final)
+    final, _ = merges.pop()
+    for earlier, edge_count in reversed(merges):
+        final = _follow(earlier, "_target", final, hot_keys(earlier, ["_target"], at_most=edge_count + 1))
     return _follow(labelled, "component", final).select(*labelled.columns)
 
 
@@ -52,6 +54,7 @@ def _pick_targets(edges: DataFrame, pass_no: int) -> DataFrame:
     return ends.groupBy("_node").agg(F.min_by("lower_end", "rank").alias("_target"))
 
 
-def _follow(rows: DataFrame, column: str, merged_into: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, merged_into: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     step = merged_into.select(F.col("_node").alias(column), F.col("_target").alias("_next"))
-    return rows.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    followed = lookup_join(rows, step, [column], "left", hot)
+    return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")

@@ -10,7 +10,7 @@ from mealgrid.functions.dates import WORKING_WEEKDAYS, monday_of
 from mealgrid.operators.catalog import newest_sheets, sheet_terms
 from mealgrid.operators.ranking import first_row
 from mealgrid.operators.schedule import flagged_operations
-from mealgrid.operators.sheets import site_rows
+from mealgrid.operators.sheets import chosen_rows
 
 DISH = ("site_id", "menu_date", "name")
 RUN = ("site_id", "run_date")
@@ -31,7 +31,7 @@ def merge_versions(rows: DataFrame, prefer: str = "older", keys: Sequence[str] =
 
 def menu_in_force(files: DataFrame, sheets: DataFrame, run_date: date, prefer: str = "older") -> DataFrame:
     """The merged menu that each site works from on ``run_date``, with that date as a column."""
-    merged = merge_versions(site_rows(sheets, newest_sheets(files, run_date)), prefer)
+    merged = merge_versions(chosen_rows(sheets, newest_sheets(files, run_date)), prefer)
     return merged.withColumn("run_date", F.lit(run_date))
 
 

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from mealgrid.functions.arrays import labels_that_apply
 from mealgrid.functions.cells import flag_text, is_filled, parse_date, parse_flag, parse_price, parse_weekday
 from mealgrid.functions.dates import iso_weekday, period_of
+from mealgrid.operators.membership import KeySet
 from mealgrid.operators.schedule import FLAG_COLUMNS
-from mealgrid.operators.skew import HotKeys, add_group_aggregates, hot_keys
+from mealgrid.operators.skew import HotKeys, add_group_aggregates, hot_keys, lookup_join
 
 # A sheet's columns from left to right. Cells go by position, whatever the header row says.
 SHEET_COLUMNS = ("date", "name", "price", "weekday", *FLAG_COLUMNS)
 HEADER_ROW = 1
+# What the catalog says of a sheet.
+SHEET_ORIGIN = ("file_id", "site_id", "created_at")
 
 
 def cell(column: str) -> Column:
@@ -59,7 +62,18 @@ def dated_rows(sheets: DataFrame) -> DataFrame:
 
 def site_rows(sheets: DataFrame, files: DataFrame) -> DataFrame:
     """The dated rows of the sheets in ``files``, with each sheet's ``site_id`` and ``created_at``."""
-    return dated_rows(sheets).join(files.select("file_id", "site_id", "created_at"), "file_id")
+    return lookup_join(dated_rows(sheets), files.select(*SHEET_ORIGIN), ["file_id"], hot=long_sheets(sheets))
+
+
+def chosen_rows(sheets: DataFrame, files: DataFrame) -> DataFrame:
+    """:func:`site_rows` for a small share of the catalog, such as the sheets in force.
+
+    The rows of all other sheets are dropped where they are stored, even if the chosen are too many to broadcast.
+    """
+    chosen = KeySet.of(files.select(*SHEET_ORIGIN))
+    if chosen.is_few:
+        return dated_rows(sheets).join(F.broadcast(chosen.keys), "file_id")
+    return site_rows(chosen.filter(sheets, ["file_id"]), chosen.keys)
 
 
 def listed_dates(sheets: DataFrame) -> DataFrame:

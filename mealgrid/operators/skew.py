@@ -65,9 +65,14 @@ def fetch_if_few(rows: DataFrame) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(fetched, rows.schema) if len(fetched) <= limit else None
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> HotKeys:
-    """Count the rows per key, or add up their ``weight``. This runs a job, so ``rows`` should be cheap to compute."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None, at_most: int | None = None) -> HotKeys:
+    """Count the rows per key, or add up their ``weight``. This runs a job, so ``rows`` should be cheap to compute.
+
+    The job is spared if no key can have more than ``at_most`` rows, and so many fit a task.
+    """
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    if at_most is not None and at_most <= limit:
+        return HotKeys(keys, None)
     tasks = F.ceil((F.sum(weight) if weight else F.count("*")) / limit).cast("int")
     splits = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(tasks.alias("_tasks")).where(F.col("_tasks") > 1)
     return HotKeys(keys, None if splits.isEmpty() else materialize(splits))

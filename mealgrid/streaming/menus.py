@@ -12,6 +12,7 @@ from mealgrid.operators.layout import STANDARD, boxes_of, tiled
 from mealgrid.operators.menus import DISH, merge_versions
 from mealgrid.operators.sheets import site_rows
 from mealgrid.sources.ledger import Ledger
+from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.merged import MergedTable
 from mealgrid.sources.outputs import OutputTable, open_output, partition_values, write_with_quarantine
 from mealgrid.sources.storage import materialize
@@ -74,7 +75,8 @@ def stream_menu_merge(spark: SparkSession, data_dir: str, *, output_dir: str | N
         return rows.select(*columns, "created_at", F.trunc("menu_date", "month").alias("month"))
 
     arrivals = tables.stream("menu_sheets")
-    menu = MergedTable(folder / "table", listings(arrivals).schema, merge_versions, "month")
+    schema = listings(literal_frame(spark, [], arrivals.schema)).schema
+    menu = MergedTable(folder / "table", schema, merge_versions, "month")
     catch_up(arrivals, lambda batch, batch_id: menu.merge(listings(batch), batch_id), folder)
     return menu.read().select(*columns)
 

@@ -83,3 +83,15 @@ def scan_metric(frame: DataFrame, metric: str, column: str) -> int:
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
     scans = (leaves.apply(index) for index in range(leaves.size()))
     return sum(scan.metrics().apply(metric).value() for scan in scans if column in scan.schema().fieldNames())
+
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a plan, which must not be adaptive, and count the rows that all its shuffles wrote."""
+
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(children.apply(index)) for index in range(children.size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())

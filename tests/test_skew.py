@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mealgrid.operators import skew
+from mealgrid.operators import components, menus, sheets, skew
 from mealgrid.operators.ranking import last_before, running_total, top_rows
 from mealgrid.plans.operations.publish import current_menu
 from mealgrid.plans.orders.totals import kitchen_totals
 from mealgrid.plans.scans.pages import region_join
 from mealgrid.plans.scans.steps import cells_to_rows, open_days, word_text
 from tests.builders import delivery, ocr_body
-from tests.checks import plan_of, rows_of
+from tests.checks import plan_of, rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -90,6 +90,42 @@ def test_group_aggregates_of_hot_and_null_groups_are_exact(facts):
     assert rows_of(sized) == rows_of(facts.withColumn("size", F.count("*").over(Window.partitionBy("key"))))
 
 
+def test_a_hub_is_spread_in_every_join_of_the_components(session, facts, monkeypatch):
+    loads, simplified = [], components._simplified
+    monkeypatch.setattr(components, "_simplified", lambda edges: loads.append(heaviest(edges)) or simplified(edges))
+
+    def heaviest(edges):
+        return largest_task(edges.where("a + b >= 0"))
+
+    star = facts.where("id > 500").select(F.lit(0).cast("bigint").alias("a"), F.col("id").alias("b"))
+    labelled = components.label_components(facts, "key", star)
+    assert rows_of(labelled, "id", "component") == rows_of(facts, "id", "key")
+    assert max(loads) < 6_000 and largest_task(labelled.where("component >= 0")) < 4_500
+
+
+@pytest.fixture
+def archive(session, facts):
+    """The rows of 501 sheets, of which the first holds a third, and their catalog."""
+    place = F.col("key").alias("file_id"), (F.col("id") + 2).cast("int").alias("row_no")
+    rows = facts.dropna().select(*place, F.array(F.lit("2023-05-01"), F.col("id").cast("string")).alias("cells"))
+    created_at = F.lit("2023-04-25").cast("timestamp_ntz").alias("created_at")
+    return rows, session.range(501).select(F.col("id").alias("file_id"), (-F.col("id")).alias("site_id"), created_at)
+
+
+def test_a_long_sheet_meets_the_catalog_in_many_tasks(archive):
+    placed = sheets.site_rows(*archive)
+    assert placed.where("site_id = -file_id").count() == 22_000 and largest_task(placed) < 4_500
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_only_the_rows_of_chosen_sheets_are_shuffled(session, archive, broadcast_rows):
+    session.conf.set(skew.BROADCAST_ROWS_SETTING, str(broadcast_rows))
+    rows, files = archive[0], archive[1].where("file_id % 50 = 1")
+    expected = rows_of(sheets.site_rows(rows, files))
+    assert expected and rows_of(sheets.chosen_rows(rows, files)) == expected
+    assert shuffled_rows(sheets.chosen_rows(rows, files)) == (0 if broadcast_rows else len(expected) + files.count())
+
+
 def test_rows_with_a_hot_key_are_not_colocated(facts):
     assert skew.colocate(facts, ["key"]) is facts
     assert "hashpartitioning(id" in plan_of(skew.colocate(facts, ["id"]))
@@ -137,8 +173,11 @@ def test_a_body_is_parsed_once(spark, sample_dir):
     assert plan_of(word_text(spark, sample_dir)).count("from_json(") == 1
 
 
-def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
-    assert "GreaterThanOrEqual(created_at,2023-03-13" in plan_of(current_menu(spark, sample_dir), "formatted")
+def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(menus, "chosen_rows", lambda *tables: chosen.append(tables[1]) or sheets.chosen_rows(*tables))
+    current_menu(spark, sample_dir)
+    assert "GreaterThanOrEqual(created_at,2023-03-13" in plan_of(*chosen, "formatted")
     plan = plan_of(kitchen_totals(spark, sample_dir), "formatted")
     assert "(opt_in,あり)" in plan
     assert "user_name" not in plan
