@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mealgrid.functions.dates import WORKING_WEEKDAYS, monday_of
 from mealgrid.operators.catalog import newest_sheets, sheet_terms
+from mealgrid.operators.membership import KeySet
 from mealgrid.operators.ranking import first_row
 from mealgrid.operators.schedule import flagged_operations
 from mealgrid.operators.sheets import chosen_rows
@@ -46,6 +47,11 @@ def due_on_any_day(files: DataFrame, rows: DataFrame) -> DataFrame:
     return flagged_operations(merge_versions(rows.join(sheet_terms(files), "file_id").where(in_term)))
 
 
+def at_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """The rows of ``sites``, which lists each once. A join would send all rows of the largest site to one task."""
+    return KeySet.of(sites.select("site_id")).filter(rows, ["site_id"])
+
+
 def coming_week(menu: DataFrame) -> DataFrame:
     """The open days of the first listed week that begins after each site's ``run_date``.
 

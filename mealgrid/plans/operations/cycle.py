@@ -1,7 +1,8 @@
 """The operations as a closed loop, in which each day works from what the days before it stored."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,14 @@ from mealgrid.operators.layout import STANDARD
 from mealgrid.operators.membership import KeySet
 from mealgrid.operators.orders import SITE_WEEK
 from mealgrid.operators.schedule import flagged_operations
-from mealgrid.operators.sheets import site_rows
+from mealgrid.operators.sheets import chosen_rows
 from mealgrid.operators.skew import lookup_join
 from mealgrid.operators.tabs import OFFER, TAB, offers
 from mealgrid.plans.operations.create import create_from, read_created_sheets
 from mealgrid.plans.operations.outbox import queue_messages
 from mealgrid.sources.ocr_files import land_documents, read_delivery_folder
 from mealgrid.sources.outputs import CSV, PARQUET, OutputTable, open_output
-from mealgrid.sources.storage import Location, materialize
+from mealgrid.sources.storage import Location, materialize, materialize_table
 from mealgrid.sources.tables import Tables, stored_in
 
 # The tables that pass from one day to the next. Each has a folder per run date.
@@ -61,17 +62,18 @@ def daily_cycle(
     ``sheets_before`` are used, and none of its tabs. ``from_new_menu`` says that a tab shows a created menu.
 
     Everything goes to ``cycle``. Finished days are skipped, so a later call goes on from the last one.
-    OCR output is read from ``delivery_dir``, or else landed as JSON files from ``ocr_docs``.
+    A call reads each created sheet once, so it sees the edits made before it began. OCR output is read from
+    ``delivery_dir``, or else landed as JSON files from ``ocr_docs``.
     """
     tables, output = Tables(spark, data_dir), open_output(spark, output_dir) / "cycle"
-    finished = (output / "finished").children()
+    finished, created = (output / "finished").children(), CreatedSheets(output)
     for offset in range((last_date - first_date).days + 1):
         run_date = first_date + timedelta(days=offset)
         if str(run_date) in finished:
             continue
         if finished and str(run_date) < finished[-1]:
             raise ValueError(f"{run_date} cannot be run after {finished[-1]}, which would have depended on it")
-        Day(tables, output, run_date, sheets_before, layout, report_body, delivery_dir).run()
+        Day(tables, output, created, run_date, sheets_before, layout, report_body, delivery_dir).run()
         (output / "finished" / str(run_date)).touch()
 
     lines = _stored(output, "order_lists").where(F.col("run_date").between(first_date, last_date))
@@ -79,12 +81,28 @@ def daily_cycle(
     return lines.groupBy(*keys, *details).agg(F.count("*").alias("portions")).select(*keys, "portions", *details)
 
 
+@dataclass(frozen=True)
+class CreatedSheets:
+    """The rows of the created sheets. A sheet is in force for weeks, but its CSV is parsed only on the first day."""
+
+    output: Location
+    parsed: dict[frozenset[date], DataFrame] = field(default_factory=dict)
+
+    def made_on(self, days: set[date]) -> DataFrame:
+        """The rows of the sheets of one or more days whose menus have been created."""
+        if unread := frozenset(days.difference(*self.parsed)):
+            self.parsed[unread] = materialize_table(read_created_sheets(self.output, sorted(unread)))
+        tables = (rows for covered, rows in self.parsed.items() if covered & days)
+        return reduce(DataFrame.union, tables).where(F.col("run_date").isin(sorted(days)))
+
+
 @dataclass(frozen=True)
 class Day:
     """One run date. It reads nothing that an unfinished attempt at it has left, so it can simply be run again."""
 
     tables: Tables
     output: Location
+    created: CreatedSheets
     run_date: date
     sheets_before: datetime
     layout: str
@@ -109,7 +127,7 @@ class Day:
 
     def create(self, sites: DataFrame) -> None:
         """Make a sheet of each site's newest PDF, and enter it in the catalog as the day's last."""
-        files = self.tables.menu_files.join(sites, "site_id", "left_semi")
+        files = menus.at_sites(self.tables.menu_files, sites)
         if self.delivery_dir:
             deliveries = read_delivery_folder(self.tables.spark, self.delivery_dir)
         else:
@@ -126,7 +144,7 @@ class Day:
     def list_orders(self, sites: DataFrame) -> None:
         """List this week's order lines, dated and priced by the tabs published before today."""
         this_week = F.col("week_start") == monday_of(F.lit(self.run_date))
-        forms = self.tables.order_forms.where(this_week).join(sites, "site_id", "left_semi")
+        forms = menus.at_sites(self.tables.order_forms.where(this_week), sites)
         tabs = materialize(self._tabs(self.run_date - timedelta(days=1)).where(this_week))
         days = tabs.groupBy(*TAB).agg(
             F.min("menu_date").alias("menu_date"), F.bool_or("from_new_menu").alias("from_new_menu")
@@ -137,7 +155,7 @@ class Day:
 
     def publish(self, menu: DataFrame, sites: DataFrame) -> None:
         """Publish the coming week. The sites are noted too, because an empty publication also replaces the last."""
-        self._store("published_tabs", menus.tab_rows(menus.coming_week(menu.join(sites, "site_id", "left_semi"))))
+        self._store("published_tabs", menus.tab_rows(menus.coming_week(menus.at_sites(menu, sites))))
         self._store("publications", sites)
 
     def report(self, sites: DataFrame) -> None:
@@ -156,11 +174,11 @@ class Day:
         entered = _stored(self.output, "catalog").where(F.col("run_date") <= created_through)
         in_force = catalog.newest_sheets(given.unionByName(entered, allowMissingColumns=True), self.run_date)
 
-        old = site_rows(self.tables.menu_sheets, in_force.where(F.col("run_date").isNull()))
+        old = chosen_rows(self.tables.menu_sheets, in_force.where(F.col("run_date").isNull()))
         rows = old.withColumn("from_new_menu", F.lit(False))
         recent = (created_through - timedelta(days=age) for age in range(catalog.SHEET_LOOKBACK_DAYS + 1))
-        if created_on := [day for day in recent if (self.output / "catalog" / f"run_date={day}").exists()]:
-            new = read_created_sheets(self.output, created_on).withColumn("from_new_menu", F.lit(True))
+        if created_on := {day for day in recent if (self.output / "catalog" / f"run_date={day}").exists()}:
+            new = self.created.made_on(created_on).withColumn("from_new_menu", F.lit(True))
             new = new.join(in_force.select(*menus.RUN, "created_at"), list(menus.RUN))
             # Only dishes of the same date are ever ranked against each other, so the slot serves as the row.
             rows = rows.union(new.withColumn("row_no", F.col("slot")).select(*rows.columns))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from mealgrid import defaults
 from mealgrid.functions.dates import monday_of
-from mealgrid.operators.menus import coming_week, due_on_any_day, menu_in_force
+from mealgrid.operators.menus import at_sites, coming_week, due_on_any_day, menu_in_force
 from mealgrid.operators.messages import reminders, report_messages
 from mealgrid.operators.orders import SITE_WEEK
 from mealgrid.operators.schedule import OPERATIONS, flagged_operations
@@ -74,7 +74,7 @@ class Run:
 
     def at_due_sites(self, rows: DataFrame) -> DataFrame:
         """The rows of the sites where the operation is due."""
-        return rows.join(self.due, "site_id", "left_semi")
+        return at_sites(rows, self.due)
 
 
 def _create(run: Run) -> None:

@@ -126,6 +126,14 @@ def test_only_the_rows_of_chosen_sheets_are_shuffled(session, archive, broadcast
     assert shuffled_rows(sheets.chosen_rows(rows, files)) == (0 if broadcast_rows else len(expected) + files.count())
 
 
+def test_the_rows_of_due_sites_are_picked_without_a_shuffle(session, facts):
+    session.conf.set(skew.BROADCAST_ROWS_SETTING, "0")
+    forms, due = facts.withColumnRenamed("key", "site_id"), session.range(0, 600, 2).toDF("site_id")
+    picked = menus.at_sites(forms, due)
+    assert shuffled_rows(picked) == 0
+    assert rows_of(picked) == rows_of(forms.where("site_id % 2 = 0"))
+
+
 def test_rows_with_a_hot_key_are_not_colocated(facts):
     assert skew.colocate(facts, ["key"]) is facts
     assert "hashpartitioning(id" in plan_of(skew.colocate(facts, ["id"]))
