@@ -6,6 +6,7 @@ that come out are the same on either path.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from mealgrid.sources.storage import materialize
 ROWS_PER_TASK_SETTING = "spark.mealgrid.rowsPerTask"
 ROWS_PER_TASK = 2_000_000
 
+# So many wide rows fit a task's sorts and hash tables without spilling.
+HELD_ROWS_SETTING = "spark.mealgrid.heldRows"
+HELD_ROWS = 200_000
+
 # The most that is ever broadcast on this library's request.
 BROADCAST_ROWS_SETTING = "spark.mealgrid.broadcastRows"
 BROADCAST_ROWS = 200_000
@@ -99,6 +104,17 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str], row_count: int, per_task: int | None = None) -> DataFrame:
+    """Shuffle by ``keys`` into a task for every ``per_task`` of ``row_count`` rows, and at least one for each core.
+
+    So more input gives more tasks and not larger ones, whatever the session's number of partitions. By default a
+    task gets as many rows as it can hold in memory.
+    """
+    spark = rows.sparkSession
+    per_task = per_task or int(spark.conf.get(HELD_ROWS_SETTING, str(HELD_ROWS)))
+    return rows.repartition(max(ceil(row_count / per_task), spark.sparkContext.defaultParallelism), *keys)
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mealgrid.operators import extraction
 from mealgrid.operators.layout import TWO_PAGE, boxes_of
 from mealgrid.operators.parts import assemble
-from mealgrid.sources.ocr_files import read_delivery_folder
+from mealgrid.sources.ocr_files import read_part_files
 from mealgrid.sources.outputs import OutputTable, open_output
 from mealgrid.sources.tables import Tables
 
@@ -28,7 +28,7 @@ def assemble_menus(
     others show, and is listed in ``incomplete_documents``.
     """
     tables, output = Tables(spark, data_dir), open_output(spark, output_dir)
-    assembly = assemble(read_delivery_folder(spark, delivery_dir))
+    assembly = assemble(read_part_files(spark, delivery_dir))
     is_incomplete = F.col("unreadable_parts") + F.col("missing_parts") > 0
     OutputTable(output / "incomplete_documents").replace(assembly.documents().where(is_incomplete))
 

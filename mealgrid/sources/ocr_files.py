@@ -9,6 +9,12 @@ from mealgrid.sources.tables import stored_in
 
 # How an OCR service names the file that holds pages 3 and 4: output-3-to-4.json.
 FIRST_PAGE_IN_NAME = r"(\d+)-to-\d+[^/]*\z"
+# How a file that labels itself begins: {"file_id": 7, "part": 2, "responses": ...
+LABEL_IN_BODY = r'\A\s*\{\s*"file_id"\s*:\s*(-?\d+)\s*,\s*"part"\s*:\s*(\d+)\s*[,}]'
+LABEL_BYTES = 256
+
+# Spark reckons 4 MB for opening a file, so a split holds only 32 files however small they are.
+SPLITS_PER_TASK = 8
 
 
 def land_documents(documents: DataFrame, folder: Location) -> DataFrame:
@@ -27,7 +33,26 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     further folder ``part=<n>`` or a name like ``output-3-to-4.json``; any other file is part 1. The site's folder may
     be left out. Folder markers and other files are skipped, and a file is opened only if its body is asked for.
     """
+    return _labelled_by_path(spark, folder).where(F.isnotnull("file_id"))
+
+
+def read_part_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_delivery_folder`, but opens every file, and also takes those that label themselves.
+
+    Such a file lies outside any ``file_id=<n>`` folder, and has ``file_id`` and ``part`` as its first two fields.
+    Many can share a folder, which spares making and listing one for every document and part.
+    """
+    files, head = _labelled_by_path(spark, folder), F.substring(F.col("body").cast("binary"), 1, LABEL_BYTES)
+
+    def label(name: str, group: int) -> Column:
+        own = F.regexp_extract(head.cast("string"), LABEL_IN_BODY, group).try_cast(files.schema[name].dataType)
+        return F.when(F.isnull("file_id"), own).otherwise(F.col(name))
+
+    parts = files.withColumns({"file_id": label("file_id", 1), "part": label("part", 2)}).where(F.isnotnull("file_id"))
+    return parts.coalesce(max(files.rdd.getNumPartitions() // SPLITS_PER_TASK, spark.sparkContext.defaultParallelism))
+
 
+def _labelled_by_path(spark: SparkSession, folder: str) -> DataFrame:
     def number(pattern: str, kind: str) -> Column:
         return F.regexp_extract("_metadata.file_path", pattern, 1).try_cast(kind)
 
@@ -39,4 +64,4 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("content").cast("string").alias("body"),
         stored_in(),
         stored_in().alias("delivery_id"),
-    ).where(F.isnotnull("file_id"))
+    )

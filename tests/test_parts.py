@@ -102,3 +102,19 @@ def test_the_other_jobs_take_further_files_for_parts_and_not_for_repeats(setting
         (2, 2, 1, "broken", None, None, None, None),
         (3, 3, 1, "ok", 1, 0, 1, 2),
     ]
+
+
+def test_parts_that_label_themselves_may_share_a_folder(spark, data, tmp_path):
+    def labelled(file_id, part, response):
+        return json.dumps({"file_id": file_id, "part": part, "responses": [response]}, indent=1)
+
+    files = {
+        "a.json": labelled(1, 2, SECOND),
+        "b.json": labelled(1, 1, FIRST),
+        "again.json": labelled(1, 2, SECOND),
+        "cut.json": labelled(1, 3, SECOND)[:80],
+        "unlabelled.json": [FIRST],
+        "file_id=2/a.json": labelled(9, 9, FIRST),
+    }
+    menus = assemble_menus(spark, deliver(tmp_path / "parts", files), data.path).where("name != ''")
+    assert rows_of(menus, "file_id", "parts", "name") == [(1, 3, "カレー"), (1, 3, "丼"), (2, 1, "カレー")]
