@@ -10,12 +10,12 @@ from mealgrid.functions.cells import parse_date, parse_price
 from mealgrid.operators.messages import report_messages
 from mealgrid.operators.orders import CHOICE_COLUMNS, SITE_WEEK, busy_weeks, order_lines, report_from_tabs
 from mealgrid.operators.sheets import is_data_row
-from mealgrid.operators.skew import lookup_join
+from mealgrid.operators.skew import fits_broadcast, lookup_join
 from mealgrid.operators.tabs import TAB, tab_dates
 from mealgrid.plans.operations.outbox import queue_messages
 from mealgrid.sources.outputs import CSV, OutputTable, open_output
 from mealgrid.sources.sheet_files import read_workbook_exports
-from mealgrid.sources.storage import Location, materialize
+from mealgrid.sources.storage import Location, materialize, materialize_table
 from mealgrid.sources.tables import Tables
 
 # The grid that holds the forms. The day tabs are named like the form's columns for their days.
@@ -79,7 +79,7 @@ def import_workbooks(grids: DataFrame, output: Location) -> Workbooks:
     grid's own header row, in any order. A cell past its row's end, or under no such header, is null; an empty
     one stays empty. An unreadable date or price is null.
     """
-    grids = materialize(grids)
+    grids = materialize_table(grids, "zstd")
     workbooks = materialize(grids.select(*SITE_WEEK).distinct())
     forms = _named_cells(grids, [FORM_GRID], FORM_HEADERS)
     typed = {"menu_date": parse_date(F.col("menu_date")), "price": parse_price(F.col("price"))}
@@ -96,10 +96,20 @@ def _named_cells(grids: DataFrame, names: Sequence[str], columns: dict[str, str]
     places = F.array(*((F.array_position("cells", header) - 1).cast("int") for header in columns))
     headers = rows.where(~is_data_row()).groupBy(*GRID).agg(F.max(places).alias("places"))
 
+    # Only grids whose header is not the expected one need a lookup. While those are few, no row has to move.
+    expected, nowhere = F.lit(list(range(len(columns)))), F.lit([-1] * len(columns))
+    headed = rows.select(*GRID).distinct().join(headers, GRID, "left")
+    unusual = materialize(headed.withColumn("places", F.coalesce("places", nowhere)).where(F.col("places") != expected))
+    rows = rows.where(is_data_row())
+    if fits_broadcast(unusual):
+        placed = rows.join(F.broadcast(unusual), GRID, "left")
+    else:
+        placed = lookup_join(rows, unusual, GRID, "left")
+
     def cell(index: int) -> Column:
-        return F.get("cells", F.col("places")[index])
+        return F.get("cells", F.coalesce(F.col("places")[index], F.lit(index)))
 
-    return lookup_join(rows.where(is_data_row()), headers, GRID, "left").select(
+    return placed.select(
         *GRID,
         "row_no",
         F.size("cells").alias("cell_count"),

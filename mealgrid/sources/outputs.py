@@ -117,7 +117,12 @@ class OutputTable:
         return self.read(rows.schema).where(F.col(column).cast("string").isin(written))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> DataFrame:
-        """Replace the rows of the ``groups``, whose columns include that of the partitions, and keep all others."""
+        """Replace the rows of the ``groups``, whose columns include that of the partitions, and keep all others.
+
+        All ``rows`` must be of those groups. A new table then holds nothing else, and is read back without a join.
+        """
+        if not self.location.exists():
+            return self.replace_partitions(rows).dropna(subset=groups.columns)
         stored = self._stored_beside(groups, self.partition_by, rows.schema)
         others = stored.join(groups, groups.columns, "left_anti")
         written = self.replace_partitions(rows.unionByName(others), covering=groups)

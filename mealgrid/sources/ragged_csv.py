@@ -6,12 +6,18 @@ Steps compose, so one prefix scan over the lines of each block of a file, and on
 true state and row. Only the lines of rows that span several are then brought together.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mealgrid.functions.arrays import collect_in_order
 from mealgrid.operators.skew import broadcast_if_small
-from mealgrid.sources.storage import materialize
+from mealgrid.sources.storage import materialize, materialize_table
 
 # People edit these files. On a mounted disk, Hadoop would otherwise hold them to the checksums that it wrote.
 HAND_EDITED = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -26,6 +32,10 @@ FILE = ["file", "saved_at"]
 BLOCK = ["file", "block"]
 # A step's two columns, by the state before it. Each says whether the state after it is inside a quoted cell.
 STEP = {False: "from_outside", True: "from_inside"}
+STATE = "struct<begins_inside: boolean, ends_inside: boolean, lines_left_open: bigint>"
+SCANNED_SCHEMA = (
+    f"file string, saved_at timestamp, block bigint, line string, line_no int, if_outside {STATE}, if_inside {STATE}"
+)
 
 
 def read_ragged_csv(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
@@ -35,13 +45,13 @@ def read_ragged_csv(spark: SparkSession, folder: str, names: str = "*") -> DataF
     of the three line endings ends a row, and a blank line is a row without cells. There is one difference. A quote
     that is never closed is taken as text, so the lines after it stay rows and are not swallowed by one cell.
     """
-    lines = materialize(_scanned_within_blocks(_lines(spark, folder, names)))
+    lines = materialize_table(_scanned_within_blocks(_lines(spark, folder, names)), "zstd")
     placed = lines.join(broadcast_if_small(materialize(_block_contexts(lines))), BLOCK, "left")
     placed = placed.fillna({"lines_before": 0, "rows_before": 0})
 
     state = F.when(F.col("is_entered_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     past_stray = F.coalesce(F.col("lines_before") + F.col("line_no") - F.col("stray_line"), F.lit(-1))
-    row_no = F.col("rows_before") + state["rows_ended"] + F.greatest(past_stray, F.lit(0)) + 1
+    row_no = F.col("rows_before") + F.col("line_no") - state["lines_left_open"] + F.greatest(past_stray, F.lit(0))
     is_fragment = state["begins_inside"] & (past_stray <= 0) | state["ends_inside"] & (past_stray < 0)
     placed = placed.withColumns({"row_no": row_no.cast("int"), "is_fragment": is_fragment})
 
@@ -56,13 +66,11 @@ def _lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
     """Each ``line`` with its ending and its step. A ``block`` is what one task reads of a file."""
     reader = spark.read.options(**HAND_EDITED, pathGlobFilter=names, recursiveFileLookup=True)
     fed, line = F.concat("value", F.lit("\n")), F.col("line")
-    lines = reader.text(str(folder), lineSep="\n").withColumn("place", F.monotonically_increasing_id())
-    lines = lines.select(
+    lines = reader.text(str(folder), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("_metadata.file_block_start").alias("block"),
-        "place",
-        F.posexplode(F.split(fed, r"(?<=\r)(?!\n)")).alias("piece", "line"),
+        F.explode(F.split(fed, r"(?<=\r)(?!\n)")).alias("line"),
     )
     return lines.withColumns(
         {name: F.concat(F.lit('"' * is_inside), line).rlike(ENDS_IN_QUOTES) for is_inside, name in STEP.items()}
@@ -70,20 +78,38 @@ def _lines(spark: SparkSession, folder: str, names: str) -> DataFrame:
 
 
 def _scanned_within_blocks(lines: DataFrame) -> DataFrame:
-    """Each line's state and the rows ended before it in its block, for both states that the block may begin in."""
-    in_block = Window.partitionBy(*BLOCK).orderBy("place", "piece")
-
-    def state(is_inside: bool) -> Column:
-        ends_inside = F.col(STEP[is_inside])
-        return F.struct(
-            F.lag(ends_inside, default=is_inside).over(in_block).alias("begins_inside"),
-            ends_inside.alias("ends_inside"),
-            F.count_if(~ends_inside).over(in_block.rowsBetween(Window.unboundedPreceding, -1)).alias("rows_ended"),
-        )
-
-    states = state(False).alias("if_outside"), state(True).alias("if_inside")
-    line_no = F.row_number().over(in_block).alias("line_no")
-    return _composed(lines, in_block).select(*FILE, "block", line_no, "line", *states)
+    """Each line's state and how many before it in its block end no row, for both states that the block may begin in.
+
+    The task that reads a block has its lines in order, so it scans them as they pass, by the rule of
+    :func:`_composed`. A window would first shuffle and sort all the text.
+    """
+
+    def states(outside: np.ndarray, inside: np.ndarray, first: bool, left_open: int) -> tuple[pa.Array, tuple]:
+        is_swapped = np.logical_xor.accumulate(outside & ~inside)
+        last_set = np.maximum.accumulate(np.where(outside == inside, np.arange(len(outside)), -1))
+        ends = np.where(last_set < 0, first, (outside != is_swapped)[last_set]) != is_swapped
+        so_far = left_open + np.cumsum(ends, dtype=np.int64)
+        fields = {"begins_inside": np.append(first, ends[:-1]), "ends_inside": ends, "lines_left_open": so_far - ends}
+        return pa.record_batch(fields).to_struct_array(), (ends[-1], so_far[-1])
+
+    def pieces_of_blocks(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        ends = {end for column in BLOCK for end in pc.run_end_encode(batch[column]).run_ends.to_pylist()}
+        return [batch[start:end] for start, end in pairwise([0, *sorted(ends)])]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = None
+        for piece in (piece for batch in batches for piece in pieces_of_blocks(batch)):
+            if block != (block := [piece[column][0].as_py() for column in BLOCK]):
+                seen, carried = 0, {"if_outside": (False, 0), "if_inside": (True, 0)}
+            steps = [piece[name].to_numpy(zero_copy_only=False) for name in STEP.values()]
+            line_no = np.arange(seen + 1, (seen := seen + len(piece)) + 1, dtype=np.int32)
+            piece = piece.drop_columns(list(STEP.values())).append_column("line_no", pa.array(line_no))
+            for name, before in carried.items():
+                found, carried[name] = states(*steps, *before)
+                piece = piece.append_column(name, found)
+            yield piece
+
+    return lines.mapInArrow(scan, SCANNED_SCHEMA)
 
 
 def _block_contexts(lines: DataFrame) -> DataFrame:

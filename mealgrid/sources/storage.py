@@ -32,8 +32,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as a Parquet table, for use in loops.
+def materialize_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as a compressed Parquet table, for bulky rows and for use in loops.
 
     A checkpoint keeps its plan's size estimate, which every join multiplies; after a dozen passes just
     computing it stalls the optimizer. A table is as large as its files. It gets a new folder, which goes
@@ -41,7 +41,7 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Location(spark, shared_dir(spark)) / "mealgrid-scratch" / uuid.uuid4().hex
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, compression=compression)
     files, path = folder._resolve()
     files.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder.path)

@@ -9,8 +9,9 @@ from pathlib import Path
 import pytest
 
 from mealgrid.plans.sheets.load import sheet_scan
+from mealgrid.sources import ragged_csv
 from mealgrid.sources.ragged_csv import read_ragged_csv
-from tests.checks import rows_of
+from tests.checks import plan_of, rows_of
 
 PIECES = ['"', '"', '""', ",", ",", ',"', '",', "\n", "\n", "\r\n", "\r", "a", "丼", " ", "\\", '5" pizza']
 
@@ -48,6 +49,14 @@ def test_rows_equal_those_of_the_csv_module(spark, tmp_path, files, pieces, bloc
     assert read(spark, tmp_path, texts, block_bytes) == list(map(python_rows, texts))
 
 
+def test_lines_are_scanned_without_a_shuffle_and_across_batches(spark, tmp_path):
+    session, text = spark.newSession(), random_text(5, 600)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    (tmp_path / "1.csv").write_text(text, encoding="utf-8", newline="")
+    assert [cells for _, cells in rows_of(read_ragged_csv(session, tmp_path), "row_no", "cells")] == python_rows(text)
+    assert "Exchange" not in plan_of(ragged_csv._scanned_within_blocks(ragged_csv._lines(session, tmp_path, "*")))
+
+
 def test_a_cell_may_span_many_blocks_and_hold_many_quotes(spark, tmp_path):
     cells = ["note", 'line "x",\r\n' * 300, '"' * 50_000, "end"]
     with io.StringIO() as text:
