@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealgrid.functions.cells import is_filled
+from mealgrid.functions.dates import WORKING_WEEKDAYS
 
 TAB = ["site_id", "week_start", "weekday"]
 OFFER = [*TAB, "dish"]
@@ -24,6 +25,12 @@ def tab_dates(tabs: DataFrame) -> DataFrame:
     return tabs.groupBy(*TAB).agg(F.min_by("menu_date", "row_no").alias("menu_date"))
 
 
+def week_dates(tabs: DataFrame) -> DataFrame:
+    """The :func:`tab_dates` of each site's week as one array, ``menu_dates``, from Monday to Friday."""
+    dates = (F.max(F.when(F.col("weekday") == weekday, F.col("menu_date"))) for weekday in WORKING_WEEKDAYS)
+    return tab_dates(tabs).groupBy("site_id", "week_start").agg(F.array(*dates).alias("menu_dates"))
+
+
 def offers(tabs: DataFrame) -> DataFrame:
     """Each ``dish`` of a tab once, at the lowest ``price`` that the tab shows for it."""
     return named_rows(tabs).groupBy(*TAB, F.col("name").alias("dish")).agg(F.min("price").alias("price"))

@@ -10,10 +10,10 @@ from mealgrid.functions.cells import parse_date, parse_price
 from mealgrid.operators.messages import report_messages
 from mealgrid.operators.orders import CHOICE_COLUMNS, SITE_WEEK, busy_weeks, order_lines, report_from_tabs
 from mealgrid.operators.sheets import is_data_row
-from mealgrid.operators.skew import fits_broadcast, lookup_join
-from mealgrid.operators.tabs import TAB, tab_dates
+from mealgrid.operators.skew import fits_broadcast, lookup_join, split_by_size
+from mealgrid.operators.tabs import week_dates
 from mealgrid.plans.operations.outbox import queue_messages
-from mealgrid.sources.outputs import CSV, OutputTable, open_output
+from mealgrid.sources.outputs import PACKED_CSV, OutputTable, open_output
 from mealgrid.sources.sheet_files import read_workbook_exports
 from mealgrid.sources.storage import Location, materialize, materialize_table
 from mealgrid.sources.tables import Tables
@@ -49,8 +49,8 @@ def process_workbooks(
     """Go from a folder of workbook exports to each one's dated order list, priced report and chat message.
 
     Of the tables, only ``sites`` is read. Beside what ``load_workbooks`` writes, there are ``workbook_order_lists``
-    as CSV and ``workbook_reports``, in both of which a rerun replaces just the workbooks that it covers, and the
-    messages of ``report_outbox``, of which it queues none twice.
+    as gzipped CSV and ``workbook_reports``, in both of which a rerun replaces just the workbooks that it covers, and
+    the messages of ``report_outbox``, of which it queues none twice.
 
     Returns every stored order line with its report's ``portions`` and ``price``. A day whose grid has no date in its
     top row leaves its lines on the list, undated, and out of the report.
@@ -60,15 +60,24 @@ def process_workbooks(
     forms, hot = workbooks.forms.fillna({"user_name": ""}), busy_weeks(workbooks.forms)
     tabs = workbooks.tabs.withColumn("weekday", F.array_position(F.lit(CHOICE_COLUMNS), F.col("grid")).cast("int"))
 
-    lines = lookup_join(order_lines(forms), tab_dates(tabs), TAB, "left", hot)
-    lines = lines.select(*SITE_WEEK, "row_no", "weekday", "user_name", "dish", "menu_date")
-    lines = OutputTable(output / "workbook_order_lists", CSV, "week_start").replace_groups(lines, workbooks.covered)
+    form_count = forms.count()
+
+    def sized(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows if hot else split_by_size(rows, keys, form_count)
+
+    # A form is dated before it becomes up to five lines, and these are written where they arise.
+    dated = lookup_join(sized(forms, SITE_WEEK), week_dates(tabs), SITE_WEEK, "left", hot)
+    menu_date = F.get("menu_dates", F.col("weekday") - 1).alias("menu_date")
+    lines = order_lines(dated).select(*SITE_WEEK, "row_no", "weekday", "user_name", "dish", menu_date)
+    lists = OutputTable(output / "workbook_order_lists", PACKED_CSV, "week_start", regroup=False)
+    lines = lists.replace_groups(lines, workbooks.covered)
     reports = OutputTable(output / "workbook_reports", partition_by="week_start", sort_by=COUNT_IN_WEEK)
     counts = reports.replace_groups(report_from_tabs(forms, tabs), workbooks.covered)
     messages = report_messages(counts, Tables(spark, data_dir).sites, SITE_WEEK, body)
     queue_messages(messages, output / "reports", "week_start")
 
-    reported = lookup_join(lines, counts, ["week_start", *COUNT_IN_WEEK], "left", hot)
+    keys = ["week_start", *COUNT_IN_WEEK]
+    reported = lookup_join(sized(lines, keys), counts, keys, "left", hot)
     return reported.select(*lines.columns, "portions", "price")
 
 

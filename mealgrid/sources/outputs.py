@@ -40,6 +40,8 @@ CSV = FileFormat(
     # its null marker is some other text, so it gets one that no cell holds.
     read_options={"multiLine": "true", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"},
 )
+# CSV with line breaks in its cells is read by one task per file anyway, so packing it costs no parallelism.
+PACKED_CSV = FileFormat("csv", {**CSV.options, "compression": "gzip"}, CSV.read_options)
 
 
 def open_output(spark: SparkSession, output_dir: str | None = None) -> Location:
