@@ -1,14 +1,23 @@
 """Chaining a page's words into printed lines by their positions alone.
 
-The page is cut into cells so small that all words in one are linked. Only cells are then chained: side by
+A page of ordinary size goes to one task, which chains its words in a sweep down the page. So words move once.
+
+A crowded page is cut into cells so small that all words in one are linked. Only cells are then chained: side by
 side into runs, and runs that touch into lines. No array holds words of two lines, and no task holds more
 than the few lines that fit across a page, however crowded that page is.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealgrid.operators.components import label_components
+from mealgrid.operators.membership import KeySet
+from mealgrid.operators.skew import ROWS_PER_TASK, ROWS_PER_TASK_SETTING, split_by_size
 from mealgrid.sources.storage import materialize
 
 # Two words are linked if their anchors are closer than both of these, in fractions of the page.
@@ -24,9 +33,91 @@ PAGE = ["file_id", "page"]
 # One band over one page's width. Anchors beside the page lie in other panels.
 STRIP = [*PAGE, "band", "panel"]
 
+# The sweep compares all words at about the same height, so a page of more words than this is cut into cells.
+SWEPT_PAGE_WORDS = 2_000
+WORD = [*PAGE, "word_seq", "left_bottom_x", "left_bottom_y", "text"]
+
 
 def text_lines(words: DataFrame) -> DataFrame:
     """One row per line, with its words from left to right."""
+    words = words.select(*WORD, F.xxhash64(*PAGE).alias("page_key"))
+    most = min(SWEPT_PAGE_WORDS, int(words.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK))))
+    is_odd = F.greatest(~_is_placed(), *map(F.isnull, WORD))
+    pages = words.groupBy("page_key").agg(((F.count("*") > most) | F.bool_or(is_odd)).alias("needs_cells"))
+    unswept = KeySet.of(pages.where("needs_cells").select("page_key"))
+    if unswept.keys.isEmpty():
+        return _lines_by_sweep(words, words.count())
+    marked = unswept.mark(words, ["page_key"], "needs_cells")
+    swept = _lines_by_sweep(marked.where(~F.col("needs_cells")), words.count())
+    return swept.unionByName(_lines_by_cells(marked.where("needs_cells")))
+
+
+def _lines_by_sweep(words: DataFrame, word_count: int) -> DataFrame:
+    """The lines of pages of a bounded size, whose words are all placed and have no nulls."""
+
+    def page_numbers(batch: pa.RecordBatch) -> np.ndarray:
+        file_id, page = (batch[column].to_numpy() for column in PAGE)
+        return np.cumsum(np.append(False, (file_id[1:] != file_id[:-1]) | (page[1:] != page[:-1])))
+
+    def chained(page: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """For words sorted by page and height, the first word of each one's line."""
+        line, upper, distance = np.arange(len(page)), np.arange(len(page)), 1
+        while len(upper := upper[upper + distance < len(page)]):
+            upper = upper[(page[upper + distance] == page[upper]) & (y[upper + distance] - y[upper] < MAX_RISE)]
+            linked = upper[np.abs(x[upper + distance] - x[upper]) < MAX_GAP]
+            while len(linked := linked[line[linked] != line[linked + distance]]):
+                one, other = line[linked], line[linked + distance]
+                line[np.maximum(one, other)] = np.minimum(one, other)
+                while not np.array_equal(line, shortened := line[line]):
+                    line = shortened
+            distance += 1
+        return line
+
+    def lines_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        page = page_numbers(batch)
+        downwards = np.lexsort((batch["left_bottom_y"].to_numpy(), page))
+        seq, x, y = (batch[column].to_numpy()[downwards] for column in ("word_seq", "left_bottom_x", "left_bottom_y"))
+        line = chained(page, x, y)
+        order = np.lexsort((seq, x, line))
+        bounds = np.flatnonzero(np.diff(line[order], prepend=-1, append=-1))
+        starts, texts = bounds[:-1], batch["text"].take(downwards[order])
+        return pa.record_batch(
+            {
+                **{column: batch[column].take(starts) for column in PAGE},
+                "first_word_seq": np.minimum.reduceat(seq[order], starts),
+                "word_count": np.diff(bounds),
+                "left_x": x[order[starts]],
+                "bottom_y": np.maximum.reduceat(y[order], starts),
+                "text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar(" ", texts.type)),
+            }
+        )
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_page = []
+        for batch in filter(len, batches):
+            # The last page of a batch may go on in the next.
+            batch = pa.concat_batches([*last_page, batch])
+            whole = int(np.argmax(page_numbers(batch)))
+            last_page = [batch[whole:]]
+            if whole:
+                yield lines_of(batch[:whole])
+        yield from map(lines_of, last_page)
+
+    kind = dict(words.dtypes)
+    schema = (
+        f"file_id {kind['file_id']}, page {kind['page']}, first_word_seq {kind['word_seq']}, word_count bigint, "
+        f"left_x {kind['left_bottom_x']}, bottom_y {kind['left_bottom_y']}, text string"
+    )
+    pages = split_by_size(words.select(*WORD), PAGE, word_count, ROWS_PER_TASK)
+    return pages.sortWithinPartitions(*PAGE).mapInArrow(sweep, schema)
+
+
+def _is_placed() -> Column:
+    return (F.abs("left_bottom_x") < FAR) & (F.abs("left_bottom_y") < FAR)
+
+
+def _lines_by_cells(words: DataFrame) -> DataFrame:
+    """The lines of any pages, however crowded."""
     cells = materialize(_cells(words))
     in_order = F.sort_array(F.flatten(F.collect_list("words")))
     lines = label_components(cells, "run", _links(cells)).groupBy(*PAGE, "component")
@@ -42,7 +133,7 @@ def text_lines(words: DataFrame) -> DataFrame:
 def _cells(words: DataFrame) -> DataFrame:
     """Each cell's extent, its ``words`` from left to right, and the ``run`` of linked cells in its strip."""
     x, y = F.col("left_bottom_x"), F.col("left_bottom_y")
-    is_placed = (F.abs(x) < FAR) & (F.abs(y) < FAR)
+    is_placed = _is_placed()
     band, panel = F.when(is_placed, F.floor(y * BANDS)), F.when(is_placed, F.floor(x)).otherwise(F.col("word_seq"))
     strips = words.withColumns({"band": band, "panel": panel}).repartition(*STRIP)
     cells = strips.groupBy(*STRIP, F.floor(x * COLUMNS).alias("column")).agg(

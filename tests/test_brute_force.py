@@ -23,7 +23,7 @@ from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.tables import SCHEMAS
 from mealgrid.specs import load_sql
 from tests.builders import day, form, word_rows
-from tests.checks import query, rows_of
+from tests.checks import query, rows_of, shuffled_rows
 
 many_examples = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
@@ -95,6 +95,18 @@ def test_lines_are_the_components_of_all_links(strained_spark):
     assert {(line.file_id, frozenset(map(int, line.text.split()))) for line in lines} == expected
 
 
+def test_ordinary_pages_are_shuffled_once_and_give_the_lines_of_crowded_ones(spark, strained_spark):
+    rng, session, rows = Random(5), spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "25")
+    for file_id in range(100):
+        anchors = [(rng.randint(-4, 30) * MAX_GAP / 5, rng.randint(-2, 14) * MAX_RISE / 3) for _ in range(file_id + 1)]
+        rows += word_rows(file_id, [(rng.randint(1, 2), f"丼{n}", *anchor) for n, anchor in enumerate(anchors)])
+    swept, cut = (text_lines(literal_frame(one, rows, SCHEMAS["ocr_words"])) for one in (session, strained_spark))
+    assert shuffled_rows(swept) == len(rows)
+    assert rows_of(swept) == rows_of(cut)
+
+
 @many_examples
 @given(st.text("a丼𠮷", max_size=4), st.text("a丼𠮷", max_size=4))
 def test_names_share_an_edit_key_exactly_if_one_edit_apart(a, b):
