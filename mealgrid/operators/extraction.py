@@ -12,7 +12,7 @@ from mealgrid.functions.dates import grid_date, heading_date
 from mealgrid.operators.documents import parse_documents, positioned_words
 from mealgrid.operators.layout import place_words, text_in_reading_order
 from mealgrid.operators.schedule import FLAG_COLUMNS, add_calendar
-from mealgrid.operators.skew import colocate, hot_keys
+from mealgrid.operators.skew import ROWS_PER_TASK, hot_keys, split_by_size
 from mealgrid.sources.storage import materialize
 
 DISHES_PER_DAY = 5
@@ -62,7 +62,10 @@ def archived_scans(words: DataFrame, boxes: DataFrame, *variant: str) -> DataFra
     """
     sizes = materialize(words.groupBy("file_id").count())
     placed = place_words(words, boxes).unionByName(sizes.select("file_id"), allowMissingColumns=True)
-    return read_scans(colocate(placed, ["file_id"], hot_keys(sizes, ["file_id"], "count")), "file_id", *variant)
+    word_count, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
+    if not hot_keys(sizes, ["file_id"], "count", at_most=largest):
+        placed = split_by_size(placed, ["file_id"], word_count, ROWS_PER_TASK)
+    return read_scans(placed, "file_id", *variant)
 
 
 def delivered_scans(documents: DataFrame, boxes: DataFrame) -> DataFrame:

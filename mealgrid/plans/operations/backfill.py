@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -109,15 +109,20 @@ def _dated_scans(tables: Tables, uploads: DataFrame, layout: str) -> DataFrame:
 
 def _input_digests(tables: Tables, uploads: DataFrame, layout: str) -> list[Row]:
     """For each day, a digest of the input that first matters then. Words and bodies are hashed as they are read."""
-    digest = F.xxhash64(F.to_json(F.struct("*")))
+
+    def digest(rows: DataFrame) -> Column:
+        # The hash skips nulls, and would not notice a value that moves to the empty column beside it.
+        return F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("digest")
 
     def digests(rows: DataFrame, day: Column) -> DataFrame:
-        return rows.select(day.cast("date").alias("day"), digest.alias("digest"))
+        return rows.select(day.cast("date").alias("day"), digest(rows))
 
-    words = tables.ocr_words.select("file_id", digest.cast("decimal(28)").alias("word"))
+    # Halves of hashes add up as plain longs, where whole ones would need slow decimals.
+    halves = F.sum(F.shiftright("digest", 32)).alias("high"), F.sum(F.col("digest") % 2**32).alias("low")
+    words = tables.ocr_words.select("file_id", digest(tables.ocr_words)).groupBy("file_id").agg(*halves)
     bodies = tables.ocr_docs.select("file_id", "finished_at", F.xxhash64("body").alias("body"))
     scanned = (
-        uploads.join(words.groupBy("file_id").agg(F.sum("word").alias("words")), "file_id", "left")
+        uploads.join(words, "file_id", "left")
         .join(bodies.distinct(), "file_id", "left")
         .join(tables.sites, "site_id", "left")
     )
@@ -199,7 +204,13 @@ class Replay:
         terms = catalog.sheet_terms(self._sheet_catalog())
         in_force = terms.withColumn("run_date", F.explode(F.sequence("in_force_from", "in_force_to")))
         used = in_force.join(self._due("update_next_week"), list(RUN), "left_semi")
-        merged = menus.merge_versions(self._sheet_rows().join(used, "file_id"), keys=["run_date", *menus.DISH])
+        # Each run's week is picked from the weeks that its sheets list, so no other week's dishes are copied to it.
+        rows, week = self._sheet_rows().withColumn("week_start", monday_of("menu_date")), F.col("week_start")
+        ahead = rows.select("file_id", week).distinct().join(used, "file_id").where(week > F.col("run_date"))
+        coming = ahead.withColumn("coming", F.min(week).over(Window.partitionBy(*RUN))).where(week == F.col("coming"))
+        # A layout bounds the dishes of the two sheets in force, so a run's rows fit one task.
+        listed = rows.join(coming, ["file_id", "week_start"]).repartition(*RUN)
+        merged = menus.merge_versions(listed, keys=["run_date", *menus.DISH])
         return menus.tab_rows(menus.coming_week(merged))
 
     def order_lists(self) -> DataFrame:

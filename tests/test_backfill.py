@@ -4,10 +4,12 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from mealgrid.operators import extraction
 from mealgrid.operators.schedule import FLAG_COLUMNS, OPERATIONS
-from mealgrid.plans.operations.backfill import HISTORY_SCHEMAS, Replay, history_backfill
+from mealgrid.plans.operations.backfill import HISTORY_SCHEMAS, Replay, _input_digests, history_backfill
+from mealgrid.sources.tables import Tables
 from mealgrid.specs import load_sql
 from tests.builders import DataFolder, day, delivery, form, ocr_body, pdf_file, printed_menu, word_rows
 from tests.checks import Stop, data_files, query, rows_of, stop
@@ -116,6 +118,18 @@ def test_a_rerun_takes_in_a_scan_that_was_corrected_in_place(spark, tmp_path, ou
         assert dishes == [("カレー", price)]
 
 
+def test_input_is_hashed_without_being_spelt_out_and_a_moved_value_shows(spark, tmp_path, monkeypatch):
+    def digests(name, choices, anchor):
+        scan = {"menu_files": [pdf_file(1, "04-20")], "ocr_words": word_rows(1, [(1, "丼", *anchor)])}
+        tables = Tables(spark, DataFolder(tmp_path / name).add(order_forms=[form(1, "aki", *choices)], **scan))
+        return dict(_input_digests(tables, tables.menu_files, "two_page"))
+
+    monkeypatch.setattr(F, "to_json", stop)
+    first, moved = digests("first", ("丼", None), (0.1, 0.2)), digests("moved", (None, "丼"), (0.2, 0.1))
+    assert digests("same", ("丼", None), (0.1, 0.2)) == first
+    assert {when for when in first if first[when] != moved[when]} == {day("04-20"), day("04-27")}
+
+
 def replay_site(sheets, lines):
     """One site's ledger, from its rebuilt sheets and its order lines, one day after the other."""
 
