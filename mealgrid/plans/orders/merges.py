@@ -9,7 +9,7 @@ from mealgrid import defaults
 from mealgrid.functions.dates import local_time
 from mealgrid.operators import orders
 from mealgrid.operators.orders import CHOICE_COLUMNS, PERSON_WEEK, SITE_WEEK
-from mealgrid.operators.skew import broadcast_if_small
+from mealgrid.operators.skew import fits_broadcast, hot_keys, split_by_size
 from mealgrid.operators.tabs import OFFER
 from mealgrid.sources.merged import MergedTable
 from mealgrid.sources.outputs import OutputTable, open_output
@@ -53,7 +53,9 @@ def late_order_restatement(spark: SparkSession, data_dir: str, *, output_dir: st
 
     # Each figure is a ledger's total, which only ever grows, so the greater of two is the more recent.
     latest = [F.max(column).alias(column) for column in reported.drop(*OFFER).columns]
-    table = MergedTable(output / "restated_counts", reported.schema, lambda rows: rows.groupBy(*OFFER).agg(*latest))
+    table = MergedTable(
+        output / "restated_counts", reported.schema, lambda rows: rows.groupBy(*OFFER).agg(*latest), split_by=OFFER
+    )
     table.merge(reported)
     table.merge(late)
     changed, final = table.read().where(F.col("late_portions") > 0), F.col("reported_portions") + F.col("late_portions")
@@ -70,9 +72,14 @@ def _recount(forms: DataFrame, location: Location) -> DataFrame:
     def once_each(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*forms.columns).agg(F.max(copies).alias("copies"))
 
-    load = forms.groupBy(*forms.columns).agg(F.count("*").alias("copies"))
-    ledger = MergedTable(location, load.schema, once_each)
-    touched = ledger.read(ledger.merge(load), broadcast_if_small(forms.select(*SITE_WEEK).distinct()))
+    # There are about as many groups as forms, both here and in the counts, so tasks are sized by the forms.
+    load = split_by_size(forms, ["form_id"], forms.count()).groupBy(*forms.columns).agg(F.count("*").alias("copies"))
+    ledger = MergedTable(location, load.schema, once_each, split_by=["form_id"])
+    weeks, keys = ledger.merge(load), forms.select(*SITE_WEEK).distinct()
+    # Counting other sites again changes nothing, and for a large load it is cheaper than a join that leaves them out.
+    touched = ledger.read(weeks, F.broadcast(keys) if fits_broadcast(keys) else None).dropna(subset=SITE_WEEK)
+    stored = ledger.stored_rows(weeks)
+    touched = split_by_size(touched, ["form_id"] if hot_keys(touched, SITE_WEEK, at_most=stored) else SITE_WEEK, stored)
     return orders.order_lines(touched).groupBy(*OFFER).agg(
         F.sum(F.when(orders.is_late(), 0).otherwise(copies)).alias("reported_portions"),
         F.sum(F.when(orders.is_late(), copies).otherwise(0)).alias("late_portions"),

@@ -21,6 +21,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from mealgrid.operators.skew import split_by_size
 from mealgrid.sources.literals import literal_frame
 from mealgrid.sources.storage import Location
 
@@ -43,12 +44,14 @@ class MergedTable:
 
     ``resolve`` reduces any rows to one per key, whatever their order and however they were reduced before,
     as a sum does. If it also ignores repeats, as a maximum does, a load may come any number of times.
+    With ``split_by``, some of the key's columns, stored rows are resolved in tasks of a bounded size.
     """
 
     location: Location
     schema: StructType
     resolve: Callable[[DataFrame], DataFrame]
     partition_by: str = "week_start"
+    split_by: Sequence[str] = ()
 
     def read(self, partitions: Collection[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: of all partitions or the given ones, and of all keys or those in ``keys``."""
@@ -60,7 +63,8 @@ class MergedTable:
             rows if keys is None else rows.join(keys, keys.columns, "left_semi")
             for rows in map(self._scan, (settled, layered))
         )
-        return (plain.unionByName(self.resolve(raw)) if layered else plain).select(*self.schema.names)
+        current = plain.unionByName(self.resolve(self._split(raw, layered))) if layered else plain
+        return current.select(*self.schema.names)
 
     def merge(self, updates: DataFrame, batch_id: int | None = None) -> list[str]:
         """Merge ``updates`` in and return the partitions touched. A ``batch_id`` is merged only once."""
@@ -79,6 +83,11 @@ class MergedTable:
         (self.location / "log" / f"{manifest.version}.done").touch()
         return touched
 
+    def stored_rows(self, partitions: Collection[str]) -> int:
+        """How many rows all layers of these partitions hold, before they are resolved."""
+        layers = self._manifest().layers
+        return self._scan({value: layers.get(value, []) for value in partitions}).count()
+
     def current_folders(self) -> list[str]:
         """The folders that hold the current rows. A retention job may drop all other partition folders."""
         return self._folders(self._manifest().layers)
@@ -89,10 +98,14 @@ class MergedTable:
             for value, layers in manifest.layers.items()
             if len(layers) >= FOLD_LAYERS and layers[-FOLD_LAYERS][1] == layers[-1][1]
         }:
-            name, filled = self._write(self._scan(ripe))
+            name, filled = self._write(self._split(self._scan(ripe), ripe))
             for value, layers in ripe.items():
                 manifest.layers[value][-FOLD_LAYERS:] = [[name, layers[-1][1] + 1]] if value in filled else []
 
+    def _split(self, rows: DataFrame, layers: Mapping[str, Sequence]) -> DataFrame:
+        # A layer holds a key once, so combining before the shuffle would only fill memory with a whole split's rows.
+        return split_by_size(rows, self.split_by, self._scan(layers).count()) if self.split_by else rows
+
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         name, prefix = uuid.uuid4().hex, f"{self.partition_by}="
         folder = self.location / f"layer={name}"
